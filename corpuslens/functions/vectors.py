@@ -30,7 +30,8 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 def sum_vectors(vector: Column | str, longest: int) -> Column:
     """Aggregate: the entry-wise sum of a group's equally long vectors, combined map-side."""
-    return F.array_compact(F.array(*[F.sum(F.get(vector, i)) for i in range(longest)]))
+    sums = F.array(*[F.sum(F.get(vector, place)) for place in range(longest)])
+    return F.slice(sums, 1, F.max(F.array_size(vector)))
 
 
 def largest_position(vector: Column | str) -> Column:

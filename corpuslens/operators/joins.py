@@ -37,7 +37,7 @@ def lookup(
     return _salted_join(facts, measured.rows, on, how, load)
 
 
-def with_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
+def with_totals(rows: DataFrame, by: Sequence[str], /, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, or of all rows if ``by`` is empty.
 
     Unlike a window, this never brings a group's rows together. It reads ``rows`` more than once,
@@ -57,7 +57,8 @@ def _salted_join(
     if facts.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     else:
-        key = F.xxhash64(*on)
+        # Equal values of different types hash differently, so both sides take the table's types.
+        key = F.xxhash64(*[F.col(name).try_cast(table.schema[name].dataType) for name in on])
         hot = _hot_keys(table, key, F.col(load)) if load else _hot_keys(facts, key, F.lit(1))
         facts, table = (
             side.join(F.broadcast(hot), key == F.col("_key"), "left").drop("_key")

@@ -7,13 +7,12 @@ third of all articles is spread as evenly as the rest.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +25,10 @@ from corpuslens.workspace import checkpoint, measure
 
 # Bytes of text per non-zero cell, for sizing blocks before any word is counted.
 _TEXT_BYTES_PER_CELL = 8
+
+# From this many exchanges on, a model is split only if it does not fit into one block.
+_MANY_EXCHANGES = 100
+
 _CHUNK_CELLS = 8192
 
 _BLOCK_FIELDS = (
@@ -55,14 +58,14 @@ class ArticleBlocks:
 
     @classmethod
     def pack(
-        cls, articles: DataFrame, by: Sequence[str], sweeps: int, seed: Column
+        cls, articles: DataFrame, by: Sequence[str], exchanges: int, seed: int = 0
     ) -> "ArticleBlocks":
         """Shuffle the articles with words into blocks, once, and checkpoint them.
 
         Args:
-            sweeps: The passes over a block between two exchanges. The more there are, the
-                smaller a block may be before the exchange costs more than it saves.
-            seed: A 64-bit number to keep with each article.
+            exchanges: How often the blocks will exchange sums. The more often, the larger a
+                model has to be before splitting it saves more time than it costs.
+            seed: Hashed with each article's text into one of the block's ``seeds``.
         """
         spark = articles.sparkSession
         keys = [*by] or ["_whole"]
@@ -74,10 +77,14 @@ class ArticleBlocks:
         )
         cores, total = spark.sparkContext.defaultParallelism, sizes.figures["total"]
         largest = TASK_CELLS.of(spark) * _TEXT_BYTES_PER_CELL
-        block_bytes = min(largest, max(largest / sweeps**1.5, ceil(total / cores)))
-        layout = measure(_number_blocks(sizes.rows, keys, block_bytes), blocks=F.sum("blocks"))
-        blocks = layout.figures["blocks"] or 0
-        tasks = max(1, min(blocks, 4 * cores + ceil(total / block_bytes)))
+        preferred = min(largest, max(total // cores, largest * exchanges // _MANY_EXCHANGES, 1))
+        needed = F.greatest(F.ceil(F.col("bytes") / largest), F.floor(F.col("bytes") / preferred))
+        layout = measure(
+            _number_blocks(sizes.rows.withColumn("blocks", needed.cast("int")), keys),
+            blocks=F.coalesce(F.sum("blocks"), F.lit(0)),
+        )
+        blocks = layout.figures["blocks"]
+        tasks = max(1, min(blocks, 4 * cores + total // preferred))
 
         block = F.col("model") + F.pmod(F.xxhash64("article_id"), "blocks").cast("int")
         carried = [*by, "model", "blocks", "block"]
@@ -85,7 +92,8 @@ class ArticleBlocks:
             lookup(texts, layout, keys, load="bytes")
             .withColumn("block", block)
             .repartitionById(tasks, "block")
-            .select(*carried, "article_id", seed.alias("seed"), words("text").alias("words"))
+            .withColumns({"seed": F.xxhash64("text", F.lit(seed)), "words": words("text")})
+            .select(*carried, "article_id", "seed", "words")
         )
         packed = placed.groupBy("block").applyInArrow(
             lambda group: _pack(group, carried), _extended(placed, carried, _BLOCK_FIELDS)
@@ -147,10 +155,9 @@ def tallies(
     return pa.table({**keys, **fields}).combine_chunks()
 
 
-def _number_blocks(sizes: DataFrame, keys: list[str], block_bytes: float) -> DataFrame:
+def _number_blocks(sizes: DataFrame, keys: list[str]) -> DataFrame:
     """Give each model a run of block numbers, the largest models first so they start early."""
-    pieces = sizes.withColumn("blocks", F.ceil(F.col("bytes") / block_bytes).cast("int"))
-    pieces = pieces.withColumn("piece", F.explode(F.sequence(F.lit(1), "blocks")))
+    pieces = sizes.withColumn("piece", F.explode(F.sequence(F.lit(1), "blocks")))
     numbered = dense_ids(pieces, "model", [F.desc("bytes"), *keys, "piece"])
     return numbered.where("piece = 1").select(*keys, "bytes", "blocks", F.col("model").cast("int"))
 

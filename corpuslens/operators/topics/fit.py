@@ -60,8 +60,7 @@ def fit_topics(
         topics_column: A column of ``by`` that gives each model its own number of topics, at
             most ``settings.topics``.
     """
-    seed = F.xxhash64("text", F.lit(settings.seed or 0))
-    blocks = ArticleBlocks.pack(articles, by, settings.sweeps, seed)
+    blocks = ArticleBlocks.pack(articles, by, settings.iterations, settings.seed or 0)
     steps = _Steps(settings, blocks.by, topics_column)
     results = blocks.rows.where("blocks = 1").mapInArrow(steps.fit_alone, blocks.tally_schema)
     if blocks.any_split:

@@ -40,18 +40,21 @@ def forget(model: TopicModel, articles: DataFrame) -> TopicModel:
     A word's topic counts shrink in proportion, and a word with no occurrence left is dropped.
     """
     key = [*model.by, "word"]
-    left = F.col("count_all") - F.coalesce("count", F.lit(0))
-    shrunk = F.transform("topic_counts", lambda count: count * left / F.col("count_all"))
-    words = model.words.join(word_counts(articles, model.by), key, "left").select(
-        *key, left.alias("count_all"), shrunk.alias("topic_counts")
+    shrunk = F.transform("topic_counts", lambda count: count * F.col("kept") / F.col("before"))
+    words = (
+        model.words.withColumnRenamed("count_all", "before")
+        .join(word_counts(articles, model.by), key, "left")
+        .withColumn("kept", F.col("before") - F.coalesce("count", F.lit(0)))
+        .where("kept > 0")
+        .select(*key, F.col("kept").alias("count_all"), shrunk.alias("topic_counts"))
     )
-    return replace(model, words=words.where("count_all > 0"))
+    return replace(model, words=words)
 
 
 def _tally(model: TopicModel, articles: DataFrame) -> DataFrame:
     """Each block asks once for each of its words, so a frequent word causes no skew."""
     by, settings = model.by, model.settings
-    blocks = ArticleBlocks.pack(articles, by, _SWEEPS, seed=F.col("article_id"))
+    blocks = ArticleBlocks.pack(articles, by, exchanges=1)
     wanted = blocks.rows.select(*by, "block", F.posexplode("words").alias("place", "word"))
     known = wanted.join(model.probabilities(smoothed=True), [*by, "word"]).select(
         F.col("block").alias("wanted_by"), "place", "probabilities"

@@ -11,7 +11,7 @@ from corpuslens.functions.vectors import sum_vectors
 from corpuslens.operators.joins import with_totals
 from corpuslens.operators.ranking import top_k
 from corpuslens.operators.topics.settings import TopicSettings
-from corpuslens.sources.files import Files
+from corpuslens.sources.files import Files, escape_glob
 
 
 @dataclass(frozen=True)
@@ -44,21 +44,18 @@ class TopicModel:
         return totalled.select(*self.words.columns, shares.alias("probabilities"))
 
     def topic_words(self) -> DataFrame:
-        """One row per ``topic_id`` and word, with ``topic_count`` and the probability ``weight``."""
-        return self.probabilities().select(
-            *self.by,
-            F.posexplode(F.arrays_zip("topic_counts", "probabilities")).alias("topic_id", "entry"),
-            "word",
-            "count_all",
-        ).withColumns(
-            {"topic_count": F.col("entry.topic_counts"), "weight": F.col("entry.probabilities")}
-        ).drop("entry")
+        """A row per ``topic_id`` and word, with ``topic_count`` and the probability ``weight``."""
+        return self._weighted(self._by_topic())
 
     def describe(self, size: int = 15) -> DataFrame:
         """Each topic's heaviest words by ``position``, ties in code point order."""
-        topic = [*self.by, "topic_id"]
-        leaders = top_k(self.topic_words(), topic, [F.desc("weight"), "word"], size)
-        return leaders.select(*topic, "position", "word", "weight", "count_all")
+        leaders = self._weighted(self.leaders(size))
+        return leaders.select(*self.by, "topic_id", "position", "word", "weight", "count_all")
+
+    def leaders(self, size: int) -> DataFrame:
+        """The words of ``describe`` with their ``topic_count``, which needs no totals."""
+        order = [F.desc("topic_count"), "word"]
+        return top_k(self._by_topic(), [*self.by, "topic_id"], order, size)
 
     def save(self, path: str) -> None:
         """Write the words with their probabilities, then the settings, replacing earlier ones."""
@@ -74,9 +71,20 @@ class TopicModel:
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
         """The model that ``save`` wrote."""
         description = Files(spark).read_json(f"{path}/_model.json")
-        words = spark.read.schema(T.StructType.fromJson(description["schema"])).parquet(path)
+        schema = T.StructType.fromJson(description["schema"])
+        words = spark.read.schema(schema).parquet(escape_glob(path))
         return cls(words, tuple(description["by"]), TopicSettings(**description["settings"]))
 
+    def _by_topic(self) -> DataFrame:
+        entries = F.posexplode("topic_counts").alias("topic_id", "topic_count")
+        return self.words.select(*self.by, "word", "count_all", entries)
+
+    def _weighted(self, rows: DataFrame) -> DataFrame:
+        topic = [*self.by, "topic_id"]
+        totals = self._by_topic().groupBy(*topic).agg(F.sum("topic_count").alias("total"))
+        weight = F.try_divide("topic_count", "total")
+        return lookup(rows, totals, topic).withColumn("weight", weight).drop("total")
+
 
 def words_of(tallies: DataFrame, by: Sequence[str], topics: int) -> DataFrame:
     """A model's words, from the tallies of its blocks."""

@@ -32,6 +32,11 @@ class TopicSettings:
         if min(self.article_prior, self.word_prior) <= 1:
             raise ValueError("Expectation maximization needs priors above 1")
 
+    @classmethod
+    def for_topics(cls, topics: int, iterations: int = 100) -> "TopicSettings":
+        """The textbook algorithm with the customary article prior of ``50 / topics + 1``."""
+        return cls(topics, iterations, article_prior=50 / topics + 1)
+
 
 # The study's own settings: 8 topics, 100 iterations, priors 50 / 8 + 1 and 1.1.
 STUDY = TopicSettings()

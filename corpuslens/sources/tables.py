@@ -64,7 +64,8 @@ def stream_table(
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     # Spark streams a single file only when it is named by a pattern, hence the braces.
-    return reader.parquet(table_path(escape_glob(str(data_dir)), "{" + name + "}"))
+    stream = reader.parquet(table_path(escape_glob(str(data_dir)), "{" + name + "}"))
+    return spread(stream, stream.columns[0], like=read_table(spark, data_dir, name))
 
 
 def with_typed_date(articles: DataFrame) -> DataFrame:
@@ -72,7 +73,12 @@ def with_typed_date(articles: DataFrame) -> DataFrame:
     return articles.withColumn("pub_date", parse_date("pub_date", ARTICLE_DATE_PATTERN))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Shuffle a scan by ``key`` if it has too few splits for the cores. Large input stays as is."""
+def spread(scan: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+    """Shuffle a scan by ``key`` if it has too few splits for the cores. Large input stays as is.
+
+    Args:
+        like: For a stream, the batch scan of the same files.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits = (scan if like is None else like).rdd.getNumPartitions()
+    return scan.repartition(cores, key) if 2 * splits <= cores else scan

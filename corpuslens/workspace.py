@@ -67,7 +67,7 @@ class Measured:
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
 
-def measure(rows: DataFrame, **figures: Column) -> Measured:
+def measure(rows: DataFrame, /, **figures: Column) -> Measured:
     """Checkpoint ``rows`` and, in the same pass, take their size and the given aggregates."""
     row_bytes = sum(map(_payload_bytes, rows.schema), F.lit(_FIELD_BYTES * (len(rows.schema) + 1)))
     observation = Observation()

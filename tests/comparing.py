@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from corpuslens.sources.tables import SCHEMAS
 
@@ -16,8 +17,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+                database.register(name, pq.read_table(path))
         return pa.table(database.sql(statement))
 
 
