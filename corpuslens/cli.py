@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from corpuslens.functions.dates import EVENT_DATE_PATTERN
+from corpuslens.operators.events import WINDOW_DAYS
 from corpuslens.operators.topics.settings import STUDY, TopicSettings
 from corpuslens.plans import (
     components,
@@ -20,16 +22,16 @@ from corpuslens.plans import (
 )
 from corpuslens.plans.common import STUDIED_SOURCES
 from corpuslens.session import build_session
-from corpuslens.study import run_study
+from corpuslens.study import StudySettings, run_study
 
-_JOB_MODULES = (loading, reports, counts, events, components, divergence, topics, estimates, streams)
+_GROUPS = (loading, reports, counts, events, components, divergence, topics, estimates, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in _GROUPS
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
@@ -47,20 +49,27 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
-    run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("data_dir")
-    run.add_argument("--result", help="write the result here as Parquet instead of showing it")
+    run = commands.add_parser("run", help="run one job on a folder of tables")
+    run.add_argument("job", choices=jobs(), metavar="job", help="a name from the list of jobs")
+    run.add_argument("data_dir", help="the folder that holds the tables")
+    run.add_argument("--result", help="a new folder for the result as Parquet; else it is shown")
     run.add_argument("--output", help="the folder for the job's reports, models or stream state")
     run.set_defaults(command=_run)
 
-    study = commands.add_parser("study", help="run the whole study on two raw files")
-    study.add_argument("article_file")
-    study.add_argument("event_file")
-    study.add_argument("output")
-    study.add_argument("--sources", nargs="+", default=STUDIED_SOURCES, metavar="SOURCE")
-    study.add_argument("--topics", type=int, default=STUDY.topics)
-    study.add_argument("--iterations", type=int, default=STUDY.iterations)
+    study = commands.add_parser(
+        "study",
+        help="run the whole study on two raw files",
+        formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+    )
+    study.add_argument("article_file", help="the article export: a file or a folder of files")
+    study.add_argument("event_file", help="the event list")
+    study.add_argument("output", help="the folder for the reports")
+    study.add_argument("--sources", nargs="+", default=STUDIED_SOURCES, help="sources to study")
+    study.add_argument("--topics", type=int, default=STUDY.topics, help="topics per source")
+    study.add_argument("--iterations", type=int, default=STUDY.iterations, help="of a topic fit")
+    study.add_argument("--event-days", type=int, default=WINDOW_DAYS, help="days on each side")
+    study.add_argument("--event-dates", default=EVENT_DATE_PATTERN, help="their date pattern")
+    study.add_argument("--quoted", action="store_true", help="let quotes protect semicolons")
     study.set_defaults(command=_study)
     return parser
 
@@ -77,12 +86,18 @@ def _run(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.job} writes no files of its own; use --result")
     result = job(build_session(), options.data_dir, **output)
     if options.result:
-        result.write.mode("overwrite").parquet(options.result)
+        result.write.parquet(options.result)
     else:
         result.show(truncate=60)
 
 
 def _study(options: argparse.Namespace) -> None:
-    settings = TopicSettings.for_topics(options.topics, options.iterations)
+    settings = StudySettings(
+        sources=options.sources,
+        topics=TopicSettings.for_topics(options.topics, options.iterations),
+        event_days=options.event_days,
+        event_date_pattern=options.event_dates,
+        quoted=options.quoted,
+    )
     files = options.article_file, options.event_file, options.output
-    run_study(build_session(), *files, options.sources, settings).show(truncate=False)
+    run_study(build_session(), *files, settings).show(truncate=False)

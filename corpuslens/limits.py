@@ -1,10 +1,10 @@
-"""Size limits that decide how work is laid out. They change speed and memory, never results.
+"""Size limits that decide how work is laid out. They trade speed against memory.
 
-Each limit is a Spark setting, so it can be tuned per application with ``--conf``.
+Each limit is a Spark setting, so it can be tuned per application with ``--conf``. Data beyond a
+limit takes another route to the same result; none of it is ever left out.
 """
 
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -25,17 +25,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.corpuslens.broadcastBytes", 64 * 2**20)
 
 # About how many non-zero matrix cells a NumPy task holds in memory at once.
-TASK_CELLS = Limit("spark.corpuslens.taskCells", 3_000_000)
+TASK_CELLS = Limit("spark.corpuslens.taskCells", 4_000_000)
 
 # The side of the largest dense column-by-column square that a task builds.
 TILE_COLUMNS = Limit("spark.corpuslens.tileColumns", 1024)
-
-# A task with less than this part of TASK_CELLS spends more time starting than working.
-_SMALLEST_TASK_SHARE = 1 / 64
-
-
-def task_count(spark: SparkSession, cells: int) -> int:
-    """How many tasks should share ``cells`` matrix cells: enough to fit and to fill the cores."""
-    full_tasks = cells / TASK_CELLS.of(spark)
-    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(full_tasks / _SMALLEST_TASK_SHARE))
-    return max(1, ceil(full_tasks), worthwhile)

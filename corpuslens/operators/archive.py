@@ -7,13 +7,13 @@ times. Call these functions inside ``store.transaction()``.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.operators.counts import of_sources, word_counts
 from corpuslens.operators.ranking import top_k
 from corpuslens.sources.store import Store, Table
-from corpuslens.workspace import checkpoint, measure
+from corpuslens.workspace import Measured
 
 # Neighbouring ids share a bucket, so new articles and recent corrections touch few of them.
 ARCHIVE = Table(
@@ -63,33 +63,30 @@ def merge_deliveries(store: Store, deliveries: DataFrame) -> Changes:
     While the delivered ids fit a broadcast, the archive's texts are not shuffled.
     """
     columns = store.read(ARCHIVE, ()).columns
-    latest = measure(
-        latest_versions(deliveries.select(*columns)), buckets=F.collect_set(store.bucket(ARCHIVE))
-    )
-    buckets = set(latest.figures["buckets"])
-    offers = measure(latest.rows.select("article_id", F.col("delivery_id").alias("offered")))
+    latest = store.locate(ARCHIVE, latest_versions(deliveries.select(*columns)))
+    buckets = latest.figures["buckets"]
+    offers = latest.view(latest.rows.select("article_id", F.col("delivery_id").alias("offered")))
     stored = store.read(ARCHIVE, buckets).join(offers.for_join, "article_id", "left")
 
     has_offer = F.col("offered").isNotNull()
-    outdated = has_offer & F.coalesce(F.col("delivery_id") < F.col("offered"), F.lit(True))
-    concerned = checkpoint(stored.where(has_offer))
-    added = latest.rows.join(concerned.where(~outdated), "article_id", "left_anti")
+    outdated = has_offer & (F.isnull("delivery_id") | (F.col("delivery_id") < F.col("offered")))
+    added = latest.rows.join(stored.where(has_offer & ~outdated), "article_id", "left_anti")
     store.write(ARCHIVE, stored.where(~outdated).drop("offered").unionByName(added), buckets)
-    return Changes(added, removed=concerned.where(outdated).drop("offered"))
+    return Changes(added, removed=stored.where(outdated).drop("offered"))
 
 
-def add_counts(store: Store, table: Table, deltas: DataFrame) -> set[int]:
+def add_counts(store: Store, table: Table, deltas: DataFrame, **figures: Column) -> Measured:
     """Add signed counts to a stored count table, deleting rows that reach zero.
 
     Returns:
-        The buckets that changed.
+        The deltas other than 0, with the ``buckets`` that they changed and the given figures.
     """
-    changed = measure(deltas.where("count != 0"), buckets=F.collect_set(store.bucket(table)))
-    buckets = set(changed.figures["buckets"])
+    changed = store.locate(table, deltas.where("count != 0"), **figures)
+    buckets = changed.figures["buckets"]
     both = store.read(table, buckets).unionByName(changed.rows)
     sums = both.groupBy(*both.drop("count").columns).agg(F.sum("count").alias("count"))
     store.write(table, sums.where("count != 0"), buckets)
-    return buckets
+    return changed
 
 
 def refresh_counts(store: Store, deliveries: DataFrame) -> None:

@@ -1,86 +1,60 @@
 """NumPy and Arrow helpers for the steps that run on one block of rows inside a task."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# The increment and the two multipliers of the SplitMix64 generator.
+# The increment, the shifts and the multipliers of the SplitMix64 generator.
 _SPLITMIX_GAMMA = 0x9E3779B97F4A7C15
-_SPLITMIX_FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
+Values = pa.Array | pa.ChunkedArray
 
-@dataclass(frozen=True)
-class SparseRows:
-    """Non-empty rows of a sparse matrix: each row's number of cells, then the cells row by row."""
 
-    lengths: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    # Binary fields cross between Spark and Python as plain memory copies.
-    SCHEMA = "lengths binary, columns binary, values binary"
-
-    @classmethod
-    def from_block(cls, block: pa.RecordBatch | pa.Table) -> "SparseRows":
-        """The matrix held in a one-row batch with the fields of ``SCHEMA``."""
-        kinds = {"lengths": np.int32, "columns": np.int32, "values": np.float64}
-        return cls(*(np.frombuffer(block[name][0].as_py(), kind) for name, kind in kinds.items()))
-
-    def to_fields(self) -> dict[str, list[bytes]]:
-        """The fields of ``SCHEMA``, each as a column of one value."""
-        return {
-            "lengths": [self.lengths.astype(np.int32).tobytes()],
-            "columns": [self.columns.astype(np.int32).tobytes()],
-            "values": [self.values.astype(np.float64).tobytes()],
-        }
-
-    def chunks(self, cells: int) -> Iterator[tuple[slice, "SparseRows"]]:
-        """Runs of whole rows with about ``cells`` cells, so that temporaries stay in cache."""
-        starts = np.concatenate([[0], np.cumsum(self.lengths)])
-        for first, last in pairwise(cut_points(starts, cells)):
-            span = slice(starts[first], starts[last])
-            rows = slice(first, last)
-            yield rows, SparseRows(self.lengths[rows], self.columns[span], self.values[span])
-
-    def per_cell(self, per_row: np.ndarray) -> np.ndarray:
-        """Repeat each row's value, along the last axis, for each of its cells."""
-        return np.repeat(per_row, self.lengths, axis=-1)
-
-    def row_sums(self, per_cell: np.ndarray) -> np.ndarray:
-        """Add up the cells of each row along the last axis."""
-        return np.add.reduceat(per_cell, np.cumsum(self.lengths) - self.lengths, axis=-1)
+def factorize(values: Values) -> tuple[np.ndarray, pa.Array]:
+    """A dense number for each value, null included, and the distinct values as they first occur."""
+    encoded = _whole(values).dictionary_encode(null_encoding="encode")
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
-    def add_to_columns(self, sums: np.ndarray, per_cell: np.ndarray) -> None:
-        """Add each layer of ``per_cell`` by column into the same layer of ``sums``."""
-        for layer_sums, layer in zip(sums, per_cell):
-            np.add.at(layer_sums, self.columns, layer)
 
+def group_numbers(*keys: Values) -> tuple[np.ndarray, np.ndarray]:
+    """A dense number for each row's combination of keys, and a row that stands for each number."""
+    combined = np.zeros(len(keys[0]), np.int64)
+    for key in keys:
+        numbers, distinct = factorize(key)
+        combined = combined * len(distinct) + numbers
+    numbers, distinct = factorize(pa.array(combined))
+    examples = np.empty(len(distinct), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
 
-def cut_points(starts: np.ndarray, size: int) -> np.ndarray:
-    """Indices into ascending offsets, both ends included, whose offsets lie about ``size`` apart."""
-    marks = np.append(np.arange(0, starts[-1], size), starts[-1])
-    return np.unique(np.searchsorted(starts, marks))
 
+def split_words(texts: Values) -> tuple[np.ndarray, pa.Array]:
+    """Every word occurrence under the default tokenizer: the row of its text, and the word.
 
-def run_starts(keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal neighbours begins."""
-    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    This is the twin of ``functions.text.words`` for tasks that count in NumPy. Handing them whole
+    texts costs a fraction of handing them lists of words.
+    """
+    pieces = pc.utf8_split_whitespace(pc.replace_substring(_whole(texts), '"', ""))
+    is_word = pc.not_equal(pieces.flatten(), "")
+    rows = pc.list_parent_indices(pieces).filter(is_word)
+    return rows.to_numpy(), pieces.flatten().filter(is_word)
 
 
-def factorize(values: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
-    """A dense number for each value, and the distinct values. Null is a value like any other."""
-    encoded = values.combine_chunks().dictionary_encode(null_encoding="encode")
-    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+def count_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the column and the number of occurrences of each distinct pair."""
+    width = columns.max() + 1
+    cells, counts = np.unique(rows * width + columns, return_counts=True)
+    return *np.divmod(cells, width), counts
 
 
-def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of a partition as one-row batches, for tables whose rows are whole blocks."""
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a partition as one-row tables, for DataFrames whose rows are whole blocks."""
     for batch in batches:
         for row in range(batch.num_rows):
-            yield batch.slice(row, 1)
+            yield pa.table(batch.slice(row, 1))
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -89,18 +63,33 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def from_vectors(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+def from_vectors(vectors: Values, size: int) -> np.ndarray:
     """An array column of vectors with ``size`` entries as a matrix of doubles."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(-1, size)
+    return _whole(vectors).flatten().to_numpy().astype(float, copy=False).reshape(-1, size)
+
+
+def to_binaries(matrix: np.ndarray, run_lengths: np.ndarray | None = None) -> pa.BinaryArray:
+    """A binary column with a value for each row of the matrix, or for each run of rows."""
+    cuts = np.arange(len(matrix) + 1) if run_lengths is None else np.cumsum([0, *run_lengths])
+    offsets = pa.array(cuts * matrix[0].nbytes, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(matrix.ravel())]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
+def from_binaries(binaries: Values, kind: np.dtype | type | str = float) -> np.ndarray:
+    """The numbers in all values of a binary column, one after the other."""
+    return np.frombuffer(b"".join(binaries.to_numpy(zero_copy_only=False)), kind)
 
 
 def random_bits(keys: np.ndarray, count: int) -> np.ndarray:
     """``count`` random 64-bit words for each key, the same in every task that sees the key."""
     steps = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(_SPLITMIX_GAMMA)
     state = keys.astype(np.uint64)[:, None] + steps
-    for shift, factor in zip((30, 27), _SPLITMIX_FACTORS):
+    for shift, factor in _SPLITMIX_STEPS:
         state ^= state >> np.uint64(shift)
         state *= np.uint64(factor)
-    return state ^ (state >> np.uint64(31))
+    return state
+
+
+def _whole(values: Values) -> pa.Array:
+    return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values

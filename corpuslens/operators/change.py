@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.functions.entropy import kl_from_counts, kl_term
-from corpuslens.functions.text import words
 from corpuslens.operators.counts import dated, of_sources, tokens, word_counts
 from corpuslens.operators.events import WINDOW_DAYS, day_offsets, tag_articles, tagged_word_counts
 from corpuslens.operators.joins import with_totals
@@ -21,7 +20,7 @@ _GROUP = ["source", "event_id"]
 def phase_counts(articles: DataFrame, calendar: DataFrame) -> DataFrame:
     """``count_before`` and ``count_after`` per source, event id and word, once per tag."""
     tags = calendar.groupBy("calendar_date", "event_id", "is_after").count()
-    occurrences = tag_articles(of_sources(articles), tags).withColumn("word", F.explode(words("text")))
+    occurrences = tokens(tag_articles(of_sources(articles), tags), [*_GROUP, "is_after", "count"])
     return occurrences.groupBy(*_GROUP, "word").agg(*_counts_by_side(F.col("is_after")))
 
 

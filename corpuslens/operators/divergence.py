@@ -20,9 +20,9 @@ from corpuslens.workspace import checkpoint
 class Normalize(StrEnum):
     """What a group's word counts are divided by.
 
-    ``TOKENS``, the group's word occurrences, gives true probabilities. The study's original
-    formula divides by distinct words instead, the group's (``VOCABULARY``) or those of all
-    groups (``CORPUS_VOCABULARY``); such weights need not sum to 1.
+    ``TOKENS``, the group's word occurrences, gives true probabilities. The study's formula
+    divides by distinct words instead, the group's (``VOCABULARY``) or those of all groups
+    (``CORPUS_VOCABULARY``); such weights need not sum to 1.
     """
 
     TOKENS = "tokens"
@@ -99,11 +99,12 @@ def divergence_from_pool(counts: DataFrame, within: Sequence[str] = ()) -> DataF
         F.sum("count").alias("tokens"),
         F.sum(kl_term(F.col("count"), F.col("pooled"))).alias("terms"),
     )
-    all_tokens = F.sum("tokens")
-    pool = all_tokens.over(Window.partitionBy(*within)) if within else sums.agg(all_tokens).scalar()
+    if within:
+        sums = sums.withColumn("pool", F.sum("tokens").over(Window.partitionBy(*within)))
+    else:
+        sums = with_totals(sums, [], pool=F.sum("tokens"))
     dkl = kl_from_counts(F.col("terms"), F.col("tokens"), F.col("pool"))
-    scored = sums.withColumn("pool", pool).select(*within, "source", "tokens", dkl.alias("dkl"))
-    return of_sources(scored)
+    return of_sources(sums).select(*within, "source", "tokens", dkl.alias("dkl"))
 
 
 def article_divergence(articles: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -13,7 +13,6 @@ from corpuslens.functions.text import Tokenizer, token_count
 from corpuslens.operators.counts import of_sources, word_counts
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.ranking import dense_ids
-from corpuslens.workspace import measure
 
 # The days on each side of an event, the suffixes that name the two sides, and what stands
 # between source and event in the name of a matrix column.
@@ -92,7 +91,9 @@ def coverage(articles: DataFrame, calendar: DataFrame) -> DataFrame:
             F.sum(token_count("text")).alias("tokens"),
         )
     )
-    events = measure(dense_ids(calendar.select("event").distinct(), "slot", ["event"]))
-    slots = F.explode(F.sequence(F.lit(0), F.lit(events.count - 1)))
-    expected = lookup(articles.select("source").distinct().withColumn("slot", slots), events, ["slot"])
-    return expected.drop("slot").join(published, ["source", "event"], "left").fillna(0)
+    # The result has a row for every source and event, so each source is given a slot per event.
+    events = dense_ids(calendar.select("event").distinct(), "slot", ["event"])
+    slot = F.explode(F.sequence(F.lit(0), F.lit(events.count - 1)))
+    slots = articles.select("source").distinct().withColumn("slot", slot)
+    expected = lookup(slots, events, ["slot"]).drop("slot")
+    return expected.join(published, ["source", "event"], "left").fillna(0)

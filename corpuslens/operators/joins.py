@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslens.operators.partitioning import parallelism
 from corpuslens.workspace import Measured, checkpoint, measure
 
-# A hot key is cut into pieces this many times smaller than an even shuffle partition.
-_PIECES_PER_PARTITION = 4
+# A hot key is cut into pieces this many times smaller than one task's even share of the rows.
+_PIECES_PER_TASK = 4
 
 # A stream's hot keys are not known in advance, so each of its keys is cut this many ways.
 _STREAM_SALTS = 16
@@ -24,7 +25,8 @@ def lookup(
     """Join ``facts``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     The table is measured first. If it fits the broadcast limit, the facts are not shuffled at
-    all. Otherwise each hot key is salted in proportion to its share of the facts.
+    all. Otherwise each hot key is salted in proportion to its share of the facts, which should
+    carry an id or some other column that tells them apart.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -49,6 +51,12 @@ def with_totals(rows: DataFrame, by: Sequence[str], /, **totals: Column) -> Data
     return lookup(rows, grouped, by)
 
 
+def one_row_each(rows: DataFrame, key: str, values: Sequence[str | int]) -> DataFrame:
+    """The row of each listed value of the key, with nulls for a value that has none."""
+    listed = F.explode(F.array_distinct(F.lit(list(values)))).alias(key)
+    return rows.sparkSession.range(1).select(listed).join(rows, key, "left")
+
+
 def _salted_join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, load: str | None
 ) -> DataFrame:
@@ -72,9 +80,7 @@ def _salted_join(
 
 def _hot_keys(rows: DataFrame, key: Column, load: Column) -> DataFrame:
     """Keys with more than one piece's share of the load: fewer than there are pieces."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = _PIECES_PER_PARTITION * max(partitions, spark.sparkContext.defaultParallelism)
+    pieces = _PIECES_PER_TASK * parallelism(rows.sparkSession)
     loads = rows.groupBy(key.alias("_key")).agg(F.sum(load).alias("_load"))
     shares = with_totals(loads, [], _all=F.sum("_load"))
     salts = F.ceil(F.try_divide("_load", "_all") * pieces)

@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.functions.vectors import densify
-from corpuslens.limits import BROADCAST_BYTES, TILE_COLUMNS, task_count
-from corpuslens.operators.arrays import SparseRows, each_row, factorize
+from corpuslens.limits import BROADCAST_BYTES, TILE_COLUMNS
+from corpuslens.operators.arrays import each_row, factorize
 from corpuslens.operators.joins import lookup
+from corpuslens.operators.partitioning import block_count, group_by_number
 from corpuslens.operators.ranking import Order, dense_ids
+from corpuslens.operators.sparse import Slab, SparseRows
 from corpuslens.workspace import Measured, measure
 
 # Maps the same words in two sets of columns to sums for every pair of a left and a right column.
 PairKernel = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
-_DENSE_ROWS = 1024
+_BLOCK_SCHEMA = "height long, by_word binary, columns array<long>, by_column binary"
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class WordMatrix:
         """The matrix of counts with non-null keys; columns follow ``order`` or else the keys."""
         stored = measure(counts)
         groups = stored.rows.groupBy(*keys).agg(F.sum("count").alias("total"))
-        columns = measure(dense_ids(groups, "column", order or keys))
+        columns = dense_ids(groups, "column", order or keys)
         cells = lookup(stored.rows, columns, keys).select(
             "word", "column", F.col("count").alias("value")
         )
@@ -69,14 +71,15 @@ class WordMatrix:
 
     @cached_property
     def blocks(self) -> Measured:
-        """The matrix as a table with one row per block of whole words, packed as ``SparseRows``."""
-        tasks = task_count(self.cells.sparkSession, self.cell_count)
-        block = F.pmod(F.xxhash64("word"), F.lit(tasks)).cast("int")
-        grouped = self.cells.withColumn("block", block).repartitionById(tasks, "block")
-        packed = grouped.groupBy("block").applyInArrow(
-            _pack_words, f"height long, {SparseRows.SCHEMA}"
-        )
-        return measure(packed, height=F.sum("height"))
+        """The matrix as a table with one row per block of whole words.
+
+        ``by_word`` is the block as ``SparseRows``, and ``by_column`` its transpose, with a row
+        for each of the ``columns`` that the block uses.
+        """
+        count = block_count(self.cells.sparkSession, self.cell_count)
+        block = F.pmod(F.xxhash64("word"), F.lit(count)).cast("int")
+        grouped = group_by_number(self.cells.withColumn("block", block), "block", count)
+        return measure(grouped.applyInArrow(_pack_words, _BLOCK_SCHEMA), height=F.sum("height"))
 
     def shares(self) -> "WordMatrix":
         """The matrix with each column divided by its total."""
@@ -123,54 +126,52 @@ class WordMatrix:
         width, side = self.width, TILE_COLUMNS.of(self.cells.sparkSession)
         tiles = [range(first, min(first + side, width)) for first in range(0, width, side)]
 
+        def tile_sums(words: SparseRows, left: range, right: range) -> pa.RecordBatch:
+            sums = np.zeros((len(names), len(left), len(right)))
+            for slab in words.slabs:
+                sums += kernel(*_dense_sides(slab, left, right))
+            i, j = np.meshgrid(left, right, indexing="ij")
+            wanted = (i <= j) | (not upper)
+            return pa.record_batch([i[wanted], j[wanted], *sums[:, wanted]], ["i", "j", *names])
+
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in map(SparseRows.from_block, each_row(batches)):
+            for block in each_row(batches):
+                words = SparseRows.from_bytes(block["by_word"][0].as_py())
                 for left, right in product(tiles, repeat=2):
-                    i, j = np.meshgrid(left, right, indexing="ij")
-                    wanted = (i <= j) | (not upper)
-                    if wanted.any():
-                        sums = np.zeros((len(names), *i.shape))
-                        for sides in _dense_sides(block, left, right):
-                            sums += kernel(*sides)
-                        fields = [i[wanted], j[wanted], *sums[:, wanted]]
-                        yield pa.record_batch(fields, names=["i", "j", *names])
+                    if not upper or left.start <= right.start:
+                        yield tile_sums(words, left, right)
 
         schema = "i long, j long, " + ", ".join(f"{name} double" for name in names)
-        partial = self.blocks.rows.mapInArrow(multiply, schema)
+        partial = self.blocks.rows.select("by_word").mapInArrow(multiply, schema)
         return partial.groupBy("i", "j").agg(*[F.sum(name).alias(name) for name in names])
 
     def label(self, pairs: DataFrame, **suffixes: str) -> DataFrame:
         """Add the keys and ``total`` behind each named column number, under its suffix."""
         for number, suffix in suffixes.items():
             names = {name: f"{name}_{suffix}" for name in (*self.keys, "total")}
-            side = self.columns.rows.withColumnsRenamed({**names, "column": number})
-            pairs = lookup(pairs, replace(self.columns, rows=side), [number])
+            pairs = lookup(pairs, self.columns.renamed({**names, "column": number}), [number])
         return pairs
 
 
 def _pack_words(cells: pa.Table) -> pa.Table:
-    rows, words = factorize(cells["word"])
-    order = np.argsort(rows, kind="stable")
-    block = SparseRows(
-        np.bincount(rows), cells["column"].to_numpy()[order], cells["value"].to_numpy()[order]
+    (rows, words), (places, columns) = factorize(cells["word"]), factorize(cells["column"])
+    values = cells["value"].to_numpy()
+    return pa.table(
+        {
+            "height": [len(words)],
+            "by_word": [SparseRows.from_cells(rows, cells["column"].to_numpy(), values).to_bytes()],
+            "columns": [columns.to_numpy()],
+            "by_column": [SparseRows.from_cells(places, rows, values).to_bytes()],
+        }
     )
-    return pa.table({"height": [len(words)], **block.to_fields()})
-
-
-def _dense_sides(block: SparseRows, left: range, right: range) -> Iterator[list[np.ndarray]]:
-    """The block's words that occur in either tile, as dense slices of both tiles."""
-    rows = block.per_cell(np.arange(len(block.lengths)))
-    inside = [(tile.start <= block.columns) & (block.columns < tile.stop) for tile in (left, right)]
-    used = np.unique(rows[inside[0] | inside[1]])
-    sides = [
-        (np.searchsorted(used, rows[mask]), block.columns[mask] - tile.start, block.values[mask])
-        for tile, mask in zip((left, right), inside)
-    ]
-    for first in range(0, len(used), _DENSE_ROWS):
-        slices = []
-        for tile, (places, columns, values) in zip((left, right), sides):
-            span = slice(*np.searchsorted(places, [first, first + _DENSE_ROWS]))
-            dense = np.zeros((min(_DENSE_ROWS, len(used) - first), len(tile)))
-            dense[places[span] - first, columns[span]] = values[span]
-            slices.append(dense)
-        yield slices
+
+
+def _dense_sides(slab: Slab, *tiles: range) -> list[np.ndarray]:
+    """The slab's words that occur in any of the tiles, as a dense matrix for each tile."""
+    _, columns, values = slab
+    masks = [(tile.start <= columns) & (columns < tile.stop) & (values != 0) for tile in tiles]
+    used = np.any(masks, axis=(0, 2))
+    sides = [np.zeros((used.sum(), len(tile))) for tile in tiles]
+    for side, tile, mask in zip(sides, tiles, masks):
+        side[np.nonzero(mask[used])[0], columns[mask] - tile.start] = values[mask]
+    return sides

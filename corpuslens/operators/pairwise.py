@@ -24,8 +24,9 @@ def shared_word_divergence(counts: DataFrame) -> DataFrame:
     matrix = _source_matrix(counts)
     sums = matrix.pair_sums(_shared_word_sums, ["shared", "covered", "terms"])
     pairs = matrix.label(sums.where("i != j"), i="p", j="q")
-    p_coverage = F.col("covered") / F.col("total_p")
-    dkl = F.col("terms") / F.col("total_p") + p_coverage * F.log(F.col("total_q") / F.col("total_p"))
+    p_total, q_total = F.col("total_p"), F.col("total_q")
+    p_coverage = F.col("covered") / p_total
+    dkl = F.col("terms") / p_total + p_coverage * F.log(q_total / p_total)
     return pairs.select(
         "source_p",
         "source_q",
@@ -58,12 +59,14 @@ def _source_matrix(counts: DataFrame) -> WordMatrix:
 
 
 def _shared_word_sums(p: np.ndarray, q: np.ndarray) -> list[np.ndarray]:
+    """Over the words that both sides count: their number, the sum of p and of ``p ln(p / q)``."""
     in_p, in_q = np.sign(p), np.sign(q)
     log_p, log_q = np.log(np.maximum(p, 1)), np.log(np.maximum(q, 1))
     return [in_p.T @ in_q, p.T @ in_q, (p * log_p).T @ in_q - p.T @ log_q]
 
 
 def _smoothed_sums(p: np.ndarray, q: np.ndarray) -> list[np.ndarray]:
+    """Sums of ``(p + 1) ln((p + 1) / (q + 1))``, which is zero for a word that neither uses."""
     own = ((p + 1) * np.log1p(p)).sum(axis=0)
     return [own[:, None] - (p + 1).T @ np.log1p(q)]
 

@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.vectors import sum_vectors, weighted_sum
 from corpuslens.limits import BROADCAST_BYTES
-from corpuslens.operators.arrays import SparseRows, each_row, from_vectors, to_vectors
+from corpuslens.operators.arrays import each_row, from_vectors, to_vectors
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.matrix import WordMatrix
 from corpuslens.operators.pca.spectrum import oriented
+from corpuslens.operators.sparse import SparseRows
 from corpuslens.workspace import measure
 
 # Vectors carried beyond those asked for; they make close eigenvalues converge sooner.
 _SPARE_VECTORS = 14
 _BLOCKS_BEFORE_RESTART = 6
 _MAX_PASSES = 2000
-_CHUNK_CELLS = 8192
 
 # The error allowed in an eigenvector, and the residual below which doubles resolve nothing.
 _VECTOR_TOLERANCE = 1e-9
@@ -88,16 +88,13 @@ def leading_vector_table(matrix: WordMatrix, height: int, axes: Sequence[str]) -
 def _gram_times(matrix: WordMatrix, vectors: np.ndarray) -> np.ndarray:
     """``X.T @ X @ vectors`` for the word matrix X: one pass over its blocks."""
     width, size = vectors.shape
-    shared = matrix.cells.sparkSession.sparkContext.broadcast(np.ascontiguousarray(vectors.T))
+    shared = matrix.cells.sparkSession.sparkContext.broadcast(np.ascontiguousarray(vectors))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, width))
         for block in each_row(batches):
-            for _, chunk in SparseRows.from_block(block).chunks(_CHUNK_CELLS):
-                scores = chunk.row_sums(shared.value.take(chunk.columns, axis=1) * chunk.values)
-                chunk.add_to_columns(sums, chunk.per_cell(scores) * chunk.values)
-        used = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch({"column": used, "sums": to_vectors(sums.T[used])})
+            scores = SparseRows.from_bytes(block["by_word"][0].as_py()).times(shared.value)
+            sums = SparseRows.from_bytes(block["by_column"][0].as_py()).times(scores)
+            yield pa.record_batch({"column": block["columns"][0].values, "sums": to_vectors(sums)})
 
     partial = matrix.blocks.rows.mapInArrow(multiply, "column long, sums array<double>")
     summed = partial.groupBy("column").agg(sum_vectors("sums", size).alias("sums")).toArrow()
@@ -114,8 +111,9 @@ def _with_images(matrix: WordMatrix, vectors: DataFrame, height: int, size: int)
         return F.array(*[F.sum(F.col("value") * F.get(name, place)) for place in range(size)])
 
     stored = measure(vectors)
+    score = weighted("vector").alias("score")
     by_word = lookup(matrix.cells, stored, ["column"]).groupBy("word")
-    scores = measure(by_word.agg(weighted("vector").alias("score")), sums=sum_vectors("score", size))
+    scores = measure(by_word.agg(score), sums=sum_vectors("score", size))
     by_column = lookup(matrix.cells, scores, ["word"]).groupBy("column")
     image = F.zip_with(
         "products",
@@ -137,7 +135,8 @@ def _combined(image_weights: np.ndarray, vector_weights: np.ndarray) -> list[Col
     """The columns of ``image @ image_weights + vector @ vector_weights``."""
     size = len(image_weights)
     entries = [F.get(name, place) for name in ("image", "vector") for place in range(size)]
-    return [weighted_sum(entries, column) for column in np.vstack([image_weights, vector_weights]).T]
+    weights = np.vstack([image_weights, vector_weights])
+    return [weighted_sum(entries, column) for column in weights.T]
 
 
 def _oriented(entries: DataFrame, axes: Sequence[str]) -> DataFrame:

@@ -35,7 +35,7 @@ class WordPca:
 
     @classmethod
     def of_correlations(cls, counts: DataFrame, keys: Sequence[str]) -> "WordPca":
-        """Analyse counts divided by their column's standard deviation; constant columns drop out."""
+        """Analyse counts over their column's standard deviation; constant columns drop out."""
         counts, value = checkpoint(counts), F.col("count").cast("double")
         height = counts.select("word").distinct().count()
         varies = (F.count("*") < height) | (F.min(value) < F.max(value))

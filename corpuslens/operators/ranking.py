@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.limits import task_count
 from corpuslens.operators.joins import lookup
+from corpuslens.operators.partitioning import block_count
 from corpuslens.workspace import Measured, checkpoint, measure
 
 Order = Sequence[Column | str]
@@ -21,23 +21,37 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, size: int) -> DataFr
     return rows.withColumn("position", position).where(F.col("position") <= size)
 
 
-def top_words(counts: DataFrame, by: Sequence[str], size: int = 10) -> DataFrame:
-    """Each group's most frequent words, ties in code point order."""
+def top_words(
+    counts: DataFrame, by: Sequence[str], size: int = 10, include_zeros: bool = False
+) -> DataFrame:
+    """Each group's most frequent words, ties in code point order.
+
+    Args:
+        include_zeros: Fill a short ranking up with other groups' words at a count of 0, as
+            sorting a column of the zero-filled word matrix would.
+    """
+    if include_zeros:
+        # Words with a count of 0 tie, so only the first ``size`` of all words can be needed.
+        first_words = counts.select("word").distinct().orderBy("word").limit(size)
+        fillers = F.explode(first_words.agg(F.collect_list("word")).scalar()).alias("word")
+        zeros = counts.select(*by).distinct().select(*by, fillers, F.lit(0).alias("count"))
+        counts = counts.unionByName(zeros).groupBy(*by, "word").agg(F.max("count").alias("count"))
     return top_k(counts, by, [F.desc("count"), "word"], size)
 
 
 def dense_ids(
     rows: DataFrame | Measured, name: str, order: Order, by: Sequence[str] = ()
-) -> DataFrame:
+) -> Measured:
     """Number the rows of each group 0, 1, 2, ... in the given order, as the column ``name``.
 
     A table too large for one task is range-partitioned and numbered within each range; the
-    ranges' sizes then give their offsets. The group keys must not be null.
+    ranges' sizes then give their offsets. The order must leave no ties, and the group keys must
+    not be null.
     """
     table = rows if isinstance(rows, Measured) else measure(rows)
-    if task_count(table.rows.sparkSession, table.count) == 1:
+    if block_count(table.rows.sparkSession, table.count) == 1:
         number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1
-        return table.rows.coalesce(1).withColumn(name, number.cast("long"))
+        return table.view(table.rows.coalesce(1).withColumn(name, number.cast("long")))
 
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = checkpoint(table.rows.orderBy(*by, *order).withColumns(places))
@@ -46,5 +60,5 @@ def dense_ids(
     )
     rows_before = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_rows")
     offsets = ranges.select(*by, "_range", (rows_before - F.col("_first")).alias("_offset"))
-    number = F.col("_place") + F.col("_offset")
-    return lookup(placed, offsets, [*by, "_range"]).select(*table.rows.columns, number.alias(name))
+    number = (F.col("_place") + F.col("_offset")).alias(name)
+    return table.view(lookup(placed, offsets, [*by, "_range"]).select(*table.rows.columns, number))

@@ -1,33 +1,32 @@
 """How much of a divergence is chance: a bootstrap and a permutation test over whole articles.
 
-A draw gives every article a weight, and draw 0 is the data as observed. The article word counts
-are shuffled once, by word, and all draws are summed side by side within each task, so the number
-of draws does not multiply the rows that are shuffled.
+Both give every article a small ``lot`` from which its weight in each draw follows, and leave the
+counting to ``draws.sums_per_draw``. Lots depend only on the data and the seed, so reruns and
+retried tasks agree.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
 from math import exp, factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslens.functions.entropy import kl_from_counts, kl_term
+from corpuslens.functions.entropy import kl_from_counts
 from corpuslens.functions.text import has_words
-from corpuslens.limits import TASK_CELLS, task_count
-from corpuslens.operators.arrays import cut_points, factorize, random_bits, run_starts, to_vectors
-from corpuslens.operators.counts import of_sources, term_counts
+from corpuslens.limits import TASK_CELLS
+from corpuslens.operators.arrays import from_binaries, random_bits, to_binaries
+from corpuslens.operators.counts import of_sources
+from corpuslens.operators.draws import UNWEIGHTED, sums_per_draw
 from corpuslens.operators.events import tag_articles
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.ranking import dense_ids
-from corpuslens.workspace import checkpoint, measure
+from corpuslens.workspace import measure
 
-# Maps the ``lot`` of some articles to their weights: a row per article, a column per draw.
-Weigher = Callable[[pa.Array], np.ndarray]
+_EVENT = ["source", "event_id", "event_date"]
 
-_CHUNK_CELLS = 2048
+# The draw of the permutation test that leaves every article on its real side.
+_OBSERVED = UNWEIGHTED + 1
 
 # A shuffled divergence this close below the observed one counts as reaching it.
 _TIE_TOLERANCE = 1e-9
@@ -36,23 +35,27 @@ _TIE_TOLERANCE = 1e-9
 def bootstrap_divergence(articles: DataFrame, draws: int = 200, seed: int = 0) -> DataFrame:
     """Each source's exact ``dkl`` from the corpus and its ``std_error`` under resampling.
 
-    Every draw takes each article a Poisson(1) number of times. The numbers follow from the
-    article's id and the seed alone, so reruns and retried tasks agree.
+    Every draw takes each article a Poisson(1) number of times. A draw that leaves a source
+    without words is skipped for it.
     """
+    quantiles = _poisson_quantiles()
 
     def weigh(lots: pa.Array) -> np.ndarray:
         uniform = random_bits(lots.to_numpy(), draws // 4 + 1).view(np.uint16)
-        weights = quantiles.take(uniform[:, : draws + 1])
-        weights[:, 0] = 1
-        return weights
-
-    quantiles = _poisson_quantiles()
-    lots = articles.withColumn("lot", F.xxhash64("article_id", F.lit(seed)))
-    cells = term_counts(lots.withColumn("scope", F.lit(0)), ["scope", "source", "article_id", "lot"])
-    scored = of_sources(_divergence_per_draw(cells, weigh, resample_pool=True))
-    return scored.groupBy("source").agg(
-        F.max(F.when(F.col("draw") == 0, F.col("dkl"))).alias("dkl"),
-        F.stddev_samp(F.when(F.col("draw") > 0, F.col("dkl"))).alias("std_error"),
+        return quantiles.take(uniform[:, :draws])
+
+    lots = articles.withColumns({"scope": F.lit(0), "lot": F.xxhash64("article_id", F.lit(seed))})
+    scored = (
+        sums_per_draw(lots, weigh, draws, resample_pool=True)
+        .withColumn("pool", F.sum("tokens").over(Window.partitionBy("draw")))
+        .where("tokens > 0")
+        .withColumn("dkl", kl_from_counts(F.col("terms"), F.col("tokens"), F.col("pool")))
+    )
+    resampled = F.when(F.col("draw") != UNWEIGHTED, F.col("dkl"))
+    return (
+        of_sources(scored)
+        .groupBy("source")
+        .agg(_in_draw(UNWEIGHTED, "dkl").alias("dkl"), F.stddev_samp(resampled).alias("std_error"))
     )
 
 
@@ -61,37 +64,61 @@ def shift_significance(
 ) -> DataFrame:
     """The change in each source's wording around each event, with a permutation ``p_value``.
 
-    Every draw deals the articles of both sides at random into two groups of the original sizes.
+    Every draw deals the articles of both sides at random into two groups of the real sizes.
     ``p_value`` is the share of draws, the observed one included, that change at least as much.
     """
-    event = ["source", "event_id", "event_date"]
     days = calendar.select("calendar_date", "event_id", "event_date", "is_after").distinct()
     worded = of_sources(articles).where(has_words("text"))
     tagged = tag_articles(worded.select("article_id", "source", "pub_date"), days)
-    members = checkpoint(dense_ids(tagged, "member", ["article_id"], event))
-    sizes = members.groupBy(*event).agg(
+    members = dense_ids(tagged, "member", [*_EVENT, "article_id"]).rows
+    sizes = members.groupBy(*_EVENT).agg(
         F.count_if(~F.col("is_after")).alias("articles_before"),
         F.count_if("is_after").alias("articles_after"),
+        F.min("member").alias("scope"),
     )
-    two_sided = sizes.where("articles_before > 0 and articles_after > 0")
-    groups = measure(dense_ids(two_sided, "scope", event))
+    groups = measure(sizes.where("articles_before > 0 and articles_after > 0"))
+    dealt = measure(_deal(lookup(members, groups, _EVENT), draws, seed))
 
     def weigh(lots: pa.Array) -> np.ndarray:
-        packed = np.frombuffer(b"".join(lots.to_pylist()), np.uint8).reshape(len(lots), -1)
+        packed = from_binaries(lots, np.uint8).reshape(len(lots), -1)
         return np.unpackbits(packed, axis=1, count=draws + 1)
 
-    dealt = _deal(lookup(members, groups, event), draws, seed)
-    texts = dealt.join(worded.select("article_id", "source", "text"), "article_id")
-    cells = term_counts(texts, ["scope", "source", "article_id", "lot"])
-    observed = F.max(F.when(F.col("draw") == 0, F.col("dkl"))).over(Window.partitionBy("scope"))
-    reached = (F.col("dkl") >= F.col("observed") - _TIE_TOLERANCE).cast("double")
+    texts = worded.select("article_id", "source", "text").join(dealt.for_join, "article_id")
+    all_draws = Window.partitionBy("scope")
+    reached = F.col("dkl") >= F.col("observed") - _TIE_TOLERANCE
     tested = (
-        _divergence_per_draw(cells, weigh, resample_pool=False)
-        .withColumn("observed", observed)
+        sums_per_draw(texts, weigh, draws + 1, resample_pool=False)
+        .withColumn("pool", _in_draw(UNWEIGHTED, "tokens").over(all_draws))
+        .withColumn("dkl", kl_from_counts(F.col("terms"), F.col("tokens"), F.col("pool")))
+        .withColumn("observed", _in_draw(_OBSERVED, "dkl").over(all_draws))
         .groupBy("scope")
-        .agg(F.max("observed").alias("dkl"), F.avg(reached).alias("p_value"))
+        .agg(F.max("observed").alias("dkl"), F.avg(reached.cast("double")).alias("p_value"))
+    )
+    return tested.join(groups.for_join, "scope").select(
+        *_EVENT, "articles_before", "articles_after", "dkl", "p_value"
     )
-    return lookup(tested, groups, ["scope"]).select(*two_sided.columns, "dkl", "p_value")
+
+
+def stripe_quotas(
+    sizes: np.ndarray, wanted: int, draws: int, rng: np.random.Generator
+) -> np.ndarray:
+    """Per draw, how many of ``wanted`` uniformly chosen articles fall into stripes of these sizes.
+
+    Articles are chosen independently, then the surplus or shortfall is corrected in the same way
+    until it is gone. Every step treats all articles alike, so the final choice is uniform.
+    NumPy's hypergeometric sampler would do, but refuses groups of a billion or more.
+    """
+    taken = np.zeros((draws, len(sizes)), np.int64)
+    while (missing := wanted - taken.sum(axis=1, keepdims=True)).any():
+        movable = np.where(missing > 0, sizes - taken, taken)
+        chance = np.abs(missing) / np.maximum(movable.sum(axis=1, keepdims=True), 1)
+        taken += np.sign(missing) * rng.binomial(movable, chance)
+    return taken
+
+
+def _in_draw(draw: int, name: str) -> Column:
+    """Aggregate: the column's value in the given draw."""
+    return F.max(F.when(F.col("draw") == draw, F.col(name)))
 
 
 def _poisson_quantiles() -> np.ndarray:
@@ -100,144 +127,30 @@ def _poisson_quantiles() -> np.ndarray:
     return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
-def _stripe_size(rows: DataFrame) -> int:
-    """How many articles a task may hold with one weight for every draw."""
-    return max(1, TASK_CELLS.of(rows.sparkSession) // 128)
-
-
 def _deal(members: DataFrame, draws: int, seed: int) -> DataFrame:
-    """Each member's ``lot``: one bit per draw, set where it is dealt to the later side.
+    """Each member's ``lot``: its real side and then its side in each draw, a set bit for after.
 
     A large group is dealt in stripes. Every stripe derives the same quotas from the group's
     seed and then deals its own, which is as random as dealing the whole group at once.
     """
-    stripe_size = _stripe_size(members)
+    stripe_size = max(1, TASK_CELLS.of(members.sparkSession) // 128)
 
     def deal_stripe(stripe: pa.Table) -> pa.Table:
         stripe = stripe.sort_by("member")
-        group = stripe.slice(0, 1).to_pylist()[0]
-        total = group["articles_before"] + group["articles_after"]
-        sizes = np.diff(np.append(np.arange(0, total, stripe_size), total))
-        shared = np.random.default_rng([seed, group["scope"]])
-        quota = _quotas(sizes, group["articles_after"], draws, shared)[:, [group["stripe"]]]
-        own = np.random.default_rng([seed, group["scope"], 1 + group["stripe"]])
-        shuffled = own.permuted(np.arange(stripe.num_rows) < quota, axis=1)
+        (group,) = stripe[:1].to_pylist()
+        sizes = np.diff(np.append(np.arange(0, group["size"], stripe_size), group["size"]))
+        of_group = np.random.default_rng(group["seed"])
+        of_stripe = np.random.default_rng([group["seed"], 1 + group["stripe"]])
+        quota = stripe_quotas(sizes, group["articles_after"], draws, of_group)[:, [group["stripe"]]]
+        shuffled = of_stripe.permuted(np.arange(stripe.num_rows) < quota, axis=1)
         lots = np.packbits(np.vstack([stripe["is_after"].to_numpy(), shuffled]).T, axis=1)
-        return stripe.select(["scope", "article_id"]).append_column("lot", [list(map(bytes, lots))])
-
-    return (
-        members.withColumn("stripe", F.floor(F.col("member") / stripe_size))
-        .drop("pub_date", "event_date")
-        .groupBy("scope", "stripe")
-        .applyInArrow(deal_stripe, "scope long, article_id long, lot binary")
-    )
-
-
-def _quotas(sizes: np.ndarray, wanted: int, draws: int, rng: np.random.Generator) -> np.ndarray:
-    """Per draw, how many of ``wanted`` uniformly chosen articles fall into each stripe.
+        return stripe.select(["scope", "article_id"]).append_column("lot", to_binaries(lots))
 
-    Articles are chosen independently, then the surplus or shortfall is corrected in the same way
-    until it is gone. Every step treats all articles alike, so the final choice is uniform.
-    """
-    taken = np.zeros((draws, len(sizes)), np.int64)
-    while (missing := wanted - taken.sum(axis=1, keepdims=True)).any():
-        movable = np.where(missing > 0, sizes - taken, taken)
-        chance = np.abs(missing) / np.maximum(movable.sum(axis=1, keepdims=True), 1)
-        taken += np.sign(missing) * rng.binomial(movable, chance)
-    return taken
-
-
-def _divergence_per_draw(cells: DataFrame, weigh: Weigher, resample_pool: bool) -> DataFrame:
-    """The ``dkl`` of each ``scope``, ``source`` and ``draw`` from the pool of its scope.
-
-    The pool is the weighted articles if ``resample_pool``, and all articles once otherwise.
-    A word found in very many articles is striped over several tasks; its counts are then added
-    up here, while all other words have already been scored by the task that held them.
-    """
-    stored = measure(cells.drop("tokens"))
-    tasks = task_count(cells.sparkSession, stored.count)
-    stripes = F.ceil(F.count("*") / _stripe_size(cells)).alias("stripes")
-    common = stored.rows.groupBy("scope", "word").agg(stripes).where("stripes > 1")
-    stripe = F.pmod(F.xxhash64("article_id"), "stripes")
-    task = F.pmod(F.xxhash64("scope", "word", stripe), F.lit(tasks)).cast("int")
-
-    def sum_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sum_draws(pa.Table.from_batches(batches), weigh, resample_pool)
-
-    partial = (
-        lookup(stored.rows, common, ["scope", "word"], "left")
-        .withColumns({"task": task, "striped": F.col("stripes").isNotNull()})
-        .withColumn("scope", F.col("scope").cast("long"))
-        .drop("article_id", "stripes")
-        .repartitionById(tasks, "task")
-        .groupBy("task")
-        .applyInArrow(
-            sum_draws,
-            "scope long, source string, word string, "
-            "plain long, counts array<double>, terms array<double>",
-        )
-        .select("*", F.posexplode("counts").alias("draw", "count"))
-        .groupBy("scope", "source", "word", "draw")
-        .agg(
-            F.sum("count").alias("count"),
-            F.sum("count" if resample_pool else "plain").alias("pool"),
-            F.sum(F.get("terms", "draw")).alias("terms"),
-        )
-    )
-    pooled = F.sum("pool").over(Window.partitionBy("scope", "word", "draw"))
-    sums = (
-        partial.withColumn("pooled", pooled)
-        .groupBy("scope", "source", "draw")
-        .agg(
-            F.sum("count").alias("tokens"),
-            F.sum("pool").alias("pool"),
-            F.sum(F.coalesce("terms", kl_term(F.col("count"), F.col("pooled")))).alias("terms"),
-        )
-        .withColumn("pool", F.sum("pool").over(Window.partitionBy("scope", "draw")))
-    )
-    dkl = F.when(F.col("tokens") > 0, kl_from_counts(F.col("terms"), F.col("tokens"), F.col("pool")))
-    return sums.select("scope", "source", "draw", dkl.alias("dkl"))
-
-
-def _sum_draws(cells: pa.Table, weigh: Weigher, resample_pool: bool) -> Iterator[pa.RecordBatch]:
-    """One task's part: a row per source for its whole words, and one per source and striped word."""
-    (scope, scopes), (source, sources) = factorize(cells["scope"]), factorize(cells["source"])
-    word, words = factorize(cells["word"])
-    pool = np.unique(scope * len(words) + word, return_inverse=True)[1]
-    order = np.argsort(pool * len(sources) + source)
-    cells, pool = cells.take(order).combine_chunks(), pool[order]
-    _, example, owner = np.unique(
-        (scope * len(sources) + source)[order], return_index=True, return_inverse=True
+    striped = members.select(
+        *["scope", "member", "article_id", "is_after", "articles_after"],
+        (F.col("articles_before") + F.col("articles_after")).alias("size"),
+        F.floor((F.col("member") - F.col("scope")) / stripe_size).alias("stripe"),
+        F.shiftrightunsigned(F.xxhash64(*_EVENT, F.lit(seed)), 1).alias("seed"),
     )
-    count, striped = cells["count"].to_numpy(), cells["striped"].to_numpy()
-    lots = cells["lot"].chunk(0)
-
-    def batch(rows: np.ndarray, word: pa.Array, plain: np.ndarray, *vectors: pa.Array):
-        keys = [cells[name].chunk(0).take(rows) for name in ("scope", "source")]
-        names = ["scope", "source", "word", "plain", "counts", "terms"]
-        return pa.record_batch([*keys, word, plain, *vectors], names=names)
-
-    plain_sums = np.bincount(owner, count * ~striped).astype(np.int64)
-    count_sums, term_sums = np.zeros((2, len(example), weigh(lots[:1]).shape[1]))
-    word_starts = np.append(run_starts(pool), len(pool))
-    for first, last in pairwise(word_starts[cut_points(word_starts, _CHUNK_CELLS)]):
-        span = slice(first, last)
-        starts = run_starts(pool[span] * len(example) + owner[span])
-        rows = first + starts
-        counts = np.add.reduceat(weigh(lots[span]) * count[span, None].astype(float), starts)
-        plain = np.add.reduceat(count[span], starts)
-        same_word = run_starts(pool[rows])
-        pooled = np.add.reduceat(counts if resample_pool else plain[:, None], same_word)
-        pooled = np.repeat(pooled, np.diff(same_word, append=len(rows)), axis=0)
-        terms = counts * np.log(np.maximum(counts, 1) / np.maximum(pooled, 1))
-        present = np.unique(owner[rows])
-        belongs = ((owner[rows] == present[:, None]) & ~striped[rows]).astype(float)
-        count_sums[present] += belongs @ counts
-        term_sums[present] += belongs @ terms
-        if (open_words := striped[rows]).any():
-            shown = rows[open_words]
-            no_terms = pa.nulls(len(shown), pa.list_(pa.float64()))
-            names = cells["word"].chunk(0).take(shown)
-            yield batch(shown, names, plain[open_words], to_vectors(counts[open_words]), no_terms)
-    no_word = pa.nulls(len(example), pa.string())
-    yield batch(example, no_word, plain_sums, to_vectors(count_sums), to_vectors(term_sums))
+    schema = striped.select("scope", "article_id").schema.toDDL() + ", lot binary"
+    return striped.groupBy("scope", "stripe").applyInArrow(deal_stripe, schema)

@@ -5,7 +5,7 @@ The sketches have a fixed size per group and merge map-side, so no vocabulary is
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslens.functions.dates import month_start
@@ -14,31 +14,39 @@ from corpuslens.functions.text import token_count
 from corpuslens.operators.counts import of_sources, tokens
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.ranking import dense_ids
+from corpuslens.session import default_setting
 from corpuslens.workspace import checkpoint, measure
 
 # 2**14 entries give both kinds of distinct-count sketch a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# A task with more groups than this sorts its words instead of sketching them as they come.
+# Spark's own limit is 128, which a year of a dozen sources exceeds; 2048 sketches take 32 MiB.
+_OPEN_SKETCHES = ("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "2048")
+
 
 def vocabulary_sizes(articles: DataFrame) -> DataFrame:
     """Exact ``tokens`` and estimated ``distinct_words`` at the levels month, source and corpus.
 
     The texts are sketched once, per source and month; the coarser levels merge those sketches.
     """
-    monthly = checkpoint(
-        tokens(articles.withColumn("month_start", month_start("pub_date")), ["source", "month_start"])
-        .groupBy("source", "month_start")
+    month = ["source", "month_start"]
+    sketches = (
+        tokens(articles.withColumn("month_start", month_start("pub_date")), month)
+        .groupBy(*month)
         .agg(F.count("*").alias("tokens"), F.hll_sketch_agg("word", _SKETCH_BITS).alias("sketch"))
     )
+    with default_setting(articles.sparkSession, *_OPEN_SKETCHES):
+        monthly = checkpoint(sketches)
     level = F.get(F.lit(["month", "source", "corpus"]), F.bit_count(F.grouping_id()))
-    levels = monthly.rollup("source", "month_start").agg(
+    levels = monthly.rollup(*month).agg(
         level.alias("level"),
         F.sum("tokens").alias("tokens"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_words"),
     )
     has_month = (F.col("level") == "source") | F.col("month_start").isNotNull()
     has_keys = (F.col("level") == "corpus") | (F.col("source").isNotNull() & has_month)
-    return levels.where(has_keys).select("level", "source", "month_start", "tokens", "distinct_words")
+    return levels.where(has_keys).select("level", *month, "tokens", "distinct_words")
 
 
 def frequent_words(articles: DataFrame, share: float = 0.002) -> DataFrame:
@@ -60,22 +68,22 @@ def frequent_words(articles: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def shared_words(articles: DataFrame) -> DataFrame:
-    """Estimated ``shared_words`` and ``union_words`` of each ``source_a < source_b``."""
-    sketches = measure(
+    """Estimated ``shared_words`` and ``union_words`` of each ``source_a < source_b``.
+
+    The texts are reduced to one sketch per source first; only those are then paired.
+    """
+    sketches = (
         tokens(of_sources(articles), ["source"])
         .groupBy("source")
         .agg(F.theta_sketch_agg("word", _SKETCH_BITS).alias("sketch"))
     )
     numbered = dense_ids(sketches, "number", ["source"])
-    earlier = F.explode(F.sequence(F.lit(0), F.col("number") - 1))
-    pairs = lookup(
-        numbered.where("number > 0")
-        .repartition("number")
-        .select("source", "sketch", earlier)
-        .toDF("source_b", "sketch_b", "number"),
-        numbered.toDF("source_a", "sketch_a", "number"),
-        ["number"],
+    side_a, side_b = (
+        numbered.renamed({"source": f"source_{side}", "sketch": f"sketch_{side}"}) for side in "ab"
     )
+    earlier = F.explode(F.sequence(F.lit(0), F.col("number") - 1))
+    wanted = side_b.rows.where("number > 0").repartition("number").withColumn("number", earlier)
+    pairs = lookup(wanted, side_a, ["number"])
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS))
     return pairs.withColumn("union_words", either).select(
@@ -95,11 +103,7 @@ def corpus_divergence(articles: DataFrame, probes: int = 50_000, seed: int = 0)
         articles.groupBy("source").agg(F.sum(token_count("text")).alias("tokens")),
         corpus=F.sum("tokens"),
     )
-    occurrences = tokens(lookup(articles, sizes, ["source"]), ["article_id", "source", "tokens"])
-    lot = F.pmod(F.xxhash64("article_id", "position", F.lit(seed)), F.greatest("tokens", F.lit(1)))
-    drawn = measure(
-        occurrences.where(lot < probes).groupBy("source", "word").agg(F.count("*").alias("draws"))
-    )
+    drawn = measure(_draw_words(lookup(articles, sizes, ["source"], load="tokens"), probes, seed))
     drawn_words = drawn.rows.groupBy("word").agg(F.sum("draws").alias("draws"))
     everywhere = tokens(articles, ["article_id", "source"])
     counts = (
@@ -115,4 +119,27 @@ def corpus_divergence(articles: DataFrame, probes: int = 50_000, seed: int = 0)
         .agg(log_ratio.alias("log_ratio"))
     )
     dkl = F.col("log_ratio") + F.log(F.try_divide(F.lit(sizes.figures["corpus"]), "tokens"))
-    return lookup(means, sizes, ["source"]).select("source", "tokens", non_negative(dkl).alias("dkl"))
+    scored = means.join(sizes.for_join, "source")
+    return scored.select("source", "tokens", non_negative(dkl).alias("dkl"))
+
+
+def _draw_words(articles: DataFrame, probes: int, seed: int) -> DataFrame:
+    """How often each source's words are hit when one place is drawn from every stretch of text.
+
+    A large source has stretches far longer than its articles. Most of them are then missed, which
+    shows from their length, so they need not be split into words.
+    """
+    stretch = F.greatest(F.floor(F.col("tokens") / probes), F.lit(1))
+
+    def drawn_place(start: Column) -> Column:
+        return start + F.pmod(F.xxhash64("article_id", start.cast("long"), F.lit(seed)), "stretch")
+
+    in_reach = drawn_place(F.lit(0)) < F.octet_length("text")
+    candidates = articles.withColumn("stretch", stretch).where(in_reach)
+    position = F.col("position")
+    return (
+        tokens(candidates, ["article_id", "source", "stretch"])
+        .where(position == drawn_place(position - position % F.col("stretch")))
+        .groupBy("source", "word")
+        .agg(F.count("*").alias("draws"))
+    )

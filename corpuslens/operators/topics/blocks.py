@@ -1,194 +1,121 @@
-"""Articles packed into blocks of bounded size, and the work that a task does on one block.
+"""Assigning articles to blocks of bounded size, and the rows in which a block reports back.
 
-A block is one row of a DataFrame: the sparse word counts of some articles of one model, over
-the block's own list of words. A model gets as many blocks as its text needs, so a source with a
-third of all articles is spread as evenly as the rest.
+A block holds articles of one model. A model gets as many blocks as its text needs, so a source
+with a third of all articles is spread as evenly as the rest.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpuslens.functions.text import has_words, words
+from corpuslens.functions.text import has_words
 from corpuslens.limits import TASK_CELLS
-from corpuslens.operators.arrays import SparseRows, factorize, to_vectors
+from corpuslens.operators.arrays import Values, to_vectors
 from corpuslens.operators.joins import lookup
+from corpuslens.operators.partitioning import block_count, group_by_number
 from corpuslens.operators.ranking import dense_ids
-from corpuslens.workspace import checkpoint, measure
+from corpuslens.operators.topics.em import Amounts, BlockCounts
+from corpuslens.workspace import Measured, measure
 
-# Bytes of text per non-zero cell, for sizing blocks before any word is counted.
-_TEXT_BYTES_PER_CELL = 8
+# Blocks are sized before any word is counted: this much text makes about one non-zero cell, and
+# an article's own amounts take the room of a few more.
+_TEXT_BYTES_PER_CELL = 10
+_CELLS_PER_ARTICLE = 2
 
-# From this many exchanges on, a model is split only if it does not fit into one block.
-_MANY_EXCHANGES = 100
-
-_CHUNK_CELLS = 8192
-
-_BLOCK_FIELDS = (
-    "words array<string>, shards array<int>, article_ids array<long>, seeds array<long>, "
-    + SparseRows.SCHEMA
-)
 _TALLY_FIELDS = "word string, article_id long, tokens long, amounts array<double>"
 
 
 @dataclass(frozen=True)
 class ArticleBlocks:
-    """The blocks of one or more models.
+    """The articles with words of one or more models, each assigned to a block.
 
     Attributes:
-        rows: One row per ``block``, with the keys of its model. ``model`` is the number of the
-            model's first block, and ``blocks`` tells how many follow on from it. Each word is
-            assigned to one of those numbers as its shard, and ``words`` is ordered by ``shards``.
+        articles: The articles with their ``block``. ``model`` is the number of their model's
+            first block, and ``blocks`` tells how many it has.
         by: The columns that identify a model.
-        tasks: The number of partitions to spread the blocks over.
-        any_split: Whether some model has more than one block.
+        count: The number of blocks.
+        whole_models: The number of models that fit into one block.
     """
 
-    rows: DataFrame
+    articles: DataFrame
     by: tuple[str, ...]
-    tasks: int
-    any_split: bool
+    count: int
+    whole_models: int
 
     @classmethod
-    def pack(
-        cls, articles: DataFrame, by: Sequence[str], exchanges: int, seed: int = 0
-    ) -> "ArticleBlocks":
-        """Shuffle the articles with words into blocks, once, and checkpoint them.
-
-        Args:
-            exchanges: How often the blocks will exchange sums. The more often, the larger a
-                model has to be before splitting it saves more time than it costs.
-            seed: Hashed with each article's text into one of the block's ``seeds``.
-        """
-        spark = articles.sparkSession
-        keys = [*by] or ["_whole"]
-        texts = articles.where(has_words("text")).withColumn("_whole", F.lit(True))
-        texts = texts.select(*keys, "article_id", "text").dropna(subset=keys)
+    def assign(cls, articles: DataFrame, by: Sequence[str]) -> "ArticleBlocks":
+        """Size up each model and deal its articles out by id. Null keys belong to no model."""
+        keys, limit = [*by] or ["_all"], TASK_CELLS.of(articles.sparkSession)
+        keyed = articles.withColumn("_all", F.lit(True)).dropna(subset=keys)
+        texts = keyed.where(has_words("text"))
+        cells = F.ceil(F.octet_length("text") / _TEXT_BYTES_PER_CELL) + _CELLS_PER_ARTICLE
         sizes = measure(
-            texts.groupBy(*keys).agg(F.sum(F.octet_length("text")).alias("bytes")),
-            total=F.coalesce(F.sum("bytes"), F.lit(0)),
-        )
-        cores, total = spark.sparkContext.defaultParallelism, sizes.figures["total"]
-        largest = TASK_CELLS.of(spark) * _TEXT_BYTES_PER_CELL
-        preferred = min(largest, max(total // cores, largest * exchanges // _MANY_EXCHANGES, 1))
-        needed = F.greatest(F.ceil(F.col("bytes") / largest), F.floor(F.col("bytes") / preferred))
-        layout = measure(
-            _number_blocks(sizes.rows.withColumn("blocks", needed.cast("int")), keys),
-            blocks=F.coalesce(F.sum("blocks"), F.lit(0)),
+            texts.groupBy(*keys).agg(F.sum(cells).alias("cells")),
+            whole_models=F.count_if(F.col("cells") <= limit),
+            split_cells=F.sum(F.when(F.col("cells") > limit, F.col("cells"))),
         )
-        blocks = layout.figures["blocks"]
-        tasks = max(1, min(blocks, 4 * cores + total // preferred))
-
-        block = F.col("model") + F.pmod(F.xxhash64("article_id"), "blocks").cast("int")
-        carried = [*by, "model", "blocks", "block"]
-        placed = (
-            lookup(texts, layout, keys, load="bytes")
-            .withColumn("block", block)
-            .repartitionById(tasks, "block")
-            .withColumns({"seed": F.xxhash64("text", F.lit(seed)), "words": words("text")})
-            .select(*carried, "article_id", "seed", "words")
+        pieces = sizes.rows.withColumn("blocks", _blocks_needed(sizes, limit)).withColumn(
+            "piece", F.explode(F.sequence(F.lit(1), "blocks"))
         )
-        packed = placed.groupBy("block").applyInArrow(
-            lambda group: _pack(group, carried), _extended(placed, carried, _BLOCK_FIELDS)
+        # The largest models get the lowest numbers, so that their tasks start first.
+        numbered = dense_ids(pieces, "model", [F.desc("cells"), *keys, "piece"])
+        models = numbered.view(numbered.rows.where("piece = 1"))
+        block = (F.col("model") + F.pmod(F.xxhash64("article_id"), "blocks")).cast("int")
+        assigned = (
+            lookup(texts, models, keys, load="cells")
+            .withColumn("text", F.make_valid_utf8("text"))
+            .select(*articles.columns, "model", "blocks", block.alias("block"))
         )
-        return cls(checkpoint(packed), tuple(by), tasks, blocks > layout.count)
+        return cls(assigned, tuple(by), numbered.count, sizes.figures["whole_models"])
 
     @property
-    def tally_schema(self) -> T.StructType:
-        """The schema of the rows that ``tallies`` makes."""
-        return _extended(self.rows, self.by, _TALLY_FIELDS)
-
-
-def divide_counts(
-    counts: SparseRows,
-    probabilities: np.ndarray,
-    by_article: np.ndarray,
-    article_prior: float,
-    sweeps: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Divide each count among the topics and total the parts by article and by word.
-
-    A topic's part is proportional to its smoothed amount in the article times its probability
-    for the word. All arrays have a row per topic.
-    """
-    article_amounts, word_amounts = np.empty_like(by_article), np.zeros_like(probabilities)
-    for rows, chunk in counts.chunks(_CHUNK_CELLS):
-        likelihood, amounts = probabilities.take(chunk.columns, axis=1), by_article[:, rows]
-        for _ in range(sweeps):
-            parts = chunk.per_cell(amounts + (article_prior - 1))
-            parts *= likelihood
-            parts *= chunk.values / parts.sum(axis=0)
-            amounts = chunk.row_sums(parts)
-        article_amounts[:, rows] = amounts
-        chunk.add_to_columns(word_amounts, parts)
-    return article_amounts, word_amounts
+    def any_split(self) -> bool:
+        """Whether some model has more than one block."""
+        return self.count > self.whole_models
+
+    def group(self, rows: DataFrame, number: str = "block") -> GroupedData:
+        """Group rows by a column of block numbers."""
+        return group_by_number(rows, number, self.count)
+
+    def keyed_schema(self, fields: str = _TALLY_FIELDS) -> T.StructType:
+        """The model's keys followed by the given fields: by default, the schema of ``tallies``."""
+        keys = [T.StructField(name, self.articles.schema[name].dataType) for name in self.by]
+        return T.StructType([*keys, *T.StructType.fromDDL(fields)])
 
 
 def tallies(
-    block: pa.RecordBatch | pa.Table,
-    by: Sequence[str],
-    by_article: np.ndarray,
-    by_word: np.ndarray,
+    keys: pa.Table, words: Values, article_ids: Values, counts: BlockCounts, amounts: Amounts
 ) -> pa.Table:
-    """A block's topic ``amounts`` and ``tokens``: a row per ``word``, then one per article."""
-    counts = SparseRows.from_block(block)
+    """A block's ``tokens`` and topic ``amounts``: a row per ``word``, then one per article.
+
+    Args:
+        keys: The keys of the block's model, in the first row.
+    """
     of_words = {
-        "word": block["words"][0].values,
-        "tokens": np.bincount(counts.columns, counts.values).astype(np.int64),
-        "amounts": to_vectors(by_word.T),
+        "word": words,
+        "article_id": pa.nulls(len(words), pa.int64()),
+        "tokens": counts.by_word.row_sums().astype(np.int64),
+        "amounts": to_vectors(amounts.by_word),
     }
     of_articles = {
-        "article_id": block["article_ids"][0].values,
-        "tokens": counts.row_sums(counts.values).astype(np.int64),
-        "amounts": to_vectors(by_article.T),
-    }
-    rows = pa.concat_tables(map(pa.table, (of_words, of_articles)), promote_options="default")
-    keys = {key: pa.repeat(block[key][0], rows.num_rows) for key in by}
-    fields = {name: rows[name] for name in ("word", "article_id", "tokens", "amounts")}
-    return pa.table({**keys, **fields}).combine_chunks()
-
-
-def _number_blocks(sizes: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each model a run of block numbers, the largest models first so they start early."""
-    pieces = sizes.withColumn("piece", F.explode(F.sequence(F.lit(1), "blocks")))
-    numbered = dense_ids(pieces, "model", [F.desc("bytes"), *keys, "piece"])
-    return numbered.where("piece = 1").select(*keys, "bytes", "blocks", F.col("model").cast("int"))
-
-
-def _pack(articles: pa.Table, carried: list[str]) -> pa.Table:
-    articles = articles.sort_by("article_id")
-    first, blocks = articles["model"][0].as_py(), articles["blocks"][0].as_py()
-    word_numbers, vocabulary = factorize(pc.list_flatten(articles["words"]))
-    hashes = pd.util.hash_array(vocabulary.to_numpy(zero_copy_only=False), categorize=False)
-    shards = first + (hashes % blocks).astype(np.int32)
-    by_shard = np.argsort(shards, kind="stable")
-
-    rows = np.repeat(np.arange(articles.num_rows), pc.list_value_length(articles["words"]))
-    places = rows * len(vocabulary) + np.argsort(by_shard)[word_numbers]
-    cells, counts = np.unique(places, return_counts=True)
-    matrix = SparseRows(np.bincount(cells // len(vocabulary)), cells % len(vocabulary), counts)
-    lists = {
-        "words": vocabulary.take(by_shard),
-        "shards": shards[by_shard],
-        "article_ids": articles["article_id"].combine_chunks(),
-        "seeds": articles["seed"].combine_chunks(),
+        "word": pa.nulls(len(article_ids), words.type),
+        "article_id": article_ids.cast(pa.int64()),
+        "tokens": counts.by_article.row_sums().astype(np.int64),
+        "amounts": to_vectors(amounts.by_article),
     }
-    return pa.table(
-        {
-            **{name: articles[name].slice(0, 1) for name in carried},
-            **{name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in lists.items()},
-            **matrix.to_fields(),
-        }
-    )
-
-
-def _extended(rows: DataFrame, kept: Sequence[str], fields: str) -> T.StructType:
-    own = [T.StructField(name, rows.schema[name].dataType) for name in kept]
-    return T.StructType([*own, *T.StructType.fromDDL(fields)])
+    rows = pa.concat_tables([pa.table(of_words), pa.table(of_articles)]).combine_chunks()
+    for place, name in enumerate(keys.column_names):
+        rows = rows.add_column(place, name, pa.repeat(keys[name][0], rows.num_rows))
+    return rows
+
+
+def _blocks_needed(sizes: Measured, limit: int) -> Column:
+    """One block for a model that fits. The others share enough blocks to fill the cores."""
+    split_cells = sizes.figures["split_cells"] or 1
+    share = F.col("cells") / split_cells * block_count(sizes.rows.sparkSession, split_cells)
+    return F.when(F.col("cells") > limit, F.ceil(share)).otherwise(1).cast("int")

@@ -1,40 +1,25 @@
 """Fitting topic models by expectation maximization.
 
-Each iteration has two halves. Every block of articles divides its counts among the topics and
-sends its sums to the shards that own the words. Every shard adds up what it received and sends
-each block the totals for just the words that the block uses. No task, and no broadcast, ever
-holds a whole model.
-
-A model small enough for a single block has nothing to exchange and runs all its iterations in
-one task, next to the others. The arithmetic is the same either way, and so is the result.
+A large model is split into blocks, which sum their amounts through a shuffle in every iteration.
+A model small enough for a single block has nothing to sum and runs all its iterations in one go,
+next to the other such models. The arithmetic is the same either way, and so is the result.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.operators.arrays import SparseRows, each_row, factorize, random_bits, run_starts
-from corpuslens.operators.joins import lookup
-from corpuslens.operators.topics.blocks import ArticleBlocks, divide_counts, tallies
-from corpuslens.operators.topics.model import TopicModel, mixtures_of, words_of
+from corpuslens.operators.arrays import factorize, split_words
+from corpuslens.operators.topics import em
+from corpuslens.operators.topics.blocks import ArticleBlocks, tallies
+from corpuslens.operators.topics.exchange import fit_split_models
+from corpuslens.operators.topics.model import TopicModel, merge_words, mixtures_of, words_of
 from corpuslens.operators.topics.settings import STUDY, TopicSettings
 from corpuslens.workspace import checkpoint
 
-_ITERATIONS_PER_CHECKPOINT = 10
-
-# A message holds a matrix of topic amounts with a row for each of its words. The null word stands
-# for the totals over all words. A message with no list of words carries a block's amounts by
-# article on to its next iteration.
-_MESSAGE_SCHEMA = "block int, shard int, words array<string>, amounts binary"
-
-Block = pa.RecordBatch | pa.Table
-Amounts = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class TopicFit:
@@ -60,143 +45,39 @@ def fit_topics(
         topics_column: A column of ``by`` that gives each model its own number of topics, at
             most ``settings.topics``.
     """
-    blocks = ArticleBlocks.pack(articles, by, settings.iterations, settings.seed or 0)
-    steps = _Steps(settings, blocks.by, topics_column)
-    results = blocks.rows.where("blocks = 1").mapInArrow(steps.fit_alone, blocks.tally_schema)
+    topics = F.col(topics_column) if topics_column else F.lit(settings.topics)
+    is_fixed = settings.seed is None
+    seed = F.col("article_id") if is_fixed else F.xxhash64("text", F.lit(settings.seed))
+    seeded = articles.select(*by, "article_id", "text").withColumns(
+        {"topics": topics.cast("int"), "seed": seed.cast("long")}
+    )
+    blocks = ArticleBlocks.assign(seeded, by)
     if blocks.any_split:
-        results = results.unionByName(_fit_split_models(blocks, steps))
-    results = checkpoint(results)
-    words = checkpoint(words_of(results, by, settings.topics))
+        results = fit_split_models(blocks, settings)
+        if blocks.whole_models:
+            results = results.unionByName(_fit_whole_models(blocks, settings))
+        results = checkpoint(results)
+        words = checkpoint(merge_words(words_of(results, by), by, settings.topics))
+    else:
+        results = checkpoint(_fit_whole_models(blocks, settings))
+        words = words_of(results, by)
     return TopicFit(TopicModel(words, blocks.by, settings), mixtures_of(results, by, settings))
 
 
-def _fit_split_models(blocks: ArticleBlocks, steps: "_Steps") -> DataFrame:
-    def grouped(rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(blocks.tasks, number).groupBy(number)
-
-    split = blocks.rows.where("blocks > 1")
-    vocabularies = (
-        split.select("model", F.explode("words").alias("word"))
-        .groupBy("model")
-        .agg(F.count_distinct("word").alias("vocabulary"))
-    )
-    split = lookup(split, vocabularies, ["model"])
-
-    def exchange(messages: DataFrame):
-        totals = grouped(messages, "shard").applyInArrow(_add_up, _MESSAGE_SCHEMA)
-        return grouped(split, "block").cogroup(grouped(totals, "block"))
-
-    messages = split.mapInArrow(steps.first_messages, _MESSAGE_SCHEMA)
-    for done in range(1, steps.settings.iterations):
-        messages = exchange(messages).applyInArrow(
-            lambda block, totals: _messages(block, *steps.answer(block, totals)), _MESSAGE_SCHEMA
-        )
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            messages = checkpoint(messages)
-    return exchange(messages).applyInArrow(
-        lambda block, totals: tallies(block, steps.by, *steps.answer(block, totals)),
-        blocks.tally_schema,
-    )
-
-
-@dataclass(frozen=True)
-class _Steps:
-    """What a task does with one block. Amounts come by article and by word, a row per topic."""
-
-    settings: TopicSettings
-    by: tuple[str, ...]
-    topics_column: str | None
-
-    def fit_alone(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            counts = SparseRows.from_block(block)
-            by_article, by_word = self._start(block)
-            for _ in range(self.settings.iterations):
-                by_article, by_word = self._iterate(
-                    counts, by_article, by_word, by_word.sum(axis=1), by_word.shape[1]
-                )
-            yield from tallies(block, self.by, by_article, by_word).to_batches()
-
-    def first_messages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            yield from _messages(block, *self._start(block)).to_batches()
-
-    def answer(self, block: Block, totals: pa.Table) -> Amounts:
-        """One iteration of a block, given the totals that the shards sent back."""
-        topics = self._topics(block)
-        has_words = pc.is_valid(totals["words"])
-        by_article = _unpack(totals.filter(pc.invert(has_words))).reshape(-1, topics)
-        of_words = totals.filter(has_words).sort_by("shard")
-        amounts = _unpack(of_words).reshape(-1, topics)
-        overall = pc.is_null(pc.list_flatten(of_words["words"])).to_numpy()
-        return self._iterate(
-            SparseRows.from_block(block),
-            by_article.T,
-            np.ascontiguousarray(amounts[~overall].T),
-            amounts[overall][0],
-            block["vocabulary"][0].as_py(),
-        )
-
-    def _topics(self, block: Block) -> int:
-        return block[self.topics_column][0].as_py() if self.topics_column else self.settings.topics
-
-    def _start(self, block: Block) -> Amounts:
-        topics, counts = self._topics(block), SparseRows.from_block(block)
-        if self.settings.seed is None:
-            shares = np.eye(topics)[:, block["article_ids"][0].values.to_numpy() % topics]
-        else:
-            bits = random_bits(block["seeds"][0].values.to_numpy(), topics).T
-            shares = -np.log(((bits >> np.uint64(12)) + 0.5) / 2**52)
-            shares /= shares.sum(axis=0)
-        even = np.ones((topics, len(block["words"][0])))
-        return divide_counts(counts, even, shares, article_prior=1, sweeps=1)
-
-    def _iterate(
-        self,
-        counts: SparseRows,
-        by_article: np.ndarray,
-        by_word: np.ndarray,
-        overall: np.ndarray,
-        vocabulary: int,
-    ) -> Amounts:
-        settings, smoothing = self.settings, self.settings.word_prior - 1
-        probabilities = (by_word + smoothing) / (overall[:, None] + smoothing * vocabulary)
-        start = by_article if settings.sweeps == 1 else np.ones_like(by_article)
-        return divide_counts(counts, probabilities, start, settings.article_prior, settings.sweeps)
-
-
-def _messages(block: Block, by_article: np.ndarray, by_word: np.ndarray) -> pa.Table:
-    """A block's amounts, addressed to the shards that own its words and its model's totals."""
-    number, model = block["block"][0].as_py(), block["model"][0].as_py()
-    shards, words = block["shards"][0].values.to_numpy(), block["words"][0].values
-    starts = run_starts(shards)
-    word_lists = pa.ListArray.from_arrays(np.append(starts, len(words)).astype(np.int32), words)
-    matrices = [*np.split(by_word.T, starts[1:]), by_word.sum(axis=1), by_article.T]
-    return pa.table(
-        {
-            "block": np.full(len(matrices), number, np.int32),
-            "shard": np.append(shards[starts], [model, number]).astype(np.int32),
-            "words": pa.concat_arrays([word_lists, pa.array([[None], None], word_lists.type)]),
-            "amounts": [matrix.tobytes() for matrix in matrices],
-        }
-    )
-
-
-def _add_up(messages: pa.Table) -> pa.Table:
-    """A shard's work: return each message with its words' totals over all blocks."""
-    has_words = pc.is_valid(messages["words"])
-    passed_on, of_words = messages.filter(pc.invert(has_words)), messages.filter(has_words)
-    if not of_words.num_rows:
-        return passed_on
-    of_words = of_words.sort_by("block")
-    numbers, _ = factorize(pc.list_flatten(of_words["words"]))
-    amounts = _unpack(of_words).reshape(len(numbers), -1)
-    totals = np.stack([np.bincount(numbers, topic) for topic in amounts.T], axis=1)[numbers]
-    ends = np.cumsum(pc.list_value_length(of_words["words"]).to_numpy())
-    replies = [reply.tobytes() for reply in np.split(totals, ends[:-1])]
-    answered = of_words.drop_columns("amounts").append_column("amounts", [replies])
-    return pa.concat_tables([answered, passed_on], promote_options="permissive")
+def _fit_whole_models(blocks: ArticleBlocks, settings: TopicSettings) -> DataFrame:
+    by = list(blocks.by)
 
+    def fit(articles: pa.Table) -> pa.Table:
+        articles = articles.sort_by("article_id")
+        rows, occurrences = split_words(articles["text"])
+        numbers, words = factorize(occurrences)
+        counts = em.BlockCounts.of(rows, numbers)
+        seeds, topics = articles["seed"].to_numpy(), articles["topics"][0].as_py()
+        amounts = em.start(counts, seeds, topics, settings)
+        for _ in range(settings.iterations):
+            by_topic = amounts.by_article.sum(axis=0)
+            amounts = em.iterate(counts, amounts, by_topic, len(words), settings)
+        return tallies(articles.select(by), words, articles["article_id"], counts, amounts)
 
-def _unpack(messages: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(messages["amounts"].to_pylist()))
+    whole = blocks.articles.where("blocks = 1")
+    return blocks.group(whole).applyInArrow(fit, blocks.keyed_schema())

@@ -4,13 +4,15 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.operators.arrays import SparseRows, from_vectors
+from corpuslens.operators.arrays import factorize, from_vectors, split_words
 from corpuslens.operators.counts import word_counts
-from corpuslens.operators.topics.blocks import ArticleBlocks, divide_counts, tallies
-from corpuslens.operators.topics.model import TopicModel, mixtures_of, words_of
+from corpuslens.operators.topics import em
+from corpuslens.operators.topics.blocks import ArticleBlocks, tallies
+from corpuslens.operators.topics.model import TopicModel, merge_words, mixtures_of, words_of
 
 # Passes from even shares to an article's mixture; later ones move a share by little.
 _SWEEPS = 30
@@ -29,9 +31,8 @@ def learn(model: TopicModel, articles: DataFrame) -> TopicModel:
 
     A new word joins the vocabulary and is divided among the topics as its articles are.
     """
-    kept = model.words.withColumnsRenamed({"count_all": "tokens", "topic_counts": "amounts"})
-    both = kept.unionByName(_tally(model, articles).drop("article_id"))
-    return replace(model, words=words_of(both, model.by, model.settings.topics))
+    both = model.words.unionByName(words_of(_tally(model, articles), model.by))
+    return replace(model, words=merge_words(both, model.by, model.settings.topics))
 
 
 def forget(model: TopicModel, articles: DataFrame) -> TopicModel:
@@ -53,27 +54,31 @@ def forget(model: TopicModel, articles: DataFrame) -> TopicModel:
 
 def _tally(model: TopicModel, articles: DataFrame) -> DataFrame:
     """Each block asks once for each of its words, so a frequent word causes no skew."""
-    by, settings = model.by, model.settings
-    blocks = ArticleBlocks.pack(articles, by, exchanges=1)
-    wanted = blocks.rows.select(*by, "block", F.posexplode("words").alias("place", "word"))
-    known = wanted.join(model.probabilities(smoothed=True), [*by, "word"]).select(
-        F.col("block").alias("wanted_by"), "place", "probabilities"
+    by, settings = list(model.by), model.settings
+    blocks = ArticleBlocks.assign(articles.select(*by, "article_id", "text"), by)
+    known = (
+        word_counts(blocks.articles, [*by, "block"])
+        .join(model.probabilities(smoothed=True), [*by, "word"])
+        .select(F.col("block").alias("wanted_by"), "word", "probabilities")
     )
 
-    def apply_topics(block: pa.Table, found: pa.Table) -> pa.Table:
-        counts, places = SparseRows.from_block(block), found["place"].to_numpy()
-        topics = len(found["probabilities"][0]) if len(places) else settings.topics
-        probabilities = np.ones((topics, len(block["words"][0])))
-        probabilities[:, places] = from_vectors(found["probabilities"], topics).T
-        of_known = replace(counts, values=counts.values * np.isin(counts.columns, places))
-        even, prior = np.ones((topics, len(counts.lengths))), settings.article_prior
-        by_article, _ = divide_counts(of_known, probabilities, even, prior, _SWEEPS)
-        _, by_word = divide_counts(counts, probabilities, by_article, prior, sweeps=1)
-        return tallies(block, by, by_article, by_word)
-
-    return (
-        blocks.rows.repartitionById(blocks.tasks, "block")
-        .groupBy("block")
-        .cogroup(known.repartitionById(blocks.tasks, "wanted_by").groupBy("wanted_by"))
-        .applyInArrow(apply_topics, blocks.tally_schema)
-    )
+    def apply_topics(texts: pa.Table, found: pa.Table) -> pa.Table:
+        rows, occurrences = split_words(texts["text"])
+        numbers, words = factorize(occurrences)
+        counts = em.BlockCounts.of(rows, numbers)
+
+        topics = len(found["probabilities"][0]) if found.num_rows else settings.topics
+        probabilities = np.zeros((len(words), topics))
+        places = pc.index_in(found["word"], words).to_numpy()
+        probabilities[places] = from_vectors(found["probabilities"], topics)
+
+        extra = settings.article_prior - 1
+        by_article = em.fit_articles(counts, probabilities, extra, _SWEEPS)
+        # Unknown words had no say in the mixtures; now they are divided as their articles are.
+        probabilities[~probabilities.any(axis=1)] = 1
+        by_word = em.divide(counts.by_word, probabilities, by_article + extra)
+        amounts = em.Amounts(by_article, by_word)
+        return tallies(texts.select(by), words, texts["article_id"], counts, amounts)
+
+    both = blocks.group(blocks.articles).cogroup(blocks.group(known, "wanted_by"))
+    return both.applyInArrow(apply_topics, blocks.keyed_schema())

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslens.functions.vectors import sum_vectors
-from corpuslens.operators.joins import lookup, with_totals
+from corpuslens.operators.joins import with_totals
 from corpuslens.operators.ranking import top_k
-from corpuslens.operators.topics.settings import TopicSettings
+from corpuslens.operators.topics.settings import LISTED_WORDS, TopicSettings
 from corpuslens.sources.files import Files, escape_glob
+from corpuslens.sources.reports import write_table
 
 
 @dataclass(frozen=True)
@@ -45,21 +46,27 @@ class TopicModel:
 
     def topic_words(self) -> DataFrame:
         """A row per ``topic_id`` and word, with ``topic_count`` and the probability ``weight``."""
-        return self._weighted(self._by_topic())
+        weight = F.get("probabilities", "topic_id").alias("weight")
+        return _by_topic(self.probabilities()).select(
+            *self.by, "topic_id", "word", "count_all", "topic_count", weight
+        )
 
-    def describe(self, size: int = 15) -> DataFrame:
+    def leaders(self, size: int) -> DataFrame:
         """Each topic's heaviest words by ``position``, ties in code point order."""
-        leaders = self._weighted(self.leaders(size))
-        return leaders.select(*self.by, "topic_id", "position", "word", "weight", "count_all")
+        entries = _by_topic(self.words).drop("topic_counts")
+        return top_k(entries, [*self.by, "topic_id"], [F.desc("topic_count"), "word"], size)
 
-    def leaders(self, size: int) -> DataFrame:
-        """The words of ``describe`` with their ``topic_count``, which needs no totals."""
-        order = [F.desc("topic_count"), "word"]
-        return top_k(self._by_topic(), [*self.by, "topic_id"], order, size)
+    def describe(self, size: int = LISTED_WORDS) -> DataFrame:
+        """The ``leaders`` with their probability within the topic, as ``weight``."""
+        topic = [*self.by, "topic_id"]
+        totals = _by_topic(self.words).groupBy(*topic).agg(F.sum("topic_count").alias("total"))
+        weight = F.try_divide("topic_count", "total").alias("weight")
+        weighted = self.leaders(size).join(totals, topic)
+        return weighted.select(*topic, "position", "word", weight, "count_all")
 
     def save(self, path: str) -> None:
         """Write the words with their probabilities, then the settings, replacing earlier ones."""
-        self.probabilities().write.mode("overwrite").parquet(path)
+        write_table(self.probabilities(), path)
         description = {
             "by": self.by,
             "settings": asdict(self.settings),
@@ -75,23 +82,18 @@ class TopicModel:
         words = spark.read.schema(schema).parquet(escape_glob(path))
         return cls(words, tuple(description["by"]), TopicSettings(**description["settings"]))
 
-    def _by_topic(self) -> DataFrame:
-        entries = F.posexplode("topic_counts").alias("topic_id", "topic_count")
-        return self.words.select(*self.by, "word", "count_all", entries)
 
-    def _weighted(self, rows: DataFrame) -> DataFrame:
-        topic = [*self.by, "topic_id"]
-        totals = self._by_topic().groupBy(*topic).agg(F.sum("topic_count").alias("total"))
-        weight = F.try_divide("topic_count", "total")
-        return lookup(rows, totals, topic).withColumn("weight", weight).drop("total")
+def words_of(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The words in the tallies of some blocks, in the shape of ``TopicModel.words``."""
+    renamed = tallies.withColumnsRenamed({"tokens": "count_all", "amounts": "topic_counts"})
+    return renamed.where(F.col("word").isNotNull()).select(*by, "word", "count_all", "topic_counts")
 
 
-def words_of(tallies: DataFrame, by: Sequence[str], topics: int) -> DataFrame:
-    """A model's words, from the tallies of its blocks."""
-    return (
-        tallies.where(F.col("word").isNotNull())
-        .groupBy(*by, "word")
-        .agg(F.sum("tokens").alias("count_all"), sum_vectors("amounts", topics).alias("topic_counts"))
+def merge_words(words: DataFrame, by: Sequence[str], topics: int) -> DataFrame:
+    """Add up the rows that a model's word has from different blocks or batches."""
+    return words.groupBy(*by, "word").agg(
+        F.sum("count_all").alias("count_all"),
+        sum_vectors("topic_counts", topics).alias("topic_counts"),
     )
 
 
@@ -113,3 +115,7 @@ def mixtures_of(tallies: DataFrame, by: Sequence[str], settings: TopicSettings)
         .withColumn("known_tokens", known_tokens)
         .select(*by, "article_id", "tokens", "known_tokens", mixture.alias("mixture"))
     )
+
+
+def _by_topic(words: DataFrame) -> DataFrame:
+    return words.select("*", F.posexplode("topic_counts").alias("topic_id", "topic_count"))

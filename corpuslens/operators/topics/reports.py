@@ -10,11 +10,12 @@ from corpuslens.functions.vectors import sum_vectors
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.ranking import top_k
 from corpuslens.operators.topics.model import TopicModel
+from corpuslens.operators.topics.settings import LISTED_WORDS
 from corpuslens.workspace import checkpoint
 
 
 def topic_shares(mixtures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's ``tokens`` and its ``share`` of each topic, articles weighing by their length."""
+    """Each group's ``tokens`` and its ``share`` of each topic, long articles weighing more."""
     shares = mixtures.select(*by, "tokens", F.posexplode("mixture").alias("topic_id", "share"))
     return shares.groupBy(*by, "topic_id").agg(
         F.sum("tokens").alias("tokens"),
@@ -28,13 +29,13 @@ def top_articles(mixtures: DataFrame, by: Sequence[str], size: int = 10) -> Data
     return top_k(shares.drop("mixture"), [*by, "topic_id"], [F.desc("share"), "article_id"], size)
 
 
-def word_lists(model: TopicModel, size: int = 15) -> DataFrame:
+def word_lists(model: TopicModel, size: int = LISTED_WORDS) -> DataFrame:
     """One row per topic, with its heaviest ``words`` as a list, heaviest first."""
     ranked = F.sort_array(F.collect_list(F.struct("position", "word")))
-    return model.describe(size).groupBy(*model.by, "topic_id").agg(ranked["word"].alias("words"))
+    return model.leaders(size).groupBy(*model.by, "topic_id").agg(ranked["word"].alias("words"))
 
 
-def coherence(model: TopicModel, articles: DataFrame, size: int = 15) -> DataFrame:
+def coherence(model: TopicModel, articles: DataFrame, size: int = LISTED_WORDS) -> DataFrame:
     """Each topic's ``words`` and their UMass ``coherence`` in the model's own articles.
 
     That is the sum of ``ln((D(a, b) + 1) / D(a))`` over the listed words with a before b, where D
@@ -71,7 +72,7 @@ def coherence(model: TopicModel, articles: DataFrame, size: int = 15) -> DataFra
     return lists.join(together.groupBy(*topic).agg(score), topic)
 
 
-def align_topics(model: TopicModel, sources: Sequence[str], size: int = 15) -> DataFrame:
+def align_topics(model: TopicModel, sources: Sequence[str], size: int = LISTED_WORDS) -> DataFrame:
     """For each topic of a per-source model, the closest topic of each other given source.
 
     The closest is the one whose list shares most words with it, the lowest id on ties.

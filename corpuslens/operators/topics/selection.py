@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpuslens.functions.text import words
 from corpuslens.functions.vectors import dot
 from corpuslens.operators.counts import tokens
-from corpuslens.operators.joins import lookup, with_totals
+from corpuslens.operators.joins import lookup, one_row_each, with_totals
 from corpuslens.operators.topics.fit import fit_topics
 from corpuslens.operators.topics.inference import infer_mixtures
 from corpuslens.operators.topics.settings import MIXTURES, TopicSettings
@@ -26,7 +26,7 @@ def compare_topic_counts(
 
     A held-out article's mixture is inferred from its 1st, 3rd, 5th... words, and its other words
     are scored if they occur in training. ``baseline_perplexity`` scores the same words by their
-    plain training shares. All candidates are fitted together and share their exchanges.
+    plain training shares. All candidates are fitted together and share their shuffles.
     """
     each_k = F.explode(F.lit(sorted(set(candidates)))).alias("k")
     settings = replace(settings, topics=max(candidates))
@@ -53,13 +53,8 @@ def compare_topic_counts(
         )
     )
     winner = scores.agg(F.min_by("k", F.struct("perplexity", "k"))).scalar()
-    return (
-        training.sparkSession.range(1)
-        .select(each_k)
-        .join(scores, "k", "left")
-        .fillna(0, ["scored_tokens"])
-        .withColumn("best", F.col("k").eqNullSafe(winner))
-    )
+    rated = one_row_each(scores, "k", candidates).fillna(0, ["scored_tokens"])
+    return rated.withColumn("best", F.col("k").eqNullSafe(winner))
 
 
 def _alternate_words(first: int) -> Column:

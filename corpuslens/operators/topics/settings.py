@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+# How many of its heaviest words stand for a topic in summaries.
+LISTED_WORDS = 15
+
 
 @dataclass(frozen=True)
 class TopicSettings:
@@ -9,12 +12,12 @@ class TopicSettings:
 
     Attributes:
         topics: The number of topics.
-        iterations: How often the topics are updated. Each update is one exchange between tasks.
+        iterations: How often the topics are updated. In a split model, each update is a shuffle.
         article_prior: The Dirichlet prior of an article's topic mixture, above 1.
         word_prior: The Dirichlet prior of a topic's word probabilities, above 1.
         sweeps: With 1, mixtures and topics are updated in step, as in the textbook algorithm.
             With more, each iteration fits the mixtures afresh in that many passes. These passes
-            need no exchange, and the topics then settle in far fewer iterations.
+            need no shuffle, and the topics then settle in far fewer iterations.
         seed: Seeds each article's starting mixture, together with its text. With None, an
             article starts wholly in topic ``article_id`` modulo ``topics``.
     """
@@ -33,7 +36,7 @@ class TopicSettings:
             raise ValueError("Expectation maximization needs priors above 1")
 
     @classmethod
-    def for_topics(cls, topics: int, iterations: int = 100) -> "TopicSettings":
+    def for_topics(cls, topics: int, iterations: int) -> "TopicSettings":
         """The textbook algorithm with the customary article prior of ``50 / topics + 1``."""
         return cls(topics, iterations, article_prior=50 / topics + 1)
 

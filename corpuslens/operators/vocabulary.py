@@ -18,7 +18,7 @@ from corpuslens.operators.ranking import dense_ids
 def build_vocabulary(articles: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's words with ``word_id`` and ``count_all``, numbered from the most frequent."""
     counts = word_counts(articles, by).withColumnRenamed("count", "count_all")
-    numbered = dense_ids(counts, "word_id", [F.desc("count_all"), "word"], by)
+    numbered = dense_ids(counts, "word_id", [F.desc("count_all"), "word"], by).rows
     return numbered.select(*by, "word", F.col("word_id").cast("int"), "count_all")
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens.operators.events import event_calendar
 from corpuslens.sources.files import Files
-from corpuslens.sources.lines import restore_files
 from corpuslens.sources.store import DEFAULT_BUCKETS, Store
-from corpuslens.sources.tables import read_events, read_table, table_path
+from corpuslens.sources.tables import read_events, table_path
 from corpuslens.workspace import new_folder
 
 # The newspapers under study, and the two that are compared directly, as P and Q.
@@ -23,12 +22,12 @@ def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_calendar(read_events(spark, data_dir))
 
 
-def raw_files(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A table of raw lines as the text files that the file-based jobs read."""
-    return restore_files(read_table(spark, data_dir, name), new_folder(spark, name))
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The given folder or a new one. Jobs write inside it and never replace it as a whole."""
+    return output or new_folder(spark, "output")
 
 
 def open_store(spark: SparkSession, data_dir: str, name: str, output: str | None) -> Store:
     """The store in ``output``, or a new one, with enough buckets for the named input table."""
     buckets = ceil(Files(spark).size(table_path(data_dir, name)) / _BUCKET_BYTES)
-    return Store(spark, output or new_folder(spark, "store"), max(buckets, DEFAULT_BUCKETS))
+    return Store(spark, output_folder(spark, output), max(buckets, DEFAULT_BUCKETS))

@@ -15,14 +15,14 @@ SPACE_WORDS = """string_split(replace(text, '"', ''), ' ')"""
 
 def article_day(text: str) -> str:
     """The expression for the day written as dd.MM.yyyy, or null."""
-    return rf"""CASE WHEN regexp_full_match({text}, '\d\d\.\d\d\.\d{{4}}') AND {text} NOT LIKE '%0000'
-        THEN try_strptime({text}, '%d.%m.%Y')::DATE END"""
+    return rf"""CASE WHEN regexp_full_match({text}, '\d\d\.\d\d\.\d{{4}}')
+        AND {text} NOT LIKE '%0000' THEN try_strptime({text}, '%d.%m.%Y')::DATE END"""
 
 
 def event_day(text: str) -> str:
     """The expression for the day written as yyyy-MM-dd, or null."""
-    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} NOT LIKE '0000%'
-        THEN try_strptime({text}, '%Y-%m-%d')::DATE END"""
+    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d')
+        AND {text} NOT LIKE '0000%' THEN try_strptime({text}, '%Y-%m-%d')::DATE END"""
 
 
 def counts(rows: str, keys: str, words: str = WORDS) -> str:

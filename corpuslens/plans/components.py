@@ -7,10 +7,10 @@ from corpuslens import study
 from corpuslens.operators.counts import dated, of_sources, word_counts
 from corpuslens.operators.pca.features import FeatureModel, covariance
 from corpuslens.operators.pca.words import WordPca
+from corpuslens.plans.common import output_folder
 from corpuslens.plans.events import event_word_counts
 from corpuslens.sources.reports import write_report
 from corpuslens.sources.tables import read_articles, read_table
-from corpuslens.workspace import new_folder
 
 # The entries of a usable feature row and of a usable embedding.
 FEATURE_SIZE = 24
@@ -75,7 +75,7 @@ def feature_components(spark: SparkSession, data_dir: str, output: str | None =
     model = FeatureModel.fit(read_table(spark, data_dir, "feature_rows"), "features", FEATURE_SIZE)
     fitted = F.lit(model.rows_used > 0)
     eigenvalues = model.spectrum.variance_explained(spark).where(fitted)
-    write_report(eigenvalues, f"{output or new_folder(spark, 'pca')}/eigenvalues", ["component"])
+    write_report(eigenvalues, f"{output_folder(spark, output)}/eigenvalues", ["component"])
     return model.spectrum.loadings(spark, components=2).where(fitted)
 
 

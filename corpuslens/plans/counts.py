@@ -15,10 +15,10 @@ from corpuslens.operators.vocabulary import (
     decode_terms,
     encode_terms,
 )
-from corpuslens.plans.common import SOURCE_Q, STUDIED_SOURCES
+from corpuslens.plans.common import SOURCE_Q, STUDIED_SOURCES, output_folder
 from corpuslens.sources.reports import write_report
 from corpuslens.sources.tables import read_articles, read_table, with_typed_date
-from corpuslens.workspace import checkpoint, new_folder
+from corpuslens.workspace import checkpoint
 
 
 def studied_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each source's articles from 0 in filing order, as the rows of its count matrix."""
     articles = of_sources(read_table(spark, data_dir, "articles")).select("source", "article_id")
-    return dense_ids(articles, "row_id", ["article_id"], ["source"])
+    return dense_ids(articles, "row_id", ["article_id"], ["source"]).rows
 
 
 def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def source_word_matrix(spark: SparkSession, data_dir: str, output: str | None =
     by_source = word_counts(articles, ["source"], Tokenizer.LATE_STRIP)
     matrix = WordMatrix.from_counts(by_source, ["source"])
     names = matrix.columns.rows.select("column", "source")
-    write_report(names, f"{output or new_folder(spark, 'matrix')}/columns", ["column"])
+    write_report(names, f"{output_folder(spark, output)}/columns", ["column"])
     return matrix.dense_rows("counts")
 
 

@@ -98,7 +98,8 @@ SELECT source, word, sum(n)::BIGINT AS count_all, count(*) AS articles FROM term
 
 ARTICLE_VECTORS = f"""
 WITH {_TERMS}, {_VOCABULARY}
-SELECT article_id, source, size, sum(n)::BIGINT AS tokens, list(word_id ORDER BY word_id) AS indices,
-    list(word ORDER BY word_id) AS words, list(n::DOUBLE ORDER BY word_id) AS counts
+SELECT article_id, source, size, sum(n)::BIGINT AS tokens,
+    list(word_id ORDER BY word_id) AS indices, list(word ORDER BY word_id) AS words,
+    list(n::DOUBLE ORDER BY word_id) AS counts
 FROM terms JOIN vocabulary USING (source, word) GROUP BY article_id, source, size
 """

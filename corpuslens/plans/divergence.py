@@ -49,8 +49,9 @@ def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each source against each month's articles, next to its score a month earlier."""
-    articles = dated(read_articles(spark, data_dir)).withColumn("month_start", month_start("pub_date"))
-    scores = divergence_from_pool(word_counts(articles, ["source", "month_start"]), ["month_start"])
+    articles = dated(read_articles(spark, data_dir))
+    monthly = articles.withColumn("month_start", month_start("pub_date"))
+    scores = divergence_from_pool(word_counts(monthly, ["source", "month_start"]), ["month_start"])
     history = Window.partitionBy("source").orderBy("month_start")
     follows_on = F.lag("month_start").over(history) == F.add_months("month_start", -1)
     previous = F.when(follows_on, F.lag("dkl").over(history))
@@ -101,12 +102,12 @@ def aligned_pair_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_corpus_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every source of the archive against the corpus, by the study's original formula."""
+    """Rate every source of the archive against the corpus, by the study's formula."""
     return study.corpus_divergence(read_articles(spark, data_dir))
 
 
 def study_pair_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every source against the second studied newspaper, by the study's original formula."""
+    """Rate every source against the second studied newspaper, by the study's formula."""
     return study.divergence_from_source(read_articles(spark, data_dir), SOURCE_Q)
 
 

@@ -20,11 +20,10 @@ from corpuslens.operators.events import (
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.matrix import WordMatrix
 from corpuslens.operators.ranking import top_words
-from corpuslens.plans.common import read_calendar
-from corpuslens.sources.files import escape_glob
-from corpuslens.sources.reports import write_report
+from corpuslens.plans.common import output_folder, read_calendar
+from corpuslens.sources.reports import write_report, write_table
 from corpuslens.sources.tables import read_articles, read_table, with_typed_date
-from corpuslens.workspace import checkpoint, new_folder
+from corpuslens.workspace import checkpoint
 
 
 def event_article_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def event_word_matrix(spark: SparkSession, data_dir: str, output: str | None = N
     counts = event_word_counts(spark, data_dir).withColumn("count", F.col("count").cast("double"))
     matrix = WordMatrix.from_counts(counts, ["source", "event"], [column_name(), "source"])
     names = matrix.columns.rows.select("column", column_name().alias("name"), "source", "event")
-    write_report(names, f"{output or new_folder(spark, 'matrix')}/columns", ["column"])
+    write_report(names, f"{output_folder(spark, output)}/columns", ["column"])
     return matrix.dense_rows("features")
 
 
@@ -100,13 +99,12 @@ def wording_change_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each source's word counts and shares by day, and return them as read back.
 
-    The table is partitioned by ``pub_date``, so a filter on days reads only their folders.
+    The table ``daily_word_counts`` is partitioned by ``pub_date``, so a filter on days reads only
+    their folders.
     """
-    output = output or new_folder(spark, "daily_word_counts")
     day = ["source", "pub_date"]
     articles = dated(of_sources(read_articles(spark, data_dir)))
     daily = word_weights(word_counts(articles, day), day, share=Normalize.TOKENS)
     # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    writer = daily.hint("rebalance", "pub_date").write.partitionBy("pub_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(output)
-    return spark.read.schema(daily.schema).parquet(escape_glob(output)).select(*daily.columns)
+    path = f"{output_folder(spark, output)}/daily_word_counts"
+    return write_table(daily.hint("rebalance", "pub_date"), path, partition_by=["pub_date"])

@@ -94,7 +94,8 @@ WITH {sql.ARCHIVE},
 days AS (SELECT DISTINCT pub_date AS day FROM dated WHERE pub_date IS NOT NULL),
 counts AS ({sql.counts('dated', 'pub_date')}),
 sides AS (
-    SELECT day, word, sum(if(pub_date < day, n, 0)) AS earlier, sum(if(pub_date > day, n, 0)) AS later
+    SELECT day, word, sum(if(pub_date < day, n, 0)) AS earlier,
+        sum(if(pub_date > day, n, 0)) AS later
     FROM days JOIN counts ON pub_date BETWEEN day - 7 AND day + 7 AND pub_date <> day GROUP BY ALL),
 shares AS (
     SELECT *, later / sum(later) OVER (PARTITION BY day) AS p,

@@ -1,25 +1,24 @@
 """Jobs that bring articles and events in: raw files, audits and the feed of corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpuslens.operators import archive
 from corpuslens.operators.events import event_calendar
-from corpuslens.plans.common import open_store, raw_files
+from corpuslens.plans.common import open_store, output_folder
 from corpuslens.sources.event_list import read_event_list
 from corpuslens.sources.export import ARTICLE_FIELDS, audit, load_export
 from corpuslens.sources.reports import write_report
-from corpuslens.sources.tables import read_table, read_texts
-from corpuslens.workspace import new_folder
+from corpuslens.sources.tables import raw_files, read_table, read_texts
 
 
 def load_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the raw export into a typed article table, splitting at every semicolon.
 
-    Copies of the header are dropped, and lines with fewer than four fields are quarantined.
+    Copies of the header are dropped, and lines with fewer than four fields are quarantined. The
+    table and the quarantine are partitions of ``articles``.
     """
-    export = raw_files(spark, data_dir, "article_lines")
-    loaded = load_export(spark, export, output or new_folder(spark, "articles"))
-    return loaded.articles.select(*ARTICLE_FIELDS)
+    return _load(spark, data_dir, output, quoted=False)
 
 
 def load_quoted_articles(
@@ -29,14 +28,12 @@ def load_quoted_articles(
 
     Lines with broken quoting or too few fields are quarantined with their reason.
     """
-    export = raw_files(spark, data_dir, "article_lines")
-    loaded = load_export(spark, export, output or new_folder(spark, "articles"), quoted=True)
-    return loaded.articles.select(*ARTICLE_FIELDS)
+    return _load(spark, data_dir, output, quoted=True)
 
 
 def article_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check an export before it is used: how many lines have each fault, and where the first is."""
-    return audit(read_table(spark, data_dir, "article_lines"))
+    return audit(read_texts(spark, data_dir, "article_lines"))
 
 
 def load_event_calendar(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,17 +42,17 @@ def load_event_calendar(spark: SparkSession, data_dir: str, output: str | None =
     Lines without an id or a valid day are reported in ``unusable_events``.
     """
     listed = read_event_list(spark, raw_files(spark, data_dir, "event_lines"))
-    write_report(listed.unusable, f"{output or new_folder(spark, 'events')}/unusable_events")
+    write_report(listed.unusable, f"{output_folder(spark, output)}/unusable_events")
     return event_calendar(listed.events).select("event_id", "event_date", "event", "calendar_date")
 
 
 def export_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Hand the archive to other tools as semicolon-separated text, and return it as read back.
+    """Write the archive to ``export`` as semicolon-separated text, and return it as read back.
 
     Quotes, semicolons, line breaks, empty strings and nulls all survive.
     """
     articles = read_table(spark, data_dir, "articles")
-    return write_report(articles, output or new_folder(spark, "export"), separator=";")
+    return write_report(articles, f"{output_folder(spark, output)}/export", separator=";")
 
 
 def merge_article_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,4 +81,12 @@ def refresh_word_counts(spark: SparkSession, data_dir: str, output: str | None =
     with store.transaction():
         archive.refresh_counts(store, read_table(spark, data_dir, "article_feed"))
     after = store.read(archive.WORD_COUNTS).withColumnRenamed("count", "count_after")
-    return before.join(after, ["source", "word"], "full").fillna(0)
+    both = before.unionByName(after, allowMissingColumns=True).fillna(0)
+    sums = [F.sum(name).alias(name) for name in ("count_before", "count_after")]
+    return both.groupBy("source", "word").agg(*sums)
+
+
+def _load(spark: SparkSession, data_dir: str, output: str | None, quoted: bool) -> DataFrame:
+    export = raw_files(spark, data_dir, "article_lines")
+    loaded = load_export(spark, export, f"{output_folder(spark, output)}/articles", quoted)
+    return loaded.articles.select(*ARTICLE_FIELDS)

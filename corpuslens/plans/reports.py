@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens import study
 from corpuslens.operators.events import event_calendar, event_map_counts
-from corpuslens.plans.common import SOURCE_P, SOURCE_Q, STUDIED_SOURCES, raw_files
+from corpuslens.plans.common import SOURCE_P, SOURCE_Q, STUDIED_SOURCES, output_folder
 from corpuslens.sources.event_list import read_event_list
 from corpuslens.sources.export import read_export
-from corpuslens.workspace import new_folder
+from corpuslens.sources.tables import raw_files
 
 
 def source_topics_report(
@@ -17,7 +17,7 @@ def source_topics_report(
 ) -> DataFrame:
     """Write a summary for each studied newspaper: the 15 heaviest words of its 8 topics."""
     summaries = study.write_topic_summaries(
-        _articles(spark, data_dir), STUDIED_SOURCES, output or new_folder(spark, "report")
+        _articles(spark, data_dir), STUDIED_SOURCES, output_folder(spark, output)
     )
     return reduce(DataFrame.unionByName, summaries.values())
 
@@ -25,7 +25,7 @@ def source_topics_report(
 def event_map_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the event map, on which event weeks with similar word counts lie close together."""
     counts = _event_counts(spark, data_dir)
-    return study.write_event_map(counts, output or new_folder(spark, "report"))
+    return study.write_event_map(counts, output_folder(spark, output))
 
 
 def event_top_words_report(
@@ -33,16 +33,16 @@ def event_top_words_report(
 ) -> DataFrame:
     """Write the ten most frequent words behind each point of the event map."""
     counts = _event_counts(spark, data_dir)
-    return study.write_event_top_words(counts, output or new_folder(spark, "report"))
+    return study.write_event_top_words(counts, output_folder(spark, output))
 
 
 def corpus_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each studied newspaper against the whole export, by the study's original formula."""
+    """Rate each studied newspaper against the whole export, by the study's formula."""
     return study.corpus_divergence(_articles(spark, data_dir), STUDIED_SOURCES)
 
 
 def pair_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the first studied newspaper against the second, by the study's original formula."""
+    """Rate the first studied newspaper against the second, by the study's formula."""
     return study.pair_divergence(_articles(spark, data_dir), SOURCE_P, SOURCE_Q)
 
 
@@ -52,8 +52,8 @@ def full_study(spark: SparkSession, data_dir: str, output: str | None = None) ->
         spark,
         raw_files(spark, data_dir, "article_lines"),
         raw_files(spark, data_dir, "event_lines"),
-        output or new_folder(spark, "study"),
-        STUDIED_SOURCES,
+        output_folder(spark, output),
+        study.StudySettings(STUDIED_SOURCES),
     )
 
 

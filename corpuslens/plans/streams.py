@@ -6,17 +6,16 @@ Given the same ``output`` again, a job takes in only the files added to the tabl
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens.operators.archive import WORD_COUNTS
-from corpuslens.plans.common import open_store, read_calendar
+from corpuslens.plans.common import open_store, output_folder, read_calendar
 from corpuslens.sources.tables import read_articles, stream_table, with_typed_date
 from corpuslens.streaming import divergence, ingest, rankings, topics
-from corpuslens.workspace import new_folder
 
 
 def stream_load_articles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Append arriving export lines to the article table, quarantining the short ones."""
-    output = output or new_folder(spark, "articles")
+    output = output_folder(spark, output)
     ingest.follow_export(stream_table(spark, data_dir, "article_lines"), output).awaitTermination()
     return ingest.followed_export(spark, output).articles
 

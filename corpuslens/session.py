@@ -1,13 +1,19 @@
-"""A Spark session for the command line. Library functions accept any session."""
+"""Spark session settings. The command line builds its session here; the library accepts any."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    "spark.app.name": "corpuslens",
     "spark.ui.enabled": "false",
     # Lets Spark remove a checkpoint once nothing reads from it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's word counts grow with the vocabulary, so they belong on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -16,5 +22,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
     The master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit``.
     """
-    builder = SparkSession.builder.appName("corpuslens")
-    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Run the block's actions with this SQL setting, unless the session has chosen its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.dates import ARTICLE_DATE_PATTERN, parse_date
 from corpuslens.functions.text import has_words, strip_quotes
-from corpuslens.sources.files import escape_glob
+from corpuslens.operators.joins import one_row_each
 from corpuslens.sources.lines import SEPARATOR, first_line, read_lines
+from corpuslens.sources.reports import write_table
 from corpuslens.sources.tables import spread
 
 # The fields of a line, in order, and the header that exports are written with.
@@ -49,8 +50,8 @@ def parse_lines(lines: DataFrame, header: str | None, quoted: bool = False) -> L
 
     Args:
         quoted: Honour quotes, so that a field may hold semicolons, and quarantine lines whose
-            quoting is broken. Otherwise every semicolon splits, as in the original study, and
-            quotes are only removed from date and source.
+            quoting is broken. Otherwise every semicolon splits, which is how the study reads its
+            export, and quotes are only removed from date and source.
     """
     line = F.col("line")
     fields, reason = (_quoted_fields if quoted else _plain_fields)(line)
@@ -88,16 +89,7 @@ def load_export(spark: SparkSession, path: str, output: str, quoted: bool = Fals
 
     The article table is the folder ``status=loaded`` and the quarantine ``status=quarantined``.
     """
-    parsed = read_export(spark, path, quoted).lines
-    writer = parsed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("status").parquet(output)
-    return open_export(spark, output, "article_id")
-
-
-def open_export(spark: SparkSession, output: str, key: str) -> LoadedExport:
-    """A stored export whose lines are identified by the column ``key``."""
-    schema = f"{key} long, {ARTICLE_SCHEMA}, line string, reason string, status string"
-    return LoadedExport(spark.read.schema(schema).parquet(escape_glob(output)))
+    return LoadedExport(write_table(read_export(spark, path, quoted).lines, output, ["status"]))
 
 
 def audit(numbered: DataFrame) -> DataFrame:
@@ -123,8 +115,7 @@ def audit(numbered: DataFrame) -> DataFrame:
         .groupBy("finding")
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
     )
-    findings = numbered.sparkSession.range(1).select(F.explode(F.lit(list(faults))).alias("finding"))
-    return findings.join(counted, "finding", "left").fillna(0, ["line_count"])
+    return one_row_each(counted, "finding", list(faults)).fillna(0, ["line_count"])
 
 
 def _plain_fields(line: Column) -> tuple[Column, Column]:
@@ -138,8 +129,8 @@ def _quoted_fields(line: Column) -> tuple[Column, Column]:
     """A line's field values, and the reason for quarantining it or null."""
 
     def value(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     closed = F.concat(line, F.lit(SEPARATOR))
     field = f"(?:{_FIELD}){SEPARATOR}"

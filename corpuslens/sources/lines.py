@@ -17,13 +17,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Spark's CSV reader cannot stand in for this: it skips empty lines and reads a missing field
     like an empty one, so short lines could not be told apart and set aside.
     """
-    return spark.read.schema("line string").text(path, recursiveFileLookup=True)
+    return spark.read.schema("line string").text(escape_glob(path), recursiveFileLookup=True)
 
 
 def first_line(lines: DataFrame) -> str | None:
     """The line that the files of ``read_lines`` begin with, taking them in order of name."""
     for file in sorted(lines.inputFiles()):
-        of_file = read_lines(lines.sparkSession, escape_glob(unquote(file)))
+        of_file = read_lines(lines.sparkSession, unquote(file))
         if row := of_file.where("_metadata.file_block_start = 0").first():
             return row.line
     return None

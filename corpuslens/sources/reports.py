@@ -1,4 +1,4 @@
-"""Results as comma-separated text with a header, written so that every value reads back unchanged."""
+"""Writing results, as Parquet tables or as text reports, so that they read back unchanged."""
 
 import uuid
 from collections.abc import Sequence
@@ -12,16 +12,26 @@ from corpuslens.sources.files import escape_glob
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the reader swallow NUL characters next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the whole Parquet table at ``path`` with these rows and return them as read back."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return stored.select(*rows.columns)
+
+
 def write_report(
     rows: DataFrame, path: str, order: Sequence[str] = (), separator: str = ","
 ) -> DataFrame:
-    """Replace the report at ``path`` with these rows and return them as read back.
+    """Replace the delimited text at ``path`` with a header and these rows, and read them back.
 
     Null is written as nothing and the empty string as ``""``. With an ``order``, a small report
     comes out as one sorted file and a large one as consecutive files.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslens.sources.files import Files, escape_glob
+from corpuslens.workspace import Measured, measure
 
 DEFAULT_BUCKETS = 8
 
@@ -60,9 +61,9 @@ class Store:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._state["tables"]
 
-    def bucket(self, table: Table) -> Column:
-        """The bucket that a row of the table belongs to."""
-        return F.pmod(F.xxhash64(F.expr(table.bucket_by)), F.lit(self._state["buckets"]))
+    def locate(self, table: Table, rows: DataFrame, **figures: Column) -> Measured:
+        """Measure rows that are bound for the table; the figure ``buckets`` tells where they go."""
+        return measure(rows, buckets=F.collect_set(self._bucket(table)), **figures)
 
     def read(self, table: Table, buckets: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or just those in the given buckets. An unwritten table is empty."""
@@ -80,7 +81,8 @@ class Store:
     def write(self, table: Table, rows: DataFrame, buckets: Collection[int] | None = None) -> None:
         """Within a transaction, make ``rows`` the content of the table or of the given buckets."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows = rows.to(T.StructType.fromDDL(table.schema)).withColumn("bucket", self.bucket(table))
+        rows = rows.to(T.StructType.fromDDL(table.schema))
+        rows = rows.withColumn("bucket", self._bucket(table))
         if table.scattered:
             rows = rows.hint("rebalance", "bucket")
         rows.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
@@ -115,6 +117,9 @@ class Store:
             raise
         self._drop_own_leftovers(previous)
 
+    def _bucket(self, table: Table) -> Column:
+        return F.pmod(F.xxhash64(F.expr(table.bucket_by)), F.lit(self._state["buckets"]))
+
     def _drop_own_leftovers(self, previous: dict) -> None:
         """Remove folders that this object wrote and that neither of the last two commits uses."""
         tables = [*previous["tables"].values(), *self._state["tables"].values()]

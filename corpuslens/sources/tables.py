@@ -1,9 +1,11 @@
-"""The Parquet tables of a data folder, each stored as ``<name>.parquet``, with their schemas."""
+"""The tables of a data folder, each stored as ``<name>.parquet``, with their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens.functions.dates import ARTICLE_DATE_PATTERN, EVENT_DATE_PATTERN, parse_date
-from corpuslens.sources.files import escape_glob
+from corpuslens.sources.files import Files, escape_glob
+from corpuslens.sources.lines import restore_files
+from corpuslens.workspace import new_folder
 
 _ARTICLE = "pub_date string, title string, text string, source string"
 _NUMBERED_LINES = "line_no long, line string"
@@ -50,6 +52,17 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.withColumn("event_date", parse_date("event_date", EVENT_DATE_PATTERN))
 
 
+def raw_files(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the raw text of ``article_lines`` or ``event_lines`` lies.
+
+    That is ``<name>.csv`` if the folder has it. Raw text that has been archived as a table of
+    numbered lines is first restored to files, so that both forms go through the same loader.
+    """
+    if f"{name}.csv" in Files(spark).names(str(data_dir)):
+        return f"{data_dir}/{name}.csv"
+    return restore_files(read_table(spark, data_dir, name), new_folder(spark, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -74,11 +87,16 @@ def with_typed_date(articles: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
-    """Shuffle a scan by ``key`` if it has too few splits for the cores. Large input stays as is.
+    """Shuffle a small scan of few files by ``key``, so that all cores share in splitting its texts.
+
+    Such input is often a single row group or a compressed file, which one task reads however many
+    splits it has. Input of many files or of many splits stays as it is.
 
     Args:
         like: For a stream, the batch scan of the same files.
     """
+    files = scan if like is None else like
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if like is None else like).rdd.getNumPartitions()
-    return scan.repartition(cores, key) if 2 * splits <= cores else scan
+    if files.rdd.getNumPartitions() < 2 * cores and len(files.inputFiles()) <= cores / 2:
+        return scan.repartition(cores, key)
+    return scan

@@ -8,19 +8,20 @@ from corpuslens.operators.archive import add_counts
 from corpuslens.operators.counts import of_sources, word_counts
 from corpuslens.operators.divergence import divergence, divergence_from_pool, word_distribution
 from corpuslens.sources.store import Store, Table
+from corpuslens.streaming.deliveries import DAILY_COUNTS, SOURCE_DAY, count_by_day
 from corpuslens.streaming.runner import follow
 
 CORPUS_DIVERGENCE = Table("corpus_divergence", "source string, tokens long, dkl double", "source")
+
+# Bucketed like the daily counts, so a changed bucket of counts gives exactly one bucket of scores.
 DRIFT = Table(
-    "drift", "source string, sent_date date, tokens long, p_coverage double, dkl double", "sent_date"
+    "drift",
+    "source string, sent_date date, tokens long, p_coverage double, dkl double",
+    DAILY_COUNTS.bucket_by,
 )
 
 _CORPUS_COUNTS = Table("corpus_counts", "source string, word string, count long", "word")
 _BASELINE = Table("baseline", "source string, word string, prob double", "word")
-# Bucketed like DRIFT, so a changed bucket of counts gives exactly one bucket of scores.
-_DAILY_COUNTS = Table(
-    "daily_counts", "source string, sent_date date, word string, count long", DRIFT.bucket_by
-)
 
 
 def follow_corpus_divergence(
@@ -47,12 +48,11 @@ def follow_drift(
         with store.transaction():
             archived = word_counts(of_sources(archive), ["source"])
             store.write(_BASELINE, word_distribution(archived, ["source"]))
-    day = ["source", "sent_date"]
 
     def update(batch: DataFrame) -> None:
-        sent = of_sources(batch).withColumn("sent_date", F.to_date("sent_at"))
-        buckets = add_counts(store, _DAILY_COUNTS, word_counts(sent, day))
-        daily = word_distribution(store.read(_DAILY_COUNTS, buckets), day)
-        store.write(DRIFT, divergence(daily, store.read(_BASELINE), day, on=["source"]), buckets)
+        buckets = count_by_day(store, batch).figures["buckets"]
+        daily = word_distribution(store.read(DAILY_COUNTS, buckets), SOURCE_DAY)
+        scores = divergence(daily, store.read(_BASELINE), SOURCE_DAY, on=["source"])
+        store.write(DRIFT, scores, buckets)
 
-    return follow(deliveries.dropDuplicates(["delivery_id"]), store, update, interval)
+    return follow(deliveries, store, update, interval)

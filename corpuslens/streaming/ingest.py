@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corpuslens.operators.archive import refresh_counts
-from corpuslens.sources.export import STANDARD_HEADER, LoadedExport, open_export, parse_lines
+from corpuslens.sources.export import ARTICLE_SCHEMA, STANDARD_HEADER, LoadedExport, parse_lines
+from corpuslens.sources.files import escape_glob
 from corpuslens.sources.store import Store
 from corpuslens.streaming.runner import follow, start
 
@@ -22,7 +23,8 @@ def follow_export(
 
 def followed_export(spark: SparkSession, output: str) -> LoadedExport:
     """What ``follow_export`` has committed so far."""
-    return open_export(spark, f"{output}/lines", "line_no")
+    schema = f"line_no long, {ARTICLE_SCHEMA}, line string, reason string, status string"
+    return LoadedExport(spark.read.schema(schema).parquet(escape_glob(f"{output}/lines")))
 
 
 def follow_word_counts(

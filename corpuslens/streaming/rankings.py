@@ -1,20 +1,19 @@
 """Top-word rankings over a stream.
 
-Spark's state store keeps the counts and hands over those that a batch changed. Counts only grow,
-so the new leaders are among the old leaders and the changed words: the work per batch follows
-the batch, not the vocabulary.
+Counts only grow, so the new leaders are among the old leaders and the words that a batch changed.
+Only those are ranked again, however large the vocabulary has become.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corpuslens.operators.counts import of_sources, word_counts
 from corpuslens.operators.events import event_map_counts
 from corpuslens.operators.ranking import top_words
 from corpuslens.sources.store import Store, Table
+from corpuslens.streaming.deliveries import DAILY_COUNTS, count_by_day
 from corpuslens.streaming.runner import follow
-from corpuslens.workspace import measure
+from corpuslens.workspace import Measured
 
 _RANK = "position int, word string, count long"
 
@@ -31,9 +30,15 @@ def follow_event_top_words(
     size: int = 10,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``EVENT_TOP_WORDS`` current: each source's top words on each side of every event."""
-    counts = event_map_counts(articles, calendar)
-    return _follow_ranking(counts, store, EVENT_TOP_WORDS, size, interval)
+    """Keep ``EVENT_TOP_WORDS`` current: each source's top words on each side of every event.
+
+    Spark's state store keeps the counts and hands over those that a batch changed.
+    """
+
+    def update(changed: DataFrame) -> None:
+        _rank_again(store, EVENT_TOP_WORDS, changed, size)
+
+    return follow(event_map_counts(articles, calendar), store, update, interval)
 
 
 def follow_window_top_words(
@@ -41,28 +46,37 @@ def follow_window_top_words(
 ) -> StreamingQuery:
     """Keep ``WINDOW_TOP_WORDS`` current, for windows of ``days`` days that start on every day.
 
-    A delivery counts once, by the day it was sent, and a correction is a text of its own.
+    Words are counted and stored per day, not once for each window that holds the day.
     """
-    sent = F.to_date("sent_at")
-    windows = of_sources(deliveries.dropDuplicates(["delivery_id"])).withColumn(
-        "window_start", F.explode(F.array(*[F.date_sub(sent, back) for back in range(days)]))
-    )
-    counts = word_counts(windows, ["source", "window_start"])
-    return _follow_ranking(counts, store, WINDOW_TOP_WORDS, size, interval)
 
+    def update(batch: DataFrame) -> None:
+        added = count_by_day(store, batch)
+        if added.count:
+            changed = _changed_windows(store.read(DAILY_COUNTS), added, days)
+            _rank_again(store, WINDOW_TOP_WORDS, changed, size)
 
-def _follow_ranking(
-    counts: DataFrame, store: Store, table: Table, size: int, interval: str | None
-) -> StreamingQuery:
-    group = counts.drop("word", "count").columns
+    return follow(deliveries, store, update, interval)
 
-    def update(changed: DataFrame) -> None:
-        challengers = measure(
-            top_words(changed, group, size), buckets=F.collect_set(store.bucket(table))
-        )
-        buckets = set(challengers.figures["buckets"])
-        contenders = store.read(table, buckets).unionByName(challengers.rows)
-        current = contenders.groupBy(*group, "word").agg(F.max("count").alias("count"))
-        store.write(table, top_words(current, group, size), buckets)
-
-    return follow(counts, store, update, interval)
+
+def _changed_windows(daily: DataFrame, added: Measured, days: int) -> DataFrame:
+    """The full counts of the added words, in the windows that reach into the added days."""
+    first_start = F.date_sub(F.lit(added.figures["first_day"]), days - 1)
+    last_start = F.lit(added.figures["last_day"])
+    starts = F.array(*[F.date_sub("sent_date", back) for back in range(days)])
+    return (
+        daily.where(F.col("sent_date").between(first_start, F.date_add(last_start, days - 1)))
+        .join(added.rows, ["source", "word"], "left_semi")
+        .withColumn("window_start", F.explode(starts))
+        .where(F.col("window_start").between(first_start, last_start))
+        .groupBy("source", "window_start", "word")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _rank_again(store: Store, table: Table, changed: DataFrame, size: int) -> None:
+    group = changed.drop("word", "count").columns
+    challengers = store.locate(table, top_words(changed, group, size))
+    buckets = challengers.figures["buckets"]
+    contenders = store.read(table, buckets).unionByName(challengers.rows)
+    current = contenders.groupBy(*group, "word").agg(F.max("count").alias("count"))
+    store.write(table, top_words(current, group, size), buckets)

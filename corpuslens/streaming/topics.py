@@ -11,7 +11,9 @@ from corpuslens.operators.topics.settings import MIXTURES, TopicSettings
 from corpuslens.sources.store import Store, Table
 from corpuslens.streaming.runner import follow
 
-_TOPIC_WORDS = Table("topic_words", "word string, count_all long, topic_counts array<double>", "word")
+_TOPIC_WORDS = Table(
+    "topic_words", "word string, count_all long, topic_counts array<double>", bucket_by="word"
+)
 
 
 def follow_topics(

@@ -1,23 +1,26 @@
 """The newspaper study: topics, the event map and divergences, from two raw files.
 
-The divergences here use the study's original formula, so that its published figures can be
-reproduced. It divides P by a number of distinct words and splits the texts of P and Q in slightly
-different ways; for a true divergence, see ``operators.divergence``.
+The study has its own divergence formula: it divides P by a number of distinct words, and splits
+the texts of P and Q in slightly different ways. Its figures can be negative and compare only with
+one another. For a true Kullback-Leibler divergence, see ``operators.divergence``.
 """
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslens.functions.dates import EVENT_DATE_PATTERN
 from corpuslens.functions.text import Tokenizer
 from corpuslens.operators.counts import of_sources, piece_counts, word_counts
 from corpuslens.operators.divergence import Normalize, divergence, word_distribution
-from corpuslens.operators.events import column_name, event_calendar, event_map_counts
+from corpuslens.operators.events import WINDOW_DAYS, column_name, event_calendar, event_map_counts
+from corpuslens.operators.joins import one_row_each
 from corpuslens.operators.pca.words import WordPca
 from corpuslens.operators.ranking import top_words
 from corpuslens.operators.topics.fit import fit_topics
@@ -28,6 +31,30 @@ from corpuslens.sources.reports import write_report
 from corpuslens.workspace import checkpoint, shared_folder
 
 _COLUMN = ["source", "event"]
+_SUMMARY_TYPES = {"item": "string", "row_count": "long", "dkl": "double"}
+
+
+@dataclass(frozen=True)
+class StudySettings:
+    """What a study covers and how it reads its files.
+
+    Attributes:
+        sources: The sources to study. The first is also compared with the second.
+        topics: The topic model that each of them gets.
+        event_days: The days on each side of an event.
+        event_date_pattern: How the event list writes its days.
+        quoted: Whether quotes protect semicolons in the article file.
+    """
+
+    sources: Sequence[str]
+    topics: TopicSettings = STUDY
+    event_days: int = WINDOW_DAYS
+    event_date_pattern: str = EVENT_DATE_PATTERN
+    quoted: bool = False
+
+    def __post_init__(self) -> None:
+        if len(self.sources) < 2:
+            raise ValueError("The study compares sources, so it needs at least two")
 
 
 def write_topic_summaries(
@@ -39,15 +66,9 @@ def write_topic_summaries(
         Each source's summary as read back; that of a source without words is empty.
     """
     model = fit_topics(of_sources(articles, sources), ["source"], settings).model
-    summary = checkpoint(model.describe())
-    return {
-        source: write_report(
-            of_sources(summary, [source]),
-            f"{output}/topics_{quote(source, safe='')}",
-            ["topic_id", "position"],
-        )
-        for source in sources
-    }
+    summary = checkpoint(model.describe().orderBy("source", "topic_id", "position"))
+    paths = {source: f"{output}/topics_{quote(source, safe='')}" for source in sources}
+    return {source: write_report(of_sources(summary, [source]), paths[source]) for source in paths}
 
 
 def event_map(counts: DataFrame) -> DataFrame:
@@ -80,10 +101,7 @@ def corpus_divergence(articles: DataFrame, sources: Sequence[str] | None = None)
     pieces = checkpoint(piece_counts(articles, ["source"]))
     p = word_distribution(_p_counts(pieces, ["source"]), ["source"], Normalize.CORPUS_VOCABULARY)
     scores = divergence(of_sources(p), _q_distribution(pieces), ["source"]).select("source", "dkl")
-    if sources is None:
-        return scores
-    names = F.explode(F.array_distinct(F.lit(list(sources)))).alias("source")
-    return articles.sparkSession.range(1).select(names).join(scores, "source", "left")
+    return scores if sources is None else one_row_each(scores, "source", sources)
 
 
 def pair_divergence(articles: DataFrame, source_p: str, source_q: str) -> DataFrame:
@@ -105,57 +123,57 @@ def divergence_from_source(articles: DataFrame, source_q: str) -> DataFrame:
 
 
 def run_study(
-    spark: SparkSession,
-    article_file: str,
-    event_file: str,
-    output: str,
-    sources: Sequence[str],
-    settings: TopicSettings = STUDY,
+    spark: SparkSession, article_file: str, event_file: str, output: str, settings: StudySettings
 ) -> DataFrame:
     """Load both files once, run the three analyses side by side and write their results.
 
     Every result has a fixed place in ``output`` and replaces the one before. ``summary`` is
     emptied first and filled last, so it has rows only when the set is complete.
 
-    Args:
-        sources: The sources to study. The first is also compared with the second.
-
     Returns:
         The summary: an ``item`` with its ``row_count`` for each report, and one with its ``dkl``
         for each divergence.
     """
-    if len(sources) < 2:
-        raise ValueError("The study compares sources, so it needs at least two")
+    # A missing shared folder or a bad event header stops the run before any result is replaced.
     shared_folder(spark)
-    listed = read_event_list(spark, event_file)
-    no_items = spark.sql("SELECT string(NULL) item, bigint(NULL) row_count, double(NULL) dkl LIMIT 0")
-    write_report(no_items, f"{output}/summary")
+    listed = read_event_list(spark, event_file, settings.event_date_pattern)
+    calendar = event_calendar(listed.events, settings.event_days)
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in _SUMMARY_TYPES.items()]
+    summary = spark.range(0).select(*nulls)
+    write_report(summary, f"{output}/summary")
     write_report(listed.unusable, f"{output}/unusable_events")
-    articles = load_export(spark, article_file, f"{output}/articles").articles
-
-    def topics() -> list[DataFrame]:
-        summaries = write_topic_summaries(articles, sources, output, settings)
-        return [_size(f"topics_{source}", rows) for source, rows in summaries.items()]
-
-    def events() -> list[DataFrame]:
-        counts = checkpoint(event_map_counts(articles, event_calendar(listed.events)))
-        return [
-            _size("event_map", write_event_map(counts, output)),
-            _size("event_top_words", write_event_top_words(counts, output)),
-        ]
-
-    def divergences() -> list[DataFrame]:
-        item = F.concat(F.lit("corpus_"), "source").alias("item")
-        of_corpus = corpus_divergence(articles, sources).select(item, "dkl")
-        of_pair = pair_divergence(articles, *sources[:2]).select(F.lit("pair").alias("item"), "dkl")
-        return [checkpoint(of_corpus.unionByName(of_pair))]
-
-    analyses = [inheritable_thread_target(spark)(part) for part in (topics, events, divergences)]
+    articles = load_export(spark, article_file, f"{output}/articles", settings.quoted).articles
+
+    analyses = [
+        lambda: _study_topics(articles, output, settings),
+        lambda: _study_events(articles, calendar, output),
+        lambda: _study_divergences(articles, settings.sources),
+    ]
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(analysis) for analysis in analyses]
-    items = [item for analysis in running for item in analysis.result()]
-    summary = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), items, no_items)
-    return write_report(summary, f"{output}/summary", ["item"])
+        runs = [pool.submit(inheritable_thread_target(spark)(analysis)) for analysis in analyses]
+    for item in chain.from_iterable(run.result() for run in runs):
+        summary = summary.unionByName(item, allowMissingColumns=True)
+    return write_report(checkpoint(summary), f"{output}/summary", ["item"])
+
+
+def _study_topics(articles: DataFrame, output: str, settings: StudySettings) -> list[DataFrame]:
+    summaries = write_topic_summaries(articles, settings.sources, output, settings.topics)
+    return [_size(f"topics_{source}", rows) for source, rows in summaries.items()]
+
+
+def _study_events(articles: DataFrame, calendar: DataFrame, output: str) -> list[DataFrame]:
+    counts = checkpoint(event_map_counts(articles, calendar))
+    return [
+        _size("event_map", write_event_map(counts, output)),
+        _size("event_top_words", write_event_top_words(counts, output)),
+    ]
+
+
+def _study_divergences(articles: DataFrame, sources: Sequence[str]) -> list[DataFrame]:
+    item = F.concat(F.lit("corpus_"), "source").alias("item")
+    of_corpus = corpus_divergence(articles, sources).select(item, "dkl")
+    of_pair = pair_divergence(articles, *sources[:2]).select(F.lit("pair").alias("item"), "dkl")
+    return [checkpoint(of_corpus.unionByName(of_pair))]
 
 
 def _p_counts(pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,8 @@ once, nothing stays pinned in executor memory, and a lost executor loses none of
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,7 +18,9 @@ from corpuslens.limits import BROADCAST_BYTES
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_FIELD_BYTES = 8
+# Spark gives every value a slot of this size; those of variable width take more besides.
+_SLOT_BYTES = 8
+_VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,13 +52,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table with the figures that were taken while it was written."""
+    """A checkpointed table with what was learnt about it while it was written.
+
+    Attributes:
+        count: The number of rows.
+        payloads: The bytes in each column of variable width.
+        figures: The aggregates that the caller asked for, by name.
+    """
 
     rows: DataFrame
     count: int
-    size_bytes: int
+    payloads: dict[str, int]
     figures: dict[str, Any]
 
+    @property
+    def size_bytes(self) -> int:
+        """How much memory the rows take."""
+        slots = self.count * (len(self.rows.columns) + 1) * _SLOT_BYTES
+        return slots + sum(self.payloads[field.name] for field in _variable_fields(self.rows))
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to send to every executor."""
@@ -66,32 +81,36 @@ class Measured:
         """The rows, marked for broadcast if they fit. For joins on keys that cannot be skewed."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
+    def view(self, rows: DataFrame) -> "Measured":
+        """Carry the sizes over to a view that adds no row and no column of variable width."""
+        return replace(self, rows=rows)
+
+    def renamed(self, names: Mapping[str, str]) -> "Measured":
+        """The same table with some columns renamed."""
+        payloads = {names.get(name, name): size for name, size in self.payloads.items()}
+        return replace(self, rows=self.rows.withColumnsRenamed(dict(names)), payloads=payloads)
+
 
 def measure(rows: DataFrame, /, **figures: Column) -> Measured:
     """Checkpoint ``rows`` and, in the same pass, take their size and the given aggregates."""
-    row_bytes = sum(map(_payload_bytes, rows.schema), F.lit(_FIELD_BYTES * (len(rows.schema) + 1)))
+    fields = _variable_fields(rows)
+    sizes = {f"_bytes_{field.name}": F.sum(_payload_bytes(field)) for field in fields}
+    wanted = {"_count": F.count("*"), **sizes, **figures}
     observation = Observation()
-    stored = checkpoint(
-        rows.observe(
-            observation,
-            F.count("*").alias("_count"),
-            F.sum(row_bytes).alias("_bytes"),
-            *[figure.alias(name) for name, figure in figures.items()],
-        )
-    )
-    seen = dict(observation.get)
-    return Measured(stored, seen.pop("_count"), seen.pop("_bytes") or 0, seen)
+    stored = checkpoint(rows.observe(observation, *[wanted[name].alias(name) for name in wanted]))
+    seen = observation.get
+    payloads = {field.name: seen[f"_bytes_{field.name}"] or 0 for field in fields}
+    return Measured(stored, seen["_count"], payloads, {name: seen[name] for name in figures})
+
+
+def _variable_fields(rows: DataFrame) -> list[T.StructField]:
+    return [field for field in rows.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
 
 
 def _payload_bytes(field: T.StructField) -> Column:
-    """The bytes that a value takes beyond its fixed-width slot in the row."""
     kind = field.dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        size = F.octet_length(field.name)
-    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        size = F.array_size(field.name) * _FIELD_BYTES
-    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        size = F.octet_length(F.to_json(field.name))
-    else:
-        return F.lit(0)
-    return F.coalesce(size.cast("long"), F.lit(0))
+        return F.octet_length(field.name)
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return F.array_size(field.name).cast("long") * _SLOT_BYTES
+    return F.octet_length(F.to_json(field.name))

@@ -13,12 +13,20 @@ from tests.corpus import odd_tables, planted_articles, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+_QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[4]",
+            # A task may fail once, as on a cluster.
+            "spark.master": "local[4,2]",
+            "spark.driver.memory": "3g",
+            # On tiny tables, most of the time would otherwise go into compiling code.
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",

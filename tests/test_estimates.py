@@ -8,7 +8,6 @@ from statistics import stdev
 import numpy as np
 import pytest
 
-from corpuslens.limits import TASK_CELLS
 from corpuslens.operators import resampling
 from corpuslens.plans import estimates
 from tests import brute_force
@@ -124,15 +123,15 @@ def test_the_permutation_test_matches_trying_every_division(spark, tmp_path, eit
         assert 0 < row.p_value == pytest.approx(exact, abs=0.02 if exact < 0.01 else 0.1)
 
 
-def test_striping_frequent_words_does_not_change_the_bootstrap(spark, odd_dir, configure):
+def test_words_that_span_many_batches_do_not_change_the_bootstrap(spark, odd_dir, configure):
     whole = estimates.divergence_bootstrap(spark, odd_dir).toArrow()
-    configure({TASK_CELLS.key: 400})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
     assert_same_rows(estimates.divergence_bootstrap(spark, odd_dir).toArrow(), whole)
 
 
 def test_stripe_quotas_are_those_of_dealing_the_whole_group():
     sizes = np.array([50, 50, 20])
-    quotas = resampling._quotas(sizes, 30, 20_000, np.random.default_rng(0))
+    quotas = resampling.stripe_quotas(sizes, 30, 20_000, np.random.default_rng(0))
     share = sizes / sizes.sum()
     assert (quotas.sum(axis=1) == 30).all() and ((0 <= quotas) & (quotas <= sizes)).all()
     assert quotas.mean(axis=0) == pytest.approx(30 * share, rel=0.02)

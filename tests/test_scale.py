@@ -73,7 +73,7 @@ def test_totals_of_groups_and_of_all_rows(facts):
 @pytest.mark.parametrize("by", [[], ["odd"]])
 def test_dense_ids_follow_the_order(spark, either_limits, by):
     rows = spark.range(1000).withColumn("odd", F.col("id") % 2).repartition(7)
-    numbered = dense_ids(rows, "number", [F.desc("id")], by).select("id", "number")
+    numbered = dense_ids(rows, "number", [F.desc("id")], by).rows.select("id", "number")
     assert dict(numbered.collect()) == {n: (999 - n) // (1 + len(by)) for n in range(1000)}
 
 
@@ -125,8 +125,10 @@ def test_term_counts_split_each_text_once_and_shuffle_nothing(spark, sample_dir)
 
 
 def test_a_range_of_days_is_read_from_its_own_folders(spark, odd_dir, tmp_path):
-    (tmp_path / "pub_date=1999-01-01").mkdir()
+    stale, unrelated = tmp_path / "daily_word_counts" / "pub_date=1999-01-01", tmp_path / "notes"
+    stale.mkdir(parents=True)
+    unrelated.mkdir()
     daily = events.daily_word_counts(spark, odd_dir, str(tmp_path))
-    assert not (tmp_path / "pub_date=1999-01-01").exists()
+    assert unrelated.exists() and not stale.exists()
     plan = final_plan(daily.where("pub_date between '2024-01-08' and '2024-01-09'"))
     assert re.search(r"PartitionFilters: \[.*pub_date#\d+ >= 2024-01-08", plan)

@@ -89,9 +89,9 @@ def test_a_rerun_after_a_stop_leaves_one_complete_set(spark, raw_files, tmp_path
     assert {n: len(rows) for n, rows in again.items()} == {n: len(rows) for n, rows in first.items()}
 
 
-def test_the_study_needs_two_sources(spark, raw_files, tmp_path):
+def test_the_study_needs_two_sources():
     with pytest.raises(ValueError, match="at least two"):
-        study.run_study(spark, *raw_files, str(tmp_path / "results"), STUDIED_SOURCES[:1])
+        study.StudySettings(STUDIED_SOURCES[:1])
 
 
 def test_jobs_are_listed_with_what_they_do(capsys):
