@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from corpuslens.operators.counts import of_sources, word_counts
 from corpuslens.operators.ranking import top_k
 from corpuslens.sources.store import Store, Table
+from corpuslens.sources.tables import spread
 from corpuslens.workspace import Measured
 
 # Neighbouring ids share a bucket, so new articles and recent corrections touch few of them.
 ARCHIVE = Table(
     "articles",
     "article_id long, pub_date string, title string, text string, source string, delivery_id long",
-    bucket_by="article_id div 1000000",
-    scattered=False,
+    bucket_by="article_id div 100000",
 )
 WORD_COUNTS = Table("word_counts", "source string, word string, count long", bucket_by="word")
 
@@ -54,7 +54,8 @@ def store_archive(store: Store, articles: DataFrame) -> None:
 def store_word_counts(store: Store) -> None:
     """Count the words of the stored archive, unless the counts are there already."""
     if WORD_COUNTS not in store:
-        store.write(WORD_COUNTS, word_counts(of_sources(store.read(ARCHIVE)), ["source"]))
+        articles = of_sources(spread(store.read(ARCHIVE), "article_id"))
+        store.write(WORD_COUNTS, word_counts(articles, ["source"]))
 
 
 def merge_deliveries(store: Store, deliveries: DataFrame) -> Changes:
@@ -71,7 +72,7 @@ def merge_deliveries(store: Store, deliveries: DataFrame) -> Changes:
     has_offer = F.col("offered").isNotNull()
     outdated = has_offer & (F.isnull("delivery_id") | (F.col("delivery_id") < F.col("offered")))
     added = latest.rows.join(stored.where(has_offer & ~outdated), "article_id", "left_anti")
-    store.write(ARCHIVE, stored.where(~outdated).drop("offered").unionByName(added), buckets)
+    store.write(ARCHIVE, added, buckets, kept=stored.where(~outdated))
     return Changes(added, removed=stored.where(outdated).drop("offered"))
 
 

@@ -5,7 +5,7 @@ with a third of all articles is spread as evenly as the rest.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +74,15 @@ class ArticleBlocks:
         return cls(assigned, tuple(by), numbered.count, sizes.figures["whole_models"])
 
     @property
-    def any_split(self) -> bool:
-        """Whether some model has more than one block."""
-        return self.count > self.whole_models
+    def whole(self) -> "ArticleBlocks":
+        """The blocks that hold a whole model each."""
+        return replace(self, articles=self.articles.where("blocks = 1"), count=self.whole_models)
+
+    @property
+    def split(self) -> "ArticleBlocks":
+        """The blocks of the models that need more than one."""
+        articles = self.articles.where("blocks > 1")
+        return ArticleBlocks(articles, self.by, self.count - self.whole_models, whole_models=0)
 
     def group(self, rows: DataFrame, number: str = "block") -> GroupedData:
         """Group rows by a column of block numbers."""
@@ -116,6 +122,7 @@ def tallies(
 
 def _blocks_needed(sizes: Measured, limit: int) -> Column:
     """One block for a model that fits. The others share enough blocks to fill the cores."""
-    split_cells = sizes.figures["split_cells"] or 1
-    share = F.col("cells") / split_cells * block_count(sizes.rows.sparkSession, split_cells)
-    return F.when(F.col("cells") > limit, F.ceil(share)).otherwise(1).cast("int")
+    cells, split_cells = F.col("cells"), sizes.figures["split_cells"] or 1
+    share = cells / split_cells * block_count(sizes.rows.sparkSession, split_cells)
+    when_split = F.greatest(F.ceil(cells / limit), F.floor(share))
+    return F.when(cells > limit, when_split).otherwise(1).cast("int")

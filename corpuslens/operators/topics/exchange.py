@@ -42,7 +42,7 @@ _RETURNED_SCHEMA = "block int, part int, amounts binary"
 
 
 def fit_split_models(blocks: ArticleBlocks, settings: TopicSettings) -> DataFrame:
-    """The tallies of the split models' blocks after the last iteration."""
+    """The blocks' tallies after the last iteration."""
     by = list(blocks.by)
     packed = _pack_blocks(blocks)
 
@@ -76,8 +76,7 @@ def fit_split_models(blocks: ArticleBlocks, settings: TopicSettings) -> DataFram
 def _pack_blocks(blocks: ArticleBlocks) -> DataFrame:
     """One row per block, with its counts, its parts and its model's ``vocabulary`` size."""
     by = list(blocks.by)
-    grouped = blocks.group(blocks.articles.where("blocks > 1"))
-    schema = blocks.keyed_schema(_PACKED_FIELDS)
+    grouped, schema = blocks.group(blocks.articles), blocks.keyed_schema(_PACKED_FIELDS)
     packed = checkpoint(grouped.applyInArrow(lambda articles: _pack(articles, by), schema))
     vocabularies = (
         packed.select("model", F.inline("parts"))

@@ -52,10 +52,10 @@ def fit_topics(
         {"topics": topics.cast("int"), "seed": seed.cast("long")}
     )
     blocks = ArticleBlocks.assign(seeded, by)
-    if blocks.any_split:
-        results = fit_split_models(blocks, settings)
-        if blocks.whole_models:
-            results = results.unionByName(_fit_whole_models(blocks, settings))
+    if blocks.split.count:
+        results = fit_split_models(blocks.split, settings)
+        if blocks.whole.count:
+            results = results.unionByName(_fit_whole_models(blocks.whole, settings))
         results = checkpoint(results)
         words = checkpoint(merge_words(words_of(results, by), by, settings.topics))
     else:
@@ -79,5 +79,4 @@ def _fit_whole_models(blocks: ArticleBlocks, settings: TopicSettings) -> DataFra
             amounts = em.iterate(counts, amounts, by_topic, len(words), settings)
         return tallies(articles.select(by), words, articles["article_id"], counts, amounts)
 
-    whole = blocks.articles.where("blocks = 1")
-    return blocks.group(whole).applyInArrow(fit, blocks.keyed_schema())
+    return blocks.group(blocks.articles).applyInArrow(fit, blocks.keyed_schema())

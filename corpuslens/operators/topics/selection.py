@@ -6,12 +6,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslens.functions.entropy import non_negative
 from corpuslens.functions.text import words
 from corpuslens.functions.vectors import dot
 from corpuslens.operators.counts import tokens
 from corpuslens.operators.joins import lookup, one_row_each, with_totals
 from corpuslens.operators.topics.fit import fit_topics
 from corpuslens.operators.topics.inference import infer_mixtures
+from corpuslens.operators.topics.model import TopicModel
 from corpuslens.operators.topics.settings import MIXTURES, TopicSettings
 from corpuslens.workspace import checkpoint
 
@@ -32,35 +34,36 @@ def compare_topic_counts(
     settings = replace(settings, topics=max(candidates))
     model = fit_topics(training.select("article_id", "text", each_k), ["k"], settings, "k").model
 
-    seen = held_out.select("article_id", _alternate_words(0), each_k)
-    unseen = held_out.select("article_id", _alternate_words(1), each_k)
+    halved = held_out.select("article_id", _half(0).alias("seen"), _half(1).alias("text"))
+    halves = checkpoint(halved).select("*", each_k)
+    inferred = infer_mixtures(model, halves.withColumn("text", F.col("seen")))
     even_shares = F.array_repeat(1 / F.col("k"), F.col("k"))
-    completed = unseen.join(infer_mixtures(model, seen), ["k", "article_id"]).withColumn(
+    unseen = halves.join(inferred, ["k", "article_id"]).withColumn(
         "mixture", F.coalesce("mixture", even_shares)
     )
-    vocabulary = with_totals(model.probabilities(smoothed=True), ["k"], corpus=F.sum("count_all"))
-    scored = lookup(
-        tokens(completed, ["k", "article_id", "mixture"]),
-        vocabulary.drop("topic_counts"),
-        ["k", "word"],
-        load="count_all",
-    )
-    scores = checkpoint(
-        scored.groupBy("k").agg(
-            F.count("*").alias("scored_tokens"),
-            _perplexity(F.col("count_all") / F.col("corpus")).alias("baseline_perplexity"),
-            _perplexity(dot("mixture", "probabilities")).alias("perplexity"),
-        )
-    )
+    scores = checkpoint(_perplexities(model, unseen))
     winner = scores.agg(F.min_by("k", F.struct("perplexity", "k"))).scalar()
     rated = one_row_each(scores, "k", candidates).fillna(0, ["scored_tokens"])
     return rated.withColumn("best", F.col("k").eqNullSafe(winner))
 
 
-def _alternate_words(first: int) -> Column:
-    kept = F.filter(words("text"), lambda _, place: place % 2 == first)
-    return F.array_join(kept, " ").alias("text")
+def _half(first: int) -> Column:
+    """The text of every other word, from the one at the 0-based place ``first``."""
+    return F.array_join(F.filter(words("text"), lambda _, place: place % 2 == first), " ")
+
 
+def _perplexities(model: TopicModel, articles: DataFrame) -> DataFrame:
+    """Score the known words of articles that come with a ``mixture``, per model."""
 
-def _perplexity(probability: Column) -> Column:
-    return F.exp(F.avg(F.greatest(-F.log(probability), F.lit(0.0))))
+    def perplexity(probability: Column) -> Column:
+        return F.exp(F.avg(non_negative(-F.log(probability))))
+
+    probabilities = model.probabilities(smoothed=True).drop("topic_counts")
+    vocabulary = with_totals(probabilities, model.by, corpus=F.sum("count_all"))
+    occurrences = tokens(articles, [*model.by, "article_id", "mixture"])
+    scored = lookup(occurrences, vocabulary, [*model.by, "word"], load="count_all")
+    return scored.groupBy(*model.by).agg(
+        F.count("*").alias("scored_tokens"),
+        perplexity(F.col("count_all") / F.col("corpus")).alias("baseline_perplexity"),
+        perplexity(dot("mixture", "probabilities")).alias("perplexity"),
+    )

@@ -27,14 +27,11 @@ class Table:
 
     Attributes:
         bucket_by: A SQL expression; rows that agree in it are rewritten together.
-        scattered: Whether rows arrive in no relation to their bucket. They are then gathered
-            before writing, so that each task does not write a file into every bucket.
     """
 
     name: str
     schema: str
     bucket_by: str
-    scattered: bool = True
 
 
 class Store:
@@ -78,14 +75,30 @@ class Store:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def write(self, table: Table, rows: DataFrame, buckets: Collection[int] | None = None) -> None:
-        """Within a transaction, make ``rows`` the content of the table or of the given buckets."""
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        buckets: Collection[int] | None = None,
+        kept: DataFrame | None = None,
+    ) -> None:
+        """Within a transaction, replace the content of the table or of the given buckets.
+
+        Args:
+            rows: The new content. It is gathered by bucket first, so that each task does not
+                write a file into every bucket; a large bucket is still split among tasks.
+            kept: More content, taken from ``read``. It is in place already and is not shuffled.
+        """
+
+        def bucketed(part: DataFrame) -> DataFrame:
+            typed = part.to(T.StructType.fromDDL(table.schema))
+            return typed.withColumn("bucket", self._bucket(table))
+
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows = rows.to(T.StructType.fromDDL(table.schema))
-        rows = rows.withColumn("bucket", self._bucket(table))
-        if table.scattered:
-            rows = rows.hint("rebalance", "bucket")
-        rows.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        content = bucketed(rows).hint("rebalance", "bucket")
+        if kept is not None:
+            content = bucketed(kept).union(content)
+        content.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
         written = {
             name.removeprefix("bucket="): f"{folder}/{name}"
             for name in self._files.names(f"{self.path}/{folder}")

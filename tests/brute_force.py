@@ -70,7 +70,8 @@ def corpus_divergences(articles: Iterable[dict]) -> dict[str, float]:
 def dense(counts: dict[object, Counter]) -> tuple[list[str], list, np.ndarray]:
     """The words, the keys and the zero-filled word-by-key matrix."""
     vocabulary, keys = sorted(set().union(*counts.values())), sorted(counts)
-    return vocabulary, keys, np.array([[counts[k][word] for k in keys] for word in vocabulary], float)
+    matrix = np.array([[counts[key][word] for key in keys] for word in vocabulary], float)
+    return vocabulary, keys, matrix
 
 
 def components(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -82,6 +82,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def medium_sample_dir() -> str:
+    """A generated data folder in which every studied source has over a hundred articles."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A generated data folder with more distinct words than a sketch can hold."""

@@ -31,8 +31,8 @@ ODD_TEXTS = [
     '""',
     'a " b',
     ' the  "quoted" word, ',
-    "tab\tand\nline break\u001fhere there\u0085",
-    "żółć Żółć żółć \U0001f600 ﬁn zero​width",
+    "tab\tand\nline\u00a0break\u001fhere\u2028there\u0085",
+    "żółć Żółć z\u0307ółć \U0001f600 ﬁn zero\u200bwidth",
     "NA null back\\slash #hash semi;colon",
     "the " * 300,
 ]
@@ -49,7 +49,17 @@ ODD_DATES = [
     "01.01.1970",
     "01.01.0000",
 ]
-ODD_SOURCES = [None, "", f"{KELDRY} ", ORVANE.lower(), "A__b", "A", "St.Ulvet, 24/7", "\U0001f4f0", "ﬁ"]
+ODD_SOURCES = [
+    None,
+    "",
+    f"{KELDRY} ",
+    ORVANE.lower(),
+    "A__b",
+    "A",
+    "St.Ulvet, 24/7",
+    "\U0001f4f0",
+    "\ufb01",
+]
 
 
 def write_table(folder: Path, name: str, rows: list[tuple], file: str | None = None) -> None:
@@ -58,7 +68,8 @@ def write_table(folder: Path, name: str, rows: list[tuple], file: str | None = N
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     path = Path(folder, f"{name}.parquet", *([f"{file}.parquet"] if file else []))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -76,7 +87,8 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 def subject_text(rng: random.Random, subject: int, length: int = 60) -> str:
     """A text whose words ``s<subject>w<n>`` give its subject away, mixed with common ones."""
     own = [f"s{subject}w{n}" for n in range(20)]
-    return " ".join(rng.choices([*own, "the", "of", "and"], [*range(30, 10, -1), 40, 25, 15], k=length))
+    weights = [*range(30, 10, -1), 40, 25, 15]
+    return " ".join(rng.choices([*own, "the", "of", "and"], weights, k=length))
 
 
 def planted_articles(count: int, seed: int = 1, first_id: int = 0) -> list[tuple]:

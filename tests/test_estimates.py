@@ -2,13 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from statistics import stdev
 
 import numpy as np
 import pytest
 
-from corpuslens.operators import resampling
+from corpuslens.operators import resampling, sketches
 from corpuslens.plans import estimates
 from tests import brute_force
 from tests.brute_force import words
@@ -62,7 +62,8 @@ def test_shared_words(spark, data_dir, counts):
     for a, b, shared, union in found:
         either = len(counts[a].keys() | counts[b].keys())
         expected = (len(counts[a].keys() & counts[b].keys()), either)
-        assert 0 <= shared <= union and (shared, union) == pytest.approx(expected, abs=0.05 * either)
+        assert 0 <= shared <= union
+        assert (shared, union) == pytest.approx(expected, abs=0.05 * either)
 
 
 def test_corpus_divergence(spark, data_dir, articles, counts):
@@ -80,7 +81,8 @@ def test_the_bootstrap_matches_resampling_by_hand(spark, odd_dir):
         for source, dkl in brute_force.corpus_divergences(drawn).items():
             resampled[source].append(dkl)
     found = estimates.divergence_bootstrap(spark, odd_dir).collect()
-    assert {row.source: row.dkl for row in found} == pytest.approx(brute_force.corpus_divergences(rows))
+    exact = brute_force.corpus_divergences(rows)
+    assert {row.source: row.dkl for row in found} == pytest.approx(exact)
     errors = {source: stdev(values) for source, values in resampled.items()}
     assert {row.source: row.std_error for row in found} == pytest.approx(errors, rel=0.25)
 
@@ -94,7 +96,7 @@ def test_the_permutation_test_matches_trying_every_division(spark, tmp_path, eit
         "pair": ([3], [4]),
     }
     texts = {
-        source: [[subject_text(rng, subject, rng.randrange(5, 40)) for subject in side] for side in both]
+        source: [[subject_text(rng, s, rng.randrange(5, 40)) for s in side] for side in both]
         for source, both in sides.items()
     }
     texts["copies"] = [["same words"] * 3, ["same words"] * 2]
@@ -104,18 +106,20 @@ def test_the_permutation_test_matches_trying_every_division(spark, tmp_path, eit
         for day, side in zip(["03.01.2024", "17.01.2024"], both)
         for text in side
     ]
-    bodies += [("11.01.2024", None, text, source) for text in ("x", None) for source in (None, "late")]
+    bodies += [("11.01.2024", None, *pair) for pair in product(("x", None), (None, "late"))]
     bodies += [("10.01.2024", None, "on the day", "pair"), ("11.01.2024", None, '"', "pair")]
     events = [("e", "2024-01-10"), ("e", "2024-01-10"), (None, "2024-01-10")]
     articles = [(number, *body) for number, body in enumerate(bodies)]
     data_dir = write_tables(tmp_path, articles=articles, news_events=events)
 
-    found = {row.source: row for row in estimates.event_shift_significance(spark, data_dir).collect()}
+    result = estimates.event_shift_significance(spark, data_dir)
+    found = {row.source: row for row in result.collect()}
     assert found.keys() == texts.keys()
     for source, (before, after) in texts.items():
         pool = Counter(" ".join(before + after).split())
         divisions = [after, *combinations(before + after, len(after))]
-        observed, *scores = (brute_force.divergence(Counter(" ".join(d).split()), pool) for d in divisions)
+        later_words = [Counter(" ".join(division).split()) for division in divisions]
+        observed, *scores = (brute_force.divergence(later, pool) for later in later_words)
         exact = np.mean(np.array(scores) >= observed - 1e-9)
         row = found[source]
         assert (row.articles_before, row.articles_after) == (len(before), len(after))
@@ -136,3 +140,19 @@ def test_stripe_quotas_are_those_of_dealing_the_whole_group():
     assert (quotas.sum(axis=1) == 30).all() and ((0 <= quotas) & (quotas <= sizes)).all()
     assert quotas.mean(axis=0) == pytest.approx(30 * share, rel=0.02)
     assert quotas.var(axis=0) == pytest.approx(30 * share * (1 - share) * 90 / 119, rel=0.05)
+
+
+def test_the_bootstrap_holds_counts_of_any_size(spark):
+    texts = [("A", "often " * 70_000 + "rare"), ("A", "often other " * 200), ("B", "other rare")]
+    rows = [{"article_id": n, "source": s, "text": text} for n, (s, text) in enumerate(texts)]
+    found = resampling.bootstrap_divergence(spark.createDataFrame(rows)).select("source", "dkl")
+    assert dict(found.collect()) == pytest.approx(brute_force.corpus_divergences(rows))
+
+
+def test_a_source_far_larger_than_its_probes_is_estimated_without_bias(spark):
+    short, long = "a b", "c " * 18
+    rows = [{"source": "A", "text": long if n % 10 == 0 else short} for n in range(20_000)]
+    rows += [{"source": "B", "text": "c " * 60_000}]
+    articles = spark.createDataFrame([{"article_id": n, **row} for n, row in enumerate(rows)])
+    found = sketches.corpus_divergence(articles, probes=4000).select("source", "dkl")
+    assert dict(found.collect()) == pytest.approx(brute_force.corpus_divergences(rows), abs=0.03)

@@ -53,7 +53,8 @@ def test_word_tests_agree_with_the_tokenizer(spark):
 def test_pieces_give_the_counts_of_the_whole_texts(spark, tokenizer):
     pieces = piece_counts(spark.createDataFrame([(text,) for text in TEXTS], "text string"), [])
     counts = word_counts(pieces, tokenizer=tokenizer, weight="copies")
-    assert dict(counts.collect()) == Counter(w for text in TEXTS for w in SPLITTERS[tokenizer](text))
+    expected = Counter(word for text in TEXTS for word in SPLITTERS[tokenizer](text))
+    assert dict(counts.collect()) == expected
 
 
 def test_term_counts_cover_a_very_long_text(spark):

@@ -12,7 +12,8 @@ from corpuslens.operators.counts import term_counts
 from corpuslens.operators.joins import lookup, with_totals
 from corpuslens.operators.ranking import dense_ids
 from corpuslens.plans import counts, divergence, events
-from corpuslens.sources.tables import read_table
+from corpuslens.session import default_setting
+from corpuslens.sources.tables import read_table, read_texts
 from corpuslens.workspace import checkpoint, measure, new_folder, shared_folder
 
 
@@ -51,7 +52,7 @@ def test_broadcasting_follows_the_measured_bytes(spark, facts, configure):
     configure({BROADCAST_BYTES.key: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1})
 
     def plan(text_bytes: int) -> str:
-        one_row = spark.range(1).select(F.col("id").alias("key"), F.lit("x" * text_bytes).alias("s"))
+        one_row = spark.range(1).toDF("key").withColumn("text", F.lit("x" * text_bytes))
         return final_plan(lookup(facts, one_row, ["key"]).select("id"))
 
     assert "SortMergeJoin" not in plan(100)
@@ -63,6 +64,35 @@ def test_measure_takes_figures_in_passing(spark):
     assert (measured.count, measured.figures, measured.rows.count()) == (10, {"largest": 9}, 10)
 
 
+def test_a_view_of_a_measured_table_keeps_a_true_size(spark):
+    measured = measure(spark.range(10).withColumn("text", F.lit("x" * 100)))
+    assert measured.size_bytes == measured.renamed({"text": "body"}).size_bytes == 10 * (24 + 100)
+    assert measured.view(measured.rows.select("id")).size_bytes == 10 * 16
+
+
+def test_a_single_row_group_is_spread_however_many_splits_it_has(spark, sample_dir, configure):
+    configure({"spark.sql.files.openCostInBytes": 1})
+    assert read_table(spark, sample_dir, "articles").rdd.getNumPartitions() >= 4
+    partitions = read_texts(spark, sample_dir, "articles").select(F.spark_partition_id())
+    assert partitions.distinct().count() == 4
+
+
+def test_a_table_of_many_files_is_not_shuffled(spark, sample_dir, tmp_path):
+    articles = read_table(spark, sample_dir, "articles")
+    articles.repartition(4).write.parquet(str(tmp_path / "articles.parquet"))
+    assert "Exchange" not in final_plan(read_texts(spark, str(tmp_path), "articles"))
+
+
+def test_a_default_setting_is_undone_and_yields_to_the_session(spark, configure):
+    key = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    with default_setting(spark, key, "500"):
+        assert spark.conf.get(key) == "500"
+    assert spark.conf.get(key) == "128"
+    configure({key: 7})
+    with default_setting(spark, key, "500"):
+        assert spark.conf.get(key) == "7"
+
+
 def test_totals_of_groups_and_of_all_rows(facts):
     sizes = Counter(row.key for row in facts.collect())
     of_groups = with_totals(facts, ["key"], rows=F.count("*")).select("key", "rows").distinct()

@@ -94,7 +94,8 @@ def test_events_are_read_by_header_name(spark, tmp_path):
     lines = ['note;"data";id', 'x;"2024-01-10";" a b"', "x;2024-02-30;c", "x;2024-01-11;", "x"]
     listed = read_event_list(spark, write_lines(tmp_path / "events.txt", lines))
     assert listed.events.collect() == [(" a b", date(2024, 1, 10))]
-    assert dict(listed.unusable.collect()) == {lines[2]: "bad_date", lines[3]: "no_id", "x": "no_id"}
+    reasons = dict(listed.unusable.collect())
+    assert reasons == {lines[2]: "bad_date", lines[3]: "no_id", "x": "no_id"}
 
 
 def test_the_event_date_pattern_can_be_chosen(spark, tmp_path):
@@ -111,7 +112,7 @@ def test_an_event_list_without_its_fields_is_refused(spark, tmp_path, lines):
 @pytest.mark.parametrize("separator", [",", ";"])
 def test_any_text_reads_back_unchanged_from_a_report(spark, tmp_path, separator):
     rng = random.Random(5)
-    alphabet = 'a",; \t\n\r\\#\x00\x1f﻿ \U0001f600'
+    alphabet = 'a",; \t\n\r\\#\x00\x1f\ufeff \U0001f600'
     texts = [None, "", "NA", "null", "\\N", '""']
     texts += ["".join(rng.choices(alphabet, k=rng.randrange(1, 7))) for _ in range(3000)]
     rows = [(text, number, rng.random() / 10**9, text) for number, text in enumerate(texts)]

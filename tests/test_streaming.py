@@ -1,6 +1,7 @@
 """Streams reach the batch result across batches, restarts and stops at awkward moments."""
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,7 +52,9 @@ def test_each_restart_catches_up_with_the_table(spark, tmp_path, job):
     [streams.stream_corpus_divergence, streams.stream_weekly_top_words],
     ids=lambda job: job.__name__,
 )
-def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, job, committed):
+def test_a_stop_inside_a_batch_loses_and_doubles_nothing(
+    spark, tmp_path, monkeypatch, job, committed
+):
     name, statement = STREAMS[job]
     output, write_json = str(tmp_path / "output"), Files.write_json
 
@@ -117,3 +120,17 @@ def test_a_topic_model_grows_with_the_stream_and_follows_corrections(spark, tmp_
         if word.startswith("new"):
             home = row.topic_counts.index(max(row.topic_counts))
             assert any(listed.startswith(word.removeprefix("new")) for listed in after[home])
+
+
+def test_a_flood_of_copies_and_a_late_day_leave_the_windows_right(spark, tmp_path):
+    def delivery(number: int, day: int, text: str) -> tuple:
+        return number, number, datetime(2024, 7, day), None, None, text, "A"
+
+    leaders = " ".join(f"w{n} w{n} w{n}" for n in range(10))
+    first = [delivery(1, 10, f"{leaders} riser riser"), delivery(2, 25, "riser far")]
+    files = [first, first * 500, [delivery(3, 4, "riser riser")]]
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "output")
+    for number, rows in enumerate(files):
+        write_table(tmp_path / "data", "article_feed", rows, file=str(number))
+        result = streams.stream_weekly_top_words(spark, data_dir, output)
+    assert_same_rows(result.toArrow(), run_sql(streams_sql.WEEKLY_TOP_WORDS, data_dir))

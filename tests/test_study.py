@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from corpuslens import cli, study
-from corpuslens.plans import reports
+from corpuslens.plans import loading, reports
 from corpuslens.plans.common import STUDIED_SOURCES
 from corpuslens.sources.export import STANDARD_HEADER
 from tests import brute_force
@@ -35,7 +35,8 @@ def raw_files(tmp_path) -> list[str]:
 
 
 def test_the_event_map_report_matches_numpy(spark, odd_dir, tmp_path):
-    events = [{"event_id": name or None, "event_date": day} for name, day in odd_tables()["news_events"]]
+    listed = odd_tables()["news_events"]
+    events = [{"event_id": name or None, "event_date": day} for name, day in listed]
     _, weeks, matrix = brute_force.dense(
         brute_force.counts_by(
             ((article["source"], event), brute_force.space_words(article["text"]))
@@ -71,7 +72,8 @@ def test_a_rerun_after_a_stop_leaves_one_complete_set(spark, raw_files, tmp_path
 
     cli.main(command)
     first = contents()
-    assert {name: len(rows) for name, rows in first.items()} == {
+    sizes = {name: len(rows) for name, rows in first.items()}
+    assert sizes == {
         **{f"topics_{source}": 30 for source in STUDIED_SOURCES},
         **{"event_map": 6, "event_top_words": 60, "unusable_events": 1, "summary": 9},
     }
@@ -86,7 +88,23 @@ def test_a_rerun_after_a_stop_leaves_one_complete_set(spark, raw_files, tmp_path
     cli.main(command)
     again = contents()
     assert again["event_top_words"] == first["event_top_words"]
-    assert {n: len(rows) for n, rows in again.items()} == {n: len(rows) for n, rows in first.items()}
+    assert {name: len(rows) for name, rows in again.items()} == sizes
+
+
+def test_the_study_can_read_other_dialects(spark, tmp_path):
+    lines = [STANDARD_HEADER, '09.01.2024;t;"a;b c";A', "12.01.2024;t;too late;B"]
+    (tmp_path / "articles.csv").write_text("\n".join(lines))
+    (tmp_path / "events.txt").write_text("id;data\nvote;10/01/2024\n")
+    paths = [str(tmp_path / name) for name in ("articles.csv", "events.txt", "results")]
+    options = "--sources A B --iterations 1 --quoted --event-days 1 --event-dates dd/MM/yyyy"
+    cli.main(["study", *paths, *options.split()])
+    ranking = records(tmp_path / "results" / "event_top_words")
+    assert [(row["source"], row["word"]) for row in ranking] == [("A", "a;b"), ("A", "c")]
+
+
+def test_a_data_folder_may_hold_the_raw_file_itself(spark, tmp_path):
+    (tmp_path / "event_lines.csv").write_text("id;data\nvote;2024-01-10\n")
+    assert loading.load_event_calendar(spark, str(tmp_path)).count() == 14
 
 
 def test_the_study_needs_two_sources():

@@ -1,5 +1,6 @@
 """Topic models: exact against a cell-by-cell version, and useful on planted subjects."""
 
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import combinations
@@ -8,6 +9,7 @@ from math import log
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from corpuslens.limits import TASK_CELLS
@@ -17,13 +19,14 @@ from corpuslens.operators.topics.inference import infer_mixtures
 from corpuslens.operators.topics.model import TopicModel
 from corpuslens.operators.topics.reports import coherence
 from corpuslens.operators.topics.settings import MIXTURES, STUDY, TopicSettings
+from corpuslens.operators.vocabulary import count_vectors, ml_vector
 from corpuslens.plans import topics
 from corpuslens.plans.common import STUDIED_SOURCES
 from corpuslens.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import perplexity, words
 from tests.comparing import assert_same_rows
-from tests.corpus import ORVANE, read_rows, write_tables
+from tests.corpus import ORVANE, read_rows, subject_text, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +38,9 @@ def written(output, name: str) -> list[dict]:
     return pq.read_table(output / name).to_pylist()
 
 
-def assert_explains_the_texts(articles: list[dict], model: list[dict], mixtures: list[dict]) -> None:
+def assert_explains_the_texts(
+    articles: list[dict], model: list[dict], mixtures: list[dict]
+) -> None:
     """The topics and mixtures predict the words far better than plain word shares do."""
     probabilities = {row["word"]: np.array(row["probabilities"]) for row in model}
     mixture = {row["article_id"]: row["mixture"] for row in mixtures}
@@ -112,13 +117,41 @@ def test_each_source_gets_its_own_topics(spark, planted_dir, articles):
         assert [row.position for row in rows] == list(range(1, min(15, len(counts[source])) + 1))
         assert weights == sorted(weights, reverse=True) and sum(weights) <= 1 + 1e-9
     for source in STUDIED_SOURCES:
-        subjects = [Counter(row.word[:2] for row in lists[source, t]).most_common(1)[0] for t in range(8)]
+        prefixes = [Counter(row.word[:2] for row in lists[source, topic]) for topic in range(8)]
+        subjects = [of_topic.most_common(1)[0] for of_topic in prefixes]
         assert len({subject for subject, listed in subjects if listed >= 12}) >= 6
 
     studied = sorted(topics.studied_source_topics(spark, planted_dir).collect())
     assert [row[:4] for row in studied] == [row[:4] for row in summary if row.source != "Tiny"]
 
 
+def test_the_topics_are_those_that_spark_ml_converges_to(spark):
+    rng = random.Random(5)
+    rows = [(number, "A", subject_text(rng, number % 2, 200)) for number in range(40)]
+    table = spark.createDataFrame(rows, "article_id long, source string, text string")
+    ours = fit_topics(table, settings=TopicSettings.for_topics(2, iterations=40)).model
+    by_frequency = ours.words.orderBy(F.desc("count_all"), "word").collect()
+    found = np.array([row.topic_counts for row in by_frequency])
+
+    vectors = count_vectors(table, ["source"]).select(ml_vector().alias("features")).coalesce(1)
+    expected = LDA(k=2, maxIter=40, optimizer="em", seed=1).fit(vectors).topicsMatrix().toArray()
+    assert min(np.abs(found - either).max() for either in (expected, expected[:, ::-1])) < 0.5
+
+
+def test_topics_of_the_generated_archive_differ_and_explain_it(spark, medium_sample_dir, tmp_path):
+    summary = topics.studied_source_topics(spark, medium_sample_dir).toPandas()
+    assert (summary.groupby("source").word.nunique() >= 50).all()
+    topics.article_topic_mixtures(spark, medium_sample_dir, str(tmp_path))
+    rows = read_rows(medium_sample_dir, "articles")
+    assert_explains_the_texts(rows, written(tmp_path, "model"), written(tmp_path, "mixtures"))
+
+
+def test_bytes_that_are_not_utf8_do_not_stop_a_fit(spark):
+    rows = spark.range(1).selectExpr("id as article_id", "string(x'6120ff2062') as text")
+    model = fit_topics(rows, settings=replace(STUDY, iterations=1)).model
+    assert sorted(row.word for row in model.words.collect()) == ["a", "b", "\ufffd"]
+
+
 def test_a_stored_model_accounts_for_every_occurrence(spark, planted_dir, articles, tmp_path):
     rows = topics.source_topic_model(spark, planted_dir, str(tmp_path)).toPandas()
     counts = brute_force.source_counts(articles)[ORVANE]
@@ -140,7 +173,9 @@ def test_mixtures_reveal_each_article_s_subject(spark, planted_dir, articles, tm
         assert sum(row.mixture) == pytest.approx(1) and row.main_topic == np.argmax(row.mixture)
     assert found[-4].mixture == found[3].mixture == pytest.approx(found[100].mixture)
     assert_explains_the_texts(articles, written(tmp_path, "model"), written(tmp_path, "mixtures"))
-    by_topic = brute_force.counts_by((found[a["article_id"]].main_topic, [a["title"]]) for a in articles)
+    by_topic = brute_force.counts_by(
+        (found[row["article_id"]].main_topic, [row["title"]]) for row in articles
+    )
     assert sum(max(titles.values()) for titles in by_topic.values()) > 0.7 * len(articles)
 
 
@@ -220,7 +255,8 @@ def test_the_feed_is_scored_on_the_archive_s_words(spark, planted_dir, tmp_path)
 def test_inference_ignores_unknown_words_and_unknown_models(spark, either_limits):
     vocabulary = [("A", "x", 50, [50.0, 0.0]), ("A", "y", 50, [0.0, 50.0])]
     schema = "source string, word string, count_all long, topic_counts array<double>"
-    model = TopicModel(spark.createDataFrame(vocabulary, schema), ("source",), replace(MIXTURES, topics=2))
+    settings = replace(MIXTURES, topics=2)
+    model = TopicModel(spark.createDataFrame(vocabulary, schema), ("source",), settings)
     texts = [(1, "A", "x x x y"), (2, "A", "y new x x new x"), (3, "A", "new"), (4, "B", "x")]
     rows = spark.createDataFrame(texts, "article_id long, source string, text string")
     found = dict(infer_mixtures(model, rows).select("article_id", "mixture").collect())
@@ -253,6 +289,15 @@ def test_without_held_out_text_no_model_is_best(spark, tmp_path):
     assert found == [(k, 0, None, None, False) for k in (4, 8, 16)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [topics.all_source_topics, topics.event_topic_shares, topics.feed_topic_inference],
+    ids=lambda job: job.__name__,
+)
+def test_articles_without_words_give_no_rows(spark, tmp_path, job):
+    assert job(spark, write_tables(tmp_path, articles=[(1, None, None, '"', "A")])).collect() == []
+
+
 @pytest.mark.parametrize("wrong", [{"topics": 0}, {"iterations": 0}, {"word_prior": 1.0}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):

@@ -68,7 +68,9 @@ def test_true_divergence_between_sources(articles):
     assert {row.source_p + row.source_q: row.dkl for row in pairs} == close(expected)
 
 
-@pytest.mark.parametrize("p, q, dkl", [("A", "B", 3.080890), ("C", "A", -0.306495), ("A", "?", None)])
+@pytest.mark.parametrize(
+    "p, q, dkl", [("A", "B", 3.080890), ("C", "A", -0.306495), ("A", "?", None)]
+)
 def test_original_formula_between_sources(articles, p, q, dkl):
     assert study.pair_divergence(articles, p, q).first().dkl == close(dkl)
 
@@ -114,9 +116,9 @@ def test_principal_components(week_counts):
     first_row = pca.covariance().where("i = 0").orderBy("j").collect()
     assert [36 * row.covariance for row in first_row] == close([21, -3, 6, -6, -9])
     assert pca.spectrum().values == close([1.095247, 0.837003, 0.513691, 0.046902, 0.034935])
-    points = pca.loadings().orderBy("column").collect()
-    assert [row.x for row in points] == close([-0.445524, -0.127470, -0.548214, -0.139280, 0.682146])
-    assert [row.y for row in points] == close([-0.396676, 0.772509, -0.258555, 0.338909, -0.253314])
+    x, y = zip(*pca.loadings().orderBy("column").select("x", "y").collect())
+    assert x == close([-0.445524, -0.127470, -0.548214, -0.139280, 0.682146])
+    assert y == close([-0.396676, 0.772509, -0.258555, 0.338909, -0.253314])
     assert pca.scores().where("word = 'tax'").first()[1:] == close((-0.394221, 1.883927))
 
 
@@ -125,6 +127,12 @@ def test_top_words_break_ties_by_word(week_counts):
     assert [row.word for row in ranking.orderBy("position").collect()] == ["faith", "law", "vote"]
 
 
+def test_a_short_ranking_can_be_filled_with_unused_words(week_counts):
+    ranking = top_words(week_counts, WEEK, size=4, include_zeros=True).where("source = 'C'")
+    listed = ranking.orderBy("position").select("word", "count").collect()
+    assert listed == [("goal", 2), ("Tax", 1), ("faith", 0), ("law", 0)]
+
+
 def test_count_vectors_convert_to_spark_ml(articles):
     vectors = dict(count_vectors(articles, ["source"]).select("article_id", ml_vector()).collect())
     assert vectors[4] == SparseVector(4, {0: 2.0, 1: 1.0, 3: 1.0})
