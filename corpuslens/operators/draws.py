@@ -113,8 +113,9 @@ def _score_words(keys: pa.RecordBatch, counts: np.ndarray, in_pool: np.ndarray)
 
 
 def _unpack(vectors: pa.Array, size: int) -> np.ndarray:
-    counts = np.empty((len(vectors), size))
+    """The vectors that ``_count_batch`` packed; a value's length tells its integer type."""
     widths = pc.binary_length(vectors).to_numpy() // size
+    counts = np.empty((len(vectors), size), f"u{widths.max()}")
     for width in np.unique(widths):
         alike = widths == width
         counts[alike] = from_binaries(vectors.filter(alike), f"u{width}").reshape(-1, size)

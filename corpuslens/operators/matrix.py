@@ -12,7 +12,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.functions.vectors import densify
@@ -48,11 +48,17 @@ class WordMatrix:
 
     @classmethod
     def from_counts(
-        cls, counts: DataFrame, keys: Sequence[str], order: Order | None = None
+        cls, counts: DataFrame, keys: Sequence[str], order: Order | None = None, **sums: Column
     ) -> "WordMatrix":
-        """The matrix of counts with non-null keys; columns follow ``order`` or else the keys."""
+        """The matrix of counts with non-null keys.
+
+        Args:
+            order: The order of the columns, if not that of their keys.
+            sums: Further aggregates of each group's counts, to be kept in ``columns``.
+        """
         stored = measure(counts)
-        groups = stored.rows.groupBy(*keys).agg(F.sum("count").alias("total"))
+        aggregates = [value.alias(name) for name, value in sums.items()]
+        groups = stored.rows.groupBy(*keys).agg(F.sum("count").alias("total"), *aggregates)
         columns = dense_ids(groups, "column", order or keys)
         cells = lookup(stored.rows, columns, keys).select(
             "word", "column", F.col("count").alias("value")
@@ -116,8 +122,9 @@ class WordMatrix:
     def pair_sums(self, kernel: PairKernel, names: Sequence[str], upper: bool = False) -> DataFrame:
         """The kernel's sums over all words for each ordered pair of columns ``i`` and ``j``.
 
-        The kernel must add nothing for a word that is zero in both columns. A wide matrix is
-        worked through in tiles, so a task's memory does not grow with the number of columns.
+        The kernel must add nothing for a word that is zero in either column. A wide matrix is
+        worked through in tiles, so a task's memory does not grow with the number of columns, and
+        a rare word takes part in only the few tiles that it touches.
 
         Args:
             names: One output column for each array that the kernel returns.
@@ -129,7 +136,9 @@ class WordMatrix:
         def tile_sums(words: SparseRows, left: range, right: range) -> pa.RecordBatch:
             sums = np.zeros((len(names), len(left), len(right)))
             for slab in words.slabs:
-                sums += kernel(*_dense_sides(slab, left, right))
+                of_left, of_right = _dense_sides(slab, left, right)
+                if len(of_left):
+                    sums += kernel(of_left, of_right)
             i, j = np.meshgrid(left, right, indexing="ij")
             wanted = (i <= j) | (not upper)
             return pa.record_batch([i[wanted], j[wanted], *sums[:, wanted]], ["i", "j", *names])
@@ -146,9 +155,9 @@ class WordMatrix:
         return partial.groupBy("i", "j").agg(*[F.sum(name).alias(name) for name in names])
 
     def label(self, pairs: DataFrame, **suffixes: str) -> DataFrame:
-        """Add the keys and ``total`` behind each named column number, under its suffix."""
+        """Add what ``columns`` holds for each named column number, under that number's suffix."""
         for number, suffix in suffixes.items():
-            names = {name: f"{name}_{suffix}" for name in (*self.keys, "total")}
+            names = {name: f"{name}_{suffix}" for name in self.columns.rows.columns}
             pairs = lookup(pairs, self.columns.renamed({**names, "column": number}), [number])
         return pairs
 
@@ -167,11 +176,12 @@ def _pack_words(cells: pa.Table) -> pa.Table:
 
 
 def _dense_sides(slab: Slab, *tiles: range) -> list[np.ndarray]:
-    """The slab's words that occur in any of the tiles, as a dense matrix for each tile."""
+    """The slab's words that occur in all of the tiles, as a dense matrix for each tile."""
     _, columns, values = slab
     masks = [(tile.start <= columns) & (columns < tile.stop) & (values != 0) for tile in tiles]
-    used = np.any(masks, axis=(0, 2))
+    used = np.any(masks, axis=2).all(axis=0)
     sides = [np.zeros((used.sum(), len(tile))) for tile in tiles]
     for side, tile, mask in zip(sides, tiles, masks):
-        side[np.nonzero(mask[used])[0], columns[mask] - tile.start] = values[mask]
+        cells = mask & used[:, None]
+        side[np.nonzero(mask[used])[0], columns[cells] - tile.start] = values[cells]
     return sides

@@ -7,7 +7,7 @@ are the partial sums of the result itself.
 from math import log
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.functions.entropy import kl_from_counts, non_negative
@@ -37,11 +37,17 @@ def shared_word_divergence(counts: DataFrame) -> DataFrame:
 
 
 def smoothed_divergence(counts: DataFrame) -> DataFrame:
-    """The divergence of ``source_p`` from ``source_q`` after adding one to every word's count."""
-    matrix = _source_matrix(counts)
-    pairs = matrix.label(matrix.pair_sums(_smoothed_sums, ["terms"]).where("i != j"), i="p", j="q")
+    """The divergence of ``source_p`` from ``source_q`` after adding one to every word's count.
+
+    With counts p and q, a word adds ``(p + 1) ln(p + 1) - ln(q + 1) - p ln(q + 1)`` before
+    normalizing. Only the last part needs both sources, and a word that neither uses adds nothing.
+    """
+    logs = F.log1p("count")
+    matrix = _source_matrix(counts, own=F.sum((F.col("count") + 1) * logs), logs=F.sum(logs))
+    sums = matrix.pair_sums(lambda p, q: [p.T @ np.log1p(q)], ["shared"])
+    pairs = matrix.label(sums.where("i != j"), i="p", j="q")
     p_total, q_total = (F.col(total) + matrix.height for total in ("total_p", "total_q"))
-    dkl = kl_from_counts(F.col("terms"), p_total, q_total)
+    dkl = kl_from_counts(F.col("own_p") - F.col("logs_q") - F.col("shared"), p_total, q_total)
     return pairs.select("source_p", "source_q", dkl.alias("dkl"))
 
 
@@ -54,8 +60,8 @@ def jensen_shannon(counts: DataFrame) -> DataFrame:
     return pairs.select("source_a", "source_b", jsd.alias("jsd"))
 
 
-def _source_matrix(counts: DataFrame) -> WordMatrix:
-    return WordMatrix.from_counts(of_sources(counts), ["source"])
+def _source_matrix(counts: DataFrame, **sums: Column) -> WordMatrix:
+    return WordMatrix.from_counts(of_sources(counts), ["source"], **sums)
 
 
 def _shared_word_sums(p: np.ndarray, q: np.ndarray) -> list[np.ndarray]:
@@ -65,12 +71,6 @@ def _shared_word_sums(p: np.ndarray, q: np.ndarray) -> list[np.ndarray]:
     return [in_p.T @ in_q, p.T @ in_q, (p * log_p).T @ in_q - p.T @ log_q]
 
 
-def _smoothed_sums(p: np.ndarray, q: np.ndarray) -> list[np.ndarray]:
-    """Sums of ``(p + 1) ln((p + 1) / (q + 1))``, which is zero for a word that neither uses."""
-    own = ((p + 1) * np.log1p(p)).sum(axis=0)
-    return [own[:, None] - (p + 1).T @ np.log1p(q)]
-
-
 def _overlap_sums(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
     """Sums of ``p ln((p + q) / p) + q ln((p + q) / q)``, which is zero for an unshared word."""
     sums = np.zeros((left.shape[1], right.shape[1]))

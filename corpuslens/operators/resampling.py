@@ -32,11 +32,12 @@ _OBSERVED = UNWEIGHTED + 1
 _TIE_TOLERANCE = 1e-9
 
 
-def bootstrap_divergence(articles: DataFrame, draws: int = 200, seed: int = 0) -> DataFrame:
+def bootstrap_divergence(articles: DataFrame, draws: int = 300, seed: int = 0) -> DataFrame:
     """Each source's exact ``dkl`` from the corpus and its ``std_error`` under resampling.
 
     Every draw takes each article a Poisson(1) number of times. A draw that leaves a source
-    without words is skipped for it.
+    without words is skipped for it. The default number of draws leaves even the ``std_error`` of
+    a source with few articles uncertain by only about a tenth.
     """
     quantiles = _poisson_quantiles()
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,20 +48,18 @@ class ArticleBlocks:
     whole_models: int
 
     @classmethod
-    def assign(cls, articles: DataFrame, by: Sequence[str]) -> "ArticleBlocks":
-        """Size up each model and deal its articles out by id. Null keys belong to no model."""
-        keys, limit = [*by] or ["_all"], TASK_CELLS.of(articles.sparkSession)
+    def assign(cls, articles: DataFrame, by: Sequence[str], keep_whole: bool) -> "ArticleBlocks":
+        """Size up each model and deal its articles out by id. Null keys belong to no model.
+
+        Args:
+            keep_whole: Split no model that fits into one block, even if cores stay idle. That is
+                faster when the blocks of a model would have to exchange sums again and again.
+        """
+        keys = [*by] or ["_all"]
         keyed = articles.withColumn("_all", F.lit(True)).dropna(subset=keys)
         texts = keyed.where(has_words("text"))
         cells = F.ceil(F.octet_length("text") / _TEXT_BYTES_PER_CELL) + _CELLS_PER_ARTICLE
-        sizes = measure(
-            texts.groupBy(*keys).agg(F.sum(cells).alias("cells")),
-            whole_models=F.count_if(F.col("cells") <= limit),
-            split_cells=F.sum(F.when(F.col("cells") > limit, F.col("cells"))),
-        )
-        pieces = sizes.rows.withColumn("blocks", _blocks_needed(sizes, limit)).withColumn(
-            "piece", F.explode(F.sequence(F.lit(1), "blocks"))
-        )
+        pieces = _cut_up(texts.groupBy(*keys).agg(F.sum(cells).alias("cells")), keep_whole)
         # The largest models get the lowest numbers, so that their tasks start first.
         numbered = dense_ids(pieces, "model", [F.desc("cells"), *keys, "piece"])
         models = numbered.view(numbered.rows.where("piece = 1"))
@@ -71,7 +69,7 @@ class ArticleBlocks:
             .withColumn("text", F.make_valid_utf8("text"))
             .select(*articles.columns, "model", "blocks", block.alias("block"))
         )
-        return cls(assigned, tuple(by), numbered.count, sizes.figures["whole_models"])
+        return cls(assigned, tuple(by), pieces.count, pieces.figures["whole_models"])
 
     @property
     def whole(self) -> "ArticleBlocks":
@@ -120,9 +118,15 @@ def tallies(
     return rows
 
 
-def _blocks_needed(sizes: Measured, limit: int) -> Column:
-    """One block for a model that fits. The others share enough blocks to fill the cores."""
-    cells, split_cells = F.col("cells"), sizes.figures["split_cells"] or 1
-    share = cells / split_cells * block_count(sizes.rows.sparkSession, split_cells)
-    when_split = F.greatest(F.ceil(cells / limit), F.floor(share))
-    return F.when(cells > limit, when_split).otherwise(1).cast("int")
+def _cut_up(models: DataFrame, keep_whole: bool) -> Measured:
+    """One row per ``piece`` of each model; those that are split share enough to fill the cores."""
+    spark, cells = models.sparkSession, F.col("cells")
+    limit = TASK_CELLS.of(spark)
+    may_split = cells > (limit if keep_whole else 0)
+    sized = measure(models, split_cells=F.sum(F.when(may_split, cells)))
+    split_cells = sized.figures["split_cells"] or 1
+    share = F.floor(cells / split_cells * block_count(spark, split_cells))
+    blocks = F.when(may_split, F.greatest(F.ceil(cells / limit), share)).otherwise(1)
+    piece = F.explode(F.sequence(F.lit(1), "blocks"))
+    pieces = sized.rows.withColumn("blocks", blocks.cast("int")).withColumn("piece", piece)
+    return measure(pieces, whole_models=F.count_if(F.col("blocks") == 1))

@@ -25,14 +25,10 @@ from corpuslens.operators.sparse import SparseRows, sum_rows
 from corpuslens.operators.topics import em
 from corpuslens.operators.topics.blocks import ArticleBlocks, tallies
 from corpuslens.operators.topics.settings import TopicSettings
-from corpuslens.session import default_setting
-from corpuslens.workspace import checkpoint
+from corpuslens.workspace import LoopCheckpoint, checkpoint
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
-# Frees the shuffle files behind each checkpoint at once; otherwise all iterations' pile up.
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _PACKED_FIELDS = """
     model long, block int, topics int, article_ids array<long>, seeds array<long>,
     by_article binary, by_word binary, parts array<struct<shard int, words string, size int>>
@@ -65,11 +61,11 @@ def fit_split_models(blocks: ArticleBlocks, settings: TopicSettings) -> DataFram
         return tallies(block.select(by), words, block["article_ids"][0].values, counts, amounts)
 
     sent = packed.mapInArrow(begin, _SENT_SCHEMA)
-    with default_setting(packed.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        for done in range(1, settings.iterations):
-            sent = exchange(sent).applyInArrow(go_on, _SENT_SCHEMA)
-            if done % _ITERATIONS_PER_CHECKPOINT == 0:
-                sent = checkpoint(sent)
+    stored = LoopCheckpoint()
+    for done in range(1, settings.iterations):
+        sent = exchange(sent).applyInArrow(go_on, _SENT_SCHEMA)
+        if done % _ITERATIONS_PER_CHECKPOINT == 0:
+            sent = stored.advance(sent)
     return exchange(sent).applyInArrow(finish, blocks.keyed_schema())
 
 

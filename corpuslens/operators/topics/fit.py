@@ -51,7 +51,7 @@ def fit_topics(
     seeded = articles.select(*by, "article_id", "text").withColumns(
         {"topics": topics.cast("int"), "seed": seed.cast("long")}
     )
-    blocks = ArticleBlocks.assign(seeded, by)
+    blocks = ArticleBlocks.assign(seeded, by, keep_whole=True)
     if blocks.split.count:
         results = fit_split_models(blocks.split, settings)
         if blocks.whole.count:

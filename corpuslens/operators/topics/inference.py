@@ -55,7 +55,7 @@ def forget(model: TopicModel, articles: DataFrame) -> TopicModel:
 def _tally(model: TopicModel, articles: DataFrame) -> DataFrame:
     """Each block asks once for each of its words, so a frequent word causes no skew."""
     by, settings = list(model.by), model.settings
-    blocks = ArticleBlocks.assign(articles.select(*by, "article_id", "text"), by)
+    blocks = ArticleBlocks.assign(articles.select(*by, "article_id", "text"), by, keep_whole=False)
     known = (
         word_counts(blocks.articles, [*by, "block"])
         .join(model.probabilities(smoothed=True), [*by, "word"])

@@ -39,23 +39,23 @@ def coherence(model: TopicModel, articles: DataFrame, size: int = LISTED_WORDS)
     """Each topic's ``words`` and their UMass ``coherence`` in the model's own articles.
 
     That is the sum of ``ln((D(a, b) + 1) / D(a))`` over the listed words with a before b, where D
-    counts the articles that hold the given words. Each article is reduced to the pattern of the
-    listed words that it holds, and equal patterns are counted before anything is shuffled.
+    counts the articles that hold the given words. Each article is reduced to the listed words
+    that it holds, and equal ones are counted before anything is shuffled.
     """
     topic = [*model.by, "topic_id"]
     lists = checkpoint(word_lists(model, size))
     per_model = lists.groupBy(*model.by, F.lit(True).alias("_all")).agg(
         F.collect_list(F.struct("topic_id", "words")).alias("topics")
     )
-    listed = F.array_intersect(words("text"), F.flatten("topics.words"))
-    pattern = F.transform("words", lambda word: F.array_contains("listed", word).cast("long"))
-    patterns = (
+    pattern = F.transform("words", lambda word: F.array_contains("held", word).cast("long"))
+    held = (
         lookup(articles.withColumn("_all", F.lit(True)), per_model, [*model.by, "_all"])
-        .withColumn("listed", listed)
+        .withColumn("listed", F.array_intersect(words("text"), F.flatten("topics.words")))
         .select(*model.by, "listed", F.inline("topics"))
-        .groupBy(*topic, pattern.alias("pattern"))
+        .groupBy(*topic, F.array_intersect("words", "listed").alias("held"))
         .count()
     )
+    patterns = held.join(lists, topic).select(*topic, "count", pattern.alias("pattern"))
     together = (
         patterns.withColumn("articles", F.transform("pattern", lambda held: held * F.col("count")))
         .select(*topic, "articles", F.posexplode("pattern").alias("place", "held"))

@@ -10,6 +10,11 @@ from corpuslens.sources.files import escape_glob
 # What separates the fields of a line in both raw files.
 SEPARATOR = ";"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+# Spark numbers the rows of each partition from a multiple of this.
+_IDS_PER_PARTITION = 2**33
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of a file, or of all files under a folder, the empty lines included.
@@ -34,7 +39,11 @@ def restore_files(numbered: DataFrame, folder: str) -> str:
 
     The first line gets the first file. The others stay in no order, which saves a global sort.
     """
-    first = numbered.agg(F.min("line_no")).scalar()
-    part = F.when(F.col("line_no") == first, 0).otherwise(1).alias("part")
-    numbered.select("line", part).write.partitionBy("part").text(folder)
+    # A reader drops one byte order mark at the start of a file, so a line's own is doubled there.
+    line, opens_file = F.col("line"), F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    guard = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    first = numbered.select("line_no").orderBy("line_no").first()
+    is_first = F.col("line_no") == (first and first.line_no)
+    for name, wanted in {"first": is_first, "rest": ~is_first}.items():
+        numbered.where(wanted).select(F.concat(guard, line)).write.text(f"{folder}/{name}")
     return folder

@@ -130,13 +130,29 @@ class Store:
             raise
         self._drop_own_leftovers(previous)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the latest commit does not use, left by earlier runs or by a stop.
+
+        They are safe to delete while no job reads or writes the store.
+        """
+        in_use = {folder.rpartition("/")[0] for folder in _folders(self._state)}
+        return [
+            f"{self.path}/{table}/{name}"
+            for table in self._state["tables"]
+            for name in self._files.names(f"{self.path}/{table}")
+            if f"{table}/{name}" not in in_use
+        ]
+
     def _bucket(self, table: Table) -> Column:
         return F.pmod(F.xxhash64(F.expr(table.bucket_by)), F.lit(self._state["buckets"]))
 
     def _drop_own_leftovers(self, previous: dict) -> None:
         """Remove folders that this object wrote and that neither of the last two commits uses."""
-        tables = [*previous["tables"].values(), *self._state["tables"].values()]
-        in_use = {folder for table in tables for folder in table.values()}
+        in_use = _folders(previous) | _folders(self._state)
         for folder in self._own_folders - in_use:
             self._files.remove_folder(f"{self.path}/{folder}")
         self._own_folders &= in_use
+
+
+def _folders(state: dict) -> set[str]:
+    return {folder for table in state["tables"].values() for folder in table.values()}

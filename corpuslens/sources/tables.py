@@ -97,6 +97,6 @@ def spread(scan: DataFrame, key: str, like: DataFrame | None = None) -> DataFram
     """
     files = scan if like is None else like
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < 2 * cores and len(files.inputFiles()) <= cores / 2:
+    if files.rdd.getNumPartitions() < 2 * cores and len(files.inputFiles()) < cores:
         return scan.repartition(cores, key)
     return scan

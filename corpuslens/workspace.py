@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslens.limits import BROADCAST_BYTES
+from corpuslens.session import default_setting
+from corpuslens.sources.files import Files, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Makes Spark free a query's shuffle files when it ends, not at some later garbage collection.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Spark gives every value a slot of this size; those of variable width take more besides.
 _SLOT_BYTES = 8
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
@@ -50,6 +55,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class LoopCheckpoint:
+    """Cuts the lineage of a long loop again and again, while its use of disk stays level."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store the loop's state and return it. The state stored before is no longer readable."""
+        spark = state.sparkSession
+        folder = new_folder(spark, "loop")
+        with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
+            state.write.parquet(folder)
+        if self._own_folder:
+            Files(spark).remove_folder(self._own_folder)
+        self._own_folder = folder
+        return spark.read.schema(state.schema).parquet(escape_glob(folder))
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table with what was learnt about it while it was written.

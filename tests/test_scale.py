@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from corpuslens.operators.ranking import dense_ids
 from corpuslens.plans import counts, divergence, events
 from corpuslens.session import default_setting
 from corpuslens.sources.tables import read_table, read_texts
-from corpuslens.workspace import checkpoint, measure, new_folder, shared_folder
+from corpuslens.workspace import LoopCheckpoint, checkpoint, measure, new_folder, shared_folder
 
 
 def final_plan(rows) -> str:
@@ -162,3 +164,12 @@ def test_a_range_of_days_is_read_from_its_own_folders(spark, odd_dir, tmp_path):
     assert unrelated.exists() and not stale.exists()
     plan = final_plan(daily.where("pub_date between '2024-01-08' and '2024-01-09'"))
     assert re.search(r"PartitionFilters: \[.*pub_date#\d+ >= 2024-01-08", plan)
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    stored = LoopCheckpoint()
+    first = stored.advance(spark.range(3))
+    earlier_files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    second = stored.advance(first.withColumn("id", F.col("id") + 1))
+    assert earlier_files and not any(file.exists() for file in earlier_files)
+    assert sorted(second.collect()) == [(1,), (2,), (3,)]

@@ -90,6 +90,13 @@ def test_restored_files_hold_every_line_with_the_header_first(spark, tmp_path):
     assert Counter(row.line for row in lines.collect()) == Counter(line for _, line in rows)
 
 
+def test_restored_lines_keep_their_byte_order_marks(spark, tmp_path):
+    rows = [(number, f"\ufeff{number}") for number in range(9)]
+    numbered = spark.createDataFrame(rows, "line_no long, line string")
+    lines = read_lines(spark, restore_files(numbered, str(tmp_path / "restored")))
+    assert sorted(row.line for row in lines.collect()) == [line for _, line in rows]
+
+
 def test_events_are_read_by_header_name(spark, tmp_path):
     lines = ['note;"data";id', 'x;"2024-01-10";" a b"', "x;2024-02-30;c", "x;2024-01-11;", "x"]
     listed = read_event_list(spark, write_lines(tmp_path / "events.txt", lines))

@@ -1,5 +1,7 @@
 """Stored tables, and merging deliveries into them."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,10 @@ def test_a_store_clears_away_only_its_own_old_versions(spark, tmp_path):
     assert inherited.exists() and len(list(tmp_path.rglob("*.parquet"))) == 3
     assert stored(spark, tmp_path) == {"a": 5}
 
+    for folder in store.superseded_folders():
+        shutil.rmtree(folder)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1 and stored(spark, tmp_path) == {"a": 5}
+
 
 def test_deliveries_may_come_in_any_portions_and_again(spark, odd_dir, tmp_path):
     store = Store(spark, str(tmp_path))

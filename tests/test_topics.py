@@ -98,7 +98,7 @@ def test_a_source_of_many_copies_is_spread_over_even_blocks(spark, configure):
     source = F.when(F.col("id") < 3000, "large").otherwise("small").alias("source")
     copies = spark.range(3010).select(F.col("id").alias("article_id"), source)
     copies = copies.withColumn("text", F.lit("the same text"))
-    assigned = ArticleBlocks.assign(copies, ["source"]).articles
+    assigned = ArticleBlocks.assign(copies, ["source"], keep_whole=True).articles
     sizes = assigned.groupBy("source", "block").count().drop("block").collect()
     assert [size for source, size in sizes if source == "small"] == [10]
     assert sum(size for _, size in sizes) == 3010 and max(size for _, size in sizes) < 700
