@@ -33,7 +33,7 @@ def event_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all components of the event counts by variance, to judge what a flat map leaves out."""
+    """List all components of the event counts by variance, to see what a flat map leaves out."""
     return _event_pca(spark, data_dir).spectrum().variance_explained(spark)
 
 

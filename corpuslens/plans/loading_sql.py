@@ -22,7 +22,7 @@ FROM unquoted
 LINE_FINDINGS = f"""
 WITH fields AS (
     SELECT *, string_split(replace(line, '"', ''), ';') AS f, f[3] AS text FROM article_lines),
-judged AS (
+checked AS (
     SELECT line_no, CASE
         WHEN line = {sql.EXPORT_HEADER} THEN 'header'
         WHEN len(f) < 4 THEN 'short'
@@ -35,7 +35,7 @@ judged AS (
 SELECT finding, count(line_no) AS line_count, min(line_no) AS first_line_no
 FROM unnest(['header', 'short', 'extra_fields', 'no_source', 'bad_date', 'no_words', 'ok'])
     AS findings(finding)
-LEFT JOIN judged USING (finding) GROUP BY finding
+LEFT JOIN checked USING (finding) GROUP BY finding
 """
 
 EVENT_CALENDAR = f"""

@@ -20,7 +20,7 @@ DEFAULTS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``.
 
-    The master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit``.
+    All else, such as the master, memory and ``spark.checkpoint.dir``, is left to ``spark-submit``.
     """
     return SparkSession.builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 

@@ -8,14 +8,14 @@ folder holds each bucket. Until that file exists, readers and restarts see the o
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpuslens.sources.files import Files, escape_glob
+from corpuslens.sources.tables import empty_table
 from corpuslens.workspace import Measured, measure
 
 DEFAULT_BUCKETS = 8
@@ -23,17 +23,27 @@ DEFAULT_BUCKETS = 8
 
 @dataclass(frozen=True)
 class Table:
-    """The layout of a stored table.
-
-    Attributes:
-        bucket_by: A SQL expression; rows that agree in it are rewritten together.
-    """
+    """A stored table. Rows that agree in the SQL expression ``bucket_by`` share a bucket."""
 
     name: str
     schema: str
     bucket_by: str
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """What a commit file holds. ``folders`` lists each table's, as ``<write>/bucket=<number>``."""
+
+    buckets: int
+    version: int = 0
+    batch_id: int = -1
+    folders: dict[str, list[str]] = field(default_factory=dict)
+
+    @property
+    def in_use(self) -> set[str]:
+        return {folder for of_table in self.folders.values() for folder in of_table}
+
+
 class Store:
     """The tables in one folder, as of the latest commit. It supports one writer at a time.
 
@@ -46,17 +56,17 @@ class Store:
         self.spark, self.path = spark, path
         self._files = Files(spark)
         self._own_folders: set[str] = set()
-        self._state = {"version": 0, "batch_id": -1, "buckets": buckets, "tables": {}}
+        self._state = _Commit(buckets)
         if commits := [name for name in self._files.names(f"{path}/commits") if name[0].isdigit()]:
-            self._state = self._files.read_json(f"{path}/commits/{commits[-1]}")
+            self._state = _Commit(**self._files.read_json(f"{path}/commits/{commits[-1]}"))
 
     @property
     def batch_id(self) -> int:
         """The last batch of a stream that the tables reflect, or -1."""
-        return self._state["batch_id"]
+        return self._state.batch_id
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self._state["tables"]
+        return table.name in self._state.folders
 
     def locate(self, table: Table, rows: DataFrame, **figures: Column) -> Measured:
         """Measure rows that are bound for the table; the figure ``buckets`` tells where they go."""
@@ -64,16 +74,10 @@ class Store:
 
     def read(self, table: Table, buckets: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or just those in the given buckets. An unwritten table is empty."""
-        folders = [
-            escape_glob(f"{self.path}/{folder}")
-            for bucket, folder in self._state["tables"].get(table.name, {}).items()
-            if buckets is None or int(bucket) in buckets
-        ]
-        if folders:
-            return self.spark.read.schema(table.schema).parquet(*folders)
-        fields = T.StructType.fromDDL(table.schema)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-        return self.spark.range(1).select(*nulls).limit(0)
+        if folders := _within(self._state.folders.get(table.name, []), buckets):
+            paths = [escape_glob(f"{self.path}/{folder}") for folder in sorted(folders)]
+            return self.spark.read.schema(table.schema).parquet(*paths)
+        return empty_table(self.spark, table.schema)
 
     def write(
         self,
@@ -94,65 +98,62 @@ class Store:
             typed = part.to(T.StructType.fromDDL(table.schema))
             return typed.withColumn("bucket", self._bucket(table))
 
-        folder = f"{table.name}/{uuid.uuid4().hex}"
         content = bucketed(rows).hint("rebalance", "bucket")
         if kept is not None:
             content = bucketed(kept).union(content)
-        content.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
-        written = {
-            name.removeprefix("bucket="): f"{folder}/{name}"
-            for name in self._files.names(f"{self.path}/{folder}")
-            if name.startswith("bucket=")
-        }
-        if buckets is not None and not set(map(int, written)) <= set(buckets):
+        target = f"{table.name}/{uuid.uuid4().hex}"
+        content.write.partitionBy("bucket").parquet(f"{self.path}/{target}")
+
+        written = self._bucket_folders(target)
+        self._own_folders |= written
+        if _within(written, buckets) != written:
             raise ValueError(f"Some rows for {table.name} lie outside the buckets being replaced")
-        untouched = {
-            bucket: location
-            for bucket, location in self._state["tables"].get(table.name, {}).items()
-            if buckets is not None and int(bucket) not in buckets
-        }
-        self._state["tables"][table.name] = untouched | written
-        self._own_folders.update(written.values())
+        earlier = set(self._state.folders.get(table.name, []))
+        current = sorted((earlier - _within(earlier, buckets)) | written)
+        self._state = replace(self._state, folders={**self._state.folders, table.name: current})
 
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[None]:
-        """Commit all writes of the block at once, or none. Reads inside it see those writes."""
-        previous = deepcopy(self._state)
+        """Commit all writes of the block at once, or none. Reads inside it see those writes.
+
+        Folders that this object wrote itself are removed once the last two commits do without.
+        """
+        previous = self._state
         try:
             yield
-            self._state["version"] += 1
-            if batch_id is not None:
-                self._state["batch_id"] = batch_id
-            commit = f"{self.path}/commits/{self._state['version']:012}.json"
-            self._files.write_json(commit, self._state)
+            batch_id = previous.batch_id if batch_id is None else batch_id
+            self._state = replace(self._state, version=previous.version + 1, batch_id=batch_id)
+            file = f"{self.path}/commits/{self._state.version:012}.json"
+            self._files.write_json(file, asdict(self._state))
         except BaseException:
             self._state = previous
             raise
-        self._drop_own_leftovers(previous)
+        for folder in self._own_folders - previous.in_use - self._state.in_use:
+            self._files.remove_folder(f"{self.path}/{folder}")
+            self._own_folders.remove(folder)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the latest commit does not use, left by earlier runs or by a stop.
 
         They are safe to delete while no job reads or writes the store.
         """
-        in_use = {folder.rpartition("/")[0] for folder in _folders(self._state)}
-        return [
-            f"{self.path}/{table}/{name}"
-            for table in self._state["tables"]
-            for name in self._files.names(f"{self.path}/{table}")
-            if f"{table}/{name}" not in in_use
-        ]
+        found = set()
+        for table in self._state.folders:
+            for name in self._files.names(f"{self.path}/{table}"):
+                found |= self._bucket_folders(f"{table}/{name}")
+        return [f"{self.path}/{folder}" for folder in sorted(found - self._state.in_use)]
 
     def _bucket(self, table: Table) -> Column:
-        return F.pmod(F.xxhash64(F.expr(table.bucket_by)), F.lit(self._state["buckets"]))
+        return F.pmod(F.xxhash64(F.expr(table.bucket_by)), F.lit(self._state.buckets))
 
-    def _drop_own_leftovers(self, previous: dict) -> None:
-        """Remove folders that this object wrote and that neither of the last two commits uses."""
-        in_use = _folders(previous) | _folders(self._state)
-        for folder in self._own_folders - in_use:
-            self._files.remove_folder(f"{self.path}/{folder}")
-        self._own_folders &= in_use
+    def _bucket_folders(self, target: str) -> set[str]:
+        names = self._files.names(f"{self.path}/{target}")
+        return {f"{target}/{name}" for name in names if name.startswith("bucket=")}
 
 
-def _folders(state: dict) -> set[str]:
-    return {folder for table in state["tables"].values() for folder in table.values()}
+def _within(folders: Collection[str], buckets: Collection[int] | None) -> set[str]:
+    """The folders of the given buckets, or all of them."""
+    if buckets is None:
+        return set(folders)
+    wanted = set(buckets)
+    return {folder for folder in folders if int(folder.rpartition("=")[2]) in wanted}

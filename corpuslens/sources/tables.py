@@ -1,6 +1,8 @@
 """The tables of a data folder, each stored as ``<name>.parquet``, with their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpuslens.functions.dates import ARTICLE_DATE_PATTERN, EVENT_DATE_PATTERN, parse_date
 from corpuslens.sources.files import Files, escape_glob
@@ -81,6 +83,13 @@ def stream_table(
     return spread(stream, stream.columns[0], like=read_table(spark, data_dir, name))
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty and drops from any plan."""
+    fields = T.StructType.fromDDL(schema)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def with_typed_date(articles: DataFrame) -> DataFrame:
     """Articles with their ``pub_date`` text parsed."""
     return articles.withColumn("pub_date", parse_date("pub_date", ARTICLE_DATE_PATTERN))

@@ -1,7 +1,6 @@
 """Divergences over a stream. Texts are counted once; scores come from the stored counts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpuslens.operators.archive import add_counts

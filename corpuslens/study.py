@@ -28,10 +28,10 @@ from corpuslens.operators.topics.settings import STUDY, TopicSettings
 from corpuslens.sources.event_list import read_event_list
 from corpuslens.sources.export import load_export
 from corpuslens.sources.reports import write_report
+from corpuslens.sources.tables import empty_table
 from corpuslens.workspace import checkpoint, shared_folder
 
 _COLUMN = ["source", "event"]
-_SUMMARY_TYPES = {"item": "string", "row_count": "long", "dkl": "double"}
 
 
 @dataclass(frozen=True)
@@ -138,8 +138,7 @@ def run_study(
     shared_folder(spark)
     listed = read_event_list(spark, event_file, settings.event_date_pattern)
     calendar = event_calendar(listed.events, settings.event_days)
-    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in _SUMMARY_TYPES.items()]
-    summary = spark.range(0).select(*nulls)
+    summary = empty_table(spark, "item string, row_count long, dkl double")
     write_report(summary, f"{output}/summary")
     write_report(listed.unusable, f"{output}/unusable_events")
     articles = load_export(spark, article_file, f"{output}/articles", settings.quoted).articles

@@ -13,7 +13,13 @@ from tests.corpus import odd_tables, planted_articles, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
-_QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Makes small tables take the routes of huge ones: no broadcast, many blocks and tiles.
+_TIGHT_LIMITS = {
+    BROADCAST_BYTES.key: 0,
+    TASK_CELLS.key: 640,
+    TILE_COLUMNS.key: 5,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 @pytest.fixture(scope="session")
@@ -23,9 +29,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # A task may fail once, as on a cluster.
             "spark.master": "local[4,2]",
             "spark.driver.memory": "3g",
-            # On tiny tables, most of the time would otherwise go into compiling code.
-            "spark.driver.extraJavaOptions": _QUICK_JVM,
+            # On tiny tables, most of the time goes into planning, compiling and describing queries.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.buffer.pageSize": "1m",
@@ -58,15 +65,17 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def tight_limits(configure: Callable[[dict], None]) -> None:
-    """Makes small tables take the paths of huge ones: no broadcast, many blocks and tiles."""
-    configure(
-        {
-            BROADCAST_BYTES.key: 0,
-            TASK_CELLS.key: 640,
-            TILE_COLUMNS.key: 5,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    """Tightens the limits of the shared session for the length of one test."""
+    configure(_TIGHT_LIMITS)
+
+
+@pytest.fixture(scope="session")
+def tight_spark(spark: SparkSession) -> SparkSession:
+    """A second session, whose limits are always tight."""
+    session = spark.newSession()
+    for key, value in _TIGHT_LIMITS.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(params=["default_limits", "tight_limits"])

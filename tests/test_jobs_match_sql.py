@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its SQL statement returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from corpuslens.plans import (
@@ -118,30 +120,49 @@ EMPTY_INPUT_JOBS = [
     divergence.source_attribution,
 ]
 
-
-def name(job) -> str:
-    return job.__name__
-
-
-def check(spark, job, data_dir: str) -> None:
-    assert_same_rows(job(spark, data_dir).toArrow(), run_sql(STATEMENTS[job], data_dir))
-
-
-@pytest.mark.parametrize("job", STATEMENTS, ids=name)
-def test_on_generated_tables(spark, sample_dir, job):
-    check(spark, job, sample_dir)
-
-
-@pytest.mark.parametrize("job", STATEMENTS, ids=name)
-def test_on_odd_rows(spark, odd_dir, job):
-    check(spark, job, odd_dir)
-
-
-@pytest.mark.parametrize("job", LARGE_SCALE_JOBS, ids=name)
-def test_without_broadcasts_and_in_small_blocks(spark, odd_dir, tight_limits, job):
-    check(spark, job, odd_dir)
+JOBS_BY_SETUP = {
+    "generated_tables": STATEMENTS,
+    "odd_rows": STATEMENTS,
+    "tight_limits": LARGE_SCALE_JOBS,
+    "empty_tables": EMPTY_INPUT_JOBS,
+}
 
 
-@pytest.mark.parametrize("job", EMPTY_INPUT_JOBS, ids=name)
-def test_on_empty_tables(spark, tmp_path, job):
-    check(spark, job, write_tables(tmp_path, event_lines=[(1, "id;data")]))
+@pytest.fixture(scope="module")
+def setups(spark, tight_spark, sample_dir, odd_dir, tmp_path_factory) -> dict[str, tuple]:
+    """The session and the data folder of each setup."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), event_lines=[(1, "id;data")])
+    return {
+        "generated_tables": (spark, sample_dir),
+        "odd_rows": (spark, odd_dir),
+        "tight_limits": (tight_spark, odd_dir),
+        "empty_tables": (spark, empty_dir),
+    }
+
+
+@pytest.fixture(scope="module")
+def runs(request, setups):
+    """The selected jobs, run a few at a time: on tiny tables, one alone leaves most cores idle."""
+
+    def run(setup: str, job):
+        return job(*setups[setup]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
+        started = {}
+        for case in selected:
+            pool = stream_pool if case["job"].__module__ == streams.__name__ else batch_pool
+            started[case["setup"], case["job"]] = pool.submit(run, **case)
+        yield started
+        for pending in started.values():
+            pending.cancel()
+
+
+@pytest.mark.parametrize(
+    "setup, job",
+    [(setup, job) for setup, jobs in JOBS_BY_SETUP.items() for job in jobs],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_a_job_matches_its_statement(setups, runs, setup, job):
+    _, data_dir = setups[setup]
+    assert_same_rows(runs[setup, job].result(), run_sql(STATEMENTS[job], data_dir))
