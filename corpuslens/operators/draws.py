@@ -53,11 +53,10 @@ def sums_per_draw(
         for keys, counts in _totals_by_word(batches, draws + 1):
             yield _score_words(keys, counts, counts if resample_pool else counts[:, [UNWEIGHTED]])
 
-    texts = articles.where(has_words("text")).select(
-        F.col("scope").cast("long"), "source", "lot", F.make_valid_utf8("text").alias("text")
-    )
     return (
-        texts.sortWithinPartitions("scope", "source")
+        articles.where(has_words("text"))
+        .select(F.col("scope").cast("long"), "source", "lot", "text")
+        .sortWithinPartitions("scope", "source")
         .mapInArrow(count, _COUNTS_SCHEMA)
         .repartition("scope", "word")
         .sortWithinPartitions("scope", "word")

@@ -44,21 +44,30 @@ def dense_ids(
 ) -> Measured:
     """Number the rows of each group 0, 1, 2, ... in the given order, as the column ``name``.
 
-    A table too large for one task is range-partitioned and numbered within each range; the
-    ranges' sizes then give their offsets. The order must leave no ties, and the group keys must
-    not be null.
+    The order must leave no ties, and the group keys must not be null.
     """
     table = rows if isinstance(rows, Measured) else measure(rows)
-    if block_count(table.rows.sparkSession, table.count) == 1:
+    is_small = block_count(table.rows.sparkSession, table.count) == 1
+    number = _number_in_one_task if is_small else _number_by_ranges
+    return table.view(number(table.rows, name, order, by))
+
+
+def _number_in_one_task(rows: DataFrame, name: str, order: Order, by: Sequence[str]) -> DataFrame:
+    if by:
         number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1
-        return table.view(table.rows.coalesce(1).withColumn(name, number.cast("long")))
+        return rows.coalesce(1).withColumn(name, number.cast("long"))
+    ordered = rows.coalesce(1).sortWithinPartitions(*order)
+    return ordered.withColumn(name, F.monotonically_increasing_id())
+
 
+def _number_by_ranges(rows: DataFrame, name: str, order: Order, by: Sequence[str]) -> DataFrame:
+    """Number the rows within each range of a distributed sort, then add the ranges' offsets."""
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = checkpoint(table.rows.orderBy(*by, *order).withColumns(places))
+    placed = checkpoint(rows.orderBy(*by, *order).withColumns(places))
     ranges = placed.groupBy(*by, "_range").agg(
         F.count("*").alias("_rows"), F.min("_place").alias("_first")
     )
     rows_before = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_rows")
     offsets = ranges.select(*by, "_range", (rows_before - F.col("_first")).alias("_offset"))
     number = (F.col("_place") + F.col("_offset")).alias(name)
-    return table.view(lookup(placed, offsets, [*by, "_range"]).select(*table.rows.columns, number))
+    return lookup(placed, offsets, [*by, "_range"]).select(*rows.columns, number)

@@ -64,10 +64,8 @@ class ArticleBlocks:
         numbered = dense_ids(pieces, "model", [F.desc("cells"), *keys, "piece"])
         models = numbered.view(numbered.rows.where("piece = 1"))
         block = (F.col("model") + F.pmod(F.xxhash64("article_id"), "blocks")).cast("int")
-        assigned = (
-            lookup(texts, models, keys, load="cells")
-            .withColumn("text", F.make_valid_utf8("text"))
-            .select(*articles.columns, "model", "blocks", block.alias("block"))
+        assigned = lookup(texts, models, keys, load="cells").select(
+            *articles.columns, "model", "blocks", block.alias("block")
         )
         return cls(assigned, tuple(by), pieces.count, pieces.figures["whole_models"])
 

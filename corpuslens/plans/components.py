@@ -27,29 +27,46 @@ def event_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the covariance, over all words, of the counts of every two sources and event weeks."""
+    """Give the covariance, over all words, of the counts of every two sources and event weeks.
+
+    Words are the observations, and one that a week lacks counts as 0 there. The event map is the
+    decomposition of this matrix.
+    """
     pairs = _event_pca(spark, data_dir).covariance()
     return pairs.select("source_i", "event_i", "source_j", "event_j", "covariance")
 
 
 def event_variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all components of the event counts by variance, to see what a flat map leaves out."""
+    """List all components of the event counts by variance, to see what a flat map leaves out.
+
+    One row per ``component``, from 1, with its ``eigenvalue`` and its ``ratio`` to the sum of all.
+    """
     return _event_pca(spark, data_dir).spectrum().variance_explained(spark)
 
 
 def event_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each word on the event map's axes; the extremes tell what the axes mean."""
+    """Score each word on the event map's axes; the extremes tell what the axes mean.
+
+    A word's ``x`` and ``y`` are its raw counts weighed by the map's coordinates and summed.
+    """
     return _event_pca(spark, data_dir).scores()
 
 
 def event_correlation_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the event map from correlations, on which large and small sources weigh the same."""
+    """Draw the event map from correlations, on which large and small sources weigh the same.
+
+    A week in which all words have the same count correlates with nothing and is left out.
+    """
     loadings = WordPca.of_correlations(event_word_counts(spark, data_dir), _WEEK).loadings()
     return loadings.select(*_WEEK, "x", "y")
 
 
 def source_day_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a map with one point per source and day, however many there are."""
+    """Draw a map with one point per source and day, however many there are.
+
+    It needs no event list: days that stand apart are candidates for one. ``tokens`` tells how much
+    text lies behind a point.
+    """
     day = ["source", "pub_date"]
     counts = word_counts(dated(of_sources(read_articles(spark, data_dir))), day)
     loadings = WordPca.of_counts(counts, day).loadings()
@@ -63,7 +80,11 @@ def centred_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the means and the population covariance of the usable feature vectors."""
+    """Give the means and the population covariance of the usable feature vectors.
+
+    One row per ``feature_i`` and ``feature_j``. A vector is usable if it has the full length and
+    only finite entries; ``rows_used`` counts those.
+    """
     return covariance(read_table(spark, data_dir, "feature_rows"), "features", FEATURE_SIZE)
 
 
@@ -80,13 +101,20 @@ def feature_components(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each usable feature vector on the two leading components."""
+    """Place each usable feature vector on the two leading components.
+
+    The vectors are not centred first, so ``x`` and ``y`` keep the offset of their means.
+    """
     rows = read_table(spark, data_dir, "feature_rows")
     return FeatureModel.fit(rows, "features", FEATURE_SIZE).score(rows).select("row_id", "x", "y")
 
 
 def embedding_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shorten the embeddings to the ``k`` components that keep 90% of their variance."""
+    """Shorten the embeddings to the ``k`` components that keep 90% of their variance.
+
+    ``scores`` is the shortened vector. ``residual`` is the squared length of what it loses, which
+    singles out the vectors that the components describe badly.
+    """
     rows = read_table(spark, data_dir, "embeddings")
     model = FeatureModel.fit(rows, "embedding", EMBEDDING_SIZE)
     k = model.spectrum.components_for(KEPT_VARIANCE)

@@ -38,12 +38,19 @@ def article_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the choice of tokenizer changes each source's word totals."""
+    """Show how far the choice of tokenizer changes each source's word totals.
+
+    One row per source and ``mode``. The analyses split texts in different ways, and many
+    ``empty_tokens`` or diverging ``distinct_words`` warn that their figures will not line up.
+    """
     return counts.compare_tokenizers(of_sources(read_articles(spark, data_dir)), ["source"])
 
 
 def corpus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size up each source and the corpus: articles, word occurrences and distinct words."""
+    """Size up each source and the corpus: articles, word occurrences and distinct words.
+
+    The corpus's row has ``is_total`` set and includes the articles without a source.
+    """
     return counts.totals(read_articles(spark, data_dir))
 
 
@@ -58,7 +65,10 @@ def source_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_word_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the study's baseline Q for the corpus: each space-separated word's count and share."""
+    """Give the study's baseline Q for the corpus: each space-separated word's count and share.
+
+    ``prob`` sums to 1. Two spaces in a row enclose an empty word, which counts like any other.
+    """
     articles = read_articles(spark, data_dir)
     return word_distribution(word_counts(articles, tokenizer=Tokenizer.SPACE))
 
@@ -70,7 +80,12 @@ def baseline_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_word_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each source's P three ways: as true probabilities and as the study's two weights."""
+    """Give each source's P three ways: as true probabilities and as the study's two weights.
+
+    ``prob`` divides a word's ``count`` by the source's occurrences. ``per_source_vocabulary`` and
+    ``per_corpus_vocabulary`` divide it by the distinct words of the source and of the corpus, as
+    the study does against another source and against the corpus.
+    """
     return of_sources(
         word_weights(
             word_counts(read_articles(spark, data_dir), ["source"], Tokenizer.LATE_STRIP),
@@ -96,13 +111,19 @@ def source_word_matrix(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def article_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each word per article, for the articles that have a source."""
+    """Count each word per article, for the articles that have a source.
+
+    This is the bag-of-words form of the archive, with a row per ``article_id`` and ``word``.
+    """
     articles = of_sources(read_articles(spark, data_dir))
     return term_counts(articles, ["article_id", "source"]).drop("tokens")
 
 
 def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all words of each source from 0, the most frequent first."""
+    """Number all words of each source from 0, the most frequent first.
+
+    No word is cut off, however rare. ``word_id`` means nothing outside its source.
+    """
     return build_vocabulary(of_sources(read_articles(spark, data_dir)), ["source"])
 
 
@@ -123,7 +144,11 @@ def word_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Represent each article as a sparse vector of counts over its source's vocabulary."""
+    """Represent each article as a sparse vector of counts over its source's vocabulary.
+
+    ``indices`` ascend, with ``words`` and ``counts`` beside them, and ``size`` is the vocabulary's.
+    ``vocabulary.ml_vector`` turns such a row into input for Spark ML.
+    """
     return count_vectors(of_sources(read_articles(spark, data_dir)), ["source"])
 
 

@@ -28,7 +28,11 @@ DISTINCTIVE_WORDS = 15
 
 
 def source_corpus_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each source by the Kullback-Leibler divergence of its words from the corpus's."""
+    """Score each source by the Kullback-Leibler divergence of its words from the corpus's.
+
+    ``dkl`` is 0 for a source that writes like the corpus and grows with its own vocabulary. Read it
+    beside ``tokens``: with few words, chance alone gives a high score.
+    """
     return divergence_from_pool(word_counts(read_articles(spark, data_dir), ["source"]))
 
 
@@ -41,14 +45,22 @@ def corpus_word_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 15 words that do most to set each source apart from the corpus."""
+    """Rank the 15 words that do most to set each source apart from the corpus.
+
+    ``p`` and ``q`` are a word's shares of the source and of the corpus, and ``contribution`` is its
+    part of the divergence.
+    """
     parts = corpus_word_contributions(spark, data_dir)
     leaders = top_k(parts, ["source"], [F.desc("contribution"), "word"], DISTINCTIVE_WORDS)
     return leaders.select("source", "position", "word", "count", "p", "q", "contribution")
 
 
 def monthly_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each source against each month's articles, next to its score a month earlier."""
+    """Score each source against each month's articles, next to its score a month earlier.
+
+    A ``dkl`` above ``previous_dkl`` means that the source moved away from the others. The latter is
+    null after a month without words.
+    """
     articles = dated(read_articles(spark, data_dir))
     monthly = articles.withColumn("month_start", month_start("pub_date"))
     scores = divergence_from_pool(word_counts(monthly, ["source", "month_start"]), ["month_start"])
@@ -59,39 +71,64 @@ def monthly_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each source of a multilingual collection against the documents in the same language."""
+    """Score each source of a multilingual collection against the documents in the same language.
+
+    Against the whole collection, a source's mix of languages would drown out its style.
+    """
     documents = read_texts(spark, data_dir, "documents").where(F.col("lang").isNotNull())
     return divergence_from_pool(word_counts(documents, ["lang", "source"]), ["lang"])
 
 
 def article_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each article against its own source; high scores mark untypical pieces."""
+    """Score each article against its own source; high scores mark untypical pieces.
+
+    One row per article with a source and with words. The source's wording includes the article.
+    """
     return article_divergence(of_sources(read_articles(spark, data_dir)), ["source"])
 
 
 def source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a source for each article that has none, from the sources' word frequencies."""
+    """Suggest a source for each article that has none, from the sources' word frequencies.
+
+    ``closest_source`` is the one with the lowest ``cross_entropy`` on the article's
+    ``known_tokens``. Both are null if no source uses any of its words.
+    """
     unsigned = read_articles(spark, data_dir).where(F.col("source").isNull())
     return closest_sources(unsigned, source_word_counts(spark, data_dir))
 
 
 def source_pair_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every source against every other over their shared words, with their coverage."""
+    """Score every source against every other over their shared words, with their coverage.
+
+    Nothing is smoothed, so ``dkl`` can be negative and is null without ``shared_words``. The
+    further ``p_coverage`` is below 1, the more of ``source_p`` it leaves out.
+    """
     return pairwise.shared_word_divergence(source_word_counts(spark, data_dir))
 
 
 def smoothed_pair_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every source against every other over all words, with add-one smoothing."""
+    """Score every source against every other over all words, with add-one smoothing.
+
+    Words that only one of the two uses count as well, so ``dkl`` is always there and never
+    negative.
+    """
     return pairwise.smoothed_divergence(source_word_counts(spark, data_dir))
 
 
 def source_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the symmetric Jensen-Shannon divergence of every two sources, ready for clustering."""
+    """Give the symmetric Jensen-Shannon divergence of every two sources, ready for clustering.
+
+    ``jsd`` runs from 0, for equal word shares, to ln 2, for sources without a word in common.
+    """
     return pairwise.jensen_shannon(source_word_counts(spark, data_dir))
 
 
 def pair_word_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the first studied newspaper's divergence from the second among their shared words."""
+    """Split the first studied newspaper's divergence from the second among their shared words.
+
+    A ``contribution`` is positive where the first uses the word more, and negative where it uses it
+    less.
+    """
     parts = contributions(*_pair_distributions(spark, data_dir))
     return parts.select("word", "p", "q", "contribution")
 

@@ -8,31 +8,52 @@ from corpuslens.sources.tables import read_articles
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of distinct words by source and month, by source and in all."""
+    """Estimate the number of distinct words by source and month, by source and in all.
+
+    ``level`` tells the three kinds of row apart. ``tokens`` is exact, and ``distinct_words`` has a
+    standard error of about 1%.
+    """
     return sketches.vocabulary_sizes(read_articles(spark, data_dir))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the words that make up 0.2% or more of a source, in fixed memory per source."""
+    """Find the words that make up 0.2% or more of a source, in fixed memory per source.
+
+    None of them is missed. Words down to 0.1% may come along, and ``count`` is an estimate.
+    """
     return sketches.frequent_words(read_articles(spark, data_dir))
 
 
 def approx_shared_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the overlap of every two sources' vocabularies from one sketch per source."""
+    """Estimate the overlap of every two sources' vocabularies from one sketch per source.
+
+    Where ``shared_words`` is a small part of ``union_words``, an unsmoothed divergence says little.
+    """
     return sketches.shared_words(read_articles(spark, data_dir))
 
 
 def approx_corpus_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each source's divergence from the corpus by counting a bounded set of words."""
+    """Estimate each source's divergence from the corpus by counting a bounded set of words.
+
+    It pays off when the vocabulary is too large to shuffle. ``tokens`` is exact, and so is the
+    ``dkl`` of a small source.
+    """
     return sketches.corpus_divergence(read_articles(spark, data_dir))
 
 
 def divergence_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much each source's divergence would vary with another draw of articles."""
+    """Tell how much each source's divergence would vary with another draw of articles.
+
+    Two sources whose ``dkl`` lie within a ``std_error`` or two of each other cannot be ranked.
+    """
     return resampling.bootstrap_divergence(read_articles(spark, data_dir))
 
 
 def event_shift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how often chance alone would change a source's wording as much as an event did."""
+    """Tell how often chance alone would change a source's wording as much as an event did.
+
+    One row per source and event with articles on both sides. A small ``p_value`` means that its
+    ``dkl`` is more than the noise of having few articles.
+    """
     articles = read_articles(spark, data_dir)
     return resampling.shift_significance(articles, read_calendar(spark, data_dir))

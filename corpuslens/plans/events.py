@@ -27,7 +27,11 @@ from corpuslens.workspace import checkpoint
 
 
 def event_article_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each article with every event that lies one to seven days from it."""
+    """Pair each article with every event that lies one to seven days from it.
+
+    ``day_offset`` is negative before the event. Overlapping weeks repeat an article, and one that
+    is near no event has no row.
+    """
     articles = with_typed_date(read_table(spark, data_dir, "articles")).drop("title", "text")
     return tag_articles(articles, read_calendar(spark, data_dir)).select(
         "article_id", "source", "pub_date", "event_id", "event_date", "event", "day_offset"
@@ -35,7 +39,10 @@ def event_article_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the space-separated words of each source in each event week."""
+    """Count the space-separated words of each source in each event week.
+
+    These counts, by ``source``, ``event`` and ``word``, are what the event map is drawn from.
+    """
     return event_map_counts(read_articles(spark, data_dir), read_calendar(spark, data_dir))
 
 
@@ -66,33 +73,56 @@ def event_word_matrix(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def event_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each source published in each event week, and where it published nothing."""
+    """Show what each source published in each event week, and where it published nothing.
+
+    Every source has a row for every event week, with its ``articles``, ``active_days`` and
+    ``tokens``, so that thin or missing points on the map can be explained. Here an article counts
+    once per week.
+    """
     return coverage(read_articles(spark, data_dir), read_calendar(spark, data_dir))
 
 
 def event_word_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten words that gained or lost most in each source across each event."""
+    """Rank the ten words that gained or lost most in each source across each event.
+
+    ``shift`` is a word's share of the week after less its share of the week before. Unlike a
+    ranking by count, this brings out what the event changed. Both weeks must have words.
+    """
     return change.word_shifts(read_articles(spark, data_dir), read_calendar(spark, data_dir))
 
 
 def event_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the words that entered the corpus with an event."""
+    """Find the words that entered the corpus with an event.
+
+    These are the words of the week after it that no earlier article has, with their ``count``, the
+    number of ``sources`` that took them up, and their ``first_date``.
+    """
     return change.new_words(read_articles(spark, data_dir), read_calendar(spark, data_dir))
 
 
 def event_phase_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how far each source's wording after an event is from that of both weeks together."""
+    """Score how far each source's wording after an event is from that of both weeks together.
+
+    One row per source and ``event_id`` with words on both sides; ``dkl`` is 0 if nothing changed.
+    """
     return change.phase_divergence(read_articles(spark, data_dir), read_calendar(spark, data_dir))
 
 
 def event_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how far each source stood apart from all articles of the same event week."""
+    """Score how far each source stood apart from all articles of the same event week.
+
+    A lower ``dkl`` after an event than before it means that the event brought the source into line.
+    """
     counts = tagged_word_counts(read_articles(spark, data_dir), read_calendar(spark, data_dir))
     return divergence_from_pool(counts, ["event"]).select("source", "event", "tokens", "dkl")
 
 
 def wording_change_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every day of publication as if it were an event; peaks point to unlisted ones."""
+    """Score every day of publication as if it were an event; peaks point to unlisted ones.
+
+    ``dkl`` compares the seven days after with those and the seven days before, over all sources. It
+    is null if either side has no words.
+    """
     return change.change_by_day(read_articles(spark, data_dir))
 
 

@@ -16,7 +16,8 @@ def load_articles(spark: SparkSession, data_dir: str, output: str | None = None)
     """Turn the raw export into a typed article table, splitting at every semicolon.
 
     Copies of the header are dropped, and lines with fewer than four fields are quarantined. The
-    table and the quarantine are partitions of ``articles``.
+    table and the quarantine are partitions of ``articles``. Each other line becomes a row of
+    ``pub_date``, ``title``, ``text`` and ``source``, with a null date where the day is not valid.
     """
     return _load(spark, data_dir, output, quoted=False)
 
@@ -26,20 +27,26 @@ def load_quoted_articles(
 ) -> DataFrame:
     """Turn the raw export into a typed article table, letting quotes protect semicolons.
 
-    Lines with broken quoting or too few fields are quarantined with their reason.
+    Lines with broken quoting or too few fields are quarantined with their reason. Prefer it to
+    ``load_articles`` when an audit finds many lines with extra fields; the columns are the same.
     """
     return _load(spark, data_dir, output, quoted=True)
 
 
 def article_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check an export before it is used: how many lines have each fault, and where the first is."""
+    """Check an export before it is used: how many lines have each fault, and where the first is.
+
+    One row per ``finding``, with ``line_count`` and ``first_line_no``. A line counts under its
+    first fault only, so the counts add up to the whole file.
+    """
     return audit(read_texts(spark, data_dir, "article_lines"))
 
 
 def load_event_calendar(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Spell out the seven days before and the seven days after each event of the raw list.
 
-    Lines without an id or a valid day are reported in ``unusable_events``.
+    Lines without an id or a valid day are reported in ``unusable_events``. The others get a row per
+    ``calendar_date``, so that a join on the day tags articles with their ``event``.
     """
     listed = read_event_list(spark, raw_files(spark, data_dir, "event_lines"))
     write_report(listed.unusable, f"{output_folder(spark, output)}/unusable_events")
@@ -58,7 +65,8 @@ def export_articles(spark: SparkSession, data_dir: str, output: str | None = Non
 def merge_article_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive, then bring each article to its latest delivered version.
 
-    The merge is atomic and can be repeated, after a stop or with the same deliveries.
+    The merge is atomic and can be repeated, after a stop or with the same deliveries. Returns the
+    archive as stored; ``delivery_id`` is null where no delivery has touched an article.
     """
     store = open_store(spark, data_dir, "articles", output)
     with store.transaction():
@@ -71,7 +79,8 @@ def merge_article_feed(spark: SparkSession, data_dir: str, output: str | None =
 def refresh_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the stored source word counts from the feed, and show them before and after.
 
-    Only the delivered versions and the ones that they replace are counted.
+    Only the delivered versions and the ones that they replace are counted. One row per source and
+    word, with ``count_before`` and ``count_after``, either of which may be 0.
     """
     store = open_store(spark, data_dir, "articles", output)
     with store.transaction():

@@ -15,7 +15,12 @@ from corpuslens.sources.tables import raw_files
 def source_topics_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write a summary for each studied newspaper: the 15 heaviest words of its 8 topics."""
+    """Write a summary for each studied newspaper: the 15 heaviest words of its 8 topics.
+
+    Each newspaper has a model and a vocabulary of its own, and a report ``topics_<source>``. A
+    word's ``weight`` is its probability within the topic and ``count_all`` its occurrences in the
+    newspaper.
+    """
     summaries = study.write_topic_summaries(
         _articles(spark, data_dir), STUDIED_SOURCES, output_folder(spark, output)
     )
@@ -23,7 +28,11 @@ def source_topics_report(
 
 
 def event_map_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the event map, on which event weeks with similar word counts lie close together."""
+    """Write the event map, on which event weeks with similar word counts lie close together.
+
+    The report ``event_map`` has a point per source and event week. Its ``x`` and ``y`` are the
+    week's loadings on the two leading principal components of the raw counts.
+    """
     counts = _event_counts(spark, data_dir)
     return study.write_event_map(counts, output_folder(spark, output))
 
@@ -31,23 +40,36 @@ def event_map_report(spark: SparkSession, data_dir: str, output: str | None = No
 def event_top_words_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the ten most frequent words behind each point of the event map."""
+    """Write the ten most frequent words behind each point of the event map.
+
+    The report ``event_top_words`` helps to read the map: it shows each point's words by
+    ``position``, with their ``count``.
+    """
     counts = _event_counts(spark, data_dir)
     return study.write_event_top_words(counts, output_folder(spark, output))
 
 
 def corpus_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each studied newspaper against the whole export, by the study's formula."""
+    """Rate each studied newspaper against the whole export, by the study's formula.
+
+    Always one row per newspaper; ``dkl`` is null for one that has no words.
+    """
     return study.corpus_divergence(_articles(spark, data_dir), STUDIED_SOURCES)
 
 
 def pair_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the first studied newspaper against the second, by the study's formula."""
+    """Rate the first studied newspaper against the second, by the study's formula.
+
+    One row. Only the ``shared_words`` of the two enter ``dkl``, which is null if there are none.
+    """
     return study.pair_divergence(_articles(spark, data_dir), SOURCE_P, SOURCE_Q)
 
 
 def full_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Produce all five reports from one load, and list their sizes and the divergences."""
+    """Produce all five reports from one load, and list their sizes and the divergences.
+
+    See ``study.run_study`` for the summary that comes back and for what a rerun does.
+    """
     return study.run_study(
         spark,
         raw_files(spark, data_dir, "article_lines"),

@@ -14,14 +14,22 @@ from corpuslens.streaming import divergence, ingest, rankings, topics
 def stream_load_articles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Append arriving export lines to the article table, quarantining the short ones."""
+    """Append arriving export lines to the article table, quarantining the short ones.
+
+    Each line is stored exactly once, under its ``line_no``. Copies of the standard header are
+    dropped.
+    """
     output = output_folder(spark, output)
     ingest.follow_export(stream_table(spark, data_dir, "article_lines"), output).awaitTermination()
     return ingest.followed_export(spark, output).articles
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Maintain each source's word counts over the latest version of every delivered article."""
+    """Maintain each source's word counts over the latest version of every delivered article.
+
+    A correction takes the words of the version before it out again, and an outdated or repeated
+    delivery changes nothing.
+    """
     store = open_store(spark, data_dir, "article_feed", output)
     deliveries = stream_table(spark, data_dir, "article_feed")
     ingest.follow_word_counts(deliveries, store).awaitTermination()
@@ -31,7 +39,10 @@ def stream_word_counts(spark: SparkSession, data_dir: str, output: str | None =
 def stream_event_top_words(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Maintain the ten most frequent words of each source and event week."""
+    """Maintain the ten most frequent words of each source and event week.
+
+    An article is placed by its day of publication, however late it arrives.
+    """
     store = open_store(spark, data_dir, "articles", output)
     articles = with_typed_date(stream_table(spark, data_dir, "articles"))
     calendar = read_calendar(spark, data_dir)
@@ -42,7 +53,11 @@ def stream_event_top_words(
 def stream_weekly_top_words(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Maintain the ten most frequent words that each source delivered in any seven days."""
+    """Maintain the ten most frequent words that each source delivered in any seven days.
+
+    A window begins on every day, its ``window_start``. A repeated delivery counts once, and a
+    correction as a text of its own.
+    """
     store = open_store(spark, data_dir, "article_feed", output)
     deliveries = stream_table(spark, data_dir, "article_feed")
     rankings.follow_window_top_words(deliveries, store).awaitTermination()
@@ -52,7 +67,10 @@ def stream_weekly_top_words(
 def stream_corpus_divergence(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Maintain each source's divergence from all articles received so far."""
+    """Maintain each source's divergence from all articles received so far.
+
+    After every batch, the table equals that of ``source_corpus_divergence`` on the same articles.
+    """
     store = open_store(spark, data_dir, "articles", output)
     articles = stream_table(spark, data_dir, "articles")
     divergence.follow_corpus_divergence(articles, store).awaitTermination()
@@ -60,7 +78,11 @@ def stream_corpus_divergence(
 
 
 def stream_source_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Maintain a daily score of how far each source's deliveries are from its archived articles."""
+    """Maintain a daily score of how far each source's deliveries are from its archived articles.
+
+    A rising ``dkl``, or a falling ``p_coverage`` of words that the archive knows, shows that the
+    source or its feed has changed.
+    """
     store = open_store(spark, data_dir, "article_feed", output)
     deliveries = stream_table(spark, data_dir, "article_feed")
     divergence.follow_drift(deliveries, read_articles(spark, data_dir), store).awaitTermination()
@@ -68,7 +90,11 @@ def stream_source_drift(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Maintain a topic model of the delivered articles, and list each topic's top words."""
+    """Maintain a topic model of the delivered articles, and list each topic's top words.
+
+    The vocabulary grows with the stream while the topics keep their numbers, and no earlier article
+    is read again.
+    """
     store = open_store(spark, data_dir, "article_feed", output)
     topics.follow_topics(stream_table(spark, data_dir, "article_feed"), store).awaitTermination()
     return topics.followed_model(store).describe()
