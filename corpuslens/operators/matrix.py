@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from corpuslens.functions.vectors import densify
 from corpuslens.limits import BROADCAST_BYTES, TILE_COLUMNS
 from corpuslens.operators.arrays import each_row, factorize
+from corpuslens.operators.events import NAME_SEPARATOR
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.partitioning import block_count, group_by_number
 from corpuslens.operators.ranking import Order, dense_ids
@@ -94,26 +95,30 @@ class WordMatrix:
         )
         return replace(self, cells=cells)
 
-    def column_keys(self) -> list[tuple]:
-        """The keys of the columns, in order."""
+    def column_names(self) -> list[str]:
+        """The names of the columns, in order: each group's keys, joined."""
         if not self.columns.fits_broadcast:
             raise ValueError(
                 f"The names of {self.width} columns exceed {BROADCAST_BYTES.key}; "
                 "read them from the columns table instead"
             )
         listed = sorted(self.columns.rows.select("column", *self.keys).collect())
-        return [row[1:] for row in listed]
+        return [NAME_SEPARATOR.join(map(str, row[1:])) for row in listed]
 
     def dense_rows(self, name: str) -> DataFrame:
-        """Each ``word`` with its zero-filled row as the array column ``name``."""
-        entries = F.sort_array(F.collect_list(F.struct(F.col("column").cast("int"), "value")))
-        rows = self.cells.groupBy("word").agg(entries.alias("entries"))
-        dense = densify(F.col("entries.col1"), F.col("entries.value"), self.width)
-        return rows.select("word", dense.alias(name))
+        """Each ``word`` with its zero-filled row as the array column ``name``.
 
-    def pivot(self, separator: str = "__") -> DataFrame:
+        The column's metadata lists the ``column_names`` as ``columns``, unless they are too many.
+        """
+        entry = F.struct(F.col("column").cast("int").alias("column"), "value")
+        rows = self.cells.groupBy("word").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        dense = densify(F.col("entries.column"), F.col("entries.value"), self.width)
+        names = {"columns": self.column_names()} if self.columns.fits_broadcast else None
+        return rows.select("word", dense.alias(name, metadata=names))
+
+    def pivot(self) -> DataFrame:
         """The wide table: ``word`` and one zero-filled column named after each group."""
-        names = [separator.join(map(str, keys)) for keys in self.column_keys()]
+        names = self.column_names()
         if len({"word", *names}) <= len(names):
             raise ValueError("Two columns of the matrix would have the same name")
         entries = [F.get("row", place).alias(name) for place, name in enumerate(names)]

@@ -38,7 +38,12 @@ def fits_broadcast(matrix: WordMatrix, components: int) -> bool:
 
 
 def leading_vectors(matrix: WordMatrix, height: int, components: int) -> np.ndarray:
-    """The leading unit eigenvectors as the columns of an array, by block Krylov iteration."""
+    """The leading unit eigenvectors as the columns of an array, by block Krylov iteration.
+
+    Each pass adds some directions to an orthonormal basis and has the cluster find their *images*,
+    the products with the covariance. The best eigenvectors within the basis follow from those,
+    and their residuals are the next directions. A full basis is cut back to the best vectors.
+    """
     totals = matrix.columns.rows.select("column", "total").toArrow().sort_by("column")
     means = totals["total"].to_numpy() / height
     size = min(components + _SPARE_VECTORS, matrix.width)
@@ -60,7 +65,11 @@ def leading_vectors(matrix: WordMatrix, height: int, components: int) -> np.ndar
 
 
 def leading_vector_table(matrix: WordMatrix, height: int, axes: Sequence[str]) -> DataFrame:
-    """Each ``column`` with its entry in the leading unit eigenvectors, by subspace iteration."""
+    """Each ``column`` with its entry in the leading unit eigenvectors, by subspace iteration.
+
+    The vectors are a table with a row per column. Each pass multiplies them by the covariance, and
+    only their few inner products leave the cluster, to decide how they are mixed for the next.
+    """
     size = min(len(axes) + _SPARE_VECTORS, matrix.width)
     start = F.array(*[F.xxhash64("column", F.lit(place)) / 2.0**63 for place in range(size)])
     mean = (F.col("total") / height).alias("mean")

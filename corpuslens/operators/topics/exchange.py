@@ -10,6 +10,7 @@ all words together, listed as the empty word, and last the rows of its articles,
 through unchanged.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ _PACKED_FIELDS = """
 _SENT_SCHEMA = "block int, part int, amounts binary, shard int, words string"
 _RETURNED_SCHEMA = "block int, part int, amounts binary"
 
+_log = logging.getLogger(__name__)
+
 
 def fit_split_models(blocks: ArticleBlocks, settings: TopicSettings) -> DataFrame:
     """The blocks' tallies after the last iteration."""
@@ -66,6 +69,7 @@ def fit_split_models(blocks: ArticleBlocks, settings: TopicSettings) -> DataFram
         sent = exchange(sent).applyInArrow(go_on, _SENT_SCHEMA)
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             sent = stored.advance(sent)
+            _log.info("Topic iteration %d of %d is done", done, settings.iterations)
     return exchange(sent).applyInArrow(finish, blocks.keyed_schema())
 
 

@@ -39,37 +39,29 @@ def coherence(model: TopicModel, articles: DataFrame, size: int = LISTED_WORDS)
     """Each topic's ``words`` and their UMass ``coherence`` in the model's own articles.
 
     That is the sum of ``ln((D(a, b) + 1) / D(a))`` over the listed words with a before b, where D
-    counts the articles that hold the given words. Each article is reduced to the listed words
-    that it holds, and equal ones are counted before anything is shuffled.
+    counts the articles that hold the given words.
     """
     topic = [*model.by, "topic_id"]
     lists = checkpoint(word_lists(model, size))
-    per_model = lists.groupBy(*model.by, F.lit(True).alias("_all")).agg(
-        F.collect_list(F.struct("topic_id", "words")).alias("topics")
-    )
-    pattern = F.transform("words", lambda word: F.array_contains("held", word).cast("long"))
-    held = (
-        lookup(articles.withColumn("_all", F.lit(True)), per_model, [*model.by, "_all"])
-        .withColumn("listed", F.array_intersect(words("text"), F.flatten("topics.words")))
-        .select(*model.by, "listed", F.inline("topics"))
-        .groupBy(*topic, F.array_intersect("words", "listed").alias("held"))
-        .count()
-    )
-    patterns = held.join(lists, topic).select(*topic, "count", pattern.alias("pattern"))
-    together = (
-        patterns.withColumn("articles", F.transform("pattern", lambda held: held * F.col("count")))
-        .select(*topic, "articles", F.posexplode("pattern").alias("place", "held"))
-        .where("held = 1")
-        .groupBy(*topic, "place")
-        .agg(sum_vectors("articles", size).alias("articles"))
-    )
 
-    def add_pair(total: Column, both: Column) -> Column:
-        return total + F.log((both + 1) / F.get("articles", "place"))
+    def articles_with(word: Column) -> Column:
+        return F.array_contains("held", word).cast("long") * F.col("count")
+
+    def add_pair(total: Column, with_both: Column) -> Column:
+        return total + F.log((with_both + 1) / F.element_at("together", F.col("place")))
 
-    later_words = F.slice("articles", F.col("place") + 2, size)
+    # A row per listed word a, with D(a, b) for every word b of the same list.
+    by_word = (
+        _held_words(articles, lists, model.by)
+        .join(lists, topic)
+        .select(*topic, "words", F.transform("words", articles_with).alias("together"), "held")
+        .withColumn("word", F.explode("held"))
+        .groupBy(*topic, F.array_position("words", F.col("word")).cast("int").alias("place"))
+        .agg(sum_vectors("together", size).alias("together"))
+    )
+    later_words = F.slice("together", F.col("place") + 1, size)
     score = F.sum(F.aggregate(later_words, F.lit(0.0), add_pair)).alias("coherence")
-    return lists.join(together.groupBy(*topic).agg(score), topic)
+    return lists.join(by_word.groupBy(*topic).agg(score), topic)
 
 
 def align_topics(model: TopicModel, sources: Sequence[str], size: int = LISTED_WORDS) -> DataFrame:
@@ -87,3 +79,20 @@ def align_topics(model: TopicModel, sources: Sequence[str], size: int = LISTED_W
     pair = ["source", "topic_id", "other_source"]
     closest = top_k(candidates, pair, [F.desc("shared_words"), "other_topic_id"], 1)
     return closest.select(*pair, "words", "other_topic_id", "other_words", "shared_words")
+
+
+def _held_words(articles: DataFrame, lists: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per topic, the ``count`` of articles that hold exactly the ``held`` part of its list.
+
+    A list has few parts however many articles there are, so little is left to shuffle.
+    """
+    per_model = lists.groupBy(*by, F.lit(True).alias("_all")).agg(
+        F.collect_list(F.struct("topic_id", "words")).alias("topics")
+    )
+    return (
+        lookup(articles.withColumn("_all", F.lit(True)), per_model, [*by, "_all"])
+        .withColumn("listed", F.array_intersect(words("text"), F.flatten("topics.words")))
+        .select(*by, "listed", F.inline("topics"))
+        .groupBy(*by, "topic_id", F.array_intersect("words", "listed").alias("held"))
+        .count()
+    )

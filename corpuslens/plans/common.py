@@ -1,5 +1,6 @@
 """What several groups of jobs share."""
 
+import logging
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ SOURCE_P, SOURCE_Q = STUDIED_SOURCES[:2]
 
 _BUCKET_BYTES = 4 * 2**30
 
+_log = logging.getLogger(__name__)
+
 
 def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days around the events of the ``news_events`` table."""
@@ -24,7 +27,9 @@ def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given folder or a new one. Jobs write inside it and never replace it as a whole."""
-    return output or new_folder(spark, "output")
+    folder = output or new_folder(spark, "output")
+    _log.info("Writing to %s", folder)
+    return folder
 
 
 def open_store(spark: SparkSession, data_dir: str, name: str, output: str | None) -> Store:

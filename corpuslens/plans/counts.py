@@ -100,7 +100,8 @@ def source_word_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_word_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each word its count in every source, zeros included.
 
-    The sources behind the entries are written, in order, to ``columns``.
+    The sources behind the entries are listed, in order, in the metadata of ``counts`` and in the
+    report ``columns``.
     """
     articles = of_sources(read_articles(spark, data_dir))
     by_source = word_counts(articles, ["source"], Tokenizer.LATE_STRIP)

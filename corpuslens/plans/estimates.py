@@ -35,8 +35,8 @@ def approx_shared_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_corpus_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each source's divergence from the corpus by counting a bounded set of words.
 
-    It pays off when the vocabulary is too large to shuffle. ``tokens`` is exact, and so is the
-    ``dkl`` of a small source.
+    It reads the texts more often than the exact job, but its tables do not grow with the
+    vocabulary. ``tokens`` is exact, and so is the ``dkl`` of a small source.
     """
     return sketches.corpus_divergence(read_articles(spark, data_dir))
 

@@ -92,8 +92,8 @@ def stream_source_drift(spark: SparkSession, data_dir: str, output: str | None =
 def stream_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain a topic model of the delivered articles, and list each topic's top words.
 
-    The vocabulary grows with the stream while the topics keep their numbers, and no earlier article
-    is read again.
+    The vocabulary grows with the stream while the topics keep their numbers, and nothing is fitted
+    a second time.
     """
     store = open_store(spark, data_dir, "article_feed", output)
     topics.follow_topics(stream_table(spark, data_dir, "article_feed"), store).awaitTermination()

@@ -10,6 +10,9 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Lets Spark remove a checkpoint once nothing reads from it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Java serialization keeps a hundred rows of a checkpoint in memory, and a row can be a block.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     # A stream's word counts grow with the vocabulary, so they belong on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,9 +4,10 @@ Exports get joined end to end, so the header can recur anywhere. Every line ends
 one ``status``: it is a header, it is quarantined with a ``reason``, or it is loaded.
 """
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.functions.dates import ARTICLE_DATE_PATTERN, parse_date
@@ -27,6 +28,8 @@ HEADER, QUARANTINED, LOADED = "header", "quarantined", "loaded"
 # The possessive quantifiers keep matching linear and off the stack, however long the text is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadedExport:
@@ -89,7 +92,12 @@ def load_export(spark: SparkSession, path: str, output: str, quoted: bool = Fals
 
     The article table is the folder ``status=loaded`` and the quarantine ``status=quarantined``.
     """
-    return LoadedExport(write_table(read_export(spark, path, quoted).lines, output, ["status"]))
+    counted, status = Observation(), F.col("status")
+    tallies = [F.count_if(status == value).alias(value) for value in (HEADER, QUARANTINED, LOADED)]
+    parsed = read_export(spark, path, quoted).lines.observe(counted, *tallies)
+    stored = write_table(parsed, output, partition_by=["status"])
+    _log.info("Lines of %s by status: %s", path, counted.get)
+    return LoadedExport(stored)
 
 
 def audit(numbered: DataFrame) -> DataFrame:

@@ -62,11 +62,13 @@ def test_a_huge_quoted_line_is_read_whole(spark, tmp_path):
     assert export.articles.first().text == text
 
 
-def test_a_load_accounts_for_every_line_and_replaces_the_last(spark, tmp_path):
+def test_a_load_accounts_for_every_line_and_replaces_the_last(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "corpuslens")
     output = str(tmp_path / "articles")
     loaded = load_export(spark, write_lines(tmp_path / "first.csv", EXPORT), output)
     statuses = Counter(row.status for row in loaded.lines.collect())
     assert statuses == {"header": 2, "quarantined": 2, "loaded": 3}
+    assert "{'header': 2, 'quarantined': 2, 'loaded': 3}" in caplog.text
     again = load_export(spark, write_lines(tmp_path / "second.csv", EXPORT[:2]), output)
     assert (again.articles.count(), again.quarantine.count()) == (1, 0)
 

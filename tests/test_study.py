@@ -9,6 +9,7 @@ import pytest
 from corpuslens import cli, study
 from corpuslens.plans import loading, reports
 from corpuslens.plans.common import STUDIED_SOURCES
+from corpuslens.plans.counts import source_word_matrix
 from corpuslens.sources.export import STANDARD_HEADER
 from tests import brute_force
 from tests.corpus import odd_tables, planted_articles, read_rows
@@ -107,6 +108,14 @@ def test_a_data_folder_may_hold_the_raw_file_itself(spark, tmp_path):
     assert loading.load_event_calendar(spark, str(tmp_path)).count() == 14
 
 
+def test_a_matrix_comes_with_the_names_of_its_columns(spark, odd_dir, tmp_path):
+    matrix = source_word_matrix(spark, odd_dir, str(tmp_path))
+    articles = read_rows(odd_dir, "articles")
+    sources = sorted({row["source"] for row in articles if (row["text"] or "").split()} - {None})
+    assert matrix.schema["counts"].metadata["columns"] == sources
+    assert [record["source"] for record in records(tmp_path / "columns")] == sources
+
+
 def test_the_study_needs_two_sources():
     with pytest.raises(ValueError, match="at least two"):
         study.StudySettings(STUDIED_SOURCES[:1])
