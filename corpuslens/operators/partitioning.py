@@ -19,10 +19,11 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def block_count(spark: SparkSession, cells: int) -> int:
-    """How many blocks should share ``cells`` matrix cells: enough to fit and to fill the cores."""
+    """How many blocks should share ``cells`` matrix cells: enough to fit, as many for each core."""
     full_blocks = cells / TASK_CELLS.of(spark)
     cores = spark.sparkContext.defaultParallelism
-    return max(1, ceil(full_blocks), min(cores, ceil(full_blocks / _SMALLEST_BLOCK_SHARE)))
+    worthwhile = ceil(full_blocks / _SMALLEST_BLOCK_SHARE)
+    return max(1, min(cores * ceil(full_blocks / cores), worthwhile))
 
 
 def group_by_number(rows: DataFrame, number: str, count: int) -> GroupedData:
