@@ -55,18 +55,18 @@ class ArticleBlocks:
             keep_whole: Split no model that fits into one block, even if cores stay idle. That is
                 faster when the blocks of a model would have to exchange sums again and again.
         """
-        keys = [*by] or ["_all"]
-        keyed = articles.withColumn("_all", F.lit(True)).dropna(subset=keys)
-        texts = keyed.where(has_words("text"))
+        texts = articles.where(has_words("text")).dropna(subset=list(by))
         cells = F.ceil(F.octet_length("text") / _TEXT_BYTES_PER_CELL) + _CELLS_PER_ARTICLE
-        pieces = _cut_up(texts.groupBy(*keys).agg(F.sum(cells).alias("cells")), keep_whole)
-        # The largest models get the lowest numbers, so that their tasks start first.
-        numbered = dense_ids(pieces, "model", [F.desc("cells"), *keys, "piece"])
-        models = numbered.view(numbered.rows.where("piece = 1"))
-        block = (F.col("model") + F.pmod(F.xxhash64("article_id"), "blocks")).cast("int")
-        assigned = lookup(texts, models, keys, load="cells").select(
-            *articles.columns, "model", "blocks", block.alias("block")
-        )
+        pieces = _cut_up(texts.groupBy(*by).agg(F.sum(cells).alias("cells")), keep_whole)
+        if by:
+            # The largest models get the lowest numbers, so that their tasks start first.
+            numbered = dense_ids(pieces, "model", [F.desc("cells"), *by, "piece"])
+            texts = lookup(texts, numbered.view(numbered.rows.where("piece = 1")), by, load="cells")
+        else:
+            texts = texts.withColumns({"model": F.lit(0), "blocks": F.lit(pieces.count)})
+        model = F.col("model").cast("long")
+        block = (model + F.pmod(F.xxhash64("article_id"), "blocks")).cast("int")
+        assigned = texts.select(*articles.columns, model, "blocks", block.alias("block"))
         return cls(assigned, tuple(by), pieces.count, pieces.figures["whole_models"])
 
     @property

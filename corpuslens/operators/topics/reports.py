@@ -86,12 +86,13 @@ def _held_words(articles: DataFrame, lists: DataFrame, by: Sequence[str]) -> Dat
 
     A list has few parts however many articles there are, so little is left to shuffle.
     """
-    per_model = lists.groupBy(*by, F.lit(True).alias("_all")).agg(
-        F.collect_list(F.struct("topic_id", "words")).alias("topics")
-    )
+    topics = F.collect_list(F.struct("topic_id", "words")).alias("topics")
+    if by:
+        articles = lookup(articles, lists.groupBy(*by).agg(topics), by)
+    else:
+        articles = articles.withColumn("topics", lists.agg(topics).scalar())
     return (
-        lookup(articles.withColumn("_all", F.lit(True)), per_model, [*by, "_all"])
-        .withColumn("listed", F.array_intersect(words("text"), F.flatten("topics.words")))
+        articles.withColumn("listed", F.array_intersect(words("text"), F.flatten("topics.words")))
         .select(*by, "listed", F.inline("topics"))
         .groupBy(*by, "topic_id", F.array_intersect("words", "listed").alias("held"))
         .count()

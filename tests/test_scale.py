@@ -13,6 +13,7 @@ from corpuslens.limits import BROADCAST_BYTES
 from corpuslens.operators.counts import term_counts
 from corpuslens.operators.joins import lookup, with_totals
 from corpuslens.operators.ranking import dense_ids
+from corpuslens.operators.topics.blocks import ArticleBlocks
 from corpuslens.plans import counts, divergence, events
 from corpuslens.session import default_setting
 from corpuslens.sources.tables import read_table, read_texts
@@ -147,6 +148,11 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan) and "BroadcastHashJoin" in plan
 
 
+def test_the_blocks_of_a_corpus_wide_model_need_no_join(spark, sample_dir):
+    blocks = ArticleBlocks.assign(read_table(spark, sample_dir, "articles"), [], keep_whole=True)
+    assert "Join" not in final_plan(blocks.articles)
+
+
 def test_a_source_filter_reaches_the_scan(spark, sample_dir):
     assert "PushedFilters: [In(source" in final_plan(counts.studied_articles(spark, sample_dir))
 
