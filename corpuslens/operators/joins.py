@@ -61,7 +61,7 @@ def _salted_join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, load: str | None
 ) -> DataFrame:
     # The salt comes from the row's content, so a retried task sends it to the same place.
-    row_hash = F.xxhash64(*facts.columns)
+    row_hash = F.xxhash64(*[F.to_json(n) if "map<" in kind else n for n, kind in facts.dtypes])
     if facts.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     else:
