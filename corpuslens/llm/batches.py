@@ -32,8 +32,8 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
     return F.arrow_udf(on_batch, result_type)
 
 
-def map_texts(rows: DataFrame, compute: Callable[..., dict], schema: str) -> DataFrame:
-    """Like ``text_function``, for a ``compute`` that returns any number of rows, column by column.
+def map_texts(rows: DataFrame, compute: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+    """Like ``text_function``, for a ``compute`` that yields any number of rows, as columns by name.
 
     It gets the columns of ``rows``, of which the first holds the texts.
     """
@@ -42,7 +42,7 @@ def map_texts(rows: DataFrame, compute: Callable[..., dict], schema: str) -> Dat
         for batch in batches:
             texts = batch.column(0).fill_null("")
             for cut in _slices(texts):
-                yield pa.record_batch(compute(texts[cut], *batch[cut].columns[1:]))
+                yield from map(pa.record_batch, compute(texts[cut], *batch[cut].columns[1:]))
 
     return rows.mapInArrow(on_batches, schema)
 

@@ -1,12 +1,21 @@
 """Each operator applied to a whole table of a data folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslens.llm.decontamination import find_leaks
+from corpuslens.llm.html_text import extract_text
+from corpuslens.llm.identifiers import IDENTIFIERS
+from corpuslens.llm.licenses import scan_licenses
 from corpuslens.llm.line_dedup import drop_boilerplate
+from corpuslens.llm.pii import REVEALING, sanitise
+from corpuslens.llm.quality import calibrate, with_counts
 from corpuslens.llm.sharding import shuffle_into_shards
+from corpuslens.llm.signals import COUNTS
 from corpuslens.llm.simhash import near_duplicate_groups
-from corpuslens.llm.tables import read_documents, read_table, read_tokenizer
+from corpuslens.llm.tables import read_documents, read_pages, read_table, read_tokenizer
+from corpuslens.llm.toxicity import fit_toxicity
+from corpuslens.workspace import checkpoint
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
@@ -44,7 +53,87 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None =
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by the base checks and by the rules certified for its language."""
+    counted = with_counts(read_documents(spark, data_dir))
+    counted = checkpoint(counted.select("doc_id", "lang", *COUNTS, "base_failed"))
+    rules = calibrate(counted, read_table(spark, data_dir, "labels"), stratum="lang")
+    failed = F.array_join("failed_rules", ",").alias("failed_rules")
+    return rules.apply(counted).select("doc_id", *COUNTS[:5], "base_failed", "kept", failed)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document with the licenses that it names or quotes.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` cover the three base phrases.
+    ``score`` is the similarity of the closest match to its template, or 0 without any.
+    """
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+    scanned = scan_licenses(read_documents(spark, data_dir).select("doc_id", "text"))
+    return scanned.withColumn("base", F.filter("licenses", lambda match: match["is_base"])).select(
+        "doc_id",
+        "n_words",
+        F.array_size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("licenses").alias("labels"),
+        F.coalesce(F.array_max("licenses.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text without its source's boilerplate, and how many lines went."""
     cleaned = drop_boilerplate(read_documents(spark, data_dir), host="source")
     return cleaned.select("doc_id", "source", "text", "n_dropped_lines")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds benchmark items, which, and how edited at least."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return find_leaks(docs, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        (F.array_size("leaks") > 0).alias("contaminated"),
+        F.array_size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("leaks.edits").alias("min_edits"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's identifiers by kind, and list all spans that sanitising it replaces.
+
+    ``base_sha256`` digests the identifiers' spans and ``sanitised_sha256`` the text that is left.
+    """
+
+    def of_kind(kind: str) -> Column:
+        return F.array_size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    identifiers = F.filter("spans", lambda span: span["kind"] != REVEALING)
+    return sanitise(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in IDENTIFIERS],
+        F.sha2(listed(identifiers), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        of_kind(REVEALING).alias("n_revealing_terms"),
+        F.sha2("sanitised", 256).alias("sanitised_sha256"),
+    )
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its expected severity from 0 to 2, and flag the likely toxic ones."""
+    docs = read_documents(spark, data_dir)
+    scored = fit_toxicity(docs, read_table(spark, data_dir, "labels")).score(docs)
+    return scored.select("doc_id", "toxic", "severity", "grade", "toxic_probability")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each web page's title and visible text."""
+    return extract_text(read_pages(spark, data_dir)).select("page_id", "url", "title", "text")

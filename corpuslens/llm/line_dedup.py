@@ -58,9 +58,12 @@ def boilerplate_lines(pages: DataFrame, settings: Boilerplate = Boilerplate()) -
 
 
 def drop_boilerplate(
-    docs: DataFrame, host: Column | str, settings: Boilerplate = Boilerplate()
+    docs: DataFrame,
+    host: Column | str,
+    settings: Boilerplate = Boilerplate(),
+    count_as: str | None = "n_dropped_lines",
 ) -> DataFrame:
-    """Take the boilerplate lines out of each ``text``, and count them in ``n_dropped_lines``.
+    """Take the boilerplate lines out of each ``text``, and count them in the column ``count_as``.
 
     Lines end at line feeds and compare without the white space around them. Blank lines and the
     order of lines stay, and so does every row, even if no text is left. A null text stays null,
@@ -82,7 +85,8 @@ def drop_boilerplate(
 
     filtered = split.withColumn("kept", F.filter("lines", stays))
     dropped = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0))
-    return unpack(filtered, text=F.array_join("kept", "\n"), n_dropped_lines=dropped.cast("long"))
+    count = {count_as: dropped.cast("long")} if count_as else {}
+    return unpack(filtered, text=F.array_join("kept", "\n"), **count)
 
 
 def _line_hash(line: Column) -> Column:
