@@ -1,5 +1,7 @@
 """The tables of a data folder, each stored as ``<name>.parquet``, with their schemas."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,13 +101,14 @@ def spread(scan: DataFrame, key: str, like: DataFrame | None = None) -> DataFram
     """Shuffle a small scan of few files by ``key``, so that all cores share in splitting its texts.
 
     Such input is often a single row group or a compressed file, which one task reads however many
-    splits it has. Input of many files or of many splits stays as it is.
+    splits it has. Input of many files or of large ones stays as it is.
 
     Args:
         like: For a stream, the batch scan of the same files.
     """
-    files = scan if like is None else like
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < 2 * cores and len(files.inputFiles()) < cores:
-        return scan.repartition(cores, key)
-    return scan
+    spark, paths = scan.sparkSession, (scan if like is None else like).inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return scan
+    size = sum(Files(spark).size(unquote(path)) for path in paths)
+    return scan.repartition(cores, key) if size < cores * _BATCH_BYTES_PER_CORE else scan
