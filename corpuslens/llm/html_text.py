@@ -45,8 +45,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(page: str) -> tuple[str | None, str]:
     """One page's title and visible text."""
-    body, title = parse(page.removeprefix("﻿").replace("\r\n", "\n").replace("\0", ""))
-    return title and _collapsed(title), "\n".join(_lines(body, False))
+    body, title = parse(page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
+    return title and _collapsed(title), "\n".join(_trimmed(_lines(body, False)))
 
 
 class _Flow:
@@ -77,15 +77,20 @@ class _Flow:
     def _add_block(self, block: Element, parent: Element, numbers: "_Numbering") -> None:
         self.end_line()
         preformatted = self.preformatted or block.tag in _PREFORMATTED
-        lines = (_table_lines if block.tag == "table" else _lines)(block, preformatted)
+        content = (_table_lines if block.tag == "table" else _lines)(block, preformatted)
+        lines = _trimmed(content)
         if lead := numbers.marker(block) if block.tag == "li" else _INDENTS.get(block.tag):
             rest = [line and " " * len(lead) + line for line in lines[1:]]
             lines = [lead + line for line in lines[:1]] + rest
         is_spaced = block.tag in _SPACED and not (block.tag in LISTS and parent.tag == "li")
-        for part in ([], lines):
-            self.lines += part
-            if is_spaced and self.lines and self.lines[-1]:
-                self.lines.append("")
+        # The margins of a block's first and last child reach through it.
+        self._add_margin(is_spaced or content[:1] == [""])
+        self.lines += lines
+        self._add_margin(is_spaced or content[-1:] == [""])
+
+    def _add_margin(self, is_wanted: bool) -> None:
+        if is_wanted and self.lines[-1:] != [""]:
+            self.lines.append("")
 
 
 class _Numbering:
@@ -114,8 +119,12 @@ def _lines(element: Element, preformatted: bool) -> list[str]:
     flow = _Flow(preformatted)
     flow.add(element, _Numbering(element))
     flow.end_line()
-    filled = [index for index, line in enumerate(flow.lines) if line]
-    return flow.lines[filled[0] : filled[-1] + 1] if filled else []
+    return flow.lines
+
+
+def _trimmed(lines: list[str]) -> list[str]:
+    filled = [index for index, line in enumerate(lines) if line]
+    return lines[filled[0] : filled[-1] + 1] if filled else []
 
 
 def _table_lines(table: Element, preformatted: bool) -> list[str]:
@@ -128,7 +137,7 @@ def _table_lines(table: Element, preformatted: bool) -> list[str]:
                 column += 1
             end = min(column + max(_number(cell, "colspan", 1), 1), _ALIGNED_COLUMNS)
             busy_until |= dict.fromkeys(range(column, end), index + _number(cell, "rowspan", 1))
-            cells.append(_Cell(column, end, _lines(cell, preformatted)))
+            cells.append(_Cell(column, end, _trimmed(_lines(cell, preformatted))))
             column = end
         rows.append(cells)
 
@@ -138,7 +147,8 @@ def _table_lines(table: Element, preformatted: bool) -> list[str]:
             width = min(max(map(_width, cell.lines)), _MAX_COLUMN_WIDTH)
             needed = starts[cell.column] + width + _COLUMN_GAP
             starts[cell.end :] = [max(start, needed) for start in starts[cell.end :]]
-    return _lines(strays, preformatted) + [line for row in rows for line in _row_lines(row, starts)]
+    grid = [line for row in rows for line in _row_lines(row, starts)]
+    return _trimmed(_lines(strays, preformatted)) + grid
 
 
 def _parts(parent: Element, tags: set[str] | frozenset[str], strays: Element) -> Iterator[Element]:
