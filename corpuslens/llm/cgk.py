@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
 
 import numpy as np
 
@@ -50,8 +51,8 @@ class WindowHasher:
 
     def keys(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """For one part of ``starts`` after another, the keys of those windows, a row per walk."""
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
+        cuts = np.linspace(0, len(starts), ceil(len(starts) / _WINDOWS_AT_ONCE) + 1).astype(int)
+        for part in map(slice, cuts, cuts[1:]):
             pairs = _symbol_pairs(data, starts[part], self.window)
             yield part, np.stack([_walk(table, pairs) for table in self._tables])
 
@@ -113,11 +114,12 @@ def _symbol_pairs(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarr
 
 
 def _walk(transitions: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    states = np.zeros(pairs.shape[1], np.int64)
+    states, places, changes = np.zeros((3, pairs.shape[1]), np.int64)
     for pair in pairs:
-        places = states & (2**_STATE_BITS - 1)
+        np.bitwise_and(states, 2**_STATE_BITS - 1, out=places)
         places |= pair
-        states += transitions.take(places)
+        # No place is out of range, and this mode spares NumPy a buffered copy.
+        states += transitions.take(places, out=changes, mode="wrap")
     return states >> _STATE_BITS
 
 

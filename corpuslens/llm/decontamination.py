@@ -143,9 +143,10 @@ def _window_keys(docs: DataFrame, hashers: Sequence[WindowHasher], index: Measur
         for hasher in hashers:
             stride = hasher.window // _STRIDES_PER_WINDOW
             for keys, owners, positions in _keys(plain, hasher, stride):
-                walks, windows = np.nonzero([_passes(known.value, walk) for walk in keys])
+                passed = [_passing(known.value, walk) for walk in keys]
+                found, windows = np.hstack(list(map(np.take, keys, passed))), np.hstack(passed)
                 places = {"digest": digests.take(owners[windows]), "position": positions[windows]}
-                yield {"key": keys[walks, windows], **places}
+                yield {"key": found, **places}
 
     texts = docs.select("text", text_digest("text").alias("digest"))
     return map_texts(texts, probe, "key long, digest binary, position long")
@@ -163,9 +164,11 @@ def _key_filter(index: Measured) -> np.ndarray:
     return table
 
 
-def _passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    words = table[keys >> 12 & (len(table) - 1)]
-    return (words >> (keys & 63) & words >> (keys >> 6 & 63) & 1).astype(bool)
+def _passing(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The indexes of the keys that the filter lets through. Most fail at their first bit."""
+    words = table.take(keys >> 12 & (len(table) - 1))
+    likely = np.flatnonzero((words >> (keys & 63) & 1).astype(bool))
+    return likely[(words[likely] >> (keys[likely] >> 6 & 63) & 1).astype(bool)]
 
 
 def _verified(text: Column, candidates: Column, accepted_share: float) -> Column:
