@@ -71,13 +71,13 @@ def draw_walk(window: int, seed: int, walk: int) -> tuple[np.ndarray, np.ndarray
     moves = random.integers(2, size=(steps, _SYMBOLS)).astype(bool)
     bounds = np.linspace(0, steps, _SAMPLES + 1).astype(int)
     addends = np.zeros((steps, _SYMBOLS), np.int64)
-    sampled = random.integers(bounds[:-1], bounds[1:])
-    addends[sampled] = random.integers(2 ** (63 - _STATE_BITS) // _SAMPLES, size=(_SAMPLES, _SYMBOLS))
+    sampled, largest = random.integers(bounds[:-1], bounds[1:]), 2 ** (63 - _STATE_BITS) // _SAMPLES
+    addends[sampled] = random.integers(largest, size=(_SAMPLES, _SYMBOLS))
     return moves, addends
 
 
 def substring_distance(pattern: bytes, text: bytes) -> int:
-    """The fewest edits that turn the pattern into a part of the text (Myers's bit vectors, 1999)."""
+    """The fewest edits that turn the pattern into a part of the text (Myers, 1999)."""
     if pattern in text:
         return 0
     places = [0] * 256
@@ -131,5 +131,6 @@ def _edited(random: np.random.Generator, rows: np.ndarray, edits: int) -> np.nda
         shift = random.integers(-1, 2, size=(len(rows), 1))
         source = np.clip(columns + shift * (columns >= place), 0, columns[-1])
         fresh = random.integers(_SYMBOLS, size=(len(rows), 1), dtype=np.uint8)
-        rows = np.where((columns == place) & (shift < 1), fresh, np.take_along_axis(rows, source, 1))
+        shifted = np.take_along_axis(rows, source, axis=1)
+        rows = np.where((columns == place) & (shift < 1), fresh, shifted)
     return rows

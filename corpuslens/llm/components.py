@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def spanning_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace a batch of links by fewer links than nodes, ``(high, low)``, that connect the same."""
+    """Links ``(high, low)``, fewer than there are nodes, that connect what the given ones do."""
     nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:

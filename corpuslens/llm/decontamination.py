@@ -174,7 +174,8 @@ def _passing(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _verified(text: Column, candidates: Column, accepted_share: float) -> Column:
     def verify(texts: pa.Array, lists: pa.Array) -> pa.Array:
         pairs = zip(normalise(texts).cast(pa.binary()).to_pylist(), lists.to_pylist())
-        return pa.array([_leaks(text, found or [], accepted_share) for text, found in pairs], _LEAKS)
+        leaks = [_leaks(text, found or [], accepted_share) for text, found in pairs]
+        return pa.array(leaks, _LEAKS)
 
     return text_function(verify, "array<struct<item_id long, edits int>>")(text, candidates)
 

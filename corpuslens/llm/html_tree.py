@@ -170,7 +170,7 @@ class _TreeBuilder:
             self.start("tr")
 
     def _find(self, tags: Collection[str], boundaries: Collection[str]) -> int | None:
-        """The depth of the innermost open element with such a tag, unless a boundary comes first."""
+        """The depth of the innermost open element with such a tag, within the boundaries."""
         if any(self._open[tag] for tag in tags):
             for depth in range(len(self.stack) - 1, 0, -1):
                 if self.stack[depth].tag in tags:
@@ -204,6 +204,7 @@ class _TreeBuilder:
             return True
         if "display" in (style := attributes.get("style", "").lower()):
             return bool(_DISPLAY_NONE.search(style))
-        names = [f"#{attributes.get('id')}", *[f".{n}" for n in attributes.get("class", "").split()]]
+        names = [f".{name}" for name in attributes.get("class", "").split()]
+        names += [f"#{name}" for name in attributes.get("id", "").split()]
         selectors = [tag, *names, *[tag + name for name in names]]
         return "hidden" in attributes or not self._hidden_selectors.isdisjoint(selectors)

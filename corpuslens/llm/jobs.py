@@ -45,10 +45,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every text, and give its token count and the digests of both results."""
     coded = read_tokenizer(spark, tokenizers).round_trip("text").alias("coded")
-    return read_documents(spark, data_dir).select("doc_id", coded).select(
+    docs = read_documents(spark, data_dir).select("doc_id", coded)
+    listed = F.array_join(F.col("coded.ids").cast("array<string>"), ",")
+    return docs.select(
         "doc_id",
         F.array_size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 

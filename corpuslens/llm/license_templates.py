@@ -96,7 +96,9 @@ NOTICES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If "
         "a copy of the MPL was not distributed with this file, You can obtain one at",
     ),
-    Template("unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "unlicense", "This is free and unencumbered software released into the public domain."
+    ),
     Template("cc-by", _CC_NOTICE.format("Attribution")),
     Template("cc-by-sa", _CC_NOTICE.format("Attribution-ShareAlike")),
     Template("cc-by-nd", _CC_NOTICE.format("Attribution-NoDerivatives")),

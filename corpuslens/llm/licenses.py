@@ -140,7 +140,7 @@ def _candidate_spans(diagonals: DataFrame, templates: Measured, voting: Voting)
 
 
 def _verified(spans: Column, words: Column, voting: Voting) -> Column:
-    """The spans that are close enough to their templates, sorted, with their agreeing ``weight``."""
+    """The spans close enough to their templates, sorted; ``weight`` is their agreeing text."""
 
     def compare(span: Column) -> Column:
         found = F.array_join(F.slice(words, span["start"] + 1, span["end"] - span["start"]), " ")

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslens.functions.entropy import kl_term
 from corpuslens.llm.batches import Tokens, map_texts, normalise, text_function
 from corpuslens.llm.ordinal import Design, exceedance, fit_ordinal
 from corpuslens.llm.rows import pack, unpack
@@ -77,7 +78,7 @@ class SeverityModel:
         return text_function(predict, "severity double, grade int, toxic_probability double")(text)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``severity``, ``grade`` and ``toxic_probability``, and ``toxic`` for a grade above 0."""
+        """Add ``severity``, ``grade``, ``toxic_probability`` and, for a grade over 0, ``toxic``."""
         assessed = pack(docs, verdict=self.assess("text")).select("row", "verdict.*")
         results = {name: F.col(name) for name in assessed.columns[1:]}
         return unpack(assessed, **results, toxic=F.col("grade") > 0)
@@ -101,7 +102,8 @@ def fit_severity(
     present = graded.join(docs.select("doc_id").distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_labels)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = measure(texts.select("text", "grade").distinct(), toxic=F.count_if(F.col("grade") > 0))
+    distinct = texts.select("text", "grade").distinct()
+    examples = measure(distinct, toxic=F.count_if(F.col("grade") > 0))
     if not examples.count:
         return SeverityModel((), (), (), (0,))
 
@@ -159,7 +161,7 @@ def _telling_terms(examples: DataFrame, toxic_share: float, training: Training)
     toxic, clean = F.col("sum(toxic)"), F.col("sum(clean)")
 
     def surprise(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(F.try_divide(seen, (toxic + clean) * share))).otherwise(0)
+        return F.coalesce(kl_term(seen, (toxic + clean) * share), F.lit(0.0))
 
     evidence = 2 * (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
     is_toxic = toxic > (toxic + clean) * toxic_share
@@ -175,7 +177,8 @@ def _collect_design(examples: DataFrame, terms: tuple[str, ...]) -> tuple[Design
         design = _design(texts, terms)
         offsets = np.searchsorted(design.rows, np.arange(len(texts) + 1)).astype(np.int32)
         fields = design.columns.astype(np.int32), design.values.astype(np.float32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["term", "value"]))
+        entries = pa.StructArray.from_arrays(fields, ["term", "value"])
+        return pa.ListArray.from_arrays(offsets, entries)
 
     vectors = text_function(cells, "array<struct<term int, value float>>")("text").alias("cells")
     table = examples.select(F.xxhash64("text", "grade").alias("order"), "grade", vectors).toArrow()

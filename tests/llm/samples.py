@@ -19,7 +19,8 @@ _SYLLABLES = [consonant + vowel for consonant in "bcdfghklmnprstvw" for vowel in
 def prose(seed: int, words: int) -> str:
     """Words of an invented language, the same for the same seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    syllables = (chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 ODD_TEXTS = (

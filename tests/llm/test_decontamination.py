@@ -75,7 +75,9 @@ def test_edited_copies_reach_the_target_recall(spark):
     chance, settings = random.Random(3), Decontamination()
     items = [prose(number, 7 + 2 * number) for number in range(60)]
     copies = [with_typos(item, int(settings.edit_share * len(item)), chance) for item in items * 8]
-    texts = [f"{prose(900 + n, n % 40)} {copy} {prose(2000 + n, 20)}" for n, copy in enumerate(copies)]
+    texts = [
+        f"{prose(900 + n, n % 40)} {copy} {prose(2000 + n, 20)}" for n, copy in enumerate(copies)
+    ]
     rows = by_id(find_leaks(documents(spark, texts), table(spark, enumerate(items), ITEMS)))
     for row in rows:
         item = items[row.doc_id % 60].encode()
@@ -108,5 +110,6 @@ def test_odd_rows_on_both_sides(spark, either_limits):
 
 def test_clean_rows_stay_unchanged(spark):
     docs = with_clashes(documents(spark, [prose(1, 40), prose(2, 40), None]), "leaks")
-    assert by_id(drop_contaminated(docs, table(spark, [(1, prose(1, 20))], ITEMS))) == by_id(docs)[1:]
+    benchmark = table(spark, [(1, prose(1, 20))], ITEMS)
+    assert by_id(drop_contaminated(docs, benchmark)) == by_id(docs)[1:]
     assert by_id(drop_contaminated(docs, table(spark, [], ITEMS))) == by_id(docs)

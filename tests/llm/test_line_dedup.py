@@ -44,7 +44,8 @@ def test_copies_of_a_page_keep_their_text(spark):
 
 def test_null_sites_and_texts_stay_as_they_are(spark):
     pages = [(None, "x\n1"), (None, "x\n2"), ("a", None), ("a", "x\n3"), ("a", "x\n4"), ("a", "")]
-    assert cleaned(spark, pages) == [("x\n1", 0), ("x\n2", 0), (None, 0), ("3", 1), ("4", 1), ("", 0)]
+    wanted = [("x\n1", 0), ("x\n2", 0), (None, 0), ("3", 1), ("4", 1), ("", 0)]
+    assert cleaned(spark, pages) == wanted
 
 
 def test_the_host_of_a_url(spark):

@@ -34,7 +34,7 @@ def planted_corpus(tmp_path_factory):
     lengths = [text and len(text) or None for text in texts]
     tables = {
         "documents": dict(doc_id=ids, text=texts, lang=sources, source=sources, n_chars=lengths),
-        "labels": {"doc_id": ids[:80], "toxic": pa.array([n % 5 == 0 for n in range(80)]).cast("i4")},
+        "labels": {"doc_id": ids[:80], "toxic": pa.array([1, 0, 0, 0, 0] * 16, pa.int32())},
         "benchmark": {"item_id": [1], "text": [item]},
     }
     for name, columns in tables.items():

@@ -36,7 +36,7 @@ def test_the_counts_match_plain_python(spark, odd_corpus):
 def test_the_rules_reject_junk_and_keep_good_documents(spark, larger_sample_dir):
     labels = {label["doc_id"]: label["quality"] for label in stored(larger_sample_dir, "labels")}
     rows = jobs.quality_verdicts(spark, larger_sample_dir).where("not base_failed").collect()
-    kept = {grade: [row.kept for row in rows if labels.get(row.doc_id) == grade] for grade in (0, 1)}
+    kept = [[row.kept for row in rows if labels.get(row.doc_id) == grade] for grade in (0, 1)]
     assert np.mean(kept[1]) > 0.99 and np.mean(kept[0]) < 0.05
 
 

@@ -67,8 +67,8 @@ def test_held_out_accuracy(spark, larger_sample_dir):
     docs = read_documents(spark, larger_sample_dir)
     labels = read_table(spark, larger_sample_dir, "labels")
     model = fit_toxicity(docs, labels.where("doc_id % 4 > 0"))
-    held_out = docs.join(labels.where("doc_id % 4 = 0").withColumnRenamed("toxic", "truth"), "doc_id")
-    rows = model.score(held_out).select("truth", "toxic").collect()
+    held_out = labels.where("doc_id % 4 = 0").withColumnRenamed("toxic", "truth")
+    rows = model.score(docs.join(held_out, "doc_id")).select("truth", "toxic").collect()
     assert model.grades == (0, 1, 2)
     assert np.mean([row.toxic for row in rows if row.truth]) > 0.9
     assert np.mean([row.toxic for row in rows if not row.truth]) < 0.01
