@@ -29,3 +29,10 @@ TASK_CELLS = Limit("spark.corpuslens.taskCells", 4_000_000)
 
 # The side of the largest dense column-by-column square that a task builds.
 TILE_COLUMNS = Limit("spark.corpuslens.tileColumns", 1024)
+
+# The most blocks whose partial sums one task adds up. More are added in further levels.
+FAN_IN = Limit("spark.corpuslens.fanIn", 64)
+
+# The side of the largest matrix that is collected for its eigenvalues. Larger ones are reduced on
+# the cluster first.
+DENSE_SIDE = Limit("spark.corpuslens.denseSide", 2048)

@@ -7,22 +7,21 @@ times. Call these functions inside ``store.transaction()``.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.operators.counts import of_sources, word_counts
 from corpuslens.operators.ranking import top_k
 from corpuslens.sources.store import Store, Table
 from corpuslens.sources.tables import spread
-from corpuslens.workspace import Measured
 
 # Neighbouring ids share a bucket, so new articles and recent corrections touch few of them.
 ARCHIVE = Table(
     "articles",
     "article_id long, pub_date string, title string, text string, source string, delivery_id long",
-    bucket_by="article_id div 100000",
+    bucket_by="pmod(article_id div 20000, 65536)",
 )
-WORD_COUNTS = Table("word_counts", "source string, word string, count long", bucket_by="word")
+WORD_COUNTS = Table("word_counts", "source string, word string, count long", summed="count")
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class Changes:
         signed = self.added.withColumn("sign", F.lit(1)).unionByName(
             self.removed.withColumn("sign", F.lit(-1))
         )
-        return word_counts(of_sources(signed), ["source"], weight="sign")
+        return word_counts(of_sources(signed), ["source"], weight="sign").where("count != 0")
 
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
@@ -76,20 +75,6 @@ def merge_deliveries(store: Store, deliveries: DataFrame) -> Changes:
     return Changes(added, removed=stored.where(outdated).drop("offered"))
 
 
-def add_counts(store: Store, table: Table, deltas: DataFrame, **figures: Column) -> Measured:
-    """Add signed counts to a stored count table, deleting rows that reach zero.
-
-    Returns:
-        The deltas other than 0, with the ``buckets`` that they changed and the given figures.
-    """
-    changed = store.locate(table, deltas.where("count != 0"), **figures)
-    buckets = changed.figures["buckets"]
-    both = store.read(table, buckets).unionByName(changed.rows)
-    sums = both.groupBy(*both.drop("count").columns).agg(F.sum("count").alias("count"))
-    store.write(table, sums.where("count != 0"), buckets)
-    return changed
-
-
 def refresh_counts(store: Store, deliveries: DataFrame) -> None:
     """Merge deliveries into the archive and count only the versions that came and went."""
-    add_counts(store, WORD_COUNTS, merge_deliveries(store, deliveries).count_deltas())
+    store.append(WORD_COUNTS, merge_deliveries(store, deliveries).count_deltas())

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.functions.text import Tokenizer, words
+from corpuslens.functions.text import Tokenizer, has_words, words
 from corpuslens.workspace import checkpoint
 
 
@@ -58,7 +58,14 @@ def piece_counts(articles: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def term_counts(articles: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each article's distinct words: the kept columns, its ``tokens``, ``word`` and ``count``.
+    """Each article's distinct words: the kept columns, its ``tokens``, ``word`` and ``count``."""
+    # The outer form keeps Spark from splitting each text again just to skip those without words.
+    listed = article_terms(articles, keep)
+    return listed.select(*keep, "tokens", F.inline_outer("terms"))
+
+
+def article_terms(articles: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each article with words: the kept columns, ``tokens`` and ``terms`` of word and count.
 
     The words are sorted within the row and counted as runs, so nothing is shuffled.
     """
@@ -72,10 +79,11 @@ def term_counts(articles: DataFrame, keep: Sequence[str]) -> DataFrame:
         return F.struct(F.get(ordered, end - 1).alias("word"), length.cast("long").alias("count"))
 
     return (
-        articles.select(*keep, F.sort_array(words("text")).alias("_ordered"))
+        articles.where(has_words("text"))
+        .select(*keep, F.sort_array(words("text")).alias("_ordered"))
         .withColumn("_run_ends", F.array_remove(F.transform(ordered, end_of_run), 0))
         .withColumn("tokens", F.array_size(ordered).cast("long"))
-        .select(*keep, "tokens", F.inline(F.transform(run_ends, term)))
+        .select(*keep, "tokens", F.transform(run_ends, term).alias("terms"))
     )
 
 

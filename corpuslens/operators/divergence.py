@@ -94,11 +94,20 @@ def divergence_from_pool(counts: DataFrame, within: Sequence[str] = ()) -> DataF
     Counts without a source are part of the pool but get no row. The windows hold one row per
     source, however frequent a word or large a source is.
     """
+    return pool_scores(pool_sums(counts, within), within)
+
+
+def pool_sums(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each source's ``tokens`` and ``terms``. Those of separate sets of words add up."""
     pooled = counts.withColumn("pooled", F.sum("count").over(Window.partitionBy(*within, "word")))
-    sums = pooled.groupBy(*within, "source").agg(
+    return pooled.groupBy(*within, "source").agg(
         F.sum("count").alias("tokens"),
         F.sum(kl_term(F.col("count"), F.col("pooled"))).alias("terms"),
     )
+
+
+def pool_scores(sums: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The result of ``divergence_from_pool``, from the ``pool_sums`` of all words."""
     if within:
         sums = sums.withColumn("pool", F.sum("tokens").over(Window.partitionBy(*within)))
     else:

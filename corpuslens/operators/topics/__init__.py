@@ -1,8 +1,9 @@
 """Latent Dirichlet allocation for many models at once, with no limit on corpus or vocabulary.
 
 ``fit`` learns the models, ``model`` holds and stores them, ``inference`` applies them to other
-articles, and ``reports`` and ``selection`` describe and rate them. Underneath, ``blocks`` cuts the
-articles into blocks, ``em`` is the arithmetic on one block, and ``exchange`` sums across blocks.
+articles, ``updating`` adds articles to them, and ``reports`` and ``selection`` describe and rate
+them. Underneath, ``blocks`` cuts the counted articles into blocks, ``em`` is the arithmetic on one
+block, ``exchange`` sums across blocks, and ``iteration`` alternates the two.
 
 Spark ML's LDA is not used because it fits one model per job, cannot be given a start, gives other
 topics for another partitioning, and needs the whole topic matrix on one machine to score articles.

@@ -1,130 +1,76 @@
-"""Assigning articles to blocks of bounded size, and the rows in which a block reports back.
+"""Assigning counted articles to blocks of bounded size.
 
-A block holds articles of one model. A model gets as many blocks as its text needs, so a source
-with a third of all articles is spread as evenly as the rest.
+A block holds articles of one model. Each model gets its share of enough blocks to fill the cores,
+and at least as many as its counts need, so a source with a third of all articles is spread as
+evenly as the rest.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpuslens.functions.text import has_words
 from corpuslens.limits import TASK_CELLS
-from corpuslens.operators.arrays import Values, to_vectors
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.partitioning import block_count, group_by_number
 from corpuslens.operators.ranking import dense_ids
-from corpuslens.operators.topics.em import Amounts, BlockCounts
-from corpuslens.workspace import Measured, measure
-
-# Blocks are sized before any word is counted: this much text makes about one non-zero cell, and
-# an article's own amounts take the room of a few more.
-_TEXT_BYTES_PER_CELL = 10
-_CELLS_PER_ARTICLE = 2
-
-_TALLY_FIELDS = "word string, article_id long, tokens long, amounts array<double>"
+from corpuslens.workspace import checkpoint, measure
 
 
 @dataclass(frozen=True)
 class ArticleBlocks:
-    """The articles with words of one or more models, each assigned to a block.
+    """The articles of one or more models, each assigned to a block.
 
     Attributes:
         articles: The articles with their ``block``. ``model`` is the number of their model's
             first block, and ``blocks`` tells how many it has.
         by: The columns that identify a model.
         count: The number of blocks.
-        whole_models: The number of models that fit into one block.
+        most: The number of blocks of the largest model.
     """
 
     articles: DataFrame
     by: tuple[str, ...]
     count: int
-    whole_models: int
+    most: int
 
     @classmethod
-    def assign(cls, articles: DataFrame, by: Sequence[str], keep_whole: bool) -> "ArticleBlocks":
-        """Size up each model and deal its articles out by id. Null keys belong to no model.
-
-        Args:
-            keep_whole: Split no model that fits into one block, even if cores stay idle. That is
-                faster when the blocks of a model would have to exchange sums again and again.
-        """
-        texts = articles.where(has_words("text")).dropna(subset=list(by))
-        cells = F.ceil(F.octet_length("text") / _TEXT_BYTES_PER_CELL) + _CELLS_PER_ARTICLE
-        pieces = _cut_up(texts.groupBy(*by).agg(F.sum(cells).alias("cells")), keep_whole)
+    def assign(cls, counted: DataFrame, by: Sequence[str]) -> "ArticleBlocks":
+        """Deal out rows of ``article_terms`` by their id. Null keys belong to no model."""
+        spark, cells = counted.sparkSession, F.col("cells")
+        articles = checkpoint(counted.dropna(subset=list(by)))
+        sizes = articles.groupBy(*by).agg(F.sum(F.array_size("terms")).alias("cells"))
+        models = measure(sizes, total=F.sum(cells))
+        total = models.figures["total"] or 1
+        share = F.floor(cells / total * block_count(spark, total))
+        blocks = F.greatest(F.ceil(cells / TASK_CELLS.of(spark)), share).cast("int")
+        piece = F.explode(F.sequence(F.lit(1), "blocks"))
+        pieces = models.rows.withColumn("blocks", blocks).withColumn("piece", piece)
+        pieces = measure(pieces, most=F.max("blocks"))
         if by:
             # The largest models get the lowest numbers, so that their tasks start first.
             numbered = dense_ids(pieces, "model", [F.desc("cells"), *by, "piece"])
-            texts = lookup(texts, numbered.view(numbered.rows.where("piece = 1")), by, load="cells")
+            firsts = numbered.view(numbered.rows.where("piece = 1"))
+            articles = lookup(articles, firsts, by, load="cells")
         else:
-            texts = texts.withColumns({"model": F.lit(0), "blocks": F.lit(pieces.count)})
+            articles = articles.withColumns({"model": F.lit(0), "blocks": F.lit(pieces.count)})
         model = F.col("model").cast("long")
         block = (model + F.pmod(F.xxhash64("article_id"), "blocks")).cast("int")
-        assigned = texts.select(*articles.columns, model, "blocks", block.alias("block"))
-        return cls(assigned, tuple(by), pieces.count, pieces.figures["whole_models"])
+        assigned = articles.select(*counted.columns, model, "blocks", block.alias("block"))
+        return cls(assigned, tuple(by), pieces.count, pieces.figures["most"] or 0)
 
     @property
-    def whole(self) -> "ArticleBlocks":
-        """The blocks that hold a whole model each."""
-        return replace(self, articles=self.articles.where("blocks = 1"), count=self.whole_models)
-
-    @property
-    def split(self) -> "ArticleBlocks":
-        """The blocks of the models that need more than one."""
-        articles = self.articles.where("blocks > 1")
-        return ArticleBlocks(articles, self.by, self.count - self.whole_models, whole_models=0)
+    def terms(self) -> DataFrame:
+        """One row per article and ``word``, with its ``count``."""
+        return self.articles.select("*", F.inline("terms")).drop("terms")
 
     def group(self, rows: DataFrame, number: str = "block") -> GroupedData:
         """Group rows by a column of block numbers."""
         return group_by_number(rows, number, self.count)
 
-    def keyed_schema(self, fields: str = _TALLY_FIELDS) -> T.StructType:
-        """The model's keys followed by the given fields: by default, the schema of ``tallies``."""
+    def keyed_schema(self, fields: str) -> T.StructType:
+        """The model's keys followed by the given fields."""
         keys = [T.StructField(name, self.articles.schema[name].dataType) for name in self.by]
         return T.StructType([*keys, *T.StructType.fromDDL(fields)])
-
-
-def tallies(
-    keys: pa.Table, words: Values, article_ids: Values, counts: BlockCounts, amounts: Amounts
-) -> pa.Table:
-    """A block's ``tokens`` and topic ``amounts``: a row per ``word``, then one per article.
-
-    Args:
-        keys: The keys of the block's model, in the first row.
-    """
-    of_words = {
-        "word": words,
-        "article_id": pa.nulls(len(words), pa.int64()),
-        "tokens": counts.by_word.row_sums().astype(np.int64),
-        "amounts": to_vectors(amounts.by_word),
-    }
-    of_articles = {
-        "word": pa.nulls(len(article_ids), words.type),
-        "article_id": article_ids.cast(pa.int64()),
-        "tokens": counts.by_article.row_sums().astype(np.int64),
-        "amounts": to_vectors(amounts.by_article),
-    }
-    rows = pa.concat_tables([pa.table(of_words), pa.table(of_articles)]).combine_chunks()
-    for place, name in enumerate(keys.column_names):
-        rows = rows.add_column(place, name, pa.repeat(keys[name][0], rows.num_rows))
-    return rows
-
-
-def _cut_up(models: DataFrame, keep_whole: bool) -> Measured:
-    """One row per ``piece`` of each model; those that are split share enough to fill the cores."""
-    spark, cells = models.sparkSession, F.col("cells")
-    limit = TASK_CELLS.of(spark)
-    may_split = cells > (limit if keep_whole else 0)
-    sized = measure(models, split_cells=F.sum(F.when(may_split, cells)))
-    split_cells = sized.figures["split_cells"] or 1
-    share = F.floor(cells / split_cells * block_count(spark, split_cells))
-    blocks = F.when(may_split, F.greatest(F.ceil(cells / limit), share)).otherwise(1)
-    piece = F.explode(F.sequence(F.lit(1), "blocks"))
-    pieces = sized.rows.withColumn("blocks", blocks.cast("int")).withColumn("piece", piece)
-    return measure(pieces, whole_models=F.count_if(F.col("blocks") == 1))

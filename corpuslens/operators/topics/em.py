@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from corpuslens.operators.arrays import count_pairs, random_bits
+from corpuslens.operators.arrays import random_bits
 from corpuslens.operators.sparse import SparseRows
 from corpuslens.operators.topics.settings import TopicSettings
 
@@ -30,9 +30,8 @@ class BlockCounts(NamedTuple):
     by_word: SparseRows
 
     @classmethod
-    def of(cls, articles: np.ndarray, words: np.ndarray) -> "BlockCounts":
-        """Count word occurrences, each given as the numbers of its article and of its word."""
-        articles, words, counts = count_pairs(articles, words)
+    def of(cls, articles: np.ndarray, words: np.ndarray, counts: np.ndarray) -> "BlockCounts":
+        """Lay out counts, each given with the numbers of its article and its word in the block."""
         by_article = SparseRows.from_cells(articles, words, counts)
         return cls(by_article, SparseRows.from_cells(words, articles, counts))
 

@@ -1,170 +1,116 @@
-"""Fitting the models that are split over several blocks.
+"""Summing the rows that several blocks hold under the same integer id.
 
-Every word of such a model belongs to one *shard*, and an iteration is two shuffles. First each
-block sends its amounts to the shards of its words, which add them up. Then the totals go back to
-just the blocks that use them, and each block divides its counts anew. A frequent word is sent
-once per block, so it causes no skew, and no task or broadcast ever holds a whole model.
-
-A block's amounts travel as *parts* of one matrix: a part for each shard's words, then a row for
-all words together, listed as the empty word, and last the rows of its articles, which pass
-through unchanged.
+Ids are cut into *shards* of a fixed range, and a block sends one message to each shard that it
+touches. A task adds up the messages of a bounded number of blocks; where there are more, teams
+of blocks are combined first, level by level. So even a row that every block has, such as that of
+the commonest word, is no hot spot, and no task or broadcast ever holds a whole model.
 """
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Iterable
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslens.operators.arrays import each_row, factorize, from_binaries, split_words, to_binaries
-from corpuslens.operators.joins import lookup
-from corpuslens.operators.sparse import SparseRows, sum_rows
-from corpuslens.operators.topics import em
-from corpuslens.operators.topics.blocks import ArticleBlocks, tallies
-from corpuslens.operators.topics.settings import TopicSettings
-from corpuslens.workspace import LoopCheckpoint, checkpoint
+from corpuslens.limits import FAN_IN, TASK_CELLS
+from corpuslens.operators.arrays import factorize, from_binaries, to_binaries
+from corpuslens.operators.partitioning import parallelism
 
-_ITERATIONS_PER_CHECKPOINT = 5
+MESSAGE_FIELDS = "shard int, ids binary, amounts binary"
+_TOTALS_SCHEMA = "block int, shard int, amounts binary"
 
-_PACKED_FIELDS = """
-    model long, block int, topics int, article_ids array<long>, seeds array<long>,
-    by_article binary, by_word binary, parts array<struct<shard int, words string, size int>>
-"""
-_SENT_SCHEMA = "block int, part int, amounts binary, shard int, words string"
-_RETURNED_SCHEMA = "block int, part int, amounts binary"
-
-_log = logging.getLogger(__name__)
-
-
-def fit_split_models(blocks: ArticleBlocks, settings: TopicSettings) -> DataFrame:
-    """The blocks' tallies after the last iteration."""
-    by = list(blocks.by)
-    packed = _pack_blocks(blocks)
-
-    def exchange(sent: DataFrame) -> PandasCogroupedOps:
-        returned = blocks.group(sent, "shard").applyInArrow(_add_up, _RETURNED_SCHEMA)
-        return blocks.group(packed).cogroup(blocks.group(returned))
-
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            seeds, topics = block["seeds"][0].values.to_numpy(), block["topics"][0].as_py()
-            yield from _send(block, em.start(_counts(block), seeds, topics, settings)).to_batches()
-
-    def go_on(block: pa.Table, returned: pa.Table) -> pa.Table:
-        return _send(block, _iterate(block, _counts(block), returned, settings))
-
-    def finish(block: pa.Table, returned: pa.Table) -> pa.Table:
-        counts = _counts(block)
-        amounts = _iterate(block, counts, returned, settings)
-        words = pc.split_pattern(_parts(block).field("words")[:-2], " ").flatten()
-        return tallies(block.select(by), words, block["article_ids"][0].values, counts, amounts)
-
-    sent = packed.mapInArrow(begin, _SENT_SCHEMA)
-    stored = LoopCheckpoint()
-    for done in range(1, settings.iterations):
-        sent = exchange(sent).applyInArrow(go_on, _SENT_SCHEMA)
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            sent = stored.advance(sent)
-            _log.info("Topic iteration %d of %d is done", done, settings.iterations)
-    return exchange(sent).applyInArrow(finish, blocks.keyed_schema())
-
-
-def _pack_blocks(blocks: ArticleBlocks) -> DataFrame:
-    """One row per block, with its counts, its parts and its model's ``vocabulary`` size."""
-    by = list(blocks.by)
-    grouped, schema = blocks.group(blocks.articles), blocks.keyed_schema(_PACKED_FIELDS)
-    packed = checkpoint(grouped.applyInArrow(lambda articles: _pack(articles, by), schema))
-    vocabularies = (
-        packed.select("model", F.inline("parts"))
-        .select("model", F.explode(F.split("words", " ")).alias("word"))
-        .where(F.col("word") != "")
-        .groupBy("model")
-        .agg(F.count_distinct("word").alias("vocabulary"))
-    )
-    return lookup(packed, vocabularies, ["model"], load="vocabulary")
-
-
-def _pack(articles: pa.Table, by: list[str]) -> pa.Table:
-    articles = articles.sort_by("article_id")
-    model, blocks, block = (articles[name][0].as_py() for name in ("model", "blocks", "block"))
-    rows, occurrences = split_words(articles["text"])
-    numbers, words = factorize(occurrences)
-
-    # A model has as many shards as blocks, under the same numbers.
-    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
-    by_shard = np.argsort(hashes % blocks, kind="stable")
-    shards, sizes = np.unique(model + hashes % blocks, return_counts=True)
-    listed = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), words.take(by_shard))
-    parts = {
-        "shard": pa.array([*shards.tolist(), model, block], pa.int32()),
-        "words": pa.array([*pc.binary_join(listed, " ").to_pylist(), "", None]),
-        "size": pa.array([*sizes.tolist(), 1, articles.num_rows], pa.int32()),
-    }
-    counts = em.BlockCounts.of(rows, np.argsort(by_shard)[numbers])
-    return pa.table(
-        {
-            **{name: articles[name][:1] for name in (*by, "model", "block", "topics")},
-            "article_ids": _one_list(articles["article_id"].cast(pa.int64())),
-            "seeds": _one_list(articles["seed"]),
-            "by_article": [counts.by_article.to_bytes()],
-            "by_word": [counts.by_word.to_bytes()],
-            "parts": _one_list(pa.table(parts).to_struct_array()),
-        }
-    )
-
-
-def _send(block: pa.Table, amounts: em.Amounts) -> pa.Table:
-    """A block's amounts as one row per part."""
-    parts = _parts(block)
-    matrix = np.vstack([amounts.by_word, amounts.by_article.sum(axis=0), amounts.by_article])
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(parts)),
-            "part": np.arange(len(parts), dtype=np.int32),
-            "amounts": to_binaries(matrix, parts.field("size").to_numpy()),
-            "shard": parts.field("shard"),
-            "words": parts.field("words"),
-        }
-    )
-
-
-def _add_up(sent: pa.Table) -> pa.Table:
-    """A shard's work: return each part with its words' totals over all blocks."""
-    is_of_articles = pc.field("words").is_null()
-    unchanged = sent.filter(is_of_articles).select(["block", "part", "amounts"])
-    of_words = sent.filter(~is_of_articles).sort_by("block")
-    if not of_words.num_rows:
-        return unchanged
-    listed = pc.split_pattern(of_words["words"], " ")
-    numbers, _ = factorize(pc.list_flatten(listed))
-    totals = sum_rows(from_binaries(of_words["amounts"]).reshape(len(numbers), -1), numbers)
-    amounts = to_binaries(totals.take(numbers, axis=0), pc.list_value_length(listed).to_numpy())
-    summed = of_words.select(["block", "part"]).append_column("amounts", amounts)
-    return pa.concat_tables([summed, unchanged], promote_options="permissive")
-
-
-def _iterate(
-    block: pa.Table, counts: em.BlockCounts, returned: pa.Table, settings: TopicSettings
-) -> em.Amounts:
-    topics, vocabulary = (block[name][0].as_py() for name in ("topics", "vocabulary"))
-    matrix = from_binaries(returned.sort_by("part")["amounts"]).reshape(-1, topics)
-    words = counts.by_word.height
-    amounts = em.Amounts(by_article=matrix[words + 1 :], by_word=matrix[:words])
-    return em.iterate(counts, amounts, matrix[words], vocabulary, settings)
-
-
-def _counts(block: pa.Table) -> em.BlockCounts:
-    stored = (block[name][0].as_py() for name in ("by_article", "by_word"))
-    return em.BlockCounts(*map(SparseRows.from_bytes, stored))
-
-
-def _parts(block: pa.Table) -> pa.StructArray:
-    return block["parts"][0].values
-
-
-def _one_list(values: pa.ChunkedArray) -> pa.ListArray:
-    return pa.ListArray.from_arrays([0, len(values)], values.combine_chunks())
+
+@dataclass(frozen=True)
+class Exchange:
+    """The layout of the sums over ``senders`` blocks, which are numbered from 0."""
+
+    senders: int
+    fan_in: int
+    shard_size: int
+    tasks: int
+
+    @classmethod
+    def sized(cls, spark: SparkSession, senders: int, ids: int, width: int) -> "Exchange":
+        """The layout for that many ids, each with a row of ``width`` numbers."""
+        fan_in = max(min(FAN_IN.of(spark), senders), 2)
+        per_core = ceil(ids / spark.sparkContext.defaultParallelism)
+        shard_size = max(min(TASK_CELLS.of(spark) // (fan_in * width), per_core), 1)
+        groups = ceil(ids / shard_size) * ceil(senders / fan_in)
+        return cls(senders, fan_in, shard_size, max(min(groups, parallelism(spark)), 1))
+
+    def totals(self, sent: DataFrame, senders: int | None = None) -> DataFrame:
+        """Answer each message of a ``block`` with the ``amounts`` of its ids over all blocks."""
+        teams = ceil((senders or self.senders) / self.fan_in)
+        if teams == 1:
+            return self._by_team(sent).applyInArrow(_answer_with_sums, _TOTALS_SCHEMA)
+        combined = self._by_team(sent).applyInArrow(_combine, f"block int, {MESSAGE_FIELDS}")
+        of_teams = self.totals(combined, teams).toDF("team", "shard", "amounts")
+        both = self._by_team(sent.drop("amounts")).cogroup(self._grouped(of_teams))
+        return both.applyInArrow(_pass_on, _TOTALS_SCHEMA)
+
+    def _by_team(self, sent: DataFrame) -> GroupedData:
+        team = F.floor(F.col("block") / self.fan_in).cast("int")
+        return self._grouped(sent.withColumn("team", team))
+
+    def _grouped(self, rows: DataFrame) -> GroupedData:
+        return rows.repartition(self.tasks, "team", "shard").groupBy("team", "shard")
+
+
+def messages(ids: np.ndarray, rows: np.ndarray, shard_size: int) -> list[dict]:
+    """What a block sends for the rows with these ascending ids."""
+    shards, starts = np.unique(ids // shard_size, return_index=True)
+    within = np.split((ids % shard_size).astype(np.uint32), starts[1:])
+    return [
+        {"shard": shard, "ids": places.tobytes(), "amounts": _to_wire(amounts).tobytes()}
+        for shard, places, amounts in zip(shards.tolist(), within, np.split(rows, starts[1:]))
+    ]
+
+
+def from_wire(parts: Iterable[bytes]) -> np.ndarray:
+    """The numbers in the ``amounts`` of some messages or answers, one after the other."""
+    short = np.frombuffer(b"".join(parts), "<u2").reshape(-1, 3)
+    return np.pad(short, ((0, 0), (1, 0))).view("<f8").ravel()
+
+
+def _to_wire(rows: np.ndarray) -> np.ndarray:
+    """Each number rounded to its upper six bytes, which keep eleven digits."""
+    rounded = np.ascontiguousarray(rows, "<f8").view("<u8") + 2**15
+    return rounded.view("<u2").reshape(len(rows), -1, 4)[:, :, 1:].reshape(len(rows), -1)
+
+
+def _sums(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids, their sums, and the place among them of each row that was sent."""
+    places, ids = _places(sent)
+    columns = from_wire(sent["amounts"].to_pylist()).reshape(len(places), -1).T
+    return ids.to_numpy(), np.stack([np.bincount(places, one) for one in columns], axis=1), places
+
+
+def _places(sent: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    return factorize(pa.array(from_binaries(sent["ids"], np.uint32)))
+
+
+def _answers(sent: pa.Table, rows: np.ndarray) -> pa.Table:
+    lengths = pc.binary_length(sent["ids"]).to_numpy() // np.uint32().nbytes
+    amounts = to_binaries(_to_wire(rows), lengths)
+    return sent.select(["block", "shard"]).append_column("amounts", amounts)
+
+
+def _answer_with_sums(sent: pa.Table) -> pa.Table:
+    _, sums, places = _sums(sent := sent.sort_by("block"))
+    return _answers(sent, sums.take(places, axis=0))
+
+
+def _combine(sent: pa.Table) -> pa.Table:
+    ids, sums, _ = _sums(sent.sort_by("block"))
+    message = {"ids": [ids.tobytes()], "amounts": [_to_wire(sums).tobytes()]}
+    return pa.table({"block": sent["team"][:1], "shard": sent["shard"][:1], **message})
+
+
+def _pass_on(sent: pa.Table, of_team: pa.Table) -> pa.Table:
+    places, ids = _places(sent := sent.sort_by("block"))
+    sums = from_wire(of_team["amounts"].to_pylist()).reshape(len(ids), -1)
+    return _answers(sent, sums.take(places, axis=0))

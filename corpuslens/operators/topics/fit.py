@@ -1,24 +1,28 @@
 """Fitting topic models by expectation maximization.
 
-A large model is split into blocks, which sum their amounts through a shuffle in every iteration.
-A model small enough for a single block has nothing to sum and runs all its iterations in one go,
-next to the other such models. The arithmetic is the same either way, and so is the result.
+Spark counts each article's terms, builds the vocabularies and replaces words by their ids. The
+iterations see only integers, and the words are attached again at the end.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.operators.arrays import factorize, split_words
-from corpuslens.operators.topics import em
-from corpuslens.operators.topics.blocks import ArticleBlocks, tallies
-from corpuslens.operators.topics.exchange import fit_split_models
-from corpuslens.operators.topics.model import TopicModel, merge_words, mixtures_of, words_of
+from corpuslens.functions.vectors import sum_vectors
+from corpuslens.operators.arrays import from_vectors
+from corpuslens.operators.counts import article_terms
+from corpuslens.operators.joins import lookup
+from corpuslens.operators.topics.blocks import ArticleBlocks
+from corpuslens.operators.topics.exchange import Exchange, messages
+from corpuslens.operators.topics.iteration import Iteration, pack_blocks, run_iterations
+from corpuslens.operators.topics.model import TopicModel, mixtures_of
 from corpuslens.operators.topics.settings import STUDY, TopicSettings
-from corpuslens.workspace import checkpoint
+from corpuslens.operators.vocabulary import decode_terms, encode_terms, number_words
+from corpuslens.workspace import Measured, checkpoint
 
 
 @dataclass(frozen=True)
@@ -30,10 +34,7 @@ class TopicFit:
 
 
 def fit_topics(
-    articles: DataFrame,
-    by: Sequence[str] = (),
-    settings: TopicSettings = STUDY,
-    topics_column: str | None = None,
+    articles: DataFrame, by: Sequence[str] = (), settings: TopicSettings = STUDY
 ) -> TopicFit:
     """Fit one model, with its own vocabulary, to the articles of each value of ``by``.
 
@@ -42,41 +43,103 @@ def fit_topics(
     Args:
         articles: ``article_id``, ``text`` and the columns of ``by``. Articles with a null key
             or without words are left out.
-        topics_column: A column of ``by`` that gives each model its own number of topics, at
-            most ``settings.topics``.
     """
-    topics = F.col(topics_column) if topics_column else F.lit(settings.topics)
+    words, amounts = _fit(articles, by, settings, [settings.topics])
+    return TopicFit(TopicModel(words, tuple(by), settings), mixtures_of(amounts, by, settings))
+
+
+def fit_topic_counts(
+    articles: DataFrame, topic_counts: Sequence[int], settings: TopicSettings
+) -> TopicModel:
+    """Fit a model of all articles for each number of topics ``k``, on the same blocks at once."""
+    words, _ = _fit(articles, (), settings, topic_counts)
+    models = [
+        F.struct(F.lit(k).alias("k"), F.slice("topic_counts", first, k).alias("topic_counts"))
+        for first, k in zip(accumulate(topic_counts, initial=1), topic_counts)
+    ]
+    words = words.select("word", "count_all", F.inline(F.array(*models)))
+    return TopicModel(words, ("k",), replace(settings, topics=max(topic_counts)))
+
+
+def fit_with_prior(articles: DataFrame, prior: TopicModel) -> TopicModel:
+    """Fit articles on top of the counts of a single model, and return the sum of both.
+
+    The model's counts stay in their topics and weigh in every iteration, as its articles would.
+    """
+    if prior.by:
+        raise ValueError(f"Expected a single model, got one per {prior.by}")
+    words, _ = _fit(articles, (), prior.settings, [prior.settings.topics], prior.words)
+    both = words.unionByName(prior.words).groupBy("word")
+    counts = sum_vectors("topic_counts", prior.settings.topics).alias("topic_counts")
+    return replace(prior, words=both.agg(F.sum("count_all").alias("count_all"), counts))
+
+
+def _fit(
+    articles: DataFrame,
+    by: Sequence[str],
+    settings: TopicSettings,
+    topic_counts: Sequence[int],
+    prior: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The words with their ``topic_counts``, and the articles with their ``amounts``."""
     is_fixed = settings.seed is None
     seed = F.col("article_id") if is_fixed else F.xxhash64("text", F.lit(settings.seed))
-    seeded = articles.select(*by, "article_id", "text").withColumns(
-        {"topics": topics.cast("int"), "seed": seed.cast("long")}
+    seeded = articles.withColumn("seed", seed.cast("long"))
+    blocks = ArticleBlocks.assign(article_terms(seeded, [*by, "article_id", "seed"]), by)
+    vocabulary, width = _vocabulary(blocks, prior), sum(topic_counts)
+
+    encoded = encode_terms(blocks.terms, vocabulary, by)
+    shares_totals = (F.col("blocks") > 1) | F.lit(prior is not None)
+    packed = pack_blocks(blocks, encoded.withColumn("shares_totals", shares_totals))
+    senders, ids = blocks.count + (prior is not None), blocks.count + vocabulary.count
+    exchange = Exchange.sized(articles.sparkSession, senders, ids, width)
+    fixed = _prior_messages(prior, vocabulary, exchange, width) if prior and blocks.count else None
+    iteration = Iteration(settings, tuple(topic_counts), exchange.shard_size)
+    sized = _sized(packed, vocabulary, by, prior)
+    tallies = checkpoint(run_iterations(blocks, sized, iteration, exchange, fixed))
+
+    of_words = tallies.where(F.isnotnull("word_id")).groupBy("word_id")
+    sums = of_words.agg(sum_vectors("amounts", width).alias("topic_counts"))
+    words = decode_terms(sums, vocabulary, ()).select(*by, "word", "count_all", "topic_counts")
+    return checkpoint(words), tallies.where(F.isnull("word_id"))
+
+
+def _vocabulary(blocks: ArticleBlocks, prior: DataFrame | None) -> Measured:
+    """All models' words, numbered on from the blocks. ``is_shared`` marks those with two homes."""
+    words = blocks.terms.groupBy(*blocks.by, "word").agg(
+        F.sum("count").alias("count_all"), (F.min("block") < F.max("block")).alias("is_shared")
     )
-    blocks = ArticleBlocks.assign(seeded, by, keep_whole=True)
-    if blocks.split.count:
-        results = fit_split_models(blocks.split, settings)
-        if blocks.whole.count:
-            results = results.unionByName(_fit_whole_models(blocks.whole, settings))
-        results = checkpoint(results)
-        words = checkpoint(merge_words(words_of(results, by), by, settings.topics))
-    else:
-        results = checkpoint(_fit_whole_models(blocks, settings))
-        words = words_of(results, by)
-    return TopicFit(TopicModel(words, blocks.by, settings), mixtures_of(results, by, settings))
-
-
-def _fit_whole_models(blocks: ArticleBlocks, settings: TopicSettings) -> DataFrame:
-    by = list(blocks.by)
-
-    def fit(articles: pa.Table) -> pa.Table:
-        articles = articles.sort_by("article_id")
-        rows, occurrences = split_words(articles["text"])
-        numbers, words = factorize(occurrences)
-        counts = em.BlockCounts.of(rows, numbers)
-        seeds, topics = articles["seed"].to_numpy(), articles["topics"][0].as_py()
-        amounts = em.start(counts, seeds, topics, settings)
-        for _ in range(settings.iterations):
-            by_topic = amounts.by_article.sum(axis=0)
-            amounts = em.iterate(counts, amounts, by_topic, len(words), settings)
-        return tallies(articles.select(by), words, articles["article_id"], counts, amounts)
-
-    return blocks.group(blocks.articles).applyInArrow(fit, blocks.keyed_schema())
+    if prior is not None:
+        known = words.join(prior.select("word", F.lit(True).alias("is_known")), "word", "left")
+        words = known.withColumn("is_shared", F.coalesce("is_known", "is_shared")).drop("is_known")
+    numbered = number_words(words, blocks.by, across_groups=True)
+    return numbered.view(numbered.rows.withColumn("word_id", F.col("word_id") + blocks.count))
+
+
+def _sized(
+    packed: DataFrame, vocabulary: Measured, by: Sequence[str], prior: DataFrame | None
+) -> DataFrame:
+    """The blocks with the size of their model's ``vocabulary``."""
+    if by:
+        sizes = vocabulary.rows.groupBy(*by).agg(F.count("*").alias("vocabulary"))
+        return lookup(packed, sizes, by, load="vocabulary")
+    unused = prior.join(vocabulary.rows, "word", "left_anti").count() if prior else 0
+    return packed.withColumn("vocabulary", F.lit(vocabulary.count + unused))
+
+
+def _prior_messages(
+    prior: DataFrame, vocabulary: Measured, exchange: Exchange, width: int
+) -> DataFrame:
+    """The prior's topic totals and its counts of the fitted words, as sent by one more block."""
+
+    def send(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("word_id")
+        ids, amounts = rows["word_id"].to_numpy(), from_vectors(rows["topic_counts"], width)
+        return pa.Table.from_pylist(messages(ids, amounts, exchange.shard_size))
+
+    totals = prior.agg(F.lit(0).alias("word_id"), sum_vectors("topic_counts", width)).dropna()
+    known = prior.join(vocabulary.rows, "word").select("word_id", "topic_counts").union(totals)
+    by_shard = known.groupBy(F.floor(F.col("word_id") / exchange.shard_size))
+    sent = by_shard.applyInArrow(send, "shard long, ids binary, amounts binary")
+    sender = F.lit(exchange.senders - 1)
+    return sent.withColumns({"shard": F.col("shard").cast("int"), "block": sender})

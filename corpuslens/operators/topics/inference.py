@@ -1,6 +1,4 @@
-"""Applying a fitted model to other articles, and letting it learn from them."""
-
-from dataclasses import replace
+"""Applying a fitted model to other articles."""
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +6,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.operators.arrays import factorize, from_vectors, split_words
-from corpuslens.operators.counts import word_counts
+from corpuslens.operators.arrays import factorize, from_vectors, group_numbers, to_vectors
+from corpuslens.operators.counts import article_terms
 from corpuslens.operators.topics import em
-from corpuslens.operators.topics.blocks import ArticleBlocks, tallies
-from corpuslens.operators.topics.model import TopicModel, merge_words, mixtures_of, words_of
+from corpuslens.operators.topics.blocks import ArticleBlocks
+from corpuslens.operators.topics.model import TopicModel, mixtures_of
 
 # Passes from even shares to an article's mixture; later ones move a share by little.
 _SWEEPS = 30
@@ -23,62 +21,36 @@ def infer_mixtures(model: TopicModel, articles: DataFrame) -> DataFrame:
 
     Only words of the model's vocabulary count; an article without any gets a null mixture.
     """
-    return mixtures_of(_tally(model, articles), model.by, model.settings)
+    return mixtures_of_terms(model, article_terms(articles, [*model.by, "article_id"]))
 
 
-def learn(model: TopicModel, articles: DataFrame) -> TopicModel:
-    """The model with the articles' words added: one step of incremental expectation maximization.
+def mixtures_of_terms(model: TopicModel, counted: DataFrame) -> DataFrame:
+    """``infer_mixtures`` for rows of ``article_terms``.
 
-    A new word joins the vocabulary and is divided among the topics as its articles are.
+    Each block asks once for each of its words, so a frequent word causes no skew.
     """
-    both = model.words.unionByName(words_of(_tally(model, articles), model.by))
-    return replace(model, words=merge_words(both, model.by, model.settings.topics))
-
-
-def forget(model: TopicModel, articles: DataFrame) -> TopicModel:
-    """The model without the words of articles that it has learnt.
-
-    A word's topic counts shrink in proportion, and a word with no occurrence left is dropped.
-    """
-    key = [*model.by, "word"]
-    shrunk = F.transform("topic_counts", lambda count: count * F.col("kept") / F.col("before"))
-    words = (
-        model.words.withColumnRenamed("count_all", "before")
-        .join(word_counts(articles, model.by), key, "left")
-        .withColumn("kept", F.col("before") - F.coalesce("count", F.lit(0)))
-        .where("kept > 0")
-        .select(*key, F.col("kept").alias("count_all"), shrunk.alias("topic_counts"))
-    )
-    return replace(model, words=words)
-
-
-def _tally(model: TopicModel, articles: DataFrame) -> DataFrame:
-    """Each block asks once for each of its words, so a frequent word causes no skew."""
     by, settings = list(model.by), model.settings
-    blocks = ArticleBlocks.assign(articles.select(*by, "article_id", "text"), by, keep_whole=False)
-    known = (
-        word_counts(blocks.articles, [*by, "block"])
-        .join(model.probabilities(smoothed=True), [*by, "word"])
-        .select(F.col("block").alias("wanted_by"), "word", "probabilities")
-    )
+    blocks = ArticleBlocks.assign(counted, by)
+    wanted = blocks.terms.select(*by, F.col("block").alias("wanted_by"), "word").distinct()
+    known = wanted.join(model.probabilities(smoothed=True), [*by, "word"])
+    known = known.select("wanted_by", "word", "probabilities")
 
-    def apply_topics(texts: pa.Table, found: pa.Table) -> pa.Table:
-        rows, occurrences = split_words(texts["text"])
-        numbers, words = factorize(occurrences)
-        counts = em.BlockCounts.of(rows, numbers)
+    def apply_topics(cells: pa.Table, found: pa.Table) -> pa.Table:
+        rows, examples = group_numbers(cells["article_id"])
+        numbers, words = factorize(cells["word"])
+        counts = em.BlockCounts.of(rows, numbers, cells["count"].to_numpy())
 
         topics = len(found["probabilities"][0]) if found.num_rows else settings.topics
         probabilities = np.zeros((len(words), topics))
         places = pc.index_in(found["word"], words).to_numpy()
         probabilities[places] = from_vectors(found["probabilities"], topics)
 
-        extra = settings.article_prior - 1
-        by_article = em.fit_articles(counts, probabilities, extra, _SWEEPS)
-        # Unknown words had no say in the mixtures; now they are divided as their articles are.
-        probabilities[~probabilities.any(axis=1)] = 1
-        by_word = em.divide(counts.by_word, probabilities, by_article + extra)
-        amounts = em.Amounts(by_article, by_word)
-        return tallies(texts.select(by), words, texts["article_id"], counts, amounts)
+        amounts = em.fit_articles(counts, probabilities, settings.article_prior - 1, _SWEEPS)
+        articles = cells.select([*by, "article_id", "tokens"]).take(examples)
+        return articles.append_column("amounts", to_vectors(amounts))
 
-    both = blocks.group(blocks.articles).cogroup(blocks.group(known, "wanted_by"))
-    return both.applyInArrow(apply_topics, blocks.keyed_schema())
+    article = [*by, F.col("article_id").cast("long"), "tokens"]
+    cells = blocks.group(blocks.terms.select(*article, "block", "word", "count"))
+    both = cells.cogroup(blocks.group(known, "wanted_by"))
+    schema = blocks.keyed_schema("article_id long, tokens long, amounts array<double>")
+    return mixtures_of(both.applyInArrow(apply_topics, schema), by, settings)

@@ -83,22 +83,8 @@ class TopicModel:
         return cls(words, tuple(description["by"]), TopicSettings(**description["settings"]))
 
 
-def words_of(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The words in the tallies of some blocks, in the shape of ``TopicModel.words``."""
-    renamed = tallies.withColumnsRenamed({"tokens": "count_all", "amounts": "topic_counts"})
-    return renamed.where(F.col("word").isNotNull()).select(*by, "word", "count_all", "topic_counts")
-
-
-def merge_words(words: DataFrame, by: Sequence[str], topics: int) -> DataFrame:
-    """Add up the rows that a model's word has from different blocks or batches."""
-    return words.groupBy(*by, "word").agg(
-        F.sum("count_all").alias("count_all"),
-        sum_vectors("topic_counts", topics).alias("topic_counts"),
-    )
-
-
-def mixtures_of(tallies: DataFrame, by: Sequence[str], settings: TopicSettings) -> DataFrame:
-    """The articles' mixtures, from the tallies of their blocks.
+def mixtures_of(articles: DataFrame, by: Sequence[str], settings: TopicSettings) -> DataFrame:
+    """The mixtures of articles that come with their ``tokens`` and their topics' ``amounts``.
 
     An article's amounts add up to ``known_tokens``, its occurrences of the model's words.
     Without any, it has no mixture.
@@ -110,11 +96,8 @@ def mixtures_of(tallies: DataFrame, by: Sequence[str], settings: TopicSettings)
 
     known_tokens = F.rint(F.aggregate("amounts", F.lit(0.0), lambda a, b: a + b)).cast("long")
     mixture = F.when(F.col("known_tokens") > 0, F.transform("amounts", share))
-    return (
-        tallies.where(F.col("word").isNull())
-        .withColumn("known_tokens", known_tokens)
-        .select(*by, "article_id", "tokens", "known_tokens", mixture.alias("mixture"))
-    )
+    counted = articles.withColumn("known_tokens", known_tokens)
+    return counted.select(*by, "article_id", "tokens", "known_tokens", mixture.alias("mixture"))
 
 
 def _by_topic(words: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Choosing the number of topics by how well each model completes articles it has not seen."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 from corpuslens.functions.entropy import non_negative
 from corpuslens.functions.text import words
 from corpuslens.functions.vectors import dot
-from corpuslens.operators.counts import tokens
+from corpuslens.operators.counts import article_terms, tokens
 from corpuslens.operators.joins import lookup, one_row_each, with_totals
-from corpuslens.operators.topics.fit import fit_topics
-from corpuslens.operators.topics.inference import infer_mixtures
+from corpuslens.operators.topics.fit import fit_topic_counts
+from corpuslens.operators.topics.inference import mixtures_of_terms
 from corpuslens.operators.topics.model import TopicModel
 from corpuslens.operators.topics.settings import MIXTURES, TopicSettings
 from corpuslens.workspace import checkpoint
@@ -28,18 +27,21 @@ def compare_topic_counts(
 
     A held-out article's mixture is inferred from its 1st, 3rd, 5th... words, and its other words
     are scored if they occur in training. ``baseline_perplexity`` scores the same words by their
-    plain training shares. All candidates are fitted together and share their shuffles.
+    plain training shares. All candidates share one count of the words, and their shuffles.
     """
-    each_k = F.explode(F.lit(sorted(set(candidates)))).alias("k")
-    settings = replace(settings, topics=max(candidates))
-    model = fit_topics(training.select("article_id", "text", each_k), ["k"], settings, "k").model
+    sizes = sorted(set(candidates))
+    model = fit_topic_counts(training, sizes, settings)
 
-    halved = held_out.select("article_id", _half(0).alias("seen"), _half(1).alias("text"))
-    halves = checkpoint(halved).select("*", each_k)
-    inferred = infer_mixtures(model, halves.withColumn("text", F.col("seen")))
+    each_k = F.explode(F.lit(sizes)).alias("k")
+    halves = held_out.select("article_id", _half(0).alias("text"), _half(1).alias("unseen"))
+    halves = checkpoint(article_terms(halves, ["article_id", "unseen"]))
+    inferred = mixtures_of_terms(model, halves.select("article_id", "tokens", "terms", each_k))
     even_shares = F.array_repeat(1 / F.col("k"), F.col("k"))
-    unseen = halves.join(inferred, ["k", "article_id"]).withColumn(
-        "mixture", F.coalesce("mixture", even_shares)
+    guess = F.struct("k", F.coalesce("mixture", even_shares).alias("mixture"))
+    guesses = inferred.groupBy("article_id").agg(F.collect_list(guess).alias("guesses"))
+    texts = halves.select("article_id", F.col("unseen").alias("text")).join(guesses, "article_id")
+    unseen = tokens(texts, ["article_id", "guesses"]).select(
+        "article_id", "word", F.inline("guesses")
     )
     scores = checkpoint(_perplexities(model, unseen))
     winner = scores.agg(F.min_by("k", F.struct("perplexity", "k"))).scalar()
@@ -52,15 +54,14 @@ def _half(first: int) -> Column:
     return F.array_join(F.filter(words("text"), lambda _, place: place % 2 == first), " ")
 
 
-def _perplexities(model: TopicModel, articles: DataFrame) -> DataFrame:
-    """Score the known words of articles that come with a ``mixture``, per model."""
+def _perplexities(model: TopicModel, occurrences: DataFrame) -> DataFrame:
+    """Score the occurrences of known words, each with its article's ``mixture``, per model."""
 
     def perplexity(probability: Column) -> Column:
         return F.exp(F.avg(non_negative(-F.log(probability))))
 
     probabilities = model.probabilities(smoothed=True).drop("topic_counts")
     vocabulary = with_totals(probabilities, model.by, corpus=F.sum("count_all"))
-    occurrences = tokens(articles, [*model.by, "article_id", "mixture"])
     scored = lookup(occurrences, vocabulary, [*model.by, "word"], load="count_all")
     return scored.groupBy(*model.by).agg(
         F.count("*").alias("scored_tokens"),

@@ -12,7 +12,7 @@ class TopicSettings:
 
     Attributes:
         topics: The number of topics.
-        iterations: How often the topics are updated. In a split model, each update is a shuffle.
+        iterations: How often the topics are updated. Each update sums across the blocks.
         article_prior: The Dirichlet prior of an article's topic mixture, above 1.
         word_prior: The Dirichlet prior of a topic's word probabilities, above 1.
         sweeps: With 1, mixtures and topics are updated in step, as in the textbook algorithm.

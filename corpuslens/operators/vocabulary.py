@@ -10,24 +10,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpuslens.operators.counts import term_counts, word_counts
-from corpuslens.operators.joins import lookup, with_totals
+from corpuslens.operators.counts import article_terms, word_counts
+from corpuslens.operators.joins import lookup
 from corpuslens.operators.ranking import dense_ids
+from corpuslens.workspace import Measured, checkpoint
 
 
 def build_vocabulary(articles: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's words with ``word_id`` and ``count_all``, numbered from the most frequent."""
     counts = word_counts(articles, by).withColumnRenamed("count", "count_all")
-    numbered = dense_ids(counts, "word_id", [F.desc("count_all"), "word"], by).rows
+    numbered = number_words(counts, by).rows
     return numbered.select(*by, "word", F.col("word_id").cast("int"), "count_all")
 
 
-def encode_terms(terms: DataFrame, vocabulary: DataFrame, by: Sequence[str]) -> DataFrame:
+def number_words(counts: DataFrame, by: Sequence[str], across_groups: bool = False) -> Measured:
+    """Give rows of ``word`` and ``count_all`` a ``word_id``, from each group's most frequent.
+
+    Args:
+        across_groups: Go on counting from one group to the next, so that an id alone names a word.
+    """
+    order = [F.desc("count_all"), "word"]
+    if across_groups:
+        return dense_ids(counts, "word_id", [*by, *order])
+    return dense_ids(counts, "word_id", order, by)
+
+
+def encode_terms(
+    terms: DataFrame, vocabulary: DataFrame | Measured, by: Sequence[str]
+) -> DataFrame:
     """Add ``word_id`` and the vocabulary's other columns to rows that have a ``word``."""
     return lookup(terms, vocabulary, [*by, "word"], load="count_all")
 
 
-def decode_terms(terms: DataFrame, vocabulary: DataFrame, by: Sequence[str]) -> DataFrame:
+def decode_terms(
+    terms: DataFrame, vocabulary: DataFrame | Measured, by: Sequence[str]
+) -> DataFrame:
     """Replace each row's ``word_id`` by its ``word`` and ``count_all``."""
     return lookup(terms, vocabulary, [*by, "word_id"], load="count_all").drop("word_id")
 
@@ -37,13 +54,22 @@ def count_vectors(articles: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``size`` is the vocabulary's; ``words`` and ``counts`` run parallel to ascending ``indices``.
     """
-    vocabulary = with_totals(build_vocabulary(articles, by), by, size=F.count("*").cast("int"))
-    encoded = encode_terms(term_counts(articles, ["article_id", *by]), vocabulary, by)
-    article = ["article_id", *by, "size", "tokens"]
-    entry = F.struct("word_id", "word", F.col("count").cast("double").alias("count"))
+    article = ["article_id", *by, "tokens"]
+    counted = checkpoint(article_terms(articles, ["article_id", *by]))
+    terms = counted.select(*article, F.inline("terms"))
+    vocabulary = number_words(terms.groupBy(*by, "word").agg(F.sum("count").alias("count_all")), by)
+    word_id, count = F.col("word_id").cast("int"), F.col("count").cast("double")
+    entry = F.struct(word_id.alias("word_id"), "word", count.alias("count"))
+    encoded = encode_terms(terms, vocabulary, by)
     vectors = encoded.groupBy(*article).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    if by:
+        sizes = vocabulary.rows.groupBy(*by).agg(F.count("*").alias("size"))
+        vectors = lookup(vectors, sizes, by, load="size")
     return vectors.select(
-        *article,
+        "article_id",
+        *by,
+        (F.col("size") if by else F.lit(vocabulary.count)).cast("int").alias("size"),
+        "tokens",
         F.col("entries.word_id").alias("indices"),
         F.col("entries.word").alias("words"),
         F.col("entries.count").alias("counts"),

@@ -1,17 +1,15 @@
 """What several groups of jobs share."""
 
 import logging
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslens.operators.events import event_calendar
-from corpuslens.sources.files import Files
-from corpuslens.sources.store import DEFAULT_BUCKETS, Store
-from corpuslens.sources.tables import read_events, table_path
+from corpuslens.sources.store import Store
+from corpuslens.sources.tables import read_events
 from corpuslens.workspace import new_folder
 
-# The newspapers under study, and the two that are compared directly, as P and Q.
+# The newspapers studied unless a job is given others, and the two compared as P and Q.
 STUDIED_SOURCES = ("Orvane_Courier", "Keldry_Daily", "Zumbra_Flash")
 SOURCE_P, SOURCE_Q = STUDIED_SOURCES[:2]
 
@@ -32,7 +30,6 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return folder
 
 
-def open_store(spark: SparkSession, data_dir: str, name: str, output: str | None) -> Store:
-    """The store in ``output``, or a new one, with enough buckets for the named input table."""
-    buckets = ceil(Files(spark).size(table_path(data_dir, name)) / _BUCKET_BYTES)
-    return Store(spark, output_folder(spark, output), max(buckets, DEFAULT_BUCKETS))
+def open_store(spark: SparkSession, output: str | None) -> Store:
+    """The store in ``output``, or a new one."""
+    return Store(spark, output_folder(spark, output))

@@ -68,7 +68,7 @@ def merge_article_feed(spark: SparkSession, data_dir: str, output: str | None =
     The merge is atomic and can be repeated, after a stop or with the same deliveries. Returns the
     archive as stored; ``delivery_id`` is null where no delivery has touched an article.
     """
-    store = open_store(spark, data_dir, "articles", output)
+    store = open_store(spark, output)
     with store.transaction():
         archive.store_archive(store, read_table(spark, data_dir, "articles"))
     with store.transaction():
@@ -82,7 +82,7 @@ def refresh_word_counts(spark: SparkSession, data_dir: str, output: str | None =
     Only the delivered versions and the ones that they replace are counted. One row per source and
     word, with ``count_before`` and ``count_after``, either of which may be 0.
     """
-    store = open_store(spark, data_dir, "articles", output)
+    store = open_store(spark, output)
     with store.transaction():
         archive.store_archive(store, read_table(spark, data_dir, "articles"))
         archive.store_word_counts(store)

@@ -30,7 +30,7 @@ def stream_word_counts(spark: SparkSession, data_dir: str, output: str | None =
     A correction takes the words of the version before it out again, and an outdated or repeated
     delivery changes nothing.
     """
-    store = open_store(spark, data_dir, "article_feed", output)
+    store = open_store(spark, output)
     deliveries = stream_table(spark, data_dir, "article_feed")
     ingest.follow_word_counts(deliveries, store).awaitTermination()
     return store.read(WORD_COUNTS)
@@ -43,7 +43,7 @@ def stream_event_top_words(
 
     An article is placed by its day of publication, however late it arrives.
     """
-    store = open_store(spark, data_dir, "articles", output)
+    store = open_store(spark, output)
     articles = with_typed_date(stream_table(spark, data_dir, "articles"))
     calendar = read_calendar(spark, data_dir)
     rankings.follow_event_top_words(articles, calendar, store).awaitTermination()
@@ -58,7 +58,7 @@ def stream_weekly_top_words(
     A window begins on every day, its ``window_start``. A repeated delivery counts once, and a
     correction as a text of its own.
     """
-    store = open_store(spark, data_dir, "article_feed", output)
+    store = open_store(spark, output)
     deliveries = stream_table(spark, data_dir, "article_feed")
     rankings.follow_window_top_words(deliveries, store).awaitTermination()
     return store.read(rankings.WINDOW_TOP_WORDS)
@@ -71,7 +71,7 @@ def stream_corpus_divergence(
 
     After every batch, the table equals that of ``source_corpus_divergence`` on the same articles.
     """
-    store = open_store(spark, data_dir, "articles", output)
+    store = open_store(spark, output)
     articles = stream_table(spark, data_dir, "articles")
     divergence.follow_corpus_divergence(articles, store).awaitTermination()
     return store.read(divergence.CORPUS_DIVERGENCE)
@@ -83,7 +83,7 @@ def stream_source_drift(spark: SparkSession, data_dir: str, output: str | None =
     A rising ``dkl``, or a falling ``p_coverage`` of words that the archive knows, shows that the
     source or its feed has changed.
     """
-    store = open_store(spark, data_dir, "article_feed", output)
+    store = open_store(spark, output)
     deliveries = stream_table(spark, data_dir, "article_feed")
     divergence.follow_drift(deliveries, read_articles(spark, data_dir), store).awaitTermination()
     return store.read(divergence.DRIFT)
@@ -92,9 +92,9 @@ def stream_source_drift(spark: SparkSession, data_dir: str, output: str | None =
 def stream_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain a topic model of the delivered articles, and list each topic's top words.
 
-    The vocabulary grows with the stream while the topics keep their numbers, and nothing is fitted
-    a second time.
+    The vocabulary grows with the stream, and no article is read a second time. A topic keeps its
+    number unless it is merged with its like to make room for a new subject.
     """
-    store = open_store(spark, data_dir, "article_feed", output)
+    store = open_store(spark, output)
     topics.follow_topics(stream_table(spark, data_dir, "article_feed"), store).awaitTermination()
     return topics.followed_model(store).describe()

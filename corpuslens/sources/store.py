@@ -1,8 +1,8 @@
 """Parquet tables that can be updated in part, together, and safely against a stop.
 
 Spark cannot overwrite a table that it is reading, and a stop halfway through an overwrite loses
-data. So changed buckets are written to new folders, and one small JSON file then records which
-folder holds each bucket. Until that file exists, readers and restarts see the old tables.
+data. So changes are written to new folders, and one small JSON file then records which folders
+hold each bucket. Until that file exists, readers and restarts see the old tables.
 """
 
 import uuid
@@ -18,23 +18,33 @@ from corpuslens.sources.files import Files, escape_glob
 from corpuslens.sources.tables import empty_table
 from corpuslens.workspace import Measured, measure
 
-DEFAULT_BUCKETS = 8
+_ONE_BUCKET = "0"
+
+# Appended folders of a bucket are merged once this many of them are of a like size.
+_RUNS_PER_MERGE = 4
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows that agree in the SQL expression ``bucket_by`` share a bucket."""
+    """A stored table.
+
+    Attributes:
+        bucket_by: An integer SQL expression. A bucket is the unit of rewriting, not of
+            parallelism, and takes no room until it has rows.
+        summed: A column of signed amounts. Rows that agree in all others are read as their sum,
+            and as absent if it is 0.
+    """
 
     name: str
     schema: str
-    bucket_by: str
+    bucket_by: str = _ONE_BUCKET
+    summed: str | None = None
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """What a commit file holds. ``folders`` lists each table's, as ``<write>/bucket=<number>``."""
+    """A commit file. Each table's ``folders`` are ``<write>/bucket=<number>``, oldest first."""
 
-    buckets: int
     version: int = 0
     batch_id: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -45,18 +55,13 @@ class _Commit:
 
 
 class Store:
-    """The tables in one folder, as of the latest commit. It supports one writer at a time.
-
-    Args:
-        buckets: The number of buckets per table, fixed at the first commit. A bucket is the unit
-            of rewriting, not of parallelism: many tasks can read and write the same one.
-    """
+    """The tables in one folder, as of the latest commit. It supports one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
         self._files = Files(spark)
         self._own_folders: set[str] = set()
-        self._state = _Commit(buckets)
+        self._state = _Commit()
         if commits := [name for name in self._files.names(f"{path}/commits") if name[0].isdigit()]:
             self._state = _Commit(**self._files.read_json(f"{path}/commits/{commits[-1]}"))
 
@@ -70,14 +75,27 @@ class Store:
 
     def locate(self, table: Table, rows: DataFrame, **figures: Column) -> Measured:
         """Measure rows that are bound for the table; the figure ``buckets`` tells where they go."""
-        return measure(rows, buckets=F.collect_set(self._bucket(table)), **figures)
+        return measure(rows, buckets=F.collect_set(F.expr(table.bucket_by)), **figures)
 
     def read(self, table: Table, buckets: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or just those in the given buckets. An unwritten table is empty."""
-        if folders := _within(self._state.folders.get(table.name, []), buckets):
-            paths = [escape_glob(f"{self.path}/{folder}") for folder in sorted(folders)]
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        return empty_table(self.spark, table.schema)
+        folders = _within(self._folders(table), buckets)
+        rows = self._scan(table, folders)
+        return _net(table, rows) if len(set(map(_bucket_of, folders))) < len(folders) else rows
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Within a transaction, add rows without rewriting those that are there.
+
+        A bucket's newest folders are merged when there are several and none dwarfs those after
+        it. A row is thus rewritten a number of times that is logarithmic in the table's size.
+        """
+        written = self._put(table, _gathered(table, rows))
+        folders = self._folders(table) + written
+        tails = (self._mergeable(_within(folders, [_bucket_of(new)])) for new in written)
+        if due := [folder for tail in tails if len(tail) >= _RUNS_PER_MERGE for folder in tail]:
+            merged = self._put(table, _gathered(table, _net(table, self._scan(table, due))))
+            folders = [folder for folder in folders if folder not in due] + merged
+        self._record(table, folders)
 
     def write(
         self,
@@ -93,24 +111,14 @@ class Store:
                 write a file into every bucket; a large bucket is still split among tasks.
             kept: More content, taken from ``read``. It is in place already and is not shuffled.
         """
-
-        def bucketed(part: DataFrame) -> DataFrame:
-            typed = part.to(T.StructType.fromDDL(table.schema))
-            return typed.withColumn("bucket", self._bucket(table))
-
-        content = bucketed(rows).hint("rebalance", "bucket")
+        content = _gathered(table, rows)
         if kept is not None:
-            content = bucketed(kept).union(content)
-        target = f"{table.name}/{uuid.uuid4().hex}"
-        content.write.partitionBy("bucket").parquet(f"{self.path}/{target}")
-
-        written = self._bucket_folders(target)
-        self._own_folders |= written
+            content = _bucketed(table, kept).union(content)
+        written = self._put(table, content)
         if _within(written, buckets) != written:
             raise ValueError(f"Some rows for {table.name} lie outside the buckets being replaced")
-        earlier = set(self._state.folders.get(table.name, []))
-        current = sorted((earlier - _within(earlier, buckets)) | written)
-        self._state = replace(self._state, folders={**self._state.folders, table.name: current})
+        replaced = set(_within(self._folders(table), buckets))
+        self._record(table, [old for old in self._folders(table) if old not in replaced] + written)
 
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[None]:
@@ -143,17 +151,61 @@ class Store:
                 found |= self._bucket_folders(f"{table}/{name}")
         return [f"{self.path}/{folder}" for folder in sorted(found - self._state.in_use)]
 
-    def _bucket(self, table: Table) -> Column:
-        return F.pmod(F.xxhash64(F.expr(table.bucket_by)), F.lit(self._state.buckets))
+    def _folders(self, table: Table) -> list[str]:
+        return self._state.folders.get(table.name, [])
+
+    def _record(self, table: Table, folders: list[str]) -> None:
+        self._state = replace(self._state, folders={**self._state.folders, table.name: folders})
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, table.schema)
+        paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def _put(self, table: Table, content: DataFrame) -> list[str]:
+        target = f"{table.name}/{uuid.uuid4().hex}"
+        content.write.partitionBy("bucket").parquet(f"{self.path}/{target}")
+        written = self._bucket_folders(target)
+        self._own_folders |= written
+        return sorted(written)
+
+    def _mergeable(self, folders: list[str]) -> list[str]:
+        """The newest folders, back to the first that is over twice the size of all after it."""
+        tail, tail_bytes = [], 0
+        for folder in reversed(folders):
+            size = self._files.size(f"{self.path}/{folder}")
+            if tail and size > 2 * tail_bytes:
+                break
+            tail, tail_bytes = [*tail, folder], tail_bytes + size
+        return tail
 
     def _bucket_folders(self, target: str) -> set[str]:
         names = self._files.names(f"{self.path}/{target}")
         return {f"{target}/{name}" for name in names if name.startswith("bucket=")}
 
 
-def _within(folders: Collection[str], buckets: Collection[int] | None) -> set[str]:
+def _bucketed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.to(T.StructType.fromDDL(table.schema)).withColumn("bucket", F.expr(table.bucket_by))
+
+
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    by_bucket = [] if table.bucket_by == _ONE_BUCKET else ["bucket"]
+    return _bucketed(table, rows).hint("rebalance", *by_bucket)
+
+
+def _net(table: Table, rows: DataFrame) -> DataFrame:
+    if not table.summed:
+        return rows
+    groups = rows.groupBy(*rows.drop(table.summed).columns)
+    return groups.agg(F.sum(table.summed).alias(table.summed)).where(F.col(table.summed) != 0)
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _within(folders: list[str], buckets: Collection[int] | None) -> list[str]:
     """The folders of the given buckets, or all of them."""
-    if buckets is None:
-        return set(folders)
-    wanted = set(buckets)
-    return {folder for folder in folders if int(folder.rpartition("=")[2]) in wanted}
+    wanted = set(buckets or ())
+    return [folder for folder in folders if buckets is None or _bucket_of(folder) in wanted]

@@ -1,13 +1,12 @@
 """Counting the words of deliveries by the day they were sent, each delivery exactly once.
 
 A copy may arrive any time later, so no watermark could ever forget an id. The ids and the counts
-are therefore kept in stored tables, of which a batch reads and rewrites only a part.
+are therefore kept in stored tables, to which a batch only appends its own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.operators.archive import add_counts
 from corpuslens.operators.counts import of_sources, word_counts
 from corpuslens.sources.store import Store, Table
 from corpuslens.workspace import Measured
@@ -15,28 +14,32 @@ from corpuslens.workspace import Measured
 SOURCE_DAY = ["source", "sent_date"]
 
 DAILY_COUNTS = Table(
-    "daily_counts", "source string, sent_date date, word string, count long", bucket_by="sent_date"
+    "daily_counts",
+    "source string, sent_date date, word string, count long",
+    bucket_by="unix_date(sent_date)",
+    summed="count",
 )
-_RECEIPTS = Table("receipts", "delivery_id long", bucket_by="delivery_id div 1000000")
+_RECEIPTS = Table("receipts", "delivery_id long", bucket_by="pmod(delivery_id div 1000000, 65536)")
 
 
 def count_by_day(store: Store, deliveries: DataFrame) -> Measured:
     """Add the deliveries not seen before to ``DAILY_COUNTS``; a correction is a text of its own.
 
     Returns:
-        The counts that were added, with their ``buckets``, ``first_day`` and ``last_day``.
+        The counts that were added, with the numbers of their days as ``buckets``.
     """
     sent_date = F.to_date("sent_at").alias("sent_date")
     texts = of_sources(deliveries).select("delivery_id", "source", sent_date, "text")
     counts = word_counts(_first_arrivals(store, texts), SOURCE_DAY)
-    days = {"first_day": F.min("sent_date"), "last_day": F.max("sent_date")}
-    return add_counts(store, DAILY_COUNTS, counts, **days)
+    added = store.locate(DAILY_COUNTS, counts)
+    store.append(DAILY_COUNTS, added.rows)
+    return added
 
 
 def _first_arrivals(store: Store, deliveries: DataFrame) -> DataFrame:
     """Record the deliveries' ids, and return those that are new. Copies merge before a shuffle."""
     arrived = store.locate(_RECEIPTS, deliveries.dropDuplicates(["delivery_id"]))
-    buckets = arrived.figures["buckets"]
-    seen = store.read(_RECEIPTS, buckets)
-    store.write(_RECEIPTS, seen.union(arrived.rows.select("delivery_id")).distinct(), buckets)
-    return arrived.rows.join(seen, "delivery_id", "left_anti")
+    seen = store.read(_RECEIPTS, arrived.figures["buckets"])
+    fresh = arrived.rows.join(seen, "delivery_id", "left_anti")
+    store.append(_RECEIPTS, fresh)
+    return fresh

@@ -1,36 +1,50 @@
 """Divergences over a stream. Texts are counted once; scores come from the stored counts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corpuslens.operators.archive import add_counts
 from corpuslens.operators.counts import of_sources, word_counts
-from corpuslens.operators.divergence import divergence, divergence_from_pool, word_distribution
+from corpuslens.operators.divergence import divergence, pool_scores, pool_sums, word_distribution
 from corpuslens.sources.store import Store, Table
 from corpuslens.streaming.deliveries import DAILY_COUNTS, SOURCE_DAY, count_by_day
 from corpuslens.streaming.runner import follow
+from corpuslens.workspace import checkpoint, measure
 
-CORPUS_DIVERGENCE = Table("corpus_divergence", "source string, tokens long, dkl double", "source")
+CORPUS_DIVERGENCE = Table("corpus_divergence", "source string, tokens long, dkl double")
 
-# Bucketed like the daily counts, so a changed bucket of counts gives exactly one bucket of scores.
+# Bucketed like the daily counts, so only the days that a batch changes are scored again.
 DRIFT = Table(
     "drift",
     "source string, sent_date date, tokens long, p_coverage double, dkl double",
     DAILY_COUNTS.bucket_by,
 )
 
-_CORPUS_COUNTS = Table("corpus_counts", "source string, word string, count long", "word")
-_BASELINE = Table("baseline", "source string, word string, prob double", "word")
+_CORPUS_COUNTS = Table("corpus_counts", "source string, word string, count long", summed="count")
+_CORPUS_SUMS = Table("corpus_sums", "source string, tokens long, terms double")
+_BASELINE = Table("baseline", "source string, word string, prob double")
 
 
 def follow_corpus_divergence(
     articles: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``CORPUS_DIVERGENCE`` current. A batch moves the corpus, so all sources are rescored."""
+    """Keep ``CORPUS_DIVERGENCE`` current.
+
+    A batch moves the corpus and so every source's score, but only through the terms of its own
+    words. Those are taken out of each source's stored sum as they were, and put back as they are.
+    """
 
     def update(batch: DataFrame) -> None:
-        add_counts(store, _CORPUS_COUNTS, word_counts(batch, ["source"]))
-        store.write(CORPUS_DIVERGENCE, divergence_from_pool(store.read(_CORPUS_COUNTS)))
+        added = measure(word_counts(batch, ["source"]))
+        before = checkpoint(store.read(_CORPUS_COUNTS).join(added.for_join, "word", "left_semi"))
+        undone = pool_sums(before).selectExpr("source", "-tokens", "-terms")
+        after = before.unionByName(added.rows).groupBy("source", "word")
+        redone = pool_sums(after.agg(F.sum("count").alias("count")))
+        parts = store.read(_CORPUS_SUMS).union(undone).union(redone)
+        sums = [F.sum(name).alias(name) for name in ("tokens", "terms")]
+        store.write(_CORPUS_SUMS, parts.groupBy("source").agg(*sums))
+        store.write(CORPUS_DIVERGENCE, pool_scores(store.read(_CORPUS_SUMS)))
+        store.append(_CORPUS_COUNTS, added.rows)
 
     return follow(articles, store, update, interval)
 
@@ -50,8 +64,10 @@ def follow_drift(
 
     def update(batch: DataFrame) -> None:
         buckets = count_by_day(store, batch).figures["buckets"]
-        daily = word_distribution(store.read(DAILY_COUNTS, buckets), SOURCE_DAY)
-        scores = divergence(daily, store.read(_BASELINE), SOURCE_DAY, on=["source"])
+        counts = store.read(DAILY_COUNTS, buckets)
+        used = measure(counts.select("source", "word").distinct())
+        baseline = store.read(_BASELINE).join(used.for_join, ["source", "word"], "left_semi")
+        scores = divergence(word_distribution(counts, SOURCE_DAY), baseline, SOURCE_DAY, ["source"])
         store.write(DRIFT, scores, buckets)
 
     return follow(deliveries, store, update, interval)

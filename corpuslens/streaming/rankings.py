@@ -17,9 +17,11 @@ from corpuslens.workspace import Measured
 
 _RANK = "position int, word string, count long"
 
-EVENT_TOP_WORDS = Table("event_top_words", f"source string, event string, {_RANK}", "event")
+EVENT_TOP_WORDS = Table(
+    "event_top_words", f"source string, event string, {_RANK}", "pmod(xxhash64(event), 16)"
+)
 WINDOW_TOP_WORDS = Table(
-    "window_top_words", f"source string, window_start date, {_RANK}", "window_start"
+    "window_top_words", f"source string, window_start date, {_RANK}", "unix_date(window_start)"
 )
 
 
@@ -52,22 +54,20 @@ def follow_window_top_words(
     def update(batch: DataFrame) -> None:
         added = count_by_day(store, batch)
         if added.count:
-            changed = _changed_windows(store.read(DAILY_COUNTS), added, days)
-            _rank_again(store, WINDOW_TOP_WORDS, changed, size)
+            _rank_again(store, WINDOW_TOP_WORDS, _changed_windows(store, added, days), size)
 
     return follow(deliveries, store, update, interval)
 
 
-def _changed_windows(daily: DataFrame, added: Measured, days: int) -> DataFrame:
+def _changed_windows(store: Store, added: Measured, days: int) -> DataFrame:
     """The full counts of the added words, in the windows that reach into the added days."""
-    first_start = F.date_sub(F.lit(added.figures["first_day"]), days - 1)
-    last_start = F.lit(added.figures["last_day"])
+    firsts = sorted({day - back for day in added.figures["buckets"] for back in range(days)})
     starts = F.array(*[F.date_sub("sent_date", back) for back in range(days)])
     return (
-        daily.where(F.col("sent_date").between(first_start, F.date_add(last_start, days - 1)))
-        .join(added.rows, ["source", "word"], "left_semi")
+        store.read(DAILY_COUNTS, {first + ahead for first in firsts for ahead in range(days)})
+        .join(added.for_join, ["source", "word"], "left_semi")
         .withColumn("window_start", F.explode(starts))
-        .where(F.col("window_start").between(first_start, last_start))
+        .where(F.unix_date("window_start").isin(firsts))
         .groupBy("source", "window_start", "word")
         .agg(F.sum("count").alias("count"))
     )

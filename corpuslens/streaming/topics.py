@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from corpuslens.operators.archive import merge_deliveries
-from corpuslens.operators.topics.fit import fit_topics
-from corpuslens.operators.topics.inference import forget, learn
 from corpuslens.operators.topics.model import TopicModel
 from corpuslens.operators.topics.settings import MIXTURES, TopicSettings
+from corpuslens.operators.topics.updating import forget, learn
 from corpuslens.sources.store import Store, Table
 from corpuslens.streaming.runner import follow
 
-_TOPIC_WORDS = Table(
-    "topic_words", "word string, count_all long, topic_counts array<double>", bucket_by="word"
-)
+_TOPIC_WORDS = Table("topic_words", "word string, count_all long, topic_counts array<double>")
 
 
 def follow_topics(
@@ -24,18 +21,14 @@ def follow_topics(
 ) -> StreamingQuery:
     """Update the store's topic model with each batch, without going back to earlier articles.
 
-    The first batch with words is fitted in full. Later ones are learnt under the current topics,
-    so topic numbers keep their meaning while the vocabulary grows. The words of a corrected
-    version are taken out again: the model always counts exactly the latest versions.
+    Every batch is learnt by the same rule, however small the first ones are, and a subject that
+    turns up late gets a topic too. The words of a corrected version are taken out again: the
+    model always counts exactly the latest versions.
     """
 
     def update(batch: DataFrame) -> None:
         changes = merge_deliveries(store, batch)
-        model = followed_model(store, settings)
-        if model.words.isEmpty():
-            model = fit_topics(changes.added, settings=settings).model
-        else:
-            model = forget(learn(model, changes.added), changes.removed)
+        model = learn(forget(followed_model(store, settings), changes.removed), changes.added)
         store.write(_TOPIC_WORDS, model.words)
 
     return follow(deliveries, store, update, interval)

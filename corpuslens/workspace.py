@@ -23,6 +23,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Makes Spark free a query's shuffle files when it ends, not at some later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The rows of a partitioned loop are few and large, so compiling its plans would not pay either.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.ui.explainMode": "simple",
+    _SHUFFLE_CLEANUP: "true",
+}
+_TRIES_PER_TASK = 32
+
 # Spark gives every value a slot of this size; those of variable width take more besides.
 _SLOT_BYTES = 8
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
@@ -73,6 +84,47 @@ class LoopCheckpoint:
         return spark.read.schema(state.schema).parquet(escape_glob(folder))
 
 
+class PartitionedLoop:
+    """Checkpoints the tables of a loop so that they stay partitioned from pass to pass.
+
+    A checkpoint remembers its partitioning only if adaptive execution is off. The loop therefore
+    runs in a session of its own, and the caller's session keeps its settings.
+    """
+
+    def __init__(self, spark: SparkSession, tasks: int) -> None:
+        self._home, self._session = spark, spark.newSession()
+        self._own_folder: str | None = None
+        for key, value in {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": tasks}.items():
+            self._session.conf.set(key, value)
+        numbers = spark.range(_TRIES_PER_TASK * tasks).groupBy(F.pmod(F.hash("id"), tasks))
+        homes = sorted(row[1] for row in numbers.min("id").collect())
+        self._homes = F.lit(homes).cast("array<long>")
+
+    def deal(self, rows: DataFrame, number: str) -> DataFrame:
+        """Give consecutive values of an integer column to the tasks in turn, by their ``home``.
+
+        Only hash partitioning survives a checkpoint, so a home is a number that hashes to the task.
+        """
+        home = F.get(self._homes, F.pmod(number, F.array_size(self._homes)))
+        return rows.withColumn("home", home).repartition("home")
+
+    def enter(self, rows: DataFrame) -> DataFrame:
+        """Store a table of the caller's that every pass reads."""
+        return checkpoint(_in_session(rows, self._session))
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store the loop's state and return it. The state stored before is no longer readable."""
+        stored = checkpoint(state)
+        if self._own_folder:
+            Files(self._session).remove_folder(self._own_folder)
+        self._own_folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        return stored
+
+    def leave(self, rows: DataFrame) -> DataFrame:
+        """Hand a result back to the caller's session."""
+        return _in_session(rows, self._home)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table with what was learnt about it while it was written.
@@ -126,6 +178,15 @@ def measure(rows: DataFrame, /, **figures: Column) -> Measured:
     return Measured(stored, seen["_count"], payloads, {name: seen[name] for name in figures})
 
 
+def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    name = f"corpuslens_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def _variable_fields(rows: DataFrame) -> list[T.StructField]:
     return [field for field in rows.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
 

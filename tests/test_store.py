@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,16 +10,16 @@ from corpuslens.operators import archive
 from corpuslens.plans import loading, loading_sql
 from corpuslens.sources.files import Files
 from corpuslens.sources.store import Store, Table
-from corpuslens.sources.tables import read_table
+from corpuslens.sources.tables import SCHEMAS, read_table
 from tests.comparing import assert_same_rows, run_sql
 
-COUNTS = Table("counts", "word string, count long", bucket_by="word")
+COUNTS = Table("counts", "word string, count long", bucket_by="length(word)", summed="count")
 
 
 def add(store: Store, **deltas: int) -> None:
     with store.transaction():
         rows = store.spark.createDataFrame(list(deltas.items()), COUNTS.schema)
-        archive.add_counts(store, COUNTS, rows)
+        store.append(COUNTS, rows)
 
 
 def stored(spark, path) -> dict:
@@ -28,16 +29,41 @@ def stored(spark, path) -> dict:
 def test_counts_are_inserted_updated_and_deleted(spark, tmp_path):
     assert stored(spark, tmp_path) == {}
     add(Store(spark, str(tmp_path)), a=1, b=2, c=3)
-    add(Store(spark, str(tmp_path), buckets=3), a=-1, b=5, d=1)
+    add(Store(spark, str(tmp_path)), a=-1, b=5, d=1)
     assert stored(spark, tmp_path) == {"b": 7, "c": 3, "d": 1}
 
 
 def test_untouched_buckets_are_not_rewritten(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    add(store, **{f"w{number}": 1 for number in range(100)})
+    add(store, a=1, bb=1, ccc=1)
     before = set(store.read(COUNTS).inputFiles())
-    add(store, w7=1)
-    assert len(before) == 8 and len(before - set(store.read(COUNTS).inputFiles())) == 1
+    with store.transaction():
+        store.write(COUNTS, spark.createDataFrame([("dd", 2)], COUNTS.schema), buckets=[2])
+    assert len(before) == 3 and len(before - set(store.read(COUNTS).inputFiles())) == 1
+    assert stored(spark, tmp_path) == {"a": 1, "dd": 2, "ccc": 1}
+
+
+def test_small_additions_are_merged_with_each_other_but_not_with_a_large_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    add(store, **{f"{number * 7919 % 10**6:06}": 1 for number in range(20_000)})
+    (large,) = store.read(COUNTS).inputFiles()
+    for _ in range(7):
+        add(store, abcdef=1)
+    files = store.read(COUNTS).inputFiles()
+    assert large in files and len(files) <= 4 and stored(spark, tmp_path)["abcdef"] == 7
+
+
+def test_a_delivery_writes_counts_only_for_its_own_words(spark, sample_dir, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with store.transaction():
+        archive.store_archive(store, read_table(spark, sample_dir, "articles"))
+        archive.store_word_counts(store)
+    before = set(tmp_path.rglob("*.parquet"))
+    delivery = [(1, 10**9, None, None, None, "one two two three", "A")]
+    with store.transaction():
+        archive.refresh_counts(store, spark.createDataFrame(delivery, SCHEMAS["article_feed"]))
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert sorted(pq.read_metadata(file).num_rows for file in written) == [1, 3]
 
 
 def test_a_failed_transaction_changes_nothing(spark, tmp_path):
@@ -68,8 +94,9 @@ def test_a_store_clears_away_only_its_own_old_versions(spark, tmp_path):
     add(Store(spark, str(tmp_path)), a=1)
     (inherited,) = tmp_path.rglob("*.parquet")
     store = Store(spark, str(tmp_path))
-    for _ in range(4):
-        add(store, a=1)
+    for count in range(2, 6):
+        with store.transaction():
+            store.write(COUNTS, spark.createDataFrame([("a", count)], COUNTS.schema))
     assert inherited.exists() and len(list(tmp_path.rglob("*.parquet"))) == 3
     assert stored(spark, tmp_path) == {"a": 5}
 

@@ -3,15 +3,17 @@
 from collections import Counter
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from corpuslens.operators.archive import WORD_COUNTS
+from corpuslens.operators.topics.inference import infer_mixtures
 from corpuslens.operators.topics.reports import word_lists
 from corpuslens.plans import divergence_sql, streams, streams_sql
 from corpuslens.sources.files import Files
 from corpuslens.sources.store import Store
-from corpuslens.sources.tables import stream_table
+from corpuslens.sources.tables import read_table, stream_table
 from corpuslens.streaming import ingest, topics
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
@@ -134,3 +136,65 @@ def test_a_flood_of_copies_and_a_late_day_leave_the_windows_right(spark, tmp_pat
         write_table(tmp_path / "data", "article_feed", rows, file=str(number))
         result = streams.stream_weekly_top_words(spark, data_dir, output)
     assert_same_rows(result.toArrow(), run_sql(streams_sql.WEEKLY_TOP_WORDS, data_dir))
+
+
+@pytest.mark.parametrize("job", [streams.stream_source_drift, streams.stream_weekly_top_words])
+def test_a_new_day_leaves_the_files_of_other_days_alone(spark, tmp_path, job):
+    data_dir, output = tmp_path / "data", tmp_path / "output"
+    write_table(data_dir, "articles", [(1, None, None, "a b", "A")])
+
+    def folders_after(*days: int) -> set[str]:
+        rows = [(day, day, datetime(2024, 7, day), None, None, "a c", "A") for day in days]
+        write_table(data_dir, "article_feed", rows, file=str(days[0]))
+        job(spark, str(data_dir), str(output))
+        tables = Files(spark).read_json(str(max(output.glob("commits/*.json"))))["folders"]
+        return {folder for folders in tables.values() for folder in folders}
+
+    assert folders_after(*range(1, 12)) < folders_after(25)
+
+
+def streamed_perplexity(spark, folder, batches: list[list[tuple]]) -> float:
+    """How well the model that these batches lead to explains all their articles."""
+    sent, data_dir, output = datetime(2024, 7, 1), str(folder / "data"), str(folder / "output")
+    for number, batch in enumerate(batches):
+        rows = [(row[0], row[0], sent, *row[1:]) for row in batch]
+        write_table(folder / "data", "article_feed", rows, file=str(number))
+        streams.stream_topics(spark, data_dir, output)
+    model = topics.followed_model(Store(spark, output))
+    of_word = dict(model.probabilities(smoothed=True).select("word", "probabilities").collect())
+    inferred = infer_mixtures(model, read_table(spark, data_dir, "article_feed"))
+    mixture = dict(inferred.select("article_id", "mixture").collect())
+    return brute_force.perplexity(
+        np.dot(of_word[word], mixture[row[0]])
+        for batch in batches
+        for row in batch
+        for word in brute_force.words(row[3])
+    )
+
+
+def test_topics_do_not_depend_much_on_how_the_stream_begins(spark, tmp_path):
+    articles = planted_articles(400)
+    by_subject = sorted(articles, key=lambda row: row[2])
+    at_once = streamed_perplexity(spark, tmp_path / "whole", [articles])
+    small_start = streamed_perplexity(spark, tmp_path / "small", [articles[:3], articles[3:]])
+    late = streamed_perplexity(spark, tmp_path / "late", [by_subject[:200], by_subject[200:]])
+    assert max(small_start, late) < 1.1 * at_once
+
+
+def test_a_stop_inside_a_batch_of_topics_counts_every_word_once(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    output, steps = str(tmp_path / "output"), arrivals(tmp_path / "data", "article_feed", 2)
+    streams.stream_topics(spark, next(steps), output)
+    data_dir = next(steps)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Files, "write_json", stop)
+        streams.stream_topics(spark, data_dir, output)
+    streams.stream_topics(spark, data_dir, output)
+
+    feed = sorted(odd_tables()["article_feed"], key=lambda row: row[0])
+    latest = {row[1]: row[5] for row in feed}
+    recount = Counter(word for text in latest.values() for word in brute_force.words(text))
+    words = topics.followed_model(Store(spark, output)).words
+    assert dict(words.select("word", "count_all").collect()) == recount
