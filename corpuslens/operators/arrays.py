@@ -71,7 +71,7 @@ def from_vectors(vectors: Values, size: int) -> np.ndarray:
 def to_binaries(matrix: np.ndarray, run_lengths: np.ndarray | None = None) -> pa.BinaryArray:
     """A binary column with a value for each row of the matrix, or for each run of rows."""
     cuts = np.arange(len(matrix) + 1) if run_lengths is None else np.cumsum([0, *run_lengths])
-    offsets = pa.array(cuts * matrix[0].nbytes, pa.int32())
+    offsets = pa.array(cuts * matrix.shape[1] * matrix.itemsize, pa.int32())
     buffers = [None, offsets.buffers()[1], pa.py_buffer(matrix.ravel())]
     return pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, buffers)
 

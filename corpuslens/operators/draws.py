@@ -1,8 +1,9 @@
 """The sums behind a divergence, for hundreds of reweightings of the articles in one pass.
 
-A *draw* gives every article a whole-number weight. Each batch of articles is first reduced to one
-short vector per word, holding its count in every draw. Only those vectors are shuffled, so the
-number of draws does not multiply the rows, and a frequent word is sent once per batch.
+A *draw* gives every article a whole-number weight, which follows from the article's *lot*. For a
+rare word, a task sends the lots of its occurrences and the weights are derived after the shuffle.
+For a frequent one it sends a single vector of its counts in all draws. So the number of draws
+multiplies neither the rows nor, for most words, their size.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.functions.text import has_words
+from corpuslens.limits import TASK_CELLS
 from corpuslens.operators.arrays import (
     count_pairs,
+    factorize,
     from_binaries,
     group_numbers,
     split_words,
@@ -24,33 +27,48 @@ from corpuslens.operators.arrays import (
 )
 from corpuslens.operators.sparse import SparseRows, narrowed, sum_rows
 
-# Maps the ``lot`` of some articles to their weights: a row per article, a column per draw.
+# Maps some articles' lots, as bytes, to their weights: a row per article, a column per draw.
 Weigher = Callable[[pa.Array], np.ndarray]
 
+# Keys of ``scope``, ``source`` and ``word``, and a row of counts for each.
+_Vectors = tuple[pa.RecordBatch, np.ndarray]
+
 # The number of an extra draw, ahead of all others, that takes every article once.
 UNWEIGHTED = 0
 
-_COUNTS_SCHEMA = "scope long, source string, word string, counts binary"
+_COUNTS_SCHEMA = "scope long, source string, word string, lots binary, counts binary"
 _SUMS_SCHEMA = "scope long, source string, tokens array<double>, terms array<double>"
 
 
 def sums_per_draw(
-    articles: DataFrame, weigh: Weigher, draws: int, resample_pool: bool
+    articles: DataFrame, weigh: Weigher, draws: int, lot_bytes: int, resample_pool: bool
 ) -> DataFrame:
     """Per ``scope``, ``source`` and ``draw``: ``tokens``, and ``terms`` for ``kl_from_counts``.
 
     Args:
         articles: ``scope``, ``source``, ``lot`` and ``text``. A source is compared with the pool
             of all articles of the same integer scope.
+        lot_bytes: The size of every lot, which is a long or a binary value.
         resample_pool: Weigh the pool like the source in each draw, or else leave it as it is.
     """
+    room = TASK_CELLS.of(articles.sparkSession)
+
+    def with_unweighted(lots: pa.Array) -> np.ndarray:
+        return np.insert(weigh(lots), UNWEIGHTED, 1, axis=1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            yield from _count_batch(batch, np.insert(weigh(batch["lot"]), UNWEIGHTED, 1, axis=1))
+            rare, *frequent = _count_batch(batch, with_unweighted, draws + 1)
+            yield rare
+            held = [_merged([*held, frequent])] if len(frequent[0]) else held
+            if held and held[0][1].size > room:
+                yield _as_rows(*held.pop())
+        yield from (_as_rows(*vectors) for vectors in held)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _totals_by_word(batches, draws + 1):
+        parts = (_received(batch, with_unweighted, draws + 1, lot_bytes) for batch in batches)
+        for keys, counts in _totals_by_word(parts):
             yield _score_words(keys, counts, counts if resample_pool else counts[:, [UNWEIGHTED]])
 
     return (
@@ -67,34 +85,66 @@ def sums_per_draw(
     )
 
 
-def _count_batch(articles: pa.RecordBatch, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each scope, source and word with its counts, in the narrowest integers that hold them."""
-    owners = articles.select(["scope", "source"])
+def _count_batch(
+    articles: pa.RecordBatch, weigh: Weigher, size: int
+) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
+    """The rows of the rare words, then the keys of the frequent ones and their counts."""
+    owners, lots = articles.select(["scope", "source"]), articles["lot"]
+    lots = to_binaries(lots.to_numpy()[:, None]) if pa.types.is_integer(lots.type) else lots
     rows, words = split_words(articles["text"])
     owner_numbers, _ = group_numbers(*owners.columns)
     numbers, examples = group_numbers(pa.array(owner_numbers[rows]), words)
     keys = owners.take(rows[examples]).append_column("word", words.take(examples))
-    for slab in SparseRows.from_cells(*count_pairs(numbers, rows)).slabs:
-        counts = np.vecmat(slab.values, weights.take(slab.columns, axis=0)).astype(np.int64)
-        yield keys.take(slab.rows).append_column("counts", to_binaries(narrowed(counts)))
-
-
-def _totals_by_word(
-    batches: Iterator[pa.RecordBatch], size: int
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Add up rows that come sorted by word. A batch's last word may go on, so it is held back."""
-    held_keys, held_counts = [], []
-    for batch in batches:
-        keys = pa.concat_batches([*held_keys, batch.drop_columns("counts")])
-        counts = np.vstack([*held_counts, _unpack(batch["counts"], size)])
-        numbers, examples = group_numbers(*keys.columns)
-        keys, counts = keys.take(examples), sum_rows(counts, numbers)
+
+    packed, uses = from_binaries(lots, np.uint8).reshape(len(lots), -1), np.bincount(numbers)
+    is_rare = uses * packed.shape[1] <= size
+    listed = is_rare[numbers]
+    by_word = rows[listed][np.argsort(numbers[listed], kind="stable")]
+    rare = keys.filter(is_rare).append_column("lots", to_binaries(packed[by_word], uses[is_rare]))
+    counts = np.zeros((0, size))
+    if not is_rare.all():
+        cells = count_pairs(np.cumsum(~is_rare)[numbers[~listed]] - 1, rows[~listed])
+        counts = SparseRows.from_cells(*cells).times(weigh(lots))
+    rare = rare.append_column("counts", pa.nulls(len(rare), pa.binary()))
+    return rare, keys.filter(~is_rare), counts
+
+
+def _as_rows(keys: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
+    """Frequent words, each with its counts in the narrowest integers that hold them."""
+    vectors = pa.array([narrowed(row).tobytes() for row in counts.astype(np.int64)], pa.binary())
+    keys = keys.append_column("lots", pa.nulls(len(keys), pa.binary()))
+    return keys.append_column("counts", vectors)
+
+
+def _merged(parts: list[_Vectors]) -> _Vectors:
+    """The sum of the vectors of each key, in the order in which the keys first occur."""
+    keys = pa.concat_batches([keys for keys, _ in parts])
+    numbers, examples = group_numbers(*keys.columns)
+    return keys.take(examples), sum_rows(np.vstack([counts for _, counts in parts]), numbers)
+
+
+def _received(rows: pa.RecordBatch, weigh: Weigher, size: int, lot_bytes: int) -> _Vectors:
+    """Each row's counts in all draws, unpacked or derived from its lots."""
+    counts = _unpack(rows["counts"].fill_null(b""), size)
+    listed = rows["lots"].fill_null(b"")
+    if len(packed := from_binaries(listed, np.uint8)):
+        places, lots = factorize(to_binaries(packed.reshape(-1, lot_bytes)))
+        owners = np.repeat(np.arange(len(rows)), pc.binary_length(listed).to_numpy() // lot_bytes)
+        counts += SparseRows.from_cells(*count_pairs(owners, places), len(rows)).times(weigh(lots))
+    return rows.drop_columns(["lots", "counts"]), counts
+
+
+def _totals_by_word(parts: Iterator[_Vectors]) -> Iterator[_Vectors]:
+    """Add up rows that come sorted by word. A part's last word may go on, so it is held back."""
+    held = []
+    for part in parts:
+        keys, counts = _merged([*held, part])
         words, _ = group_numbers(keys["scope"], keys["word"])
         finished = int(np.count_nonzero(words != words[-1]))
         if finished:
             yield keys[:finished], counts[:finished]
-        held_keys, held_counts = [keys[finished:]], [counts[finished:]]
-    yield from zip(held_keys, held_counts)
+        held = [(keys[finished:], counts[finished:])]
+    yield from held
 
 
 def _score_words(keys: pa.RecordBatch, counts: np.ndarray, in_pool: np.ndarray) -> pa.RecordBatch:
@@ -112,10 +162,10 @@ def _score_words(keys: pa.RecordBatch, counts: np.ndarray, in_pool: np.ndarray)
 
 
 def _unpack(vectors: pa.Array, size: int) -> np.ndarray:
-    """The vectors that ``_count_batch`` packed; a value's length tells its integer type."""
+    """The vectors that ``_as_rows`` packed, or zeros. A value's length tells its integer type."""
     widths = pc.binary_length(vectors).to_numpy() // size
-    counts = np.empty((len(vectors), size), f"u{widths.max()}")
-    for width in np.unique(widths):
+    counts = np.zeros((len(vectors), size))
+    for width in np.unique(widths[widths > 0]):
         alike = widths == width
         counts[alike] = from_binaries(vectors.filter(alike), f"u{width}").reshape(-1, size)
     return counts

@@ -42,12 +42,12 @@ def bootstrap_divergence(articles: DataFrame, draws: int = 300, seed: int = 0) -
     quantiles = _poisson_quantiles()
 
     def weigh(lots: pa.Array) -> np.ndarray:
-        uniform = random_bits(lots.to_numpy(), draws // 4 + 1).view(np.uint16)
+        uniform = random_bits(from_binaries(lots, np.int64), draws // 4 + 1).view(np.uint16)
         return quantiles.take(uniform[:, :draws])
 
     lots = articles.withColumns({"scope": F.lit(0), "lot": F.xxhash64("article_id", F.lit(seed))})
     scored = (
-        sums_per_draw(lots, weigh, draws, resample_pool=True)
+        sums_per_draw(lots, weigh, draws, lot_bytes=8, resample_pool=True)
         .withColumn("pool", F.sum("tokens").over(Window.partitionBy("draw")))
         .where("tokens > 0")
         .withColumn("dkl", kl_from_counts(F.col("terms"), F.col("tokens"), F.col("pool")))
@@ -88,10 +88,11 @@ def shift_significance(
     all_draws = Window.partitionBy("scope")
     reached = F.col("dkl") >= F.col("observed") - _TIE_TOLERANCE
     tested = (
-        sums_per_draw(texts, weigh, draws + 1, resample_pool=False)
+        sums_per_draw(texts, weigh, draws + 1, lot_bytes=draws // 8 + 1, resample_pool=False)
         .withColumn("pool", _in_draw(UNWEIGHTED, "tokens").over(all_draws))
         .withColumn("dkl", kl_from_counts(F.col("terms"), F.col("tokens"), F.col("pool")))
         .withColumn("observed", _in_draw(_OBSERVED, "dkl").over(all_draws))
+        .where(F.col("draw") != UNWEIGHTED)
         .groupBy("scope")
         .agg(F.max("observed").alias("dkl"), F.avg(reached.cast("double")).alias("p_value"))
     )
