@@ -1,10 +1,17 @@
 """Naming the source whose wording explains an article best."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslens.operators.arrays import group_numbers
 from corpuslens.operators.counts import term_counts
 from corpuslens.operators.joins import lookup
+from corpuslens.operators.ranking import dense_ids
 from corpuslens.workspace import checkpoint, measure
 
 # Cross entropies that agree to this many places are tied, whatever order they were summed in.
@@ -18,47 +25,69 @@ def closest_sources(articles: DataFrame, source_counts: DataFrame) -> DataFrame:
     ``(count + 1) / (N + V)``. Its cross entropy is thus ``ln(N + V)``, less a gain from the
     article's words that it uses. Of the sources with no gain only the smallest can win, so
     scoring that one and the sources that share a word is exact, without trying every source.
+    A word brings its sources along as one array, so a common word does not multiply the rows.
 
     Returns:
         ``article_id``, ``known_tokens``, ``closest_source`` and ``cross_entropy``. The last two
         are null for an article without a known word.
     """
-    usage = measure(source_counts.withColumnRenamed("count", "uses"))
-    known_words = measure(usage.rows.groupBy("word").agg(F.sum("uses").alias("uses")))
-    ceiling = F.log(F.sum("uses") + known_words.count)
-    ceilings = measure(usage.rows.groupBy("source").agg(ceiling.alias("ceiling")))
-    terms = checkpoint(term_counts(articles, ["article_id"]).drop("tokens"))
+    usage = checkpoint(source_counts)
+    totals = usage.groupBy("source").agg(F.sum("count").alias("total"))
+    sources = dense_ids(totals, "number", ["source"])
+    user = F.struct("number", "total", F.log1p("count").alias("gain"))
+    of_words = lookup(usage, sources, ["source"], load="total").groupBy("word")
+    known = measure(of_words.agg(F.sum("count").alias("uses"), F.collect_list(user).alias("gains")))
 
-    smallest = ceilings.rows.agg(F.min_by("source", F.struct("ceiling", "source"))).scalar()
-    known = lookup(terms, known_words, ["word"], "left_semi", load="uses").select(
-        "article_id", smallest.alias("source"), F.lit(0.0).alias("gain"), "count"
-    )
-    shared = lookup(terms, usage, ["word"], load="uses").select(
-        "article_id", "source", (F.col("count") * F.log1p("uses")).alias("gain")
-    )
-    candidates = checkpoint(
-        known.unionByName(shared, allowMissingColumns=True)
-        .groupBy("article_id", "source")
-        .agg(F.sum("gain").alias("gain"), F.sum("count").alias("known_tokens"))
-    )
-    lengths = candidates.select("article_id", "known_tokens").dropna()
-    best = (
-        lookup(candidates.drop("known_tokens").join(lengths, "article_id"), ceilings, ["source"])
-        .groupBy("article_id", "known_tokens")
-        .agg(_lowest(F.col("ceiling") - F.col("gain") / F.col("known_tokens")).alias("best"))
-    )
+    terms = lookup(term_counts(articles, ["article_id"]), known, ["word"], load="uses")
+    weighted = terms.selectExpr("article_id", "count AS known_tokens", "count AS weight", "gains")
+    parts = _add_gains(weighted).groupBy("article_id")
+    sums = F.sum("known_tokens"), F.lit(1), F.flatten(F.collect_list("gains"))
+    gained = _add_gains(parts.agg(*sums).toDF(*weighted.columns))
+
+    def rated(source: Column) -> Column:
+        entropy = F.log(source["total"] + known.count) - source["gain"] / F.col("known_tokens")
+        level = F.floor(entropy * 10**_TIE_PLACES + 0.5)
+        return F.struct(level, source["number"].alias("number"), entropy.alias("cross_entropy"))
+
+    without_gain = F.struct("number", "total", F.lit(0.0).alias("gain"))
+    smallest = sources.rows.agg(F.min_by(without_gain, F.struct("total", "number"))).scalar()
+    candidates = gained.withColumn("gains", F.array_append("gains", smallest))
+    winners = checkpoint(candidates.withColumn("gains", F.array_min(F.transform("gains", rated))))
+    best = lookup(winners.select("article_id", "known_tokens", "gains.*"), sources, ["number"])
     return (
         articles.select("article_id")
         .join(best, "article_id", "left")
         .select(
             "article_id",
             F.coalesce("known_tokens", F.lit(0)).alias("known_tokens"),
-            F.col("best.source").alias("closest_source"),
-            "best.cross_entropy",
+            F.col("source").alias("closest_source"),
+            "cross_entropy",
         )
     )
 
 
-def _lowest(cross_entropy: Column) -> Column:
-    level = F.floor(cross_entropy * 10**_TIE_PLACES + 0.5)
-    return F.min(F.struct(level, "source", cross_entropy.alias("cross_entropy")))
+def _add_gains(rows: DataFrame) -> DataFrame:
+    """Within each batch, add up each article's weighted ``gains`` by source."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            articles, examples = group_numbers(batch["article_id"])
+            entries, parents = batch["gains"].flatten(), pc.list_parent_indices(batch["gains"])
+            owners, weights = articles[parents], batch["weight"].to_numpy()[parents]
+            pairs = owners << 32 | entries.field("number").to_numpy()
+            _, firsts, places = np.unique(pairs, return_index=True, return_inverse=True)
+            gains = np.bincount(places, entries.field("gain").to_numpy() * weights)
+            fields = [*entries.take(firsts).flatten()[:2], pa.array(gains)]
+            offsets = np.searchsorted(owners[firsts], np.arange(len(examples) + 1)).astype(np.int32)
+            summed = pa.StructArray.from_arrays(fields, fields=list(entries.type))
+            yield pa.record_batch(
+                {
+                    "article_id": batch["article_id"].take(examples),
+                    "known_tokens": np.bincount(articles, batch["known_tokens"]).astype(np.int64),
+                    "gains": pa.ListArray.from_arrays(offsets, summed),
+                }
+            )
+
+    gains = "array<struct<number long, total long, gain double>>"
+    article_id = rows.select("article_id").schema.toDDL()
+    return rows.mapInArrow(add, f"{article_id}, known_tokens long, gains {gains}")

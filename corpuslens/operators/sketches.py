@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from corpuslens.functions.dates import month_start
 from corpuslens.functions.entropy import non_negative
-from corpuslens.functions.text import token_count
+from corpuslens.functions.text import words
 from corpuslens.operators.counts import of_sources, tokens
-from corpuslens.operators.joins import lookup
+from corpuslens.operators.joins import lookup, with_totals
 from corpuslens.operators.ranking import dense_ids
 from corpuslens.session import default_setting
 from corpuslens.workspace import checkpoint, measure
@@ -24,6 +24,9 @@ _SKETCH_BITS = 14
 # Spark's own limit is 128, which a year of a dozen sources exceeds; 2048 sketches take 32 MiB.
 _OPEN_SKETCHES = ("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "2048")
 
+# Turns a source's bytes into a rough number of words. It moves only the number of draws.
+_BYTES_PER_WORD = 7
+
 
 def vocabulary_sizes(articles: DataFrame) -> DataFrame:
     """Exact ``tokens`` and estimated ``distinct_words`` at the levels month, source and corpus.
@@ -94,32 +97,28 @@ def shared_words(articles: DataFrame) -> DataFrame:
 def corpus_divergence(articles: DataFrame, probes: int = 50_000, seed: int = 0) -> DataFrame:
     """Each source's exact ``tokens`` and an estimate ``dkl`` of its divergence from the corpus.
 
-    The divergence is the mean of ``ln(p / q)`` over a source's word occurrences. About ``probes``
-    of them are drawn per source, and only the drawn words are counted, exactly and over all
-    texts. The estimate is unbiased, its standard error is near ``1 / sqrt(probes)``, and a source
-    with fewer occurrences gets its exact value.
+    The divergence is the mean of ``ln(p / q)`` over a source's word occurrences. Roughly
+    ``probes`` of them are drawn per source, at a rate set by its bytes, and only the drawn words
+    are counted, exactly and over all texts. That is the one pass that splits every text. The
+    standard error is near ``1 / sqrt(probes)``, and 0 for a source whose words are all drawn.
     """
-    sizes = measure(
-        articles.groupBy("source").agg(F.sum(token_count("text")).alias("tokens")),
-        corpus=F.sum("tokens"),
-    )
-    drawn = measure(_draw_words(lookup(articles, sizes, ["source"], load="tokens"), probes, seed))
+    sizes = of_sources(articles).groupBy("source").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    drawn = measure(_draw_words(lookup(articles, sizes, ["source"], load="bytes"), probes, seed))
     drawn_words = drawn.rows.groupBy("word").agg(F.sum("draws").alias("draws"))
     everywhere = tokens(articles, ["article_id", "source"])
-    counts = (
-        lookup(everywhere, drawn_words, ["word"], "left_semi", load="draws")
-        .groupBy("source", "word")
-        .count()
-        .withColumn("pooled", F.sum("count").over(Window.partitionBy("word")))
-    )
+    marked = lookup(everywhere, drawn_words, ["word"], "left", load="draws")
+    # All other words of a source are counted as one, under null.
+    word = F.when(F.isnotnull("draws"), F.col("word")).alias("word")
+    counts = marked.groupBy("source", word).count()
+    pooled = counts.withColumn("pooled", F.sum("count").over(Window.partitionBy("word")))
     log_ratio = F.sum(F.col("draws") * F.log(F.col("count") / F.col("pooled"))) / F.sum("draws")
-    means = (
-        lookup(counts, drawn, ["source", "word"], load="draws")
+    means = checkpoint(
+        pooled.join(drawn.for_join, ["source", "word"], "left")
         .groupBy("source")
-        .agg(log_ratio.alias("log_ratio"))
+        .agg(F.sum("count").alias("tokens"), log_ratio.alias("log_ratio"))
     )
-    dkl = F.col("log_ratio") + F.log(F.try_divide(F.lit(sizes.figures["corpus"]), "tokens"))
-    scored = means.join(sizes.for_join, "source")
+    dkl = F.col("log_ratio") + F.log(F.col("corpus") / F.col("tokens"))
+    scored = of_sources(with_totals(means, [], corpus=F.sum("tokens")))
     return scored.select("source", "tokens", non_negative(dkl).alias("dkl"))
 
 
@@ -129,17 +128,15 @@ def _draw_words(articles: DataFrame, probes: int, seed: int) -> DataFrame:
     A large source has stretches far longer than its articles. Most of them are then missed, which
     shows from their length, so they need not be split into words.
     """
-    stretch = F.greatest(F.floor(F.col("tokens") / probes), F.lit(1))
+    stretch = F.greatest(F.floor(F.col("bytes") / _BYTES_PER_WORD / probes), F.lit(1))
 
     def drawn_place(start: Column) -> Column:
         return start + F.pmod(F.xxhash64("article_id", start.cast("long"), F.lit(seed)), "stretch")
 
-    in_reach = drawn_place(F.lit(0)) < F.octet_length("text")
-    candidates = articles.withColumn("stretch", stretch).where(in_reach)
-    position = F.col("position")
-    return (
-        tokens(candidates, ["article_id", "source", "stretch"])
-        .where(position == drawn_place(position - position % F.col("stretch")))
-        .groupBy("source", "word")
-        .agg(F.count("*").alias("draws"))
-    )
+    in_reach = drawn_place(F.lit(0)) * 2 < F.octet_length("text")
+    reached = articles.withColumn("stretch", stretch).where(in_reach)
+    split = reached.withColumn("words", words("text"))
+    starts = F.explode_outer(F.sequence(F.lit(0), F.array_size("words"), "stretch"))
+    place = F.least(drawn_place(F.col("start")), F.array_size("words")).cast("int")
+    hits = split.withColumn("start", starts).select("source", F.get("words", place).alias("word"))
+    return hits.dropna().groupBy("source", "word").agg(F.count("*").alias("draws"))
