@@ -85,22 +85,28 @@ def either_limits(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("tight_limits")
 
 
+def _generated(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(folder, name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the generated data folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_sample_dir() -> str:
     """A generated data folder in which every studied source has over a hundred articles."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A generated data folder with more distinct words than a sketch can hold."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _generated("sf0.1")
 
 
 @pytest.fixture(scope="session")
