@@ -53,11 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job on a folder of tables")
-    run.add_argument("job", choices=jobs(), metavar="job", help="a name from the list of jobs")
-    run.add_argument("data_dir", help="the folder that holds the tables")
-    run.add_argument("--result", help="a new folder for the result as Parquet; else it is shown")
-    run.add_argument("--output", help="the folder for the job's reports, models or stream state")
-    run.set_defaults(command=_run)
+    by_name = run.add_subparsers(required=True, metavar="job")
+    for name, job in jobs().items():
+        _add_job_options(by_name.add_parser(name, description=inspect.getdoc(job)), job)
 
     study = commands.add_parser(
         "study",
@@ -77,17 +75,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """Offer each of the job's own parameters as an option of the same name."""
+    parser.add_argument("data_dir", help="the folder that holds the tables")
+    parser.add_argument("--result", help="a new folder for the result as Parquet; else it is shown")
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    for parameter in parameters:
+        flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        if parameter.name == "output":
+            parser.add_argument(flag, required=True, help="the folder for reports, models or state")
+        elif default is False:
+            parser.add_argument(flag, action="store_true")
+        else:
+            is_list = isinstance(default, tuple)
+            shape = {"type": type(default[0]), "nargs": "+"} if is_list else {"type": type(default)}
+            parser.add_argument(flag, default=default, help="default: %(default)s", **shape)
+    parser.set_defaults(command=_run, job=job, passed=[each.name for each in parameters])
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in jobs().items():
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = jobs()[options.job]
-    output = {"output": options.output} if options.output else {}
-    if output and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes no files of its own; use --result")
-    result = job(build_session(), options.data_dir, **output)
+    chosen = {name: getattr(options, name) for name in options.passed}
+    result = options.job(build_session(), options.data_dir, **chosen)
     if options.result:
         result.write.parquet(options.result)
     else:

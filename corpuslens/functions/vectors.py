@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite_vector(vector: Column | str, size: int) -> Column:
+def is_finite_vector(vector: Column | str, size: Column | int) -> Column:
     """Whether the vector has exactly ``size`` entries and none is null, NaN or infinite."""
     # array_contains gives null, not false, when the array holds a null.
     all_numbers = F.array_contains(vector, nan).eqNullSafe(False)

@@ -95,6 +95,11 @@ class WordMatrix:
         )
         return replace(self, cells=cells)
 
+    def transposed(self) -> "WordMatrix":
+        """The matrix with a row per column number and a column per word."""
+        swapped = self.cells.selectExpr("word AS key", "column AS word", "value AS count")
+        return WordMatrix.from_counts(swapped, ["key"])
+
     def column_names(self) -> list[str]:
         """The names of the columns, in order: each group's keys, joined."""
         if not self.columns.fits_broadcast:
@@ -106,15 +111,11 @@ class WordMatrix:
         return [NAME_SEPARATOR.join(map(str, row[1:])) for row in listed]
 
     def dense_rows(self, name: str) -> DataFrame:
-        """Each ``word`` with its zero-filled row as the array column ``name``.
-
-        The column's metadata lists the ``column_names`` as ``columns``, unless they are too many.
-        """
+        """Each ``word`` with its zero-filled row as the array ``name``, ordered as ``columns``."""
         entry = F.struct(F.col("column").cast("int").alias("column"), "value")
         rows = self.cells.groupBy("word").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         dense = densify(F.col("entries.column"), F.col("entries.value"), self.width)
-        names = {"columns": self.column_names()} if self.columns.fits_broadcast else None
-        return rows.select("word", dense.alias(name, metadata=names))
+        return rows.select("word", dense.alias(name))
 
     def pivot(self) -> DataFrame:
         """The wide table: ``word`` and one zero-filled column named after each group."""
@@ -129,7 +130,8 @@ class WordMatrix:
 
         The kernel must add nothing for a word that is zero in either column. A wide matrix is
         worked through in tiles, so a task's memory does not grow with the number of columns, and
-        a rare word takes part in only the few tiles that it touches.
+        a rare word takes part in only the few tiles that it touches. Blocks send only sums other
+        than 0; the pairs without any are filled in once.
 
         Args:
             names: One output column for each array that the kernel returns.
@@ -145,7 +147,7 @@ class WordMatrix:
                 if len(of_left):
                     sums += kernel(of_left, of_right)
             i, j = np.meshgrid(left, right, indexing="ij")
-            wanted = (i <= j) | (not upper)
+            wanted = ((i <= j) | (not upper)) & sums.any(axis=0)
             return pa.record_batch([i[wanted], j[wanted], *sums[:, wanted]], ["i", "j", *names])
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +159,11 @@ class WordMatrix:
 
         schema = "i long, j long, " + ", ".join(f"{name} double" for name in names)
         partial = self.blocks.rows.select("by_word").mapInArrow(multiply, schema)
-        return partial.groupBy("i", "j").agg(*[F.sum(name).alias(name) for name in names])
+        pairs = self.cells.sparkSession.range(width**2).selectExpr(
+            f"id div {width} AS i", f"id % {width} AS j", *[f"0D AS {name}" for name in names]
+        )
+        filled = partial.union(pairs.where("i <= j") if upper else pairs)
+        return filled.groupBy("i", "j").agg(*[F.sum(name).alias(name) for name in names])
 
     def label(self, pairs: DataFrame, **suffixes: str) -> DataFrame:
         """Add what ``columns`` holds for each named column number, under that number's suffix."""

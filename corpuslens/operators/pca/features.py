@@ -5,12 +5,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslens.functions.vectors import is_finite_vector, weighted_sum
 from corpuslens.operators.arrays import from_vectors, to_vectors
-from corpuslens.operators.pca.spectrum import Spectrum, require_dense
+from corpuslens.operators.pca.spectrum import Spectrum
+from corpuslens.sources.files import escape_glob
+from corpuslens.sources.reports import write_table
 
 _MOMENTS = "feature_i int, feature_j int, n long, mean_i double, mean_j double, comoment double"
 
@@ -20,6 +22,14 @@ def usable(rows: DataFrame, column: str, size: int) -> DataFrame:
     return rows.where(is_finite_vector(column, size))
 
 
+def usual_size(rows: DataFrame, column: str) -> int:
+    """The commonest length of the finite vectors, the larger on ties; 0 if there are none."""
+    size = F.array_size(column).alias("size")
+    lengths = rows.where(is_finite_vector(column, F.array_size(column))).groupBy(size).count()
+    commonest = lengths.orderBy(F.desc("count"), F.desc("size")).first()
+    return commonest["size"] if commonest else 0
+
+
 def covariance(rows: DataFrame, column: str, size: int) -> DataFrame:
     """``rows_used``, ``mean_i`` and ``covariance`` for every ``feature_i`` and ``feature_j``.
 
@@ -75,7 +85,6 @@ class FeatureModel:
     @classmethod
     def fit(cls, rows: DataFrame, column: str, size: int) -> "FeatureModel":
         """Fit the usable rows. Only their ``size`` by ``size`` covariance leaves the cluster."""
-        require_dense(size)
         cells = covariance(rows, column, size).toArrow()
         i, j = cells["feature_i"].to_numpy(), cells["feature_j"].to_numpy()
         mean, matrix = np.zeros(size), np.zeros((size, size))
@@ -84,6 +93,25 @@ class FeatureModel:
         rows_used = cells["rows_used"][0].as_py() if cells.num_rows else 0
         return cls(column, mean, Spectrum.of(matrix), rows_used)
 
+    def save(self, spark: SparkSession, path: str, components: int) -> None:
+        """Store the means, all eigenvalues and the leading components, replacing earlier ones."""
+        table = {
+            "place": np.arange(len(self.mean)),
+            "mean": self.mean,
+            "eigenvalue": self.spectrum.values,
+            "loadings": to_vectors(self.spectrum.vectors[:, :components]),
+            "rows_used": np.full(len(self.mean), self.rows_used),
+        }
+        write_table(spark.createDataFrame(pa.table(table)), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, column: str) -> "FeatureModel":
+        """The model that ``save`` stored, for the vectors in the given column."""
+        table = spark.read.parquet(escape_glob(path)).toArrow().sort_by("place")
+        vectors = from_vectors(table["loadings"], len(table["loadings"][0]))
+        spectrum = Spectrum(table["eigenvalue"].to_numpy(), vectors)
+        return cls(column, table["mean"].to_numpy(), spectrum, table["rows_used"][0].as_py())
+
     def centre(self, rows: DataFrame) -> DataFrame:
         """The usable rows with the means subtracted from their vectors."""
         centred = F.zip_with(self.column, F.lit(self.mean.tolist()), lambda x, mean: x - mean)
@@ -102,13 +130,13 @@ class FeatureModel:
 
         The residual is the squared distance of the centred vector from the components' span.
         """
-        mean, vectors = self.mean, self.spectrum.vectors
+        mean, vectors = self.mean, self.spectrum.vectors[:, :components]
 
         @F.arrow_udf("scores array<double>, residual double")
         def project(column: pa.Array) -> pa.Array:
             points = from_vectors(column, len(mean))
-            lost = (points - mean) @ vectors[:, components:]
-            fields = [to_vectors(points @ vectors[:, :components]), np.square(lost).sum(axis=1)]
+            lost = (points - mean) - (points - mean) @ vectors @ vectors.T
+            fields = [to_vectors(points @ vectors), np.square(lost).sum(axis=1)]
             return pa.StructArray.from_arrays(fields, ["scores", "residual"])
 
         projected = self._usable(rows).withColumn("_projected", project(self.column))

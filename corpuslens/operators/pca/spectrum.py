@@ -6,11 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# A dense covariance of this many columns takes 512 MiB.
-MAX_DENSE_WIDTH = 8192
-
 # An eigenvalue below this part of the largest is floating-point noise and is reported as 0.
-_NOISE = 1e-9
+NOISE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -31,16 +28,6 @@ class Spectrum:
         kept = np.cumsum(self.values)
         return int(np.searchsorted(kept, variance_share * kept[-1])) + 1
 
-    def variance_explained(self, spark: SparkSession) -> DataFrame:
-        """The 1-based ``component``, its ``eigenvalue`` and its ``ratio`` to the sum of all."""
-        values = np.where(self.values < _NOISE * self.values.max(initial=0), 0, self.values)
-        table = {
-            "component": np.arange(1, len(values) + 1, dtype=np.int32),
-            "eigenvalue": values,
-            "ratio": self._ratios(values),
-        }
-        return spark.createDataFrame(pa.table(table))
-
     def loadings(self, spark: SparkSession, components: int) -> DataFrame:
         """Each ``feature``'s ``loading`` on the leading components, with their variance."""
         leading = self.vectors[:, :components].T
@@ -50,22 +37,24 @@ class Spectrum:
             "feature": feature,
             "loading": leading.ravel(),
             "eigenvalue": self.values[component],
-            "ratio": self._ratios(self.values[component]),
+            "ratio": _ratios(self.values[component], self.values),
         }
         return spark.createDataFrame(pa.table(table))
 
-    def _ratios(self, values: np.ndarray) -> pa.Array:
-        total = self.values.sum()
-        return pa.array(values / total) if total else pa.nulls(len(values), pa.float64())
 
+def variance_explained(
+    spark: SparkSession, eigenvalues: np.ndarray, ascending: bool = False
+) -> DataFrame:
+    """Each ``eigenvalue`` with its ``ratio`` to their sum; ``component`` 1 is the largest.
 
-def require_dense(width: int) -> None:
-    """Refuse a full decomposition whose dense covariance would not fit in memory."""
-    if width > MAX_DENSE_WIDTH:
-        raise ValueError(
-            f"A full spectrum is limited to {MAX_DENSE_WIDTH} columns, got {width}; "
-            "the leading components have no such limit"
-        )
+    Args:
+        ascending: List the smallest first.
+    """
+    ordered = np.maximum(np.sort(eigenvalues)[::-1], 0)
+    values = np.where(ordered < NOISE * ordered.max(initial=0), 0, ordered)
+    components = np.arange(1, len(values) + 1, dtype=np.int32)
+    table = {"component": components, "eigenvalue": values, "ratio": _ratios(values, ordered)}
+    return spark.createDataFrame(pa.table(table)[:: -1 if ascending else 1])
 
 
 def oriented(vectors: np.ndarray) -> np.ndarray:
@@ -75,3 +64,8 @@ def oriented(vectors: np.ndarray) -> np.ndarray:
     magnitude = np.abs(vectors)
     largest = np.argmax(magnitude >= magnitude.max(axis=0) * (1 - 1e-12), axis=0)
     return vectors * np.sign(vectors[largest, np.arange(vectors.shape[1])])
+
+
+def _ratios(values: np.ndarray, all_values: np.ndarray) -> pa.Array:
+    total = all_values.sum()
+    return pa.array(values / total) if total else pa.nulls(len(values), pa.float64())

@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.limits import TILE_COLUMNS
+from corpuslens.limits import DENSE_SIDE, TILE_COLUMNS
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.matrix import WordMatrix
-from corpuslens.operators.pca import wide
-from corpuslens.operators.pca.spectrum import Spectrum, require_dense
-from corpuslens.workspace import checkpoint
+from corpuslens.operators.pca import band, wide
+from corpuslens.operators.pca.spectrum import Spectrum
+from corpuslens.workspace import checkpoint, measure
 
 
 @dataclass(frozen=True)
@@ -46,19 +46,27 @@ class WordPca:
 
     def covariance(self, upper: bool = False) -> DataFrame:
         """The ``covariance`` of columns ``i`` and ``j``, with their keys suffixed likewise."""
-        products = self.matrix.pair_sums(lambda left, right: [left.T @ right], ["products"], upper)
-        pairs = self.matrix.label(products, i="i", j="j")
+        pairs = self.matrix.label(_products(self.matrix, upper), i="i", j="j")
         value = _covariance(F.col("products"), F.col("total_i"), F.col("total_j"), self.height)
         return pairs.withColumn("covariance", value).drop("products", "total_i", "total_j")
 
-    def spectrum(self) -> Spectrum:
-        """All eigenvalues and eigenvectors, from the covariance summed on the cluster."""
-        width = self.matrix.width
-        require_dense(width)
-        cells = self.covariance(upper=True).select("i", "j", "covariance").toArrow()
-        dense = np.zeros((width, width))
-        dense[cells["i"].to_numpy(), cells["j"].to_numpy()] = cells["covariance"].to_numpy()
-        return Spectrum.of(dense)
+    def eigenvalues(self) -> np.ndarray:
+        """All eigenvalues of the covariance, descending, for any number of columns and words.
+
+        The centred products of every two words have the same eigenvalues apart from zeros, so
+        the smaller of the two matrices is decomposed.
+        """
+        width, side = self.matrix.width, min(self.matrix.width, self.height)
+        if side < width and self.height == self.matrix.height:
+            cells = self._word_products()
+        else:
+            cells, side = self.covariance(), width
+        if side <= DENSE_SIDE.of(cells.sparkSession):
+            values = np.linalg.eigvalsh(_dense(cells, side))
+        else:
+            entries = F.sort_array(F.collect_list(F.struct("j", "covariance")))["covariance"]
+            values = band.eigenvalues(cells.groupBy("i").agg(entries.alias("entries")), side)
+        return np.pad(np.maximum(values[::-1], 0), (0, width - side))
 
     def loadings(self, axes: Sequence[str] = ("x", "y")) -> DataFrame:
         """The matrix's columns table with each group's entry in the leading components.
@@ -73,7 +81,8 @@ class WordPca:
             return spark.createDataFrame(pa.table(table))
 
         if matrix.width <= TILE_COLUMNS.of(spark):
-            entries = as_table(self.spectrum().vectors)
+            covariance = _dense(self.covariance(upper=True), matrix.width)
+            entries = as_table(Spectrum.of(covariance).vectors)
         elif wide.fits_broadcast(matrix, len(found)):
             entries = as_table(wide.leading_vectors(matrix, self.height, len(found)))
         else:
@@ -81,13 +90,40 @@ class WordPca:
         placed = matrix.columns.rows.join(entries, "column")
         return placed.select("*", *[F.lit(None).cast("double").alias(axis) for axis in missing])
 
-    def scores(self, axes: Sequence[str] = ("x", "y")) -> DataFrame:
-        """Each ``word`` with the dot products of its raw row and the leading components."""
-        cells = lookup(self.matrix.cells, self.loadings(axes).select("column", *axes), ["column"])
+    def scores(
+        self, axes: Sequence[str] = ("x", "y"), loadings: DataFrame | None = None
+    ) -> DataFrame:
+        """Each ``word`` with the dot products of its raw row and the leading components.
+
+        Args:
+            loadings: The result of ``loadings`` for the same axes, if it is at hand.
+        """
+        entries = (loadings or self.loadings(axes)).select("column", *axes)
+        cells = lookup(self.matrix.cells, entries, ["column"])
         return cells.groupBy("word").agg(
             *[F.sum(F.col("value") * F.col(axis)).alias(axis) for axis in axes]
         )
 
+    def _word_products(self) -> DataFrame:
+        """The products of the centred rows of words ``i`` and ``j``, scaled as ``covariance``."""
+        products = measure(_products(self.matrix.transposed(), upper=False), all=F.sum("products"))
+        sums = measure(products.rows.groupBy("i").agg(F.sum("products").alias("sum_i")))
+        cells = lookup(products.rows, sums, ["i"])
+        cells = lookup(cells, sums.renamed({"i": "j", "sum_i": "sum_j"}), ["j"])
+        height, overall = float(self.height), products.figures["all"]
+        centred = (F.col("products") * height - F.col("sum_i") - F.col("sum_j")) * height + overall
+        return cells.withColumn("covariance", centred / height**3)
+
+
+def _products(matrix: WordMatrix, upper: bool) -> DataFrame:
+    return matrix.pair_sums(lambda left, right: [left.T @ right], ["products"], upper)
+
+
+def _dense(cells: DataFrame, side: int) -> np.ndarray:
+    listed, dense = cells.select("i", "j", "covariance").toArrow(), np.zeros((side, side))
+    dense[listed["i"].to_numpy(), listed["j"].to_numpy()] = listed["covariance"].to_numpy()
+    return dense
+
 
 def _covariance(products: Column, total_i: Column, total_j: Column, height: int) -> Column:
     """Dividing last keeps the subtraction exact for counts, so a constant column gives 0."""

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens import study
+from corpuslens.operators.archive import latest_versions
 from corpuslens.operators.counts import dated, of_sources, word_counts
+from corpuslens.operators.events import event_map_counts
+from corpuslens.operators.pca.delivery import deliver_component_model
 from corpuslens.operators.pca.features import FeatureModel, covariance
+from corpuslens.operators.pca.placement import StoredMap
+from corpuslens.operators.pca.spectrum import variance_explained
 from corpuslens.operators.pca.words import WordPca
-from corpuslens.plans.common import output_folder
+from corpuslens.plans.common import output_folder, read_calendar
 from corpuslens.plans.events import event_word_counts
 from corpuslens.sources.reports import write_report
-from corpuslens.sources.tables import read_articles, read_table
+from corpuslens.sources.tables import read_articles, read_table, with_typed_date
 
 # The entries of a usable feature row and of a usable embedding.
 FEATURE_SIZE = 24
@@ -36,12 +41,14 @@ def event_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("source_i", "event_i", "source_j", "event_j", "covariance")
 
 
-def event_variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_variance_explained(
+    spark: SparkSession, data_dir: str, ascending: bool = False
+) -> DataFrame:
     """List all components of the event counts by variance, to see what a flat map leaves out.
 
     One row per ``component``, from 1, with its ``eigenvalue`` and its ``ratio`` to the sum of all.
     """
-    return _event_pca(spark, data_dir).spectrum().variance_explained(spark)
+    return variance_explained(spark, _event_pca(spark, data_dir).eigenvalues(), ascending)
 
 
 def event_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,53 +80,102 @@ def source_day_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return loadings.select(*day, F.col("total").alias("tokens"), "x", "y")
 
 
-def centred_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def centred_features(spark: SparkSession, data_dir: str, size: int = FEATURE_SIZE) -> DataFrame:
     """Subtract each feature's mean from the usable feature vectors."""
     rows = read_table(spark, data_dir, "feature_rows")
-    return FeatureModel.fit(rows, "features", FEATURE_SIZE).centre(rows)
+    return FeatureModel.fit(rows, "features", size).centre(rows)
 
 
-def feature_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_covariance(spark: SparkSession, data_dir: str, size: int = FEATURE_SIZE) -> DataFrame:
     """Give the means and the population covariance of the usable feature vectors.
 
     One row per ``feature_i`` and ``feature_j``. A vector is usable if it has the full length and
     only finite entries; ``rows_used`` counts those.
     """
-    return covariance(read_table(spark, data_dir, "feature_rows"), "features", FEATURE_SIZE)
+    return covariance(read_table(spark, data_dir, "feature_rows"), "features", size)
 
 
-def feature_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give the loadings of the feature vectors' two leading components.
+def feature_components(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    size: int = FEATURE_SIZE,
+    components: int = 2,
+    ascending: bool = False,
+) -> DataFrame:
+    """Give the loadings of the feature vectors' leading components.
 
-    All eigenvalues are written, in descending order, to ``eigenvalues``.
+    All eigenvalues are written to ``eigenvalues``, the largest first unless ``ascending``.
     """
-    model = FeatureModel.fit(read_table(spark, data_dir, "feature_rows"), "features", FEATURE_SIZE)
+    model = FeatureModel.fit(read_table(spark, data_dir, "feature_rows"), "features", size)
     fitted = F.lit(model.rows_used > 0)
-    eigenvalues = model.spectrum.variance_explained(spark).where(fitted)
-    write_report(eigenvalues, f"{output_folder(spark, output)}/eigenvalues", ["component"])
-    return model.spectrum.loadings(spark, components=2).where(fitted)
+    eigenvalues = variance_explained(spark, model.spectrum.values).where(fitted)
+    ordered = eigenvalues.orderBy("component", ascending=not ascending)
+    write_report(ordered, f"{output_folder(spark, output)}/eigenvalues")
+    return model.spectrum.loadings(spark, components).where(fitted)
 
 
-def feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each usable feature vector on the two leading components.
+def feature_scores(
+    spark: SparkSession, data_dir: str, size: int = FEATURE_SIZE, components: int = 2
+) -> DataFrame:
+    """Place each usable feature vector on the leading components.
 
-    The vectors are not centred first, so ``x`` and ``y`` keep the offset of their means.
+    The vectors are not centred first, so ``x`` and ``y`` keep the offset of their means. Further
+    axes are named ``axis_3`` and so on.
     """
     rows = read_table(spark, data_dir, "feature_rows")
-    return FeatureModel.fit(rows, "features", FEATURE_SIZE).score(rows).select("row_id", "x", "y")
+    axes = ["x", "y", *[f"axis_{number}" for number in range(3, size + 1)]][: min(components, size)]
+    return FeatureModel.fit(rows, "features", size).score(rows, axes).select("row_id", *axes)
 
 
-def embedding_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_reduction(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = EMBEDDING_SIZE,
+    kept_variance: float = KEPT_VARIANCE,
+) -> DataFrame:
     """Shorten the embeddings to the ``k`` components that keep 90% of their variance.
 
     ``scores`` is the shortened vector. ``residual`` is the squared length of what it loses, which
     singles out the vectors that the components describe badly.
     """
     rows = read_table(spark, data_dir, "embeddings")
-    model = FeatureModel.fit(rows, "embedding", EMBEDDING_SIZE)
-    k = model.spectrum.components_for(KEPT_VARIANCE)
+    model = FeatureModel.fit(rows, "embedding", size)
+    k = model.spectrum.components_for(kept_variance)
     return model.reduce(rows, k).select("vec_id", F.lit(k).alias("k"), "scores", "residual")
 
 
+def feed_map_placement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Place the delivered articles' event weeks on the archive's map, which stays as published.
+
+    The map is stored in ``map`` and reloaded. Only each article's latest version counts, and many
+    ``unknown_tokens`` warn that a point rests on little of its text.
+    """
+    stored = StoredMap.write(_event_pca(spark, data_dir), f"{output_folder(spark, output)}/map")
+    delivered = with_typed_date(latest_versions(read_table(spark, data_dir, "article_feed")))
+    return stored.place(event_map_counts(delivered, read_calendar(spark, data_dir)), _WEEK)
+
+
+def vector_component_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    feature_components: int = 5,
+    embedding_components: int = 3,
+    ascending: bool = False,
+) -> DataFrame:
+    """Fit, store and apply a component model for each table of vectors, whatever their length.
+
+    One row per ``table_name`` and component; see ``deliver_component_model`` for what is written.
+    """
+    output, summaries = output_folder(spark, output), []
+    wanted = {"feature_rows": feature_components, "embeddings": embedding_components}
+    for name, components in wanted.items():
+        rows = read_table(spark, data_dir, name)
+        summary = deliver_component_model(rows, components, f"{output}/{name}", ascending)
+        summaries.append(summary.select(F.lit(name).alias("table_name"), "*"))
+    return summaries[0].union(summaries[1])
+
+
 def _event_pca(spark: SparkSession, data_dir: str) -> WordPca:
     return WordPca.of_counts(event_word_counts(spark, data_dir), _WEEK)

@@ -1,5 +1,7 @@
 """Jobs that count words and turn the counts into distributions, vocabularies and vectors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ from corpuslens.sources.tables import read_articles, read_table, with_typed_date
 from corpuslens.workspace import checkpoint
 
 
-def studied_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def studied_articles(
+    spark: SparkSession, data_dir: str, sources: Sequence[str] = STUDIED_SOURCES
+) -> DataFrame:
     """Select the articles of the studied newspapers, whose names must match exactly."""
-    return of_sources(with_typed_date(read_table(spark, data_dir, "articles")), STUDIED_SOURCES)
+    return of_sources(with_typed_date(read_table(spark, data_dir, "articles")), sources)
 
 
 def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +77,9 @@ def corpus_word_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_distribution(word_counts(articles, tokenizer=Tokenizer.SPACE))
 
 
-def baseline_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_distribution(spark: SparkSession, data_dir: str, source: str = SOURCE_Q) -> DataFrame:
     """Give the study's baseline Q for the newspaper that another is compared with."""
-    articles = of_sources(read_articles(spark, data_dir), [SOURCE_Q])
+    articles = of_sources(read_articles(spark, data_dir), [source])
     return word_distribution(word_counts(articles, tokenizer=Tokenizer.SPACE))
 
 
@@ -100,8 +104,7 @@ def source_word_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_word_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each word its count in every source, zeros included.
 
-    The sources behind the entries are listed, in order, in the metadata of ``counts`` and in the
-    report ``columns``.
+    The sources behind the entries are listed, in order, in the report ``columns``.
     """
     articles = of_sources(read_articles(spark, data_dir))
     by_source = word_counts(articles, ["source"], Tokenizer.LATE_STRIP)

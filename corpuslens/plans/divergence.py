@@ -123,19 +123,24 @@ def source_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise.jensen_shannon(source_word_counts(spark, data_dir))
 
 
-def pair_word_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_word_contributions(
+    spark: SparkSession, data_dir: str, source_p: str = SOURCE_P, source_q: str = SOURCE_Q
+) -> DataFrame:
     """Split the first studied newspaper's divergence from the second among their shared words.
 
     A ``contribution`` is positive where the first uses the word more, and negative where it uses it
     less.
     """
-    parts = contributions(*_pair_distributions(spark, data_dir))
+    parts = contributions(*_pair_distributions(read_articles(spark, data_dir), source_p, source_q))
     return parts.select("word", "p", "q", "contribution")
 
 
-def aligned_pair_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_pair_distributions(
+    spark: SparkSession, data_dir: str, source_p: str = SOURCE_P, source_q: str = SOURCE_Q
+) -> DataFrame:
     """Put the second studied newspaper's share beside each word of the first, null if unused."""
-    return align(*_pair_distributions(spark, data_dir), how="left").select("word", "p", "q")
+    p, q = _pair_distributions(read_articles(spark, data_dir), source_p, source_q)
+    return align(p, q, how="left").select("word", "p", "q")
 
 
 def study_corpus_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +148,13 @@ def study_corpus_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.corpus_divergence(read_articles(spark, data_dir))
 
 
-def study_pair_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_pair_divergences(
+    spark: SparkSession, data_dir: str, source_q: str = SOURCE_Q
+) -> DataFrame:
     """Rate every source against the second studied newspaper, by the study's formula."""
-    return study.divergence_from_source(read_articles(spark, data_dir), SOURCE_Q)
+    return study.divergence_from_source(read_articles(spark, data_dir), source_q)
 
 
-def _pair_distributions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    articles = of_sources(read_articles(spark, data_dir), [SOURCE_P, SOURCE_Q])
-    both = word_distribution(word_counts(articles, ["source"]), ["source"])
-    return of_sources(both, [SOURCE_P]), of_sources(both, [SOURCE_Q])
+def _pair_distributions(articles: DataFrame, *sources: str) -> list[DataFrame]:
+    both = word_distribution(word_counts(of_sources(articles, sources), ["source"]), ["source"])
+    return [of_sources(both, [source]) for source in sources]

@@ -63,8 +63,7 @@ def busiest_week_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_word_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each word a dense feature vector: its count for every source and event week.
 
-    The names of the entries are listed, in order, in the metadata of ``features`` and in the report
-    ``columns``.
+    The names of the entries are listed, in order, in the report ``columns``.
     """
     counts = event_word_counts(spark, data_dir).withColumn("count", F.col("count").cast("double"))
     matrix = WordMatrix.from_counts(counts, ["source", "event"], [column_name(), "source"])

@@ -1,5 +1,6 @@
 """The study's reports, run on the raw files that the data folder holds as tables of lines."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,17 @@ from corpuslens.operators.events import event_calendar, event_map_counts
 from corpuslens.plans.common import SOURCE_P, SOURCE_Q, STUDIED_SOURCES, output_folder
 from corpuslens.sources.event_list import read_event_list
 from corpuslens.sources.export import read_export
-from corpuslens.sources.tables import raw_files
+from corpuslens.sources.tables import raw_files, read_articles
+
+# The two sources that are set side by side unless the caller names others.
+PAIRED_SOURCES = ("Mirzan Evening Mail", "Ilvane_24/7")
 
 
 def source_topics_report(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sources: Sequence[str] = STUDIED_SOURCES,
 ) -> DataFrame:
     """Write a summary for each studied newspaper: the 15 heaviest words of its 8 topics.
 
@@ -22,7 +29,7 @@ def source_topics_report(
     newspaper.
     """
     summaries = study.write_topic_summaries(
-        _articles(spark, data_dir), STUDIED_SOURCES, output_folder(spark, output)
+        _articles(spark, data_dir), sources, output_folder(spark, output)
     )
     return reduce(DataFrame.unionByName, summaries.values())
 
@@ -49,23 +56,32 @@ def event_top_words_report(
     return study.write_event_top_words(counts, output_folder(spark, output))
 
 
-def corpus_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_divergence_report(
+    spark: SparkSession, data_dir: str, sources: Sequence[str] = STUDIED_SOURCES
+) -> DataFrame:
     """Rate each studied newspaper against the whole export, by the study's formula.
 
     Always one row per newspaper; ``dkl`` is null for one that has no words.
     """
-    return study.corpus_divergence(_articles(spark, data_dir), STUDIED_SOURCES)
+    return study.corpus_divergence(_articles(spark, data_dir), sources)
 
 
-def pair_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_divergence_report(
+    spark: SparkSession, data_dir: str, source_p: str = SOURCE_P, source_q: str = SOURCE_Q
+) -> DataFrame:
     """Rate the first studied newspaper against the second, by the study's formula.
 
     One row. Only the ``shared_words`` of the two enter ``dkl``, which is null if there are none.
     """
-    return study.pair_divergence(_articles(spark, data_dir), SOURCE_P, SOURCE_Q)
+    return study.pair_divergence(_articles(spark, data_dir), source_p, source_q)
 
 
-def full_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_study(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sources: Sequence[str] = STUDIED_SOURCES,
+) -> DataFrame:
     """Produce all five reports from one load, and list their sizes and the divergences.
 
     See ``study.run_study`` for the summary that comes back and for what a rerun does.
@@ -75,10 +91,24 @@ def full_study(spark: SparkSession, data_dir: str, output: str | None = None) ->
         raw_files(spark, data_dir, "article_lines"),
         raw_files(spark, data_dir, "event_lines"),
         output_folder(spark, output),
-        study.StudySettings(STUDIED_SOURCES),
+        study.StudySettings(sources),
     )
 
 
+def two_source_study(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sources: Sequence[str] = PAIRED_SOURCES,
+) -> DataFrame:
+    """Study any two sources of the archive: write their topics and rate each against the other.
+
+    One row per direction, by the study's formula, with the ``topic_rows`` of ``source_p``'s report.
+    """
+    articles = read_articles(spark, data_dir)
+    return study.study_pair(articles, sources, output_folder(spark, output))
+
+
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, raw_files(spark, data_dir, "article_lines")).articles
 

@@ -31,6 +31,12 @@ class Files:
         system, path = self._resolve(location)
         return system.getContentSummary(path).getLength()
 
+    def version(self, file: str) -> tuple[int, int]:
+        """A file's length and time of last change."""
+        system, path = self._resolve(file)
+        status = system.getFileStatus(path)
+        return status.getLen(), status.getModificationTime()
+
     def read_json(self, file: str) -> Any:
         """The value in a JSON file."""
         system, path = self._resolve(file)

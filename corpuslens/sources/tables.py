@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from corpuslens.functions.dates import ARTICLE_DATE_PATTERN, EVENT_DATE_PATTERN, parse_date
 from corpuslens.sources.files import Files, escape_glob
 from corpuslens.sources.lines import restore_files
-from corpuslens.workspace import new_folder
+from corpuslens.workspace import new_folder, shared_folder
 
 _ARTICLE = "pub_date string, title string, text string, source string"
 _NUMBERED_LINES = "line_no long, line string"
@@ -28,6 +28,9 @@ SCHEMAS = {
 # How much of a backlog one core takes on in one batch of a stream.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# The folders of restored raw files, by application and by the versions of their table's files.
+_restored: dict[tuple, str] = {}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""
@@ -61,10 +64,16 @@ def raw_files(spark: SparkSession, data_dir: str, name: str) -> str:
 
     That is ``<name>.csv`` if the folder has it. Raw text that has been archived as a table of
     numbered lines is first restored to files, so that both forms go through the same loader.
+    An application restores it once, and again only if the table's files have changed.
     """
     if f"{name}.csv" in Files(spark).names(str(data_dir)):
         return f"{data_dir}/{name}.csv"
-    return restore_files(read_table(spark, data_dir, name), new_folder(spark, name))
+    table, files = read_table(spark, data_dir, name), Files(spark)
+    versions = [(path, files.version(unquote(path))) for path in sorted(table.inputFiles())]
+    key = shared_folder(spark), *versions
+    if key not in _restored:
+        _restored[key] = restore_files(table, new_folder(spark, name))
+    return _restored[key]
 
 
 def stream_table(

@@ -5,6 +5,7 @@ the texts of P and Q in slightly different ways. Its figures can be negative and
 one another. For a true Kullback-Leibler divergence, see ``operators.divergence``.
 """
 
+import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ from corpuslens.workspace import checkpoint, shared_folder
 
 _COLUMN = ["source", "event"]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StudySettings:
@@ -107,10 +110,27 @@ def corpus_divergence(articles: DataFrame, sources: Sequence[str] | None = None)
 def pair_divergence(articles: DataFrame, source_p: str, source_q: str) -> DataFrame:
     """One row: the ``dkl`` of one source from another, with P over its own distinct words."""
     pieces = checkpoint(piece_counts(of_sources(articles, [source_p, source_q]), ["source"]))
-    p = word_distribution(_p_counts(of_sources(pieces, [source_p])), (), Normalize.VOCABULARY)
-    score = divergence(p, _q_distribution(of_sources(pieces, [source_q])))
-    names = [F.lit(source_p).alias("source_p"), F.lit(source_q).alias("source_q")]
-    return score.select(*names, "shared_words", "dkl")
+    return _pair_score(pieces, source_p, source_q)
+
+
+def study_pair(
+    articles: DataFrame, sources: Sequence[str], output: str, settings: TopicSettings = STUDY
+) -> DataFrame:
+    """Write the topic summaries of two sources, and give ``pair_divergence`` in both directions.
+
+    ``topic_rows`` is the length of ``source_p``'s summary. A source without words is named in a
+    warning, and gets an empty summary and null divergences.
+    """
+    if len(sources) != 2 or sources[0] == sources[1]:
+        raise ValueError(f"Name two different sources, not {list(sources)}")
+    summaries = write_topic_summaries(articles, sources, output, settings)
+    pieces, rows = checkpoint(piece_counts(of_sources(articles, sources), ["source"])), []
+    for source_p, source_q in (sources, reversed(sources)):
+        if not (written := summaries[source_p].count()):
+            _log.warning("The source %r has no words", source_p)
+        score = _pair_score(pieces, source_p, source_q)
+        rows.append(score.withColumn("topic_rows", F.lit(written).cast("long")))
+    return rows[0].unionByName(rows[1])
 
 
 def divergence_from_source(articles: DataFrame, source_q: str) -> DataFrame:
@@ -175,6 +195,13 @@ def _study_divergences(articles: DataFrame, sources: Sequence[str]) -> list[Data
     return [checkpoint(of_corpus.unionByName(of_pair))]
 
 
+def _pair_score(pieces: DataFrame, source_p: str, source_q: str) -> DataFrame:
+    p = word_distribution(_p_counts(of_sources(pieces, [source_p])), (), Normalize.VOCABULARY)
+    score = divergence(p, _q_distribution(of_sources(pieces, [source_q])))
+    names = [F.lit(source_p).alias("source_p"), F.lit(source_q).alias("source_q")]
+    return score.select(*names, "shared_words", "dkl")
+
+
 def _p_counts(pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return word_counts(pieces, by, Tokenizer.LATE_STRIP, weight="copies")
 

@@ -1,15 +1,18 @@
 """Principal components, against NumPy on the dense matrix."""
 
+from datetime import datetime
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from corpuslens.limits import BROADCAST_BYTES, TASK_CELLS, TILE_COLUMNS
-from corpuslens.operators.pca import spectrum
+from corpuslens.limits import BROADCAST_BYTES, DENSE_SIDE, TASK_CELLS, TILE_COLUMNS
 from corpuslens.operators.pca.features import FeatureModel, covariance
+from corpuslens.operators.pca.spectrum import variance_explained
 from corpuslens.operators.pca.words import WordPca
 from corpuslens.plans import components
 from tests import brute_force
-from tests.corpus import read_rows, write_tables
+from tests.corpus import odd_tables, read_rows, write_tables
 
 # Settings that send a matrix of some dozen columns to each of the three methods.
 METHODS = {
@@ -121,13 +124,79 @@ def test_one_constant_column_has_one_axis_and_no_variance(spark):
     pca = WordPca.of_counts(counts_of(spark, np.array([[3], [3], [3]])), ["group"])
     assert pca.loadings().select("x", "y").collect() == [(1.0, None)]
     assert set(pca.scores().select("x", "y").collect()) == {(3.0, None)}
-    assert pca.spectrum().variance_explained(spark).collect() == [(1, 0.0, None)]
+    assert variance_explained(spark, pca.eigenvalues()).collect() == [(1, 0.0, None)]
+
+
+@pytest.mark.parametrize("side", [2048, 1], ids=["collected", "reduced_on_the_cluster"])
+@pytest.mark.parametrize("shape", [(60, 23), (18, 50)], ids=["more_words", "more_columns"])
+def test_all_eigenvalues_of_any_shape(spark, configure, shape, side):
+    configure({DENSE_SIDE.key: side, TASK_CELLS.key: 240})
+    matrix = np.random.default_rng(1).poisson(2, shape)
+    matrix[:, 3] = matrix[:, 4]
+    expected = np.linalg.eigvalsh(np.cov(matrix.T, bias=True))[::-1]
+    found = WordPca.of_counts(counts_of(spark, matrix), ["group"]).eigenvalues()
+    np.testing.assert_allclose(found, expected, atol=1e-11 * expected[0])
+
+
+def test_thousands_of_event_weeks_each_get_a_component(spark, tmp_path):
+    days = "09.01.2024", "11.01.2024"
+    articles = [(n, days[n % 2], None, f"a w{n % 40}", f"s{n // 2}") for n in range(600)]
+    news_events = [(f"e{number}", "2024-01-10") for number in range(14)]
+    data_dir = write_tables(tmp_path, articles=articles, news_events=news_events)
+    rows = components.event_variance_explained(spark, data_dir, ascending=True).collect()
+    assert [row.component for row in rows] == list(range(8400, 0, -1))
+    assert sum(row.ratio for row in rows[-40:]) == pytest.approx(1)
+
+
+def test_a_component_model_is_stored_for_vectors_of_any_length(spark, odd_dir, tmp_path):
+    found = components.vector_component_model(spark, odd_dir, str(tmp_path)).collect()
+    for name, size, k in (("feature_rows", 24, 5), ("embeddings", 64, 3)):
+        ids, points = usable_vectors(odd_dir, name, size)
+        values, vectors = brute_force.components(np.cov(points.T, bias=True))
+        rows, rejected = sorted(row for row in found if row.table_name == name), 8
+        assert [row[1:4] for row in rows] == [(n + 1, len(ids), rejected) for n in range(size)]
+        np.testing.assert_allclose([row.ratio for row in rows], values / values.sum(), atol=1e-9)
+        np.testing.assert_allclose([row.loadings for row in rows[:k]], vectors.T[:k], atol=1e-8)
+        assert rows[k].loadings is None
+        written = pq.read_table(tmp_path / name / "scores").to_pylist()
+        scores = sorted(tuple(row.values()) for row in written)
+        assert [row[:1] for row in scores] == ids
+        np.testing.assert_allclose([row[1] for row in scores], points @ vectors[:, :k], atol=1e-4)
+
+
+def test_the_larger_of_two_common_lengths_is_used(spark, tmp_path):
+    vectors = [[1.0], [2.0], [0.0, 0.0], [0.0, -2.0], [], [], [], *[[np.nan] * 3] * 3]
+    data_dir = write_tables(tmp_path, feature_rows=list(enumerate(vectors)), embeddings=[(1, None)])
+    assert sorted(components.vector_component_model(spark, data_dir).collect()) == [
+        ("feature_rows", 1, 2, 8, 1.0, 1.0, [0.0, 1.0]),
+        ("feature_rows", 2, 2, 8, 0.0, 0.0, [1.0, 0.0]),
+    ]
 
 
-def test_a_full_spectrum_has_a_width_limit(spark, monkeypatch):
-    monkeypatch.setattr(spectrum, "MAX_DENSE_WIDTH", 1)
-    with pytest.raises(ValueError, match="full spectrum"):
-        WordPca.of_counts(counts_of(spark, np.eye(2)), ["group"]).spectrum()
+def test_the_archive_s_own_articles_land_on_its_points(spark, tmp_path):
+    tables, sent = odd_tables(), datetime(2024, 7, 1)
+    feed = [(n + 10, row[0], sent, *row[1:]) for n, row in enumerate(tables["articles"])]
+    feed += [feed[0], (1, feed[0][1], sent, "09.01.2024", None, "outdated", "Gone")]
+    feed += [(2, -77, sent, "09.01.2024", None, "unheard unheard", "New")]
+    tables |= {"article_feed": feed, "news_events": [("vote", "2024-01-10")]}
+    data_dir = write_tables(tmp_path, **tables)
+    placed = components.feed_map_placement(spark, data_dir)
+    assert placed.where("unknown_tokens > 0").collect() == [("New", "vote_start", 0, 2, None, None)]
+    points = sorted(components.event_map(spark, data_dir).collect())
+    known = placed.where("known_tokens > 0").select("source", "event", "x", "y")
+    assert_points(known, [row[:2] for row in points], np.array([row[-2:] for row in points]))
+
+
+@pytest.mark.parametrize("archived, point", [("a a a b", (1, 1, 0.5)), (None, (0, 2, None))])
+def test_an_axis_that_the_map_lacks_gives_no_coordinate(spark, tmp_path, archived, point):
+    data_dir = write_tables(
+        tmp_path,
+        articles=[(1, "09.01.2024", None, archived, "A")],
+        article_feed=[(1, 2, datetime(2024, 7, 1), "11.01.2024", None, "a c", "B")],
+        news_events=[("vote", "2024-01-10")],
+    )
+    placed = components.feed_map_placement(spark, data_dir).collect()
+    assert placed == [("B", "vote_end", *point, None)]
 
 
 def test_feature_components_and_scores(spark, data_dir, tmp_path):

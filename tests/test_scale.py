@@ -9,15 +9,26 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from corpuslens.limits import BROADCAST_BYTES
-from corpuslens.operators.counts import term_counts
+from corpuslens.limits import BROADCAST_BYTES, TASK_CELLS
+from corpuslens.operators.counts import article_terms, term_counts
 from corpuslens.operators.joins import lookup, with_totals
+from corpuslens.operators.matrix import WordMatrix
 from corpuslens.operators.ranking import dense_ids
 from corpuslens.operators.topics.blocks import ArticleBlocks
+from corpuslens.operators.topics.fit import fit_topics
+from corpuslens.operators.topics.settings import TopicSettings
 from corpuslens.plans import counts, divergence, events
 from corpuslens.session import default_setting
-from corpuslens.sources.tables import read_table, read_texts
-from corpuslens.workspace import LoopCheckpoint, checkpoint, measure, new_folder, shared_folder
+from corpuslens.sources.tables import raw_files, read_table, read_texts
+from corpuslens.workspace import (
+    LoopCheckpoint,
+    PartitionedLoop,
+    checkpoint,
+    measure,
+    new_folder,
+    shared_folder,
+)
+from tests.corpus import write_table
 
 
 def final_plan(rows) -> str:
@@ -148,9 +159,34 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan) and "BroadcastHashJoin" in plan
 
 
-def test_the_blocks_of_a_corpus_wide_model_need_no_join(spark, sample_dir):
-    blocks = ArticleBlocks.assign(read_table(spark, sample_dir, "articles"), [], keep_whole=True)
-    assert "Join" not in final_plan(blocks.articles)
+def test_a_corpus_wide_model_uses_all_cores_and_needs_no_join(spark, larger_sample_dir):
+    counted = article_terms(read_texts(spark, larger_sample_dir, "articles"), ["article_id"])
+    blocks = ArticleBlocks.assign(counted, [])
+    assert blocks.count == spark.sparkContext.defaultParallelism
+    assert "Join" not in final_plan(blocks.articles.select("block"))
+
+
+def test_a_topic_iteration_shuffles_only_its_messages(spark, sample_dir, configure, monkeypatch):
+    plans, advance = [], PartitionedLoop.advance
+
+    def watched(loop, state):
+        plans.append(state._jdf.queryExecution().executedPlan().toString())
+        return advance(loop, state)
+
+    monkeypatch.setattr(PartitionedLoop, "advance", watched)
+    configure({TASK_CELLS.key: 10_000})
+    fit_topics(read_table(spark, sample_dir, "articles"), settings=TopicSettings(iterations=3))
+    assert [plan.count("Exchange") for plan in plans] == [0, 2, 2, 2]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_a_partitioned_loop_fills_every_task_and_keeps_only_its_latest_state(spark):
+    loop = PartitionedLoop(spark, tasks=5)
+    first = loop.advance(loop.enter(loop.deal(spark.range(10), "id")))
+    folder = first._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    second = loop.leave(loop.advance(first.select(F.spark_partition_id())))
+    assert Counter(second.collect()) == {(task,): 2 for task in range(5)}
+    assert not Path(urlparse(folder).path).exists()
 
 
 def test_a_source_filter_reaches_the_scan(spark, sample_dir):
@@ -162,6 +198,48 @@ def test_term_counts_split_each_text_once_and_shuffle_nothing(spark, sample_dir)
     assert "Exchange" not in plan and plan.count("split(") == 1
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Collects the optimized plan of everything that is checkpointed."""
+    plans, frame = [], type(spark.range(0))
+    store = frame.checkpoint
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    return plans
+
+
+def test_count_vectors_split_each_text_once(spark, sample_dir, stored_plans):
+    checkpoint(counts.article_vectors(spark, sample_dir))
+    assert "".join(stored_plans).count("split(") == 1
+
+
+def test_attribution_makes_no_row_per_article_and_source(spark, sample_dir, stored_plans):
+    checkpoint(divergence.source_attribution(spark, sample_dir))
+    keys = re.findall(r"Aggregate \[([^]]*article_id[^]]*)]", "".join(stored_plans))
+    assert keys and not any("," in key for key in keys)
+
+
+def test_blocks_send_no_sums_for_columns_without_a_shared_word(spark, monkeypatch):
+    cells = spark.range(40).selectExpr("string(id) AS word", "id AS group", "1 AS count")
+    matrix, frame, sent = WordMatrix.from_counts(cells, ["group"]), type(cells), []
+    mapped = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda *given: sent.append(mapped(*given)) or sent[-1])
+    sums = matrix.pair_sums(lambda left, right: [left.T @ right], ["products"])
+    assert (sent[-1].count(), sums.count()) == (40, 1600)
+
+
+def test_a_table_of_lines_is_restored_again_only_when_it_changes(spark, tmp_path):
+    write_table(tmp_path, "event_lines", [(1, "id;data")], file="first")
+    restored = raw_files(spark, str(tmp_path), "event_lines")
+    assert raw_files(spark, str(tmp_path), "event_lines") == restored
+    write_table(tmp_path, "event_lines", [(2, "vote;2024-01-10")], file="second")
+    assert spark.read.text(f"{raw_files(spark, str(tmp_path), 'event_lines')}/*").count() == 2
+
+
 def test_a_range_of_days_is_read_from_its_own_folders(spark, odd_dir, tmp_path):
     stale, unrelated = tmp_path / "daily_word_counts" / "pub_date=1999-01-01", tmp_path / "notes"
     stale.mkdir(parents=True)

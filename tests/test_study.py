@@ -12,7 +12,7 @@ from corpuslens.plans.common import STUDIED_SOURCES
 from corpuslens.plans.counts import source_word_matrix
 from corpuslens.sources.export import STANDARD_HEADER
 from tests import brute_force
-from tests.corpus import odd_tables, planted_articles, read_rows
+from tests.corpus import odd_tables, planted_articles, read_rows, write_tables
 
 
 def records(folder) -> list[dict]:
@@ -108,11 +108,11 @@ def test_a_data_folder_may_hold_the_raw_file_itself(spark, tmp_path):
     assert loading.load_event_calendar(spark, str(tmp_path)).count() == 14
 
 
-def test_a_matrix_comes_with_the_names_of_its_columns(spark, odd_dir, tmp_path):
+def test_a_matrix_comes_with_the_names_of_its_columns(spark, odd_dir, tmp_path, either_limits):
     matrix = source_word_matrix(spark, odd_dir, str(tmp_path))
     articles = read_rows(odd_dir, "articles")
     sources = sorted({row["source"] for row in articles if (row["text"] or "").split()} - {None})
-    assert matrix.schema["counts"].metadata["columns"] == sources
+    assert len(matrix.first().counts) == len(sources) and not matrix.schema["counts"].metadata
     assert [record["source"] for record in records(tmp_path / "columns")] == sources
 
 
@@ -130,5 +130,43 @@ def test_jobs_are_listed_with_what_they_do(capsys):
 def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path):
     cli.main(["run", "article_file_audit", odd_dir, "--result", str(tmp_path / "audit")])
     assert pq.read_table(tmp_path / "audit").num_rows == 7
-    with pytest.raises(SystemExit, match="--result"):
-        cli.main(["run", "article_file_audit", odd_dir, "--output", str(tmp_path)])
+
+
+@pytest.mark.parametrize("command", [["article_file_audit", "--output", "x"], ["stream_topics"]])
+def test_exactly_the_jobs_that_write_take_an_output_folder(command, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", command[0], "data", *command[1:]])
+    assert "--output" in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_a_job_takes_other_sources_and_vector_lengths(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        articles=[(1, None, None, "x y", "Le Monde"), (2, None, None, "x x x z", "Post")],
+        feature_rows=[(n, [n, n * n, n % 2, n % 3, 1]) for n in range(9)],
+    )
+
+    def result_of(job: str, *options: str) -> list[dict]:
+        cli.main(["run", job, data_dir, "--result", str(tmp_path / job), *options])
+        return pq.read_table(tmp_path / job).to_pylist()
+
+    (shared,) = result_of("pair_word_contributions", "--source-p", "Le Monde", "--source-q", "Post")
+    assert (shared["word"], shared["p"], shared["q"]) == ("x", 0.5, 0.75)
+    assert len(result_of("studied_source_topics", "--sources", "Post")) == 8 * 2
+    options = f"--size 5 --components 3 --ascending --output {tmp_path / 'out'}".split()
+    assert len(result_of("feature_components", *options)) == 15
+    assert [row["component"] for row in records(tmp_path / "out" / "eigenvalues")] == list("54321")
+
+
+def test_two_sources_are_studied_in_both_directions(spark, tmp_path, caplog):
+    articles = [(1, None, None, "x x y", "A/1"), (2, None, None, "x z z w", "B 2")]
+    data_dir, output = write_tables(tmp_path / "data", articles=articles), tmp_path / "out"
+    found = sorted(reports.two_source_study(spark, data_dir, str(output), ["A/1", "B 2"]).collect())
+    assert found[0] == ("A/1", "B 2", 1, pytest.approx(np.log(4)), 16)
+    assert found[1] == ("B 2", "A/1", 1, pytest.approx(np.log(1 / 2) / 3), 24)
+
+    found = sorted(reports.two_source_study(spark, data_dir, str(output), ["A/1", "C"]).collect())
+    assert found == [("A/1", "C", 0, None, 16), ("C", "A/1", 0, None, 0)]
+    assert "'C' has no words" in caplog.text and len(records(output / "topics_A%2F1")) == 16
+    with pytest.raises(ValueError, match="different"):
+        reports.two_source_study(spark, data_dir, str(output), ["C", "C"])

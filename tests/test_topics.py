@@ -12,7 +12,8 @@ import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
-from corpuslens.limits import TASK_CELLS
+from corpuslens.limits import FAN_IN, TASK_CELLS
+from corpuslens.operators.counts import article_terms
 from corpuslens.operators.topics.blocks import ArticleBlocks
 from corpuslens.operators.topics.fit import fit_topics
 from corpuslens.operators.topics.inference import infer_mixtures
@@ -82,12 +83,16 @@ def test_a_fixed_start_gives_exactly_the_textbook_result(spark, odd_dir, either_
 
 
 @pytest.mark.parametrize(
-    "settings", [replace(STUDY, iterations=12), replace(MIXTURES, iterations=3)], ids=["1", "8"]
+    "settings, fan_in",
+    [(replace(STUDY, iterations=12), 64), (replace(MIXTURES, iterations=3), 2)],
+    ids=["one_level", "several_levels"],
 )
-def test_splitting_a_model_into_blocks_does_not_change_it(spark, planted_dir, configure, settings):
+def test_splitting_a_model_into_blocks_does_not_change_it(
+    spark, planted_dir, configure, settings, fan_in
+):
     table = read_table(spark, planted_dir, "articles")
     whole = fit_topics(table, ["source"], settings)
-    configure({TASK_CELLS.key: 4000})
+    configure({TASK_CELLS.key: 4000, FAN_IN.key: fan_in})
     split = fit_topics(table.repartition(5), ["source"], settings)
     assert_same_rows(split.model.words.toArrow(), whole.model.words.toArrow())
     assert_same_rows(split.mixtures.toArrow(), whole.mixtures.toArrow())
@@ -98,7 +103,8 @@ def test_a_source_of_many_copies_is_spread_over_even_blocks(spark, configure):
     source = F.when(F.col("id") < 3000, "large").otherwise("small").alias("source")
     copies = spark.range(3010).select(F.col("id").alias("article_id"), source)
     copies = copies.withColumn("text", F.lit("the same text"))
-    assigned = ArticleBlocks.assign(copies, ["source"], keep_whole=True).articles
+    counted = article_terms(copies, ["article_id", "source"])
+    assigned = ArticleBlocks.assign(counted, ["source"]).articles
     sizes = assigned.groupBy("source", "block").count().drop("block").collect()
     assert [size for source, size in sizes if source == "small"] == [10]
     assert sum(size for _, size in sizes) == 3010 and max(size for _, size in sizes) < 700
@@ -192,6 +198,31 @@ def test_event_topic_shares(spark, planted_dir, articles, tmp_path):
     assert_weighted_shares(result, [((row["source"], event), row) for row, event in tags], tmp_path)
 
 
+def test_a_divergence_splits_into_topics_and_wording(spark, planted_dir, articles, tmp_path):
+    found = topics.divergence_decomposition(spark, planted_dir, str(tmp_path)).collect()
+    model = {row["word"]: np.array(row["probabilities"]) for row in written(tmp_path, "model")}
+    mixture = {row["article_id"]: row["mixture"] for row in written(tmp_path, "mixtures")}
+    place = {word: number for number, word in enumerate(model)}
+    divided = defaultdict(lambda: np.zeros((len(model), 8)))
+    for row in articles:
+        for word in words(row["text"]):
+            weights = model[word] * mixture[row["article_id"]]
+            divided[row["source"]][place[word]] += weights / weights.sum()
+
+    def divergence(p: np.ndarray, q: np.ndarray) -> float:
+        p, q = p / p.sum(), q / q.sum()
+        return p[p > 0] @ np.log(p[p > 0] / q[p > 0])
+
+    corpus = sum(divided.values())
+    assert {row.source for row in found} == set(divided) - {None}
+    for source, *figures in found:
+        own = divided[source]
+        within = [divergence(own[:, topic], corpus[:, topic]) for topic in range(8)]
+        overall = [divergence(own.sum(axis), corpus.sum(axis)) for axis in (1, 0)]
+        wording = np.average(within, weights=own.sum(axis=0))
+        assert figures == pytest.approx([own.sum(), *overall, wording])
+
+
 def test_top_articles_follow_the_written_mixtures(spark, planted_dir, articles, tmp_path):
     found = sorted(topics.topic_top_articles(spark, planted_dir, str(tmp_path)).collect())
     titles, expected = {row["article_id"]: row["title"] for row in articles}, []

@@ -95,7 +95,6 @@ def test_the_wide_table_has_a_column_for_each_week_with_words(week_counts):
     wide = matrix.pivot()
     names = ["A__e1_end", "A__e1_start", "B__e1_end", "B__e1_start", "C__e1_start"]
     assert wide.columns == ["word", *names]
-    assert matrix.dense_rows("features").schema["features"].metadata == {"columns": names}
     assert sorted(wide.collect()) == [
         ("Tax", 0, 0, 0, 0, 1),
         ("faith", 0, 0, 2, 1, 0),
