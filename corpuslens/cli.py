@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,11 +29,11 @@ from corpuslens.study import StudySettings, run_study
 _GROUPS = (loading, reports, counts, events, components, divergence, topics, estimates, streams)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _GROUPS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: member
-        for module in _GROUPS
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
@@ -46,6 +47,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def add_jobs(
+    parser: argparse.ArgumentParser, named: Mapping[str, Callable[..., DataFrame]]
+) -> None:
+    """Give the parser a subcommand for each job. The parsed options' ``command`` runs it."""
+    by_name = parser.add_subparsers(required=True, metavar="job")
+    for name, job in named.items():
+        described = inspect.getdoc(job)
+        summary = described.splitlines()[0].replace("%", "%%")
+        _add_job_options(by_name.add_parser(name, help=summary, description=described), job)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="corpuslens", description="Compare how sources write.")
     commands = parser.add_subparsers(required=True)
@@ -53,9 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job on a folder of tables")
-    by_name = run.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
-        _add_job_options(by_name.add_parser(name, description=inspect.getdoc(job)), job)
+    add_jobs(run, jobs())
 
     study = commands.add_parser(
         "study",
@@ -84,6 +94,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if parameter.name == "output":
             parser.add_argument(flag, required=True, help="the folder for reports, models or state")
+        elif default is None:
+            parser.add_argument(flag)
         elif default is False:
             parser.add_argument(flag, action="store_true")
         else:

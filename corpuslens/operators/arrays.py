@@ -37,7 +37,7 @@ def split_words(texts: Values) -> tuple[np.ndarray, pa.Array]:
     This is the twin of ``functions.text.words`` for tasks that count in NumPy. Handing them whole
     texts costs a fraction of handing them lists of words.
     """
-    pieces = pc.utf8_split_whitespace(pc.replace_substring(_valid_utf8(_whole(texts)), '"', ""))
+    pieces = pc.utf8_split_whitespace(pc.replace_substring(valid_utf8(_whole(texts)), '"', ""))
     is_word = pc.not_equal(pieces.flatten(), "")
     rows = pc.list_parent_indices(pieces).filter(is_word)
     return rows.to_numpy(), pieces.flatten().filter(is_word)
@@ -91,7 +91,7 @@ def random_bits(keys: np.ndarray, count: int) -> np.ndarray:
     return state
 
 
-def _valid_utf8(texts: pa.Array) -> pa.Array:
+def valid_utf8(texts: pa.Array) -> pa.Array:
     """The texts with stray bytes from raw files replaced, as the JVM does when it splits them."""
     try:
         texts.validate(full=True)
