@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslens.operators.arrays import valid_utf8
+
 # Work arrays take many times the size of their texts, so batches are cut to about this size.
 SLICE_BYTES = 2 * 2**20
 
@@ -21,11 +23,11 @@ _OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\pN]"
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """Make a column function of one on Arrow arrays, of which the first holds texts.
 
-    ``compute`` gets whole texts, with null ones made empty.
+    ``compute`` gets whole texts, with null ones made empty and stray bytes replaced.
     """
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        texts, others = columns[0].fill_null(""), columns[1:]
+        texts, others = valid_utf8(columns[0].fill_null("")), columns[1:]
         parts = [compute(texts[cut], *[other[cut] for other in others]) for cut in _slices(texts)]
         return pa.concat_arrays(parts)
 
@@ -40,7 +42,7 @@ def map_texts(rows: DataFrame, compute: Callable[..., Iterator[dict]], schema: s
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).fill_null("")
+            texts = valid_utf8(batch.column(0).fill_null(""))
             for cut in _slices(texts):
                 yield from map(pa.record_batch, compute(texts[cut], *batch[cut].columns[1:]))
 

@@ -54,8 +54,8 @@ def scan_licenses(
     """Add each text's ``n_words`` and its ``licenses``, in the order in which they start.
 
     Each has its ``start`` and exclusive ``end`` in words from 0, its ``label``, ``is_base`` and
-    ``similarity``. Of overlapping matches the one with the most agreeing text stays, or all of
-    them if they tie; base phrases always stay. A null or empty text has no words and no matches.
+    ``similarity``. Of overlapping matches the one with the most agreeing text stays, the first
+    on a tie; base phrases always stay. A null or empty text has no words and no matches.
     Copies of a text share their votes, which are combined before any shuffle.
     """
     known = measure(_template_table(docs.sparkSession, templates))
@@ -165,11 +165,18 @@ def _verified(spans: Column, words: Column, voting: Voting) -> Column:
 
 
 def _without_outranked(matches: Column) -> Column:
-    def stays(match: Column) -> Column:
-        def outranks(other: Column) -> Column:
-            overlaps = (other["start"] < match["end"]) & (match["start"] < other["end"])
-            return (other["weight"] > match["weight"]) & overlaps
-
-        return match["is_base"] | ~F.exists(matches, outranks)
+    """Go through the sorted matches once, keeping the heavier of any two that overlap."""
+
+    def consider(kept: Column, match: Column) -> Column:
+        last, earlier = F.element_at(kept, -1), F.slice(kept, 1, F.array_size(kept) - 1)
+        is_apart = F.when(F.array_size(kept) > 0, last["end"] <= match["start"]).otherwise(True)
+        return (
+            F.when(is_apart, F.array_append(kept, match))
+            .when(match["weight"] > last["weight"], F.array_append(earlier, match))
+            .otherwise(kept)
+        )
 
-    return F.transform(F.filter(matches, stays), lambda match: match.dropFields("weight"))
+    rivals = F.filter(matches, lambda match: ~match["is_base"])
+    winners = F.aggregate(rivals, F.slice(matches, 1, 0), consider)
+    staying = F.sort_array(F.concat(F.filter(matches, lambda match: match["is_base"]), winners))
+    return F.transform(staying, lambda match: match.dropFields("weight"))

@@ -57,6 +57,11 @@ def test_every_place_of_a_base_phrase_counts(spark):
         assert [(m.start, m.label) for m in matches if m.is_base] == plain_scan(text)[1]
 
 
+def test_a_name_repeated_thousands_of_times_is_found_every_time(spark):
+    (matches,) = scanned(spark, ["CC BY-NC-SA. " * 10_000])
+    assert [(m.start, m.label) for m in matches] == [(4 * n, "cc-by-nc-sa") for n in range(10_000)]
+
+
 def test_each_template_is_told_from_its_relatives(spark):
     texts = [f"{prose(1, 30)} {template.text} {prose(2, 30)}" for template in TEMPLATES]
     for template, matches in zip(TEMPLATES, scanned(spark, texts)):
