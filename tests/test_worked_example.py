@@ -116,7 +116,7 @@ def test_principal_components(week_counts):
     pca = WordPca.of_counts(week_counts, WEEK)
     first_row = pca.covariance().where("i = 0").orderBy("j").collect()
     assert [36 * row.covariance for row in first_row] == close([21, -3, 6, -6, -9])
-    assert pca.spectrum().values == close([1.095247, 0.837003, 0.513691, 0.046902, 0.034935])
+    assert pca.eigenvalues() == close([1.095247, 0.837003, 0.513691, 0.046902, 0.034935])
     x, y = zip(*pca.loadings().orderBy("column").select("x", "y").collect())
     assert x == close([-0.445524, -0.127470, -0.548214, -0.139280, 0.682146])
     assert y == close([-0.396676, 0.772509, -0.258555, 0.338909, -0.253314])
