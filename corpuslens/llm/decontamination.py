@@ -75,8 +75,9 @@ def find_leaks(
     index = measure(_item_keys(items.rows, hashers))
     hits = lookup(_window_keys(docs, hashers, index), index, ["key"])
 
-    start = (F.col("position") - F.col("offset")).alias("start")
-    places = hits.groupBy("digest", "item").agg(F.collect_set(start).alias("starts"))
+    starts = F.collect_set(F.col("position") - F.col("offset")).alias("starts")
+    ends = hits.withColumn("offset", F.explode(F.array("first", "last")))
+    places = ends.groupBy("digest", "item").agg(starts)
     candidate = F.struct("item_id", "content", "starts")
     candidates = lookup(places, items, ["item"]).groupBy("digest").agg(
         F.collect_list(candidate).alias("candidates")
@@ -121,7 +122,10 @@ def _keys(
 
 
 def _item_keys(items: DataFrame, hashers: Sequence[WindowHasher]) -> DataFrame:
-    """The ``key`` of each walk over the window at each ``offset`` of each distinct ``item``."""
+    """Each ``key`` of each distinct ``item``, with the ``first`` and ``last`` offset that give it.
+
+    These two span all others, so a repetitive item and a repetitive text do not multiply.
+    """
 
     def index(contents: pa.Array, digests: pa.Array, windows: pa.Array) -> Iterator[dict]:
         for hasher in hashers:
@@ -131,7 +135,8 @@ def _item_keys(items: DataFrame, hashers: Sequence[WindowHasher]) -> DataFrame:
                 yield from ({"key": walk, **places} for walk in keys)
 
     distinct = items.select("content", "item", "window").dropna().distinct()
-    return map_texts(distinct, index, "key long, item binary, offset long")
+    keys = map_texts(distinct, index, "key long, item binary, offset long").groupBy("key", "item")
+    return keys.agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
 
 
 def _window_keys(docs: DataFrame, hashers: Sequence[WindowHasher], index: Measured) -> DataFrame:

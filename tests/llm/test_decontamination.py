@@ -108,6 +108,12 @@ def test_odd_rows_on_both_sides(spark, either_limits):
     assert_clashes_survive(found)
 
 
+def test_a_long_repetitive_item_in_a_long_repetitive_text(spark):
+    docs = documents(spark, ["la " * 50_000, "la " * 3000 + "lo " + "la " * 6999, "la " * 500])
+    rows = by_id(find_leaks(docs, table(spark, [(1, "la " * 10_000)], ITEMS)))
+    assert [list(map(tuple, row.leaks)) for row in rows] == [[(1, 0)], [(1, 1)], []]
+
+
 def test_clean_rows_stay_unchanged(spark):
     docs = with_clashes(documents(spark, [prose(1, 40), prose(2, 40), None]), "leaks")
     benchmark = table(spark, [(1, prose(1, 20))], ITEMS)
