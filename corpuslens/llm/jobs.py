@@ -56,7 +56,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None =
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each document by the base checks and by the rules certified for its language."""
+    """Rate each document by the base checks and by the rules certified for its language."""
     counted = with_counts(read_documents(spark, data_dir))
     counted = checkpoint(counted.select("doc_id", "lang", *COUNTS, "base_failed"))
     rules = calibrate(counted, read_table(spark, data_dir, "labels"), stratum="lang")
