@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from corpuslens.operators.arrays import valid_utf8
 
-# Work arrays take many times the size of their texts, so batches are cut to about this size.
+# Work arrays take many times the size of their texts, so batches are cut to about this size,
+# and each part of a result leaves the worker before the next is made.
 SLICE_BYTES = 2 * 2**20
 
 _SPACE = ord(" ")
@@ -26,12 +27,12 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
     ``compute`` gets whole texts, with null ones made empty and stray bytes replaced.
     """
 
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        texts, others = valid_utf8(columns[0].fill_null("")), columns[1:]
-        parts = [compute(texts[cut], *[other[cut] for other in others]) for cut in _slices(texts)]
-        return pa.concat_arrays(parts)
+    def on_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else [batch]
+            yield from starmap(compute, _slices(*columns))
 
-    return F.arrow_udf(on_batch, result_type)
+    return F.arrow_udf(on_batches, result_type)
 
 
 def map_texts(rows: DataFrame, compute: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
@@ -42,9 +43,8 @@ def map_texts(rows: DataFrame, compute: Callable[..., Iterator[dict]], schema: s
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = valid_utf8(batch.column(0).fill_null(""))
-            for cut in _slices(texts):
-                yield from map(pa.record_batch, compute(texts[cut], *batch[cut].columns[1:]))
+            for columns in _slices(*batch.columns):
+                yield from map(pa.record_batch, compute(*columns))
 
     return rows.mapInArrow(on_batches, schema)
 
@@ -125,7 +125,11 @@ class Tokens:
         return np.bincount(self.codes, weights, len(self.vocabulary)).astype(np.int64)
 
 
-def _slices(texts: pa.Array) -> list[slice]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+def _slices(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
+    columns = valid_utf8(texts.fill_null("") if texts.null_count else texts), *others
+    ends = np.cumsum(pc.binary_length(columns[0]).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield [column[start:end] for column in columns]
+    # A worker outlives its task, and Arrow would keep all that it ever allocated.
+    pa.default_memory_pool().release_unused()
