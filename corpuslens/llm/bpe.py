@@ -7,8 +7,8 @@ only its two neighbours, so a pre-token of a million bytes costs no more per byt
 
 import base64
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import partial
 from heapq import heappop, heappush
 
 import numpy as np
@@ -89,37 +89,38 @@ class RankQueue:
     """Positions by rank: the lowest rank first, and within a rank the leftmost position.
 
     One bit per rank tells whether its bucket is in use, and a summary bit per word of those tells
-    whether any of them is set. Two find-first-set steps thus reach the next rank.
+    whether any of them is set. Two find-first-set steps thus reach the next rank. Lower ranks have
+    higher bits, so that such a step is just an integer's ``bit_length``.
     """
 
-    def __init__(self) -> None:
-        self._summary = 0
-        self._words = [0] * (MAX_TOKENS // _WORD_BITS)
-        self._buckets: dict[int, list[int]] = defaultdict(list)
+    def __init__(self, last_rank: int) -> None:
+        self._last_rank, self._summary = last_rank, 0
+        self._words = [0] * (last_rank // _WORD_BITS + 1)
+        places = (divmod(last_rank - rank, _WORD_BITS) for rank in range(last_rank + 1))
+        self._buckets = [([], word, _BIT[bit]) for word, bit in places]
 
     def push(self, rank: int, position: int) -> None:
         """Add an entry, also while the queue is being drained."""
-        bucket = self._buckets[rank]
-        if not bucket:
-            word = rank // _WORD_BITS
-            self._words[word] |= _BIT[rank % _WORD_BITS]
-            self._summary |= _BIT[word]
-        heappush(bucket, position)
+        positions, word, bit = self._buckets[rank]
+        self._words[word] |= bit
+        self._summary |= _BIT[word]
+        heappush(positions, position)
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out ``(rank, position)`` entries until none is left."""
-        words, buckets = self._words, self._buckets
+        words, buckets, ranks = self._words, self._buckets, self._last_rank + 1
         while summary := self._summary:
-            word = (summary & -summary).bit_length() - 1
+            word = summary.bit_length() - 1
             bits = words[word]
-            lowest = bits & -bits
-            rank = word * _WORD_BITS + lowest.bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) == 1:
-                words[word] = bits ^ lowest
-                if bits == lowest:
-                    self._summary = summary ^ _BIT[word]
-            yield rank, heappop(bucket)
+            rank = ranks - word * _WORD_BITS - bits.bit_length()
+            positions, _, bit = buckets[rank]
+            position = heappop(positions)
+            if not positions:
+                if bits == bit:
+                    words[word], self._summary = 0, summary ^ _BIT[word]
+                else:
+                    words[word] = bits ^ bit
+            yield rank, position
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
@@ -159,7 +160,7 @@ class _Codec(dict):
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self._ranks, self._split = ranks, regex.compile(pattern)
-        self._queue = RankQueue()
+        self._queue = RankQueue(max(ranks.values()))
         self._tokens: pa.Array | None = None
 
     def __missing__(self, piece: str) -> bytes:
@@ -171,7 +172,8 @@ class _Codec(dict):
         return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = self._split.findall
+        # By default the matcher gives up and retakes the interpreter's lock for every match.
+        split = partial(self._split.findall, concurrent=False)
         packed = [b"".join(map(self.__getitem__, split(text))) for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize

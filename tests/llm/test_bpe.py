@@ -27,9 +27,9 @@ def library(ranks, pattern=SPLIT_PATTERN):
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-@given(st.lists(st.tuples(st.integers(0, 2**20 - 1) | st.integers(250, 260), st.integers(0, 9))))
+@given(st.lists(st.tuples(st.integers(0, 2000) | st.integers(250, 260), st.integers(0, 9))))
 def test_the_queue_gives_the_lowest_rank_and_then_the_leftmost_position(entries):
-    queue = RankQueue()
+    queue = RankQueue(last_rank=2000)
     for entry in entries:
         queue.push(*entry)
     assert list(queue.drain()) == sorted(entries)
@@ -40,7 +40,7 @@ def test_merges_agree_even_where_a_merge_makes_a_lower_rank(seed):
     chance = random.Random(seed)
     tokens = {bytes(chance.choices(b"ab", k=chance.randint(2, 5))): None for _ in range(40)}
     ranks = SINGLE_BYTES | {token: 256 + place for place, token in enumerate(tokens)}
-    encoding, queue = library(ranks, r"\w+"), RankQueue()
+    encoding, queue = library(ranks, r"\w+"), RankQueue(max(ranks.values()))
     for _ in range(200):
         piece = bytes(chance.choices(b"ab", k=chance.randint(1, 40)))
         assert merge_bytes(piece, ranks, queue) == encoding.encode_ordinary(piece.decode())
