@@ -41,14 +41,14 @@ class Disclosure:
     Attributes:
         threshold: The share of the identifier's information from which a term is sanitised.
         context_terms: A term goes with an identifier if it is among this many on either side.
-        min_texts: The fewest different texts in which the two must go together. One text, even
-            in many copies, would make each of its rare words look like proof.
+        min_texts: The fewest different texts in which the two must go together. With 1, a
+            surname seen only once is caught, along with other words that are just as rare.
         stem_length: The characters that a generalised term keeps.
     """
 
     threshold: float = 0.9
     context_terms: int = 20
-    min_texts: int = 2
+    min_texts: int = 1
     stem_length: int = 3
 
 
