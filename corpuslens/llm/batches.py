@@ -7,7 +7,7 @@ from itertools import pairwise, starmap
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslens.operators.arrays import valid_utf8
@@ -16,6 +16,8 @@ from corpuslens.operators.arrays import valid_utf8
 # and each part of a result leaves the worker before the next is made.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SPACE = ord(" ")
 _BLANK_ASCII_SIGNS = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256))
 _OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -32,6 +34,7 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
             columns = batch if isinstance(batch, tuple) else [batch]
             yield from starmap(compute, _slices(*columns))
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(on_batches, result_type)
 
 
@@ -46,6 +49,7 @@ def map_texts(rows: DataFrame, compute: Callable[..., Iterator[dict]], schema: s
             for columns in _slices(*batch.columns):
                 yield from map(pa.record_batch, compute(*columns))
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(on_batches, schema)
 
 
@@ -125,6 +129,12 @@ class Tokens:
         return np.bincount(self.codes, weights, len(self.vocabulary)).astype(np.int64)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep batches small unless the session sets their size: their copies lie outside the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def _slices(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
     columns = valid_utf8(texts.fill_null("") if texts.null_count else texts), *others
     ends = np.cumsum(pc.binary_length(columns[0]).to_numpy(), dtype=np.int64)
