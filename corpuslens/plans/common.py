@@ -13,8 +13,6 @@ from corpuslens.workspace import new_folder
 STUDIED_SOURCES = ("Orvane_Courier", "Keldry_Daily", "Zumbra_Flash")
 SOURCE_P, SOURCE_Q = STUDIED_SOURCES[:2]
 
-_BUCKET_BYTES = 4 * 2**30
-
 _log = logging.getLogger(__name__)
 
 
