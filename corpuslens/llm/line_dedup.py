@@ -70,18 +70,28 @@ def drop_boilerplate(
     and a row with a null host belongs to no site and stays as it is.
 
     Each text is filtered in place against its host's list, which cannot be longer than the
-    host's mean number of lines per page divided by the ratio.
+    host's mean number of lines per page divided by the ratio. The list is sorted and searched
+    by halving, so long pages that share most of their lines cost little more than others.
     """
     pages = pack(docs, host=F.col(host) if isinstance(host, str) else host)
     common = boilerplate_lines(pages.select("host", "row.text"), settings)
     lists = common.groupBy("host").agg(
-        F.collect_list("line").alias("boilerplate"), F.max("host_pages").alias("host_pages")
+        F.sort_array(F.collect_list("line")).alias("boilerplate"),
+        F.max("host_pages").alias("host_pages"),
+        _halving_steps(F.count("*")).alias("steps"),
     )
     joined = lookup(pages, lists, ["host"], "left", load="host_pages")
     split = joined.withColumn("lines", F.split("row.text", "\n"))
 
+    def is_listed(wanted: Column) -> Column:
+        def advance(place: Column, step: Column) -> Column:
+            return place + F.when(F.get("boilerplate", place + step) <= wanted, step).otherwise(0)
+
+        return F.get("boilerplate", F.aggregate("steps", F.lit(0), advance)) == wanted
+
     def stays(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("boilerplate", _line_hash(line)), F.lit(False))
+        # As a lambda's argument, the line is hashed once and not again at every step.
+        return ~F.coalesce(F.exists(F.array(_line_hash(line)), is_listed), F.lit(False))
 
     filtered = split.withColumn("kept", F.filter("lines", stays))
     dropped = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0))
@@ -89,6 +99,12 @@ def drop_boilerplate(
     return unpack(filtered, text=F.array_join("kept", "\n"), **count)
 
 
+def _halving_steps(length: Column) -> Column:
+    """The powers of two, from large to small, whose sums reach every place of a list that long."""
+    exponents = F.sequence(F.length(F.bin(length)) - 1, F.lit(0))
+    return F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int"))
+
+
 def _line_hash(line: Column) -> Column:
     """Null for a blank line."""
     content = F.btrim(line, F.lit(_PADDING))

@@ -42,6 +42,13 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert cleaned(spark, pages) == [("story", 1)] * 9 + [("other", 1)]
 
 
+def test_every_entry_is_found_in_lists_of_any_length(spark):
+    lengths = [*range(1, 18), 150_000]
+    menus = {length: "\n".join(f"entry {n}" for n in range(length)) for length in lengths}
+    pages = [(f"site {n}", f"{menus[n]}\n{story}") for n in lengths for story in ("one", "two")]
+    assert cleaned(spark, pages) == [(story, n) for n in lengths for story in ("one", "two")]
+
+
 def test_null_sites_and_texts_stay_as_they_are(spark):
     pages = [(None, "x\n1"), (None, "x\n2"), ("a", None), ("a", "x\n3"), ("a", "x\n4"), ("a", "")]
     wanted = [("x\n1", 0), ("x\n2", 0), (None, 0), ("3", 1), ("4", 1), ("", 0)]
