@@ -18,6 +18,16 @@ _SPACED = HEADINGS | LISTS | _PREFORMATTED | {"blockquote", "dl", "figure", "hr"
 _OWN_LINE = BLOCKS | _SPACED | CELLS | {"caption", "legend", "option", "tr"}
 _INDENTS = {"blockquote": "    ", "dd": "    "}
 
+# What the values of ``display`` and ``white-space`` say, whatever the tag.
+_STARTS_LINE = {
+    **dict.fromkeys("block flex flow-root grid list-item table table-row".split(), True),
+    **dict.fromkeys("contents inline".split(), False),
+}
+_KEEPS_SPACES = {
+    **dict.fromkeys("break-spaces pre pre-wrap".split(), True),
+    **dict.fromkeys("normal nowrap".split(), False),
+}
+
 # Bounds on padding only. A wider cell, or one further right, is written whole but not aligned.
 _MAX_COLUMN_WIDTH, _ALIGNED_COLUMNS = 60, 32
 _COLUMN_GAP = 2
@@ -31,9 +41,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks start a line, and paragraphs, headings, lists and tables have a blank line around them.
     List items get markers and hanging indents, and table cells line up in columns. Scripts,
-    comments and what attributes or simple style rules hide are left out; menus and footers are
-    visible and stay. Broken or cut-off markup is read as a browser would read it. A null or
-    empty page gives an empty text, and a page without a title a null one.
+    comments and what attributes or the page's own styles hide are left out; menus and footers are
+    visible and stay. Styles may also make blocks inline or the reverse, and keep a block's spaces.
+    Broken or cut-off markup is read as a browser would read it. A null or empty page gives an
+    empty text, and a page without a title a null one.
     """
 
     def render_all(sources: pa.Array) -> pa.Array:
@@ -63,7 +74,7 @@ class _Flow:
                 self._inline.append(child)
             elif child.tag == "br":
                 self.end_line(is_forced=True)
-            elif child.tag in _OWN_LINE:
+            elif _is_block(child):
                 self._add_block(child, parent, numbers)
             else:
                 self.add(child, numbers)
@@ -76,7 +87,8 @@ class _Flow:
 
     def _add_block(self, block: Element, parent: Element, numbers: "_Numbering") -> None:
         self.end_line()
-        preformatted = self.preformatted or block.tag in _PREFORMATTED
+        by_default = self.preformatted or block.tag in _PREFORMATTED
+        preformatted = _KEEPS_SPACES.get(block.style.get("white-space"), by_default)
         content = (_table_lines if block.tag == "table" else _lines)(block, preformatted)
         lines = _trimmed(content)
         if lead := numbers.marker(block) if block.tag == "li" else _INDENTS.get(block.tag):
@@ -115,6 +127,11 @@ class _Cell:
     lines: list[str]
 
 
+def _is_block(element: Element) -> bool:
+    by_tag = element.tag in _OWN_LINE
+    return element.tag == "table" or _STARTS_LINE.get(element.style.get("display"), by_tag)
+
+
 def _lines(element: Element, preformatted: bool) -> list[str]:
     flow = _Flow(preformatted)
     flow.add(element, _Numbering(element))

@@ -6,6 +6,8 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+from corpuslens.llm.html_style import StyleSheet
+
 # Elements nested deeper than this become siblings, as they do in browsers. No text is lost.
 MAX_DEPTH = 128
 
@@ -24,6 +26,7 @@ _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea ti
 _NEVER_SHOWN = (_RAW_TEXT - {"textarea", "xmp"}).union(
     "audio canvas datalist defs desc metadata rp template video".split()
 )
+_FOREIGN = frozenset({"math", "svg"})
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
 _TABLE_SCOPE = frozenset({"table", "template"})
 _SCOPE = _TABLE_SCOPE | CELLS | {"button", "caption", "marquee", "object"}
@@ -41,6 +44,8 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS, (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
+_SHOWS_TEXT = {"visible": True, "hidden": False, "collapse": False}
+
 # A tag, a comment or a declaration. One that is cut off runs to the end of the page.
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
@@ -48,8 +53,6 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DISPLAY_NONE = re.compile(r"(?<![\w-])display\s*:\s*none", re.IGNORECASE)
-_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(hidden|collapse|visible)", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits, and none of them is a character.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -60,19 +63,23 @@ class Element:
 
     Attributes:
         shows_text: False under ``visibility: hidden``, which a descendant may undo.
+        names: What the selectors of the page's style sheets may call it.
+        style: Its ``display``, ``visibility`` and ``white-space``, as far as any are declared.
     """
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     shows_text: bool = True
     children: list["Element | str"] = field(default_factory=list)
+    names: frozenset[str] = frozenset()
+    style: dict[str, str] = field(default_factory=dict)
 
 
 def parse(page: str) -> tuple[Element, str | None]:
-    """A page's body and its title. Any string gives a tree, in time linear in its length."""
+    """A page's body and its title. Any string gives a tree."""
     tokens = list(_tokens(page))
     raw = [(tag, content) for kind, tag, content in tokens if kind == "text" and tag]
-    builder = _TreeBuilder(_hidden_selectors("".join(css for tag, css in raw if tag == "style")))
+    builder = _TreeBuilder(StyleSheet("".join(css for tag, css in raw if tag == "style")))
     for kind, tag, content in tokens:
         if kind == "text":
             builder.text(content)
@@ -85,17 +92,22 @@ def parse(page: str) -> tuple[Element, str | None]:
 
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
     """``start`` tags with their attributes, ``end`` tags, and ``text`` with its raw element."""
-    done = 0
+    done = foreign = 0
     while markup := _MARKUP.search(page, done):
         if markup.start() > done:
             yield "text", "", _decoded(page[done : markup.start()])
         done, (is_end, tag, attributes) = markup.end(), markup.groups()
         if tag:
             yield "end" if is_end else "start", (tag := tag.lower()), attributes
-            if tag in _RAW_TEXT and not is_end:
+            # Only drawings and formulas have tags that end themselves, and titles of their own.
+            is_empty = attributes.endswith("/") and (foreign or tag in _FOREIGN)
+            if tag in _FOREIGN and not is_empty:
+                foreign = max(foreign - 1, 0) if is_end else foreign + 1
+            elif tag in _RAW_TEXT and not is_end and not is_empty:
                 closing = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(page, done)
                 content, done = page[done : closing.start()], closing.start()
-                yield "text", tag, _decoded(content) if tag in ("textarea", "title") else content
+                owner = "" if foreign and tag == "title" else tag
+                yield "text", owner, _decoded(content) if tag in ("textarea", "title") else content
     yield "text", "", _decoded(page[done:])
 
 
@@ -103,48 +115,39 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def _hidden_selectors(css: str) -> set[str]:
-    """The selectors whose last ``display`` is ``none``, leaving out conditional rules."""
-    hidden, heads = set(), []
-    for content, brace in re.findall(r"([^{}]*)([{}]|\Z)", re.sub(r"(?s)/\*.*?(\*/|\Z)", "", css)):
-        if brace == "{":
-            heads.append(content.rpartition(";")[2])
-        elif heads:
-            selectors = {selector.strip() for selector in heads.pop().split(",")}
-            if not heads and _DISPLAY_NONE.search(content):
-                hidden |= selectors
-            elif not heads and "display" in content:
-                hidden -= selectors
-    return hidden
-
-
 class _TreeBuilder:
     """Keeps the open elements. A hidden one is opened too, but never joins the tree."""
 
-    def __init__(self, hidden_selectors: set[str]) -> None:
-        self.stack = [Element("body")]
+    def __init__(self, sheet: StyleSheet) -> None:
+        self.stack = [Element("body", names=frozenset({"html", "body"}))]
         self._open: Counter[str] = Counter()
-        self._hidden_selectors = hidden_selectors
+        self._sheet = sheet
 
     def text(self, content: str) -> None:
         if self.stack[-1].shows_text and not self._is_folded(""):
             self.stack[-1].children.append(content)
 
     def start(self, tag: str, source: str = "") -> None:
+        found = reversed(_ATTRIBUTE.findall(source))
+        attributes = {name.lower(): "".join(values) for name, *values in found}
+        element = Element(tag, attributes, names=self._sheet.names(tag, attributes))
         # All that a head may hold is hidden by its own rule, so one root stands for all three.
-        if tag in ("html", "head", "body") or tag in _TABLE_PARTS and not self._open["table"]:
+        if tag in ("html", "head", "body"):
+            self.stack[0].names |= element.names if tag != "head" else set()
+            return
+        if tag in _TABLE_PARTS and not self._open["table"]:
             return
         self._imply_tags(tag)
         if len(self.stack) >= MAX_DEPTH:
             self._close_from(MAX_DEPTH - 1)
-        found = reversed(_ATTRIBUTE.findall(source))
-        attributes = {name.lower(): "".join(values) for name, *values in found}
-        visibility = _VISIBILITY.search(attributes.get("style", ""))
-        shows_text = visibility[1].lower() == "visible" if visibility else self.stack[-1].shows_text
-        element = Element(tag, attributes, shows_text)
+        if element.names or "style" in attributes:
+            path = [*(ancestor.names for ancestor in self.stack), element.names]
+            element.style = self._sheet.style(path[:1] + path, attributes.get("style", ""))
+        inherited = self.stack[-1].shows_text
+        element.shows_text = _SHOWS_TEXT.get(element.style.get("visibility"), inherited)
         if not self._is_hidden(element) and not self._is_folded(tag):
             self.stack[-1].children.append(element)
-        is_foreign = tag in ("math", "svg") or self._open["math"] or self._open["svg"]
+        is_foreign = tag in _FOREIGN or self._open["math"] or self._open["svg"]
         if tag not in _VOID and not (is_foreign and source.endswith("/")):
             self.stack.append(element)
             self._open[tag] += 1
@@ -202,9 +205,4 @@ class _TreeBuilder:
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN or tag == "dialog" and "open" not in attributes:
             return True
-        if "display" in (style := attributes.get("style", "").lower()):
-            return bool(_DISPLAY_NONE.search(style))
-        names = [f".{name}" for name in attributes.get("class", "").split()]
-        names += [f"#{name}" for name in attributes.get("id", "").split()]
-        selectors = [tag, *names, *[tag + name for name in names]]
-        return "hidden" in attributes or not self._hidden_selectors.isdisjoint(selectors)
+        return element.style.get("display", "none" if "hidden" in attributes else "") == "none"
