@@ -35,7 +35,7 @@ class Training:
     """How a model is fitted.
 
     Attributes:
-        max_labels: The most labels that are used, drawn evenly by a hash of the id. Together
+        max_labels: The most labels and labelled texts that are used, drawn by a hash. Together
             with ``max_terms`` it bounds the matrix that is collected for the fit.
         max_terms: The most terms of a model.
         min_evidence: The likelihood-ratio statistic that a term needs to be considered.
@@ -109,7 +109,7 @@ def fit_severity(
 
     telling = _telling_terms(examples.rows, examples.figures["toxic"] / examples.count, training)
     terms = tuple(telling["term"].to_pylist())
-    design, grades = _collect_design(examples.rows, terms)
+    design, grades = _collect_design(examples.rows, terms, training.max_labels)
     if training.severe_dose and grades.max() > 0:
         doses, highest = design.times(telling["is_toxic"].to_numpy()), grades == grades.max()
         grades = grades + (highest & (doses > training.severe_dose * np.median(doses[highest])))
@@ -170,8 +170,13 @@ def _telling_terms(examples: DataFrame, toxic_share: float, training: Training)
     return strong.orderBy(F.desc("evidence"), "term").limit(training.max_terms).toArrow()
 
 
-def _collect_design(examples: DataFrame, terms: tuple[str, ...]) -> tuple[Design, np.ndarray]:
-    """The examples' term values and grades, in an order that no partitioning changes."""
+def _collect_design(
+    examples: DataFrame, terms: tuple[str, ...], most: int
+) -> tuple[Design, np.ndarray]:
+    """The examples' term values and grades, in an order that no partitioning changes.
+
+    One label may name any number of texts that share its id, so the bound applies here as well.
+    """
 
     def cells(texts: pa.Array) -> pa.Array:
         design = _design(texts, terms)
@@ -181,8 +186,8 @@ def _collect_design(examples: DataFrame, terms: tuple[str, ...]) -> tuple[Design
         return pa.ListArray.from_arrays(offsets, entries)
 
     vectors = text_function(cells, "array<struct<term int, value float>>")("text").alias("cells")
-    table = examples.select(F.xxhash64("text", "grade").alias("order"), "grade", vectors).toArrow()
-    table = table.sort_by("order")
+    valued = examples.select(F.xxhash64("text", "grade").alias("order"), "grade", vectors)
+    table = valued.orderBy("order").limit(most).toArrow()
     lists = table["cells"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     rows = pc.list_parent_indices(lists).to_numpy()

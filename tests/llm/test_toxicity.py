@@ -94,3 +94,17 @@ def test_the_job_scores_every_document(spark, odd_corpus):
     assert len(rows) == read_documents(spark, odd_corpus).count()
     assert all(0 <= row.toxic_probability <= row.severity + 1e-12 <= 2.001 for row in rows)
     assert 0 < sum(row.toxic for row in rows) < len(rows) / 4
+
+
+def test_one_id_on_many_texts_cannot_outgrow_the_bound(spark, monkeypatch):
+    heights = []
+
+    def recording(design, ranks, lasso):
+        heights.append(design.shape[0])
+        return fit_ordinal(design, ranks, lasso)
+
+    monkeypatch.setattr("corpuslens.llm.toxicity.fit_ordinal", recording)
+    texts = [(number % 2, prose(number, 10)) for number in range(300)]
+    labels = table(spark, [(0, 0), (1, 1)], "doc_id long, grade int")
+    fit_severity(table(spark, texts, "doc_id long, text string"), labels, Training(max_labels=40))
+    assert heights == [40]
