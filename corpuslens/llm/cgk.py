@@ -35,17 +35,20 @@ class WindowHasher:
         """The fewest walks under which that share of windows keep a key after ``edits`` edits.
 
         The known bounds on the embedding are far too loose for this, so the share is measured
-        on random windows with random insertions, deletions and substitutions.
+        on random windows. It must be reached both when the edits are scattered like typos and
+        when they come in one run, as where a word is added, left out or replaced.
         """
         random = np.random.default_rng([seed % 2**64, window])
         originals = random.integers(_SYMBOLS, size=(_TRIALS, window + edits), dtype=np.uint8)
-        data = np.concatenate([originals, _edited(random, originals, edits)]).ravel()
-        pairs = _symbol_pairs(data, np.arange(2 * _TRIALS) * (window + edits), window)
-        found = np.zeros(_TRIALS, bool)
+        scattered = _edited(random, originals, runs=edits, length=1)
+        together = _edited(random, originals, runs=1, length=edits)
+        data = np.concatenate([originals, scattered, together]).ravel()
+        pairs = _symbol_pairs(data, np.arange(3 * _TRIALS) * (window + edits), window)
+        found = np.zeros((2, _TRIALS), bool)
         for walk in range(_MAX_WALKS):
-            keys = _walk(_transitions(window, seed, walk), pairs)
-            found |= keys[:_TRIALS] == keys[_TRIALS:]
-            if found.mean() >= recall:
+            keys = _walk(_transitions(window, seed, walk), pairs).reshape(3, _TRIALS)
+            found |= keys[1:] == keys[0]
+            if found.mean(axis=1).min() >= recall:
                 return cls(window, walk + 1, seed)
         raise ValueError(f"Recall {recall} is out of reach with {edits} edits in {window} bytes")
 
@@ -123,14 +126,14 @@ def _walk(transitions: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return states >> _STATE_BITS
 
 
-def _edited(random: np.random.Generator, rows: np.ndarray, edits: int) -> np.ndarray:
-    """The rows after that many edits each. Their ends, which shift, are of no use."""
+def _edited(random: np.random.Generator, rows: np.ndarray, runs: int, length: int) -> np.ndarray:
+    """The rows after some runs of like edits each. Their ends, which shift, are of no use."""
     columns = np.arange(rows.shape[1])
-    for _ in range(edits):
-        place = random.integers(rows.shape[1] - edits, size=(len(rows), 1))
-        shift = random.integers(-1, 2, size=(len(rows), 1))
-        source = np.clip(columns + shift * (columns >= place), 0, columns[-1])
-        fresh = random.integers(_SYMBOLS, size=(len(rows), 1), dtype=np.uint8)
+    for _ in range(runs):
+        past = columns - random.integers(rows.shape[1] - runs * length, size=(len(rows), 1))
+        shift = random.integers(-1, 2, size=(len(rows), 1)) * length
+        source = np.clip(columns + shift * (past >= 0), 0, columns[-1])
+        fresh = random.integers(_SYMBOLS, size=rows.shape, dtype=np.uint8)
         shifted = np.take_along_axis(rows, source, axis=1)
-        rows = np.where((columns == place) & (shift < 1), fresh, shifted)
+        rows = np.where((past >= 0) & (past < length) & (shift < 1), fresh, shifted)
     return rows

@@ -18,6 +18,8 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,10 @@ from corpuslens.llm.rows import pack, text_digest, unpack
 from corpuslens.operators.joins import lookup
 from corpuslens.workspace import Measured, measure
 
-# Window sizes in bytes. An item takes the largest that fits it; a long one spans several.
-WINDOWS = (12, 24, 48, 96, 192)
-_STRIDES_PER_WINDOW = 3
+# Window sizes and their strides in bytes. An item takes the largest pair that fits it. A long one
+# spans several windows, as the walks needed grow quickly with the edits that one window must bear.
+STRIDES = {12: 4, 24: 12, 48: 24, 96: 48, 192: 96}
+_SHORTEST_WINDOWED = min(map(sum, STRIDES.items()))
 
 _FILTER_BITS_PER_KEY = 256
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
@@ -64,7 +67,8 @@ def find_leaks(
     """Add ``leaks``: the ``item_id`` and ``edits`` of each benchmark item found in ``text``.
 
     Case, punctuation and spacing are ignored on both sides. Null and empty texts have no leaks.
-    Items that are null or shorter than 16 bytes would match by chance and are not looked for.
+    Null and empty items match nothing. An item shorter than 16 bytes would turn up inside texts
+    by chance, so it leaks only where it is the whole text.
     Items with equal texts are each reported, an id only once, and a null id as null.
 
     Neither side has to be small. Only a bit filter of the items' keys goes to every executor,
@@ -100,7 +104,7 @@ def _sized_items(benchmark: DataFrame) -> DataFrame:
     content = text_function(normalise, "string")("text").alias("content")
     items = benchmark.select(F.col("item_id").cast("long"), content).distinct()
     size = F.octet_length("content")
-    fitting = [F.when(size >= w + w // _STRIDES_PER_WINDOW, w) for w in WINDOWS]
+    fitting = [F.when(size >= window + stride, window) for window, stride in STRIDES.items()]
     return items.withColumns({"item": text_digest("content"), "window": F.greatest(*fitting)})
 
 
@@ -121,6 +125,14 @@ def _keys(
         yield keys, owners[part], positions[part]
 
 
+def _short_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One key for each whole text that is too short for windows, and the indexes of these texts."""
+    sizes = pc.binary_length(texts).to_numpy()
+    owners = np.flatnonzero((sizes > 0) & (sizes < _SHORTEST_WINDOWED))
+    digests = map(xxhash.xxh64_digest, texts.take(owners).cast(pa.binary()).to_pylist())
+    return np.frombuffer(b"".join(digests), np.int64), owners
+
+
 def _item_keys(items: DataFrame, hashers: Sequence[WindowHasher]) -> DataFrame:
     """Each ``key`` of each distinct ``item``, with the ``first`` and ``last`` offset that give it.
 
@@ -128,13 +140,15 @@ def _item_keys(items: DataFrame, hashers: Sequence[WindowHasher]) -> DataFrame:
     """
 
     def index(contents: pa.Array, digests: pa.Array, windows: pa.Array) -> Iterator[dict]:
+        keys, owners = _short_keys(contents)
+        yield {"key": keys, "item": digests.take(owners), "offset": np.zeros_like(owners)}
         for hasher in hashers:
             own = np.flatnonzero(windows.to_numpy() == hasher.window)
             for keys, owners, offsets in _keys(contents.take(own), hasher, stride=1):
                 places = {"item": digests.take(own[owners]), "offset": offsets}
                 yield from ({"key": walk, **places} for walk in keys)
 
-    distinct = items.select("content", "item", "window").dropna().distinct()
+    distinct = items.select("content", "item", "window").fillna(0, "window").distinct()
     keys = map_texts(distinct, index, "key long, item binary, offset long").groupBy("key", "item")
     return keys.agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
 
@@ -145,9 +159,12 @@ def _window_keys(docs: DataFrame, hashers: Sequence[WindowHasher], index: Measur
 
     def probe(texts: pa.Array, digests: pa.Array) -> Iterator[dict]:
         plain = normalise(texts)
+        keys, owners = _short_keys(plain)
+        short = _passing(known.value, keys)
+        places = {"digest": digests.take(owners[short]), "position": np.zeros_like(short)}
+        yield {"key": keys[short], **places}
         for hasher in hashers:
-            stride = hasher.window // _STRIDES_PER_WINDOW
-            for keys, owners, positions in _keys(plain, hasher, stride):
+            for keys, owners, positions in _keys(plain, hasher, STRIDES[hasher.window]):
                 passed = [_passing(known.value, walk) for walk in keys]
                 found, windows = np.hstack(list(map(np.take, keys, passed))), np.hstack(passed)
                 places = {"digest": digests.take(owners[windows]), "position": positions[windows]}

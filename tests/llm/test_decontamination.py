@@ -108,6 +108,24 @@ def test_odd_rows_on_both_sides(spark, either_limits):
     assert_clashes_survive(found)
 
 
+def test_a_short_item_leaks_only_as_a_whole_text(spark, either_limits):
+    benchmark = table(spark, [(1, "Who won?"), (2, "?"), (3, "fifteen bytes x")], ITEMS)
+    texts = ["WHO  won", "he who won", "who", "!", None, "Fifteen bytes, x."]
+    rows = by_id(find_leaks(documents(spark, texts), benchmark))
+    assert [list(map(tuple, row.leaks)) for row in rows] == [[(1, 0)], [], [], [], [], [(3, 0)]]
+
+
+def test_copies_with_a_word_replaced_added_or_left_out_are_found(spark):
+    chance, items, texts = random.Random(5), [prose(number, 45) for number in range(40)], []
+    for number, words in enumerate(map(str.split, items * 6)):
+        place, kind = chance.randrange(len(words)), number % 3
+        words[place : place + (kind < 2)] = ["other"] * (kind > 0)
+        texts.append(" ".join([prose(500 + number, number % 30), *words]))
+    rows = by_id(find_leaks(documents(spark, texts), table(spark, enumerate(items), ITEMS)))
+    found = [[leak.item_id for leak in row.leaks] == [row.doc_id % 40] for row in rows]
+    assert np.mean(found) >= Decontamination().target_recall
+
+
 def test_a_long_repetitive_item_in_a_long_repetitive_text(spark):
     docs = documents(spark, ["la " * 50_000, "la " * 3000 + "lo " + "la " * 6999, "la " * 500])
     rows = by_id(find_leaks(docs, table(spark, [(1, "la " * 10_000)], ITEMS)))
