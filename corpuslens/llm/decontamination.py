@@ -32,7 +32,7 @@ from corpuslens.workspace import Measured, measure
 
 # Window sizes and their strides in bytes. An item takes the largest pair that fits it. A long one
 # spans several windows, as the walks needed grow quickly with the edits that one window must bear.
-STRIDES = {12: 4, 24: 12, 48: 24, 96: 48, 192: 96}
+STRIDES = {12: 4, 32: 16, 64: 32, 128: 64}
 _SHORTEST_WINDOWED = min(map(sum, STRIDES.items()))
 
 _FILTER_BITS_PER_KEY = 256
