@@ -66,12 +66,11 @@ def sanitise(docs: DataFrame, settings: Disclosure = Disclosure()) -> DataFrame:
 
     A span has a ``kind``, that of an identifier or ``term``, and a ``start`` and exclusive ``end``
     in code points. Spans are sorted by start, and identifiers may overlap one another.
-    Identifiers become their kind in brackets. A term that reveals an identifier near it is
-    sanitised throughout that text. A text without identifiers, or a null one, stays as it is.
+    Identifiers become their kind in brackets. A term that reveals any identifier is sanitised in
+    every text that holds it, with or without the identifier. A null text stays as it is.
     """
-    contexts = _contexts(docs, settings)
-    risky = _revealing(docs, contexts, settings).select("entity", "term")
-    exposed = lookup(_pairs(contexts), risky, ["entity", "term"], "left_semi")
+    risky = _revealing(docs, _contexts(docs, settings), settings).select("term").distinct()
+    exposed = lookup(_term_uses(docs, settings.stem_length), risky, ["term"], "left_semi")
     terms = exposed.groupBy("digest").agg(F.collect_set("term").alias("terms"))
     joined = lookup(pack(docs, digest=text_digest("text")), terms, ["digest"], "left")
     done = joined.withColumn("result", _rewritten(F.col("row.text"), F.col("terms"), settings))
@@ -131,9 +130,21 @@ def _term_counts(docs: DataFrame, stem_length: int) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("rows").alias("with_term"))
 
 
+def _term_uses(docs: DataFrame, stem_length: int) -> DataFrame:
+    """Each text's ``digest`` with every distinct ``term`` and stem in it."""
+
+    def extract(texts: pa.Array, digests: pa.Array) -> Iterator[dict]:
+        terms = Tokens.words(normalise(texts)).distinct()
+        for kind in (terms, terms.stems(stem_length).distinct()):
+            yield {"digest": digests.take(kind.owners), "term": kind.vocabulary.take(kind.codes)}
+
+    texts = docs.select("text", text_digest("text").alias("digest"))
+    return map_texts(texts, extract, "digest binary, term string")
+
+
 def _free_terms(text: pa.Scalar, identifiers: list[Span]) -> list["regex.Match"]:
     """The terms, in lower case, that touch no identifier."""
-    covered = bytearray(max(span.end for span in identifiers))
+    covered = bytearray(max((span.end for span in identifiers), default=0))
     for span in identifiers:
         covered[span.start : span.end] = b"\x01" * (span.end - span.start)
     # Unlike Python's, Arrow's lower case maps each character to one, so positions hold.
@@ -161,9 +172,9 @@ def _rewritten(text: Column, risky_terms: Column, settings: Disclosure) -> Colum
     """A struct of the text's ``spans`` and, if there are any, the ``changed`` text."""
 
     def rewrite(texts: pa.Array, risky: pa.Array) -> pa.Array:
-        results = [([], None)] * len(texts)
-        for index, spans in find_identifiers(texts).items():
-            forms = set(risky[index].as_py() or ())
+        results, identifiers = [([], None)] * len(texts), find_identifiers(texts)
+        for index in {*identifiers, *pc.indices_nonzero(risky.is_valid()).tolist()}:
+            spans, forms = identifiers.get(index, []), set(risky[index].as_py() or ())
             results[index] = _rewrite(texts[index], spans, forms, settings.stem_length)
         return pa.array(results, _RESULT)
 
