@@ -11,7 +11,6 @@ which is 1 if the term pins the entity down and 0 if they are unrelated (Sanchez
 it, and is removed if not.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,14 +39,12 @@ class Disclosure:
 
     Attributes:
         threshold: The share of the identifier's information from which a term is sanitised.
-        context_terms: A term goes with an identifier if it is among this many on either side.
         min_texts: The fewest different texts in which the two must go together. With 1, a
             surname seen only once is caught, along with other words that are just as rare.
         stem_length: The characters that a generalised term keeps.
     """
 
     threshold: float = 0.9
-    context_terms: int = 20
     min_texts: int = 1
     stem_length: int = 3
 
@@ -55,10 +52,12 @@ class Disclosure:
 def revealing_terms(docs: DataFrame, settings: Disclosure = Disclosure()) -> DataFrame:
     """Each ``entity`` with the terms and stems above the threshold, and their ``disclosure``.
 
-    Probabilities are shares of all rows of ``docs``. An entity is written ``kind:value``, and a
-    stem ends in a star.
+    Probabilities are shares of all rows of ``docs``. A term goes with every identifier of its text,
+    however far apart they stand, and the parts of an identifier are no terms. An entity is written
+    ``kind:value``, and a stem ends in a star.
     """
-    return _revealing(docs, _contexts(docs, settings), settings)
+    contexts = _contexts(docs, settings)
+    return _revealing(docs, contexts, _entities(contexts), settings)
 
 
 def sanitise(docs: DataFrame, settings: Disclosure = Disclosure()) -> DataFrame:
@@ -69,7 +68,13 @@ def sanitise(docs: DataFrame, settings: Disclosure = Disclosure()) -> DataFrame:
     Identifiers become their kind in brackets. A term that reveals any identifier is sanitised in
     every text that holds it, with or without the identifier. A null text stays as it is.
     """
-    risky = _revealing(docs, _contexts(docs, settings), settings).select("term").distinct()
+    contexts = _contexts(docs, settings)
+    # Entities confined to the same text are revealed by the same terms, so one stands for all.
+    # A long list of names and addresses would otherwise pair each name with each address.
+    recurring = F.when(F.isnull("only_text"), F.col("entity")).alias("recurring")
+    alike = _entities(contexts).groupBy("only_text", recurring, "with_entity")
+    entities = alike.agg(F.min("entity").alias("entity"))
+    risky = _revealing(docs, contexts, entities, settings).select("term").distinct()
     exposed = lookup(_term_uses(docs, settings.stem_length), risky, ["term"], "left_semi")
     terms = exposed.groupBy("digest").agg(F.collect_set("term").alias("terms"))
     joined = lookup(pack(docs, digest=text_digest("text")), terms, ["digest"], "left")
@@ -79,50 +84,59 @@ def sanitise(docs: DataFrame, settings: Disclosure = Disclosure()) -> DataFrame:
 
 
 def _contexts(docs: DataFrame, settings: Disclosure) -> DataFrame:
-    """For each distinct text and ``entity`` in it, the ``terms`` nearby and the text's ``rows``."""
+    """For each distinct text with identifiers, its ``entities``, ``terms`` and ``rows``."""
 
     def extract(texts: pa.Array, digests: pa.Array) -> Iterator[dict]:
-        found = [
-            (index, entity, sorted(terms))
-            for index, spans in find_identifiers(texts).items()
-            for entity, terms in _nearby_terms(texts[index], spans, settings).items()
-        ]
-        if found:
-            indexes, entities, terms = map(list, zip(*found))
-            lists = pa.array(terms, pa.list_(pa.string()))
-            yield {"digest": digests.take(indexes), "entity": entities, "terms": lists}
+        if found := find_identifiers(texts):
+            contents = (_context(texts[index], spans, settings) for index, spans in found.items())
+            entities, terms = (pa.array(lists, pa.list_(pa.string())) for lists in zip(*contents))
+            yield {"digest": digests.take(list(found)), "entities": entities, "terms": terms}
 
     texts = docs.select("text", text_digest("text").alias("digest"))
-    mentions = map_texts(texts, extract, "digest binary, entity string, terms array<string>")
-    return checkpoint(mentions.groupBy("digest", "entity", "terms").agg(F.count("*").alias("rows")))
+    copies = map_texts(texts, extract, "digest binary, entities array<string>, terms array<string>")
+    return checkpoint(copies.groupBy(*copies.columns).agg(F.count("*").alias("rows")))
 
 
-def _pairs(contexts: DataFrame) -> DataFrame:
-    return contexts.withColumn("term", F.explode("terms")).drop("terms")
+def _entities(contexts: DataFrame) -> DataFrame:
+    """Each ``entity``, the rows ``with_entity``, and the digest of its ``only_text`` or null."""
+    mentions = contexts.select("digest", "rows", F.explode("entities").alias("entity"))
+    only_text = F.when(F.count("*") == 1, F.min("digest")).alias("only_text")
+    return mentions.groupBy("entity").agg(F.sum("rows").alias("with_entity"), only_text)
 
 
-def _revealing(docs: DataFrame, contexts: DataFrame, settings: Disclosure) -> DataFrame:
-    together = _pairs(contexts).groupBy("entity", "term")
-    together = together.agg(F.sum("rows").alias("both"), F.count("*").alias("texts"))
-    supported = checkpoint(together.where(F.col("texts") >= settings.min_texts))
-    entities = contexts.groupBy("entity").agg(F.sum("rows").alias("with_entity"))
-    counted = supported
-    for key, counts in (("entity", entities), ("term", _term_counts(docs, settings.stem_length))):
-        wanted = counts.join(supported.select(key).distinct(), key)
-        counted = lookup(counted, wanted, [key])
-
+def _revealing(
+    docs: DataFrame, contexts: DataFrame, entities: DataFrame, settings: Disclosure
+) -> DataFrame:
     information = F.log(docs.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("both") / F.col("with_term"))
-    # An identifier in every row carries no information, so nothing can disclose it.
-    rated = counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
+
+    def disclosure(both: Column) -> Column:
+        # An identifier in every row carries no information, so nothing can disclose it.
+        return F.try_divide(information + F.log(both / F.col("with_term")), information)
+
+    mentions = contexts.select("digest", F.explode("entities").alias("entity"))
+    mentions = lookup(mentions, entities.select("entity", "with_entity"), ["entity"])
+    uses = contexts.select("digest", "rows", F.explode("terms").alias("term"))
+    counts = _term_counts(docs, settings.stem_length).join(uses.select("term").distinct(), "term")
+    pairs = lookup(lookup(uses, counts, ["term"]), mentions, ["digest"])
+
+    # Two share at most the rows of the rarer one, which rules out most pairs before the shuffle.
+    possible = pairs.where(disclosure(F.least("with_entity", "with_term")) >= settings.threshold)
+    together = possible.groupBy("entity", "term", "with_entity", "with_term")
+    together = together.agg(F.sum("rows").alias("both"), F.count("*").alias("texts"))
+    supported = together.where(F.col("texts") >= settings.min_texts)
+    rated = supported.select("entity", "term", disclosure(F.col("both")).alias("disclosure"))
     return rated.where(F.col("disclosure") >= settings.threshold)
 
 
 def _term_counts(docs: DataFrame, stem_length: int) -> DataFrame:
-    """The number of rows ``with_term``, for every term and stem of the corpus."""
+    """The number of rows ``with_term`` outside their identifiers, for every term and stem."""
 
     def count(texts: pa.Array) -> Iterator[dict]:
-        terms = Tokens.words(normalise(texts)).distinct()
+        found = find_identifiers(texts)
+        free = [" ".join(term[0] for term in _free_terms(texts[n], found[n])) for n in found]
+        others = texts.filter(pa.array([n not in found for n in range(len(texts))], pa.bool_()))
+        plain = pa.concat_arrays([normalise(others), pa.array(free, pa.string())])
+        terms = Tokens.words(plain).distinct()
         for kind in (terms, terms.stems(stem_length).distinct()):
             yield {"term": kind.vocabulary, "rows": kind.per_entry()}
 
@@ -156,16 +170,15 @@ def _stem(term: str, length: int) -> str | None:
     return f"{term[:length]}*" if len(term) > length else None
 
 
-def _nearby_terms(text: pa.Scalar, spans: list[Span], settings: Disclosure) -> dict[str, set[str]]:
-    content, terms, reach = text.as_py(), _free_terms(text, spans), settings.context_terms
-    starts, nearby = [term.start() for term in terms], {}
-    for span in spans:
-        after = bisect_left(starts, span.start)
-        near = terms[max(after - reach, 0) : after + reach]
-        forms = {form for term in near for form in (term[0], _stem(term[0], settings.stem_length))}
-        entity = f"{span.kind}:{IDENTIFIERS[span.kind].canonical(content[span.start : span.end])}"
-        nearby.setdefault(entity, set()).update(forms - {None})
-    return nearby
+def _context(text: pa.Scalar, spans: list[Span], settings: Disclosure) -> tuple[list, list]:
+    """The text's distinct entities, and its distinct terms and stems."""
+    content, terms = text.as_py(), {term[0] for term in _free_terms(text, spans)}
+    stems = {_stem(term, settings.stem_length) for term in terms} - {None}
+    entities = {
+        f"{span.kind}:{IDENTIFIERS[span.kind].canonical(content[span.start : span.end])}"
+        for span in spans
+    }
+    return sorted(entities), sorted(terms | stems)
 
 
 def _rewritten(text: Column, risky_terms: Column, settings: Disclosure) -> Column:
