@@ -1,9 +1,9 @@
 """Locality-sensitive keys for edit distance: sampled CGK walks over many windows at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from math import ceil
+from functools import cached_property, lru_cache
+from math import ceil, sqrt
 
 import numpy as np
 
@@ -11,12 +11,15 @@ import numpy as np
 _SYMBOLS = 16
 _PAIRS = _SYMBOLS**2
 
-# Sampled places per key. Each tells about three bits of ordinary text.
-_SAMPLES = 12
+# Sampled places per key, and no more than the window has bytes. Each tells two or three bits.
+_SAMPLES = 16
 
 # A walk's state holds its step above eight spare bits, and its key above these.
 _STATE_BITS = 20
 
+# How far an insertion, a replacement and a deletion move the rest of a string to the left.
+_SHIFTS = (-1, 0, 1)
+
 _MAX_WALKS = 256
 _TRIALS = 2000
 _WINDOWS_AT_ONCE = 2**14
@@ -31,32 +34,39 @@ class WindowHasher:
     seed: int = 0
 
     @classmethod
-    def for_recall(cls, window: int, edits: int, recall: float, seed: int = 0) -> "WindowHasher":
-        """The fewest walks under which that share of windows keep a key after ``edits`` edits.
+    def for_recall(
+        cls, window: int, edits: int, recall: float, seed: int = 0, length: int | None = None
+    ) -> "WindowHasher":
+        """The fewest walks under which that share of strings keep a key after ``edits`` edits.
 
+        A string has ``length`` bytes, by default one window, and is keyed at every offset.
         The known bounds on the embedding are far too loose for this, so the share is measured
-        on random windows. It must be reached both when the edits are scattered like typos and
-        when they come in one run, as where a word is added, left out or replaced.
+        on random strings. It must be reached, by two standard errors, when the edits are scattered
+        like typos, when they come in one run as where words are replaced, and when edits of any
+        one kind are spaced evenly, which leaves no window untouched.
         """
-        random = np.random.default_rng([seed % 2**64, window])
-        originals = random.integers(_SYMBOLS, size=(_TRIALS, window + edits), dtype=np.uint8)
-        scattered = _edited(random, originals, runs=edits, length=1)
-        together = _edited(random, originals, runs=1, length=edits)
-        data = np.concatenate([originals, scattered, together]).ravel()
-        pairs = _symbol_pairs(data, np.arange(3 * _TRIALS) * (window + edits), window)
-        found = np.zeros((2, _TRIALS), bool)
+        random, length = np.random.default_rng([seed % 2**64, window]), length or window
+        originals = random.integers(_SYMBOLS, size=(_TRIALS, length + edits), dtype=np.uint8)
+        scattered = _edited(random, originals, random.random((edits, _TRIALS)), length=1)
+        together = _edited(random, originals, random.random((1, _TRIALS)), length=edits)
+        steps = (np.arange(edits)[::-1, None] + random.random(_TRIALS)) / max(edits, 1)
+        even = [_edited(random, originals, steps, length=1, shifts=[shift]) for shift in _SHIFTS]
+        copies = np.stack([scattered, together, *even])
+        found = np.zeros(copies.shape[:2], bool)
         for walk in range(_MAX_WALKS):
-            keys = _walk(_transitions(window, seed, walk), pairs).reshape(3, _TRIALS)
-            found |= keys[1:] == keys[0]
-            if found.mean(axis=1).min() >= recall:
+            kinds, trials = np.nonzero(~found)
+            missed = originals[trials, :length], copies[kinds, trials, :length]
+            found[kinds, trials] = _share_a_key(_transitions(window, seed, walk), window, *missed)
+            share = found.mean(axis=1).min()
+            if share - 2 * sqrt(share * (1 - share) / _TRIALS) >= recall:
                 return cls(window, walk + 1, seed)
-        raise ValueError(f"Recall {recall} is out of reach with {edits} edits in {window} bytes")
+        raise ValueError(f"Recall {recall} is out of reach with {edits} edits in {length} bytes")
 
     def keys(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """For one part of ``starts`` after another, the keys of those windows, a row per walk."""
         cuts = np.linspace(0, len(starts), ceil(len(starts) / _WINDOWS_AT_ONCE) + 1).astype(int)
         for part in map(slice, cuts, cuts[1:]):
-            pairs = _symbol_pairs(data, starts[part], self.window)
+            pairs = _symbol_pairs(data, starts[part], self.window).astype(np.int64)
             yield part, np.stack([_walk(table, pairs) for table in self._tables])
 
     @cached_property
@@ -72,10 +82,11 @@ def draw_walk(window: int, seed: int, walk: int) -> tuple[np.ndarray, np.ndarray
     """
     random, steps = np.random.default_rng([seed % 2**64, window, walk]), 2 * window
     moves = random.integers(2, size=(steps, _SYMBOLS)).astype(bool)
-    bounds = np.linspace(0, steps, _SAMPLES + 1).astype(int)
+    samples = min(window, _SAMPLES)
+    bounds = np.linspace(0, steps, samples + 1).astype(int)
     addends = np.zeros((steps, _SYMBOLS), np.int64)
-    sampled, largest = random.integers(bounds[:-1], bounds[1:]), 2 ** (63 - _STATE_BITS) // _SAMPLES
-    addends[sampled] = random.integers(largest, size=(_SAMPLES, _SYMBOLS))
+    sampled, largest = random.integers(bounds[:-1], bounds[1:]), 2 ** (63 - _STATE_BITS) // samples
+    addends[sampled] = random.integers(largest, size=(samples, _SYMBOLS))
     return moves, addends
 
 
@@ -83,9 +94,7 @@ def substring_distance(pattern: bytes, text: bytes) -> int:
     """The fewest edits that turn the pattern into a part of the text (Myers, 1999)."""
     if pattern in text:
         return 0
-    places = [0] * 256
-    for index, byte in enumerate(pattern):
-        places[byte] |= 1 << index
+    places = _places(pattern)
     last, rising, falling = len(pattern) - 1, (1 << len(pattern)) - 1, 0
     every, best, distance = rising, len(pattern), len(pattern)
     for byte in text:
@@ -98,6 +107,27 @@ def substring_distance(pattern: bytes, text: bytes) -> int:
     return best
 
 
+def unmatched_bytes(pattern: bytes, text: bytes) -> int:
+    """The pattern's bytes outside a longest subsequence that it shares with the text.
+
+    Each takes an edit, so this is a quick lower bound on ``substring_distance``.
+    """
+    every = unmatched = (1 << len(pattern)) - 1
+    for equal in map(_places(pattern).__getitem__, text):
+        matched = unmatched & equal
+        unmatched = (unmatched + matched | unmatched - matched) & every
+    return unmatched.bit_count()
+
+
+@lru_cache(maxsize=256)
+def _places(pattern: bytes) -> list[int]:
+    """For each byte value, the places in the pattern that hold it, as bits."""
+    places = [0] * 256
+    for index, byte in enumerate(pattern):
+        places[byte] |= 1 << index
+    return places
+
+
 def _transitions(window: int, seed: int, walk: int) -> np.ndarray:
     """What reading two symbols adds to a state, by its step and the pair."""
     moves, addends = draw_walk(window, seed, walk)
@@ -126,12 +156,37 @@ def _walk(transitions: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return states >> _STATE_BITS
 
 
-def _edited(random: np.random.Generator, rows: np.ndarray, runs: int, length: int) -> np.ndarray:
-    """The rows after some runs of like edits each. Their ends, which shift, are of no use."""
+def _share_a_key(
+    transitions: np.ndarray, window: int, originals: np.ndarray, copies: np.ndarray
+) -> np.ndarray:
+    """For each row, whether any window of the copy has the key of any window of the original."""
+    rows, length = originals.shape
+    numbers = np.arange(rows)[:, None]
+    starts = (numbers * length + np.arange(length - window + 1)).ravel()
+    known, probed = (
+        _walk(transitions, _symbol_pairs(side.ravel(), starts, window)).reshape(rows, -1)
+        | numbers << 63 - _STATE_BITS
+        for side in (originals, copies)
+    )
+    known = np.sort(known).ravel()
+    return (known.take(np.searchsorted(known, probed), mode="clip") == probed).any(axis=1)
+
+
+def _edited(
+    random: np.random.Generator,
+    rows: np.ndarray,
+    places: np.ndarray,
+    length: int,
+    shifts: Sequence[int] = _SHIFTS,
+) -> np.ndarray:
+    """The rows after some runs of like edits each. Their ends, which shift, are of no use.
+
+    ``places`` tells by run and row how far into the row, from 0 to 1, the run starts.
+    """
     columns = np.arange(rows.shape[1])
-    for _ in range(runs):
-        past = columns - random.integers(rows.shape[1] - runs * length, size=(len(rows), 1))
-        shift = random.integers(-1, 2, size=(len(rows), 1)) * length
+    for place in places:
+        past = columns - (place[:, None] * (rows.shape[1] - len(places) * length)).astype(int)
+        shift = random.choice(shifts, size=(len(rows), 1)) * length
         source = np.clip(columns + shift * (past >= 0), 0, columns[-1])
         fresh = random.integers(_SYMBOLS, size=rows.shape, dtype=np.uint8)
         shifted = np.take_along_axis(rows, source, axis=1)

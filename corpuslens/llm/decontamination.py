@@ -6,14 +6,15 @@ strings fall back into step soon after each edit, so a small edit distance becom
 distance (Chakraborty, Goldenberg and Koucky, 2016). Sampling a few places of the embedding then
 gives a locality-sensitive key (Zhang and Zhang, "EmbedJoin", 2017).
 
-Items are classed by length, and each class has a window that fits into its items together with
-one stride. Items are keyed at every offset and documents at every stride, so any copy of an item
-holds a window that lines up with one of the item's. Equal keys name candidates, and the edit
-distance of the whole item to the text around the window decides.
+Items are classed by length. Each class has a window, and as many walks as its shortest items need
+to keep a key after all the edits that are accepted. Items and documents are keyed at every offset,
+so it does not matter where a copy starts. Equal keys name candidates, and the edit distance of the
+whole item to the text around the window decides.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 from math import ceil
 
 import numpy as np
@@ -25,17 +26,21 @@ from pyspark.sql import functions as F
 
 from corpuslens.limits import BROADCAST_BYTES
 from corpuslens.llm.batches import map_texts, normalise, text_bytes, text_function
-from corpuslens.llm.cgk import WindowHasher, substring_distance
+from corpuslens.llm.cgk import WindowHasher, substring_distance, unmatched_bytes
 from corpuslens.llm.rows import pack, text_digest, unpack
 from corpuslens.operators.joins import lookup
 from corpuslens.workspace import Measured, measure
 
-# Window sizes and their strides in bytes. An item takes the largest pair that fits it. A long one
-# spans several windows, as the walks needed grow quickly with the edits that one window must bear.
-STRIDES = {12: 4, 32: 16, 64: 32, 128: 64}
-_SHORTEST_WINDOWED = min(map(sum, STRIDES.items()))
+# The window of each class of items, by the size of its shortest, in bytes. Windows are short, as
+# the walks needed grow quickly with the edits in one. Classes with the same window share their
+# walks, and longer items use fewer of them, which spares chance hits.
+WINDOWS = {16: 8, 28: 12, 40: 12, 60: 16, 80: 24, 120: 24, 160: 24, 240: 24}
+_SHORTEST_WINDOWED = min(WINDOWS)
 
+_OFFSETS_AT_ONCE = 2**18
 _FILTER_BITS_PER_KEY = 256
+# A filter this small is sent whatever the broadcast limit, or every window would be shuffled.
+_SMALL_FILTER_BYTES = 2**17
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 
 
@@ -44,20 +49,18 @@ class Decontamination:
     """What counts as a leak. Edits are in bytes of normalised text, as a share of the item's.
 
     Attributes:
-        edit_share: Copies with up to this many edits are found with the target recall.
-        target_recall: Sets the number of walks. Unedited copies are always found.
-        accepted_share: A copy that is further away is still reported if a key led to it and it
-            has no more edits than this.
+        target_recall: The share of the most edited copies that is found. It sets the number of
+            walks. Unedited copies are always found.
+        accepted_share: A copy with up to this many edits is a leak.
         seed: Of the walks and their samples.
     """
 
-    edit_share: float = 0.03
     target_recall: float = 0.95
     accepted_share: float = 0.15
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_share <= self.accepted_share < 1 and 0 < self.target_recall < 1):
+        if not (0 <= self.accepted_share < 1 and 0 < self.target_recall < 1):
             raise ValueError(f"Not a valid setting: {self}")
 
 
@@ -74,10 +77,10 @@ def find_leaks(
     Neither side has to be small. Only a bit filter of the items' keys goes to every executor,
     and the windows that pass it are joined to the items.
     """
-    items = measure(_sized_items(benchmark), windows=F.collect_set("window"))
-    hashers = [_hasher(window, settings) for window in sorted(items.figures["windows"])]
+    items = measure(_sized_items(benchmark), classes=F.collect_set("size_class"))
+    hashers = {size: _hasher(size, settings) for size in sorted(items.figures["classes"])}
     index = measure(_item_keys(items.rows, hashers))
-    hits = lookup(_window_keys(docs, hashers, index), index, ["key"])
+    hits = lookup(_window_keys(docs, hashers.values(), index), index, ["key"])
 
     starts = F.collect_set(F.col("position") - F.col("offset")).alias("starts")
     ends = hits.withColumn("offset", F.explode(F.array("first", "last")))
@@ -100,29 +103,32 @@ def drop_contaminated(
 
 
 def _sized_items(benchmark: DataFrame) -> DataFrame:
-    """Each item's normalised ``content``, its digest as ``item`` and the ``window`` that fits."""
+    """Each item's normalised ``content``, its digest as ``item`` and its ``size_class``."""
     content = text_function(normalise, "string")("text").alias("content")
     items = benchmark.select(F.col("item_id").cast("long"), content).distinct()
     size = F.octet_length("content")
-    fitting = [F.when(size >= window + stride, window) for window, stride in STRIDES.items()]
-    return items.withColumns({"item": text_digest("content"), "window": F.greatest(*fitting)})
+    fitting = [F.when(size >= shortest, shortest) for shortest in WINDOWS]
+    return items.withColumns({"item": text_digest("content"), "size_class": F.greatest(*fitting)})
 
 
-def _hasher(window: int, settings: Decontamination) -> WindowHasher:
-    edits = ceil(settings.edit_share * window)
-    return WindowHasher.for_recall(window, edits, settings.target_recall, settings.seed)
+@cache
+def _hasher(size: int, settings: Decontamination) -> WindowHasher:
+    window, edits = WINDOWS[size], ceil(settings.accepted_share * size)
+    return WindowHasher.for_recall(window, edits, settings.target_recall, settings.seed, size)
 
 
 def _keys(
-    texts: pa.Array, hasher: WindowHasher, stride: int
+    texts: pa.Array, hasher: WindowHasher
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Some windows at a time: their keys by walk, their texts' indexes and their positions."""
     data, offsets = text_bytes(texts)
-    counts = np.maximum((np.diff(offsets) - hasher.window) // stride + 1, 0)
-    owners = np.repeat(np.arange(len(texts)), counts)
-    positions = (np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)) * stride
-    for part, keys in hasher.keys(data, offsets[owners] + positions):
-        yield keys, owners[part], positions[part]
+    for first in range(0, len(data), _OFFSETS_AT_ONCE):
+        starts = np.arange(first, min(first + _OFFSETS_AT_ONCE, len(data)))
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(first, starts[-1] + 1)))
+        fits = starts + hasher.window <= offsets[1:][owners]
+        starts, owners = starts[fits], owners[fits]
+        for part, keys in hasher.keys(data, starts):
+            yield keys, owners[part], starts[part] - offsets[owners[part]]
 
 
 def _short_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,29 +139,30 @@ def _short_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(digests), np.int64), owners
 
 
-def _item_keys(items: DataFrame, hashers: Sequence[WindowHasher]) -> DataFrame:
+def _item_keys(items: DataFrame, hashers: Mapping[int, WindowHasher]) -> DataFrame:
     """Each ``key`` of each distinct ``item``, with the ``first`` and ``last`` offset that give it.
 
     These two span all others, so a repetitive item and a repetitive text do not multiply.
     """
 
-    def index(contents: pa.Array, digests: pa.Array, windows: pa.Array) -> Iterator[dict]:
+    def index(contents: pa.Array, digests: pa.Array, classes: pa.Array) -> Iterator[dict]:
         keys, owners = _short_keys(contents)
         yield {"key": keys, "item": digests.take(owners), "offset": np.zeros_like(owners)}
-        for hasher in hashers:
-            own = np.flatnonzero(windows.to_numpy() == hasher.window)
-            for keys, owners, offsets in _keys(contents.take(own), hasher, stride=1):
+        for size, hasher in hashers.items():
+            own = np.flatnonzero(classes.to_numpy() == size)
+            for keys, owners, offsets in _keys(contents.take(own), hasher):
                 places = {"item": digests.take(own[owners]), "offset": offsets}
                 yield from ({"key": walk, **places} for walk in keys)
 
-    distinct = items.select("content", "item", "window").fillna(0, "window").distinct()
+    distinct = items.select("content", "item", "size_class").fillna(0, "size_class").distinct()
     keys = map_texts(distinct, index, "key long, item binary, offset long").groupBy("key", "item")
     return keys.agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
 
 
-def _window_keys(docs: DataFrame, hashers: Sequence[WindowHasher], index: Measured) -> DataFrame:
+def _window_keys(docs: DataFrame, hashers: Iterable[WindowHasher], index: Measured) -> DataFrame:
     """The ``key``, text ``digest`` and ``position`` of the windows that may match an item's."""
     known = docs.sparkSession.sparkContext.broadcast(_key_filter(index))
+    keenest = {hasher.window: hasher for hasher in sorted(hashers, key=lambda one: one.walks)}
 
     def probe(texts: pa.Array, digests: pa.Array) -> Iterator[dict]:
         plain = normalise(texts)
@@ -163,8 +170,8 @@ def _window_keys(docs: DataFrame, hashers: Sequence[WindowHasher], index: Measur
         short = _passing(known.value, keys)
         places = {"digest": digests.take(owners[short]), "position": np.zeros_like(short)}
         yield {"key": keys[short], **places}
-        for hasher in hashers:
-            for keys, owners, positions in _keys(plain, hasher, STRIDES[hasher.window]):
+        for hasher in keenest.values():
+            for keys, owners, positions in _keys(plain, hasher):
                 passed = [_passing(known.value, walk) for walk in keys]
                 found, windows = np.hstack(list(map(np.take, keys, passed))), np.hstack(passed)
                 places = {"digest": digests.take(owners[windows]), "position": positions[windows]}
@@ -175,8 +182,8 @@ def _window_keys(docs: DataFrame, hashers: Sequence[WindowHasher], index: Measur
 
 
 def _key_filter(index: Measured) -> np.ndarray:
-    """A Bloom filter in which each key sets two bits of one word. It fits the broadcast limit."""
-    limit = BROADCAST_BYTES.of(index.rows.sparkSession) * 8
+    """A Bloom filter in which each key sets two bits of one word, small enough to broadcast."""
+    limit = max(BROADCAST_BYTES.of(index.rows.sparkSession), _SMALL_FILTER_BYTES) * 8
     words = 2 ** (max(min(index.count * _FILTER_BITS_PER_KEY, limit) // 64, 1).bit_length() - 1)
     word = F.shiftright("key", 12).bitwiseAND(words - 1).alias("word")
     bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(key >> 6 & 63))")
@@ -211,6 +218,8 @@ def _leaks(text: bytes, candidates: list[dict], accepted_share: float) -> list[t
         for run in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):
             # The window itself may sit as many bytes off as there are edits.
             region = text[max(run[0] - 2 * allowed, 0) : run[-1] + len(item) + 2 * allowed]
+            if item not in region and unmatched_bytes(item, region) > allowed:
+                continue
             if (edits := substring_distance(item, region)) <= allowed:
                 fewest[name] = min(edits, fewest.get(name, edits))
     return sorted(fewest.items(), key=lambda leak: (leak[0] is None, leak[0]))

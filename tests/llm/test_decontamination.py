@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from corpuslens.llm import jobs
-from corpuslens.llm.cgk import WindowHasher, draw_walk, substring_distance
+from corpuslens.llm.cgk import WindowHasher, draw_walk, substring_distance, unmatched_bytes
 from corpuslens.llm.decontamination import Decontamination, drop_contaminated, find_leaks
 from tests.llm.samples import (
     assert_clashes_survive,
@@ -45,10 +45,26 @@ def with_typos(text, edits, chance):
     return text
 
 
+def with_even_typos(text, edits, chance):
+    """The text deliberately corrupted at even distances, for the test."""
+    places = {int((number + 0.5) * len(text) / edits) for number in range(edits)}
+    return "".join(chance.choice("jqxz") if n in places else sign for n, sign in enumerate(text))
+
+
+def with_other_words(text, edits, chance):
+    """The text with as many words replaced by made-up ones as the edits allow, for the test."""
+    words = text.split()
+    for place in chance.sample(range(len(words)), len(words)):
+        if (size := len(words[place])) <= edits:
+            words[place], edits = "".join(chance.choices("jqxz", k=size)), edits - size
+    return " ".join(words)
+
+
 @given(st.text("abc", min_size=1, max_size=80), st.text("abc", max_size=120))
 def test_the_bit_vector_distance_is_exact(pattern, text):
     pair = pattern.encode(), text.encode()
     assert substring_distance(*pair) == plain_distance(*pair)
+    assert unmatched_bytes(*pair) <= plain_distance(*pair)
 
 
 @pytest.mark.parametrize("window", [12, 96])
@@ -74,7 +90,8 @@ def test_more_recall_takes_more_walks():
 def test_edited_copies_reach_the_target_recall(spark):
     chance, settings = random.Random(3), Decontamination()
     items = [prose(number, 7 + 2 * number) for number in range(60)]
-    copies = [with_typos(item, int(settings.edit_share * len(item)), chance) for item in items * 8]
+    share = settings.accepted_share
+    copies = [with_typos(item, int(share * len(item)), chance) for item in items * 8]
     texts = [
         f"{prose(900 + n, n % 40)} {copy} {prose(2000 + n, 20)}" for n, copy in enumerate(copies)
     ]
@@ -86,6 +103,17 @@ def test_edited_copies_reach_the_target_recall(spark):
     assert np.mean([bool(row.leaks) for row in rows]) >= settings.target_recall
 
 
+@pytest.mark.parametrize("edited", [with_typos, with_even_typos, with_other_words])
+def test_the_target_recall_holds_at_the_largest_accepted_distance(spark, edited):
+    chance, settings, sizes = random.Random(7), Decontamination(), (20, 40, 80, 160)
+    items = [prose(1000 * size + n, 80)[: size - 1] + "a" for size in sizes for n in range(150)]
+    copies = [edited(item, int(settings.accepted_share * len(item)), chance) for item in items]
+    texts = [f"{prose(n, n % 5)} {copy}" for n, copy in enumerate(copies)]
+    rows = by_id(find_leaks(documents(spark, texts), table(spark, enumerate(items), ITEMS)))
+    found = [row.doc_id in [leak.item_id for leak in row.leaks] for row in rows]
+    assert np.reshape(found, (len(sizes), -1)).mean(axis=1).min() >= settings.target_recall
+
+
 def test_the_job_finds_exactly_the_planted_passages(spark, odd_corpus):
     items = [(item["item_id"], plain(item["text"])) for item in stored(odd_corpus, "benchmark")]
     texts = [plain(doc["text"]) for doc in stored(odd_corpus, "documents")]
