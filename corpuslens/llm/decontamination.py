@@ -19,8 +19,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +36,7 @@ WINDOWS = {16: 8, 28: 12, 40: 12, 60: 16, 80: 24, 120: 24, 160: 24, 240: 24}
 _SHORTEST_WINDOWED = min(WINDOWS)
 
 _OFFSETS_AT_ONCE = 2**18
+_MIXER = 0x2545F4914F6CDD1D
 _FILTER_BITS_PER_KEY = 256
 # A filter this small is sent whatever the broadcast limit, or every window would be shuffled.
 _SMALL_FILTER_BYTES = 2**17
@@ -70,17 +69,20 @@ def find_leaks(
     """Add ``leaks``: the ``item_id`` and ``edits`` of each benchmark item found in ``text``.
 
     Case, punctuation and spacing are ignored on both sides. Null and empty texts have no leaks.
-    Null and empty items match nothing. An item shorter than 16 bytes would turn up inside texts
-    by chance, so it leaks only where it is the whole text.
+    Null and empty items match nothing. An item shorter than 16 bytes leaks wherever it stands
+    unedited as whole words, so one that is a common word marks every text with that word.
     Items with equal texts are each reported, an id only once, and a null id as null.
 
     Neither side has to be small. Only a bit filter of the items' keys goes to every executor,
     and the windows that pass it are joined to the items.
     """
-    items = measure(_sized_items(benchmark), classes=F.collect_set("size_class"))
+    short_size = F.when(F.isnull("size_class"), F.octet_length("content"))
+    figures = {"classes": F.collect_set("size_class"), "short_sizes": F.collect_set(short_size)}
+    items = measure(_sized_items(benchmark).where(F.col("content") != ""), **figures)
     hashers = {size: _hasher(size, settings) for size in sorted(items.figures["classes"])}
     index = measure(_item_keys(items.rows, hashers))
-    hits = lookup(_window_keys(docs, hashers.values(), index), index, ["key"])
+    probes = _window_keys(docs, hashers.values(), list(items.figures["short_sizes"]), index)
+    hits = lookup(probes, index, ["key"])
 
     starts = F.collect_set(F.col("position") - F.col("offset")).alias("starts")
     ends = hits.withColumn("offset", F.explode(F.array("first", "last")))
@@ -131,12 +133,29 @@ def _keys(
             yield keys, owners[part], starts[part] - offsets[owners[part]]
 
 
-def _short_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One key for each whole text that is too short for windows, and the indexes of these texts."""
-    sizes = pc.binary_length(texts).to_numpy()
-    owners = np.flatnonzero((sizes > 0) & (sizes < _SHORTEST_WINDOWED))
-    digests = map(xxhash.xxh64_digest, texts.take(owners).cast(pa.binary()).to_pylist())
-    return np.frombuffer(b"".join(digests), np.int64), owners
+def _phrase_keys(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each start."""
+    keys = np.full(len(starts), size, np.int64)
+    for offset in range(size):
+        keys = (keys * _MIXER + data[starts + offset]) * _MIXER
+        keys ^= keys >> 32
+    return keys
+
+
+def _phrases(
+    texts: pa.Array, sizes: Iterable[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``_keys``, for the runs of whole words that have one of the sizes."""
+    data, offsets = text_bytes(texts)
+    gaps = np.flatnonzero(data == ord(" "))
+    is_start, is_end = np.zeros((2, len(data) + _SHORTEST_WINDOWED), bool)
+    is_start[offsets] = is_start[gaps + 1] = is_end[offsets] = is_end[gaps] = True
+    starts = np.flatnonzero(is_start[: len(data)])
+    owners = np.searchsorted(offsets, starts, side="right") - 1
+    for size in sizes:
+        fits = is_end[starts + size] & (starts + size <= offsets[owners + 1])
+        keys = _phrase_keys(data, starts[fits], size)
+        yield keys[None], owners[fits], starts[fits] - offsets[owners[fits]]
 
 
 def _item_keys(items: DataFrame, hashers: Mapping[int, WindowHasher]) -> DataFrame:
@@ -146,8 +165,11 @@ def _item_keys(items: DataFrame, hashers: Mapping[int, WindowHasher]) -> DataFra
     """
 
     def index(contents: pa.Array, digests: pa.Array, classes: pa.Array) -> Iterator[dict]:
-        keys, owners = _short_keys(contents)
-        yield {"key": keys, "item": digests.take(owners), "offset": np.zeros_like(owners)}
+        data, bounds = text_bytes(contents)
+        for size in range(1, _SHORTEST_WINDOWED):
+            own = np.flatnonzero(np.diff(bounds) == size)
+            keys = _phrase_keys(data, bounds[own], size)
+            yield {"key": keys, "item": digests.take(own), "offset": np.zeros_like(own)}
         for size, hasher in hashers.items():
             own = np.flatnonzero(classes.to_numpy() == size)
             for keys, owners, offsets in _keys(contents.take(own), hasher):
@@ -159,19 +181,20 @@ def _item_keys(items: DataFrame, hashers: Mapping[int, WindowHasher]) -> DataFra
     return keys.agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
 
 
-def _window_keys(docs: DataFrame, hashers: Iterable[WindowHasher], index: Measured) -> DataFrame:
+def _window_keys(
+    docs: DataFrame, hashers: Iterable[WindowHasher], short_sizes: list[int], index: Measured
+) -> DataFrame:
     """The ``key``, text ``digest`` and ``position`` of the windows that may match an item's."""
     known = docs.sparkSession.sparkContext.broadcast(_key_filter(index))
     keenest = {hasher.window: hasher for hasher in sorted(hashers, key=lambda one: one.walks)}
 
     def probe(texts: pa.Array, digests: pa.Array) -> Iterator[dict]:
         plain = normalise(texts)
-        keys, owners = _short_keys(plain)
-        short = _passing(known.value, keys)
-        places = {"digest": digests.take(owners[short]), "position": np.zeros_like(short)}
-        yield {"key": keys[short], **places}
-        for hasher in keenest.values():
-            for keys, owners, positions in _keys(plain, hasher):
+        searches = [_keys(plain, hasher) for hasher in keenest.values()]
+        if short_sizes:
+            searches.append(_phrases(plain, short_sizes))
+        for search in searches:
+            for keys, owners, positions in search:
                 passed = [_passing(known.value, walk) for walk in keys]
                 found, windows = np.hstack(list(map(np.take, keys, passed))), np.hstack(passed)
                 places = {"digest": digests.take(owners[windows]), "position": positions[windows]}
@@ -213,6 +236,10 @@ def _leaks(text: bytes, candidates: list[dict], accepted_share: float) -> list[t
     fewest: dict[int | None, int] = {}
     for candidate in candidates:
         item, name = candidate["content"].encode(), candidate["item_id"]
+        if len(item) < _SHORTEST_WINDOWED:
+            if b" %b " % item in b" %b " % text:
+                fewest[name] = 0
+            continue
         allowed = int(accepted_share * len(item))
         starts = np.sort(candidate["starts"])
         for run in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):

@@ -117,9 +117,12 @@ def test_the_target_recall_holds_at_the_largest_accepted_distance(spark, edited)
 def test_the_job_finds_exactly_the_planted_passages(spark, odd_corpus):
     items = [(item["item_id"], plain(item["text"])) for item in stored(odd_corpus, "benchmark")]
     texts = [plain(doc["text"]) for doc in stored(odd_corpus, "documents")]
-    wanted = [[str(n) for n, item in items if len(item) >= 16 and item in text] for text in texts]
+    items = [(n, item if len(item) >= 16 else f" {item} ") for n, item in items if item]
+    wanted = [[n for n, item in items if item in f" {text} "] for text in texts]
     rows = by_id(jobs.benchmark_leaks(spark, odd_corpus))
-    assert [row["items"] for row in rows] == list(map(",".join, wanted))
+    named = [",".join(str(n) for n in found if n is not None) for found in wanted]
+    assert [row["items"] for row in rows] == named and any(named)
+    assert [row.n_items for row in rows] == list(map(len, wanted))
     assert [row.contaminated for row in rows] == list(map(bool, wanted)) and any(wanted)
 
 
@@ -131,16 +134,18 @@ def test_odd_rows_on_both_sides(spark, either_limits):
     docs = with_clashes(table(spark, rows, "doc_id long, text string"), "leaks", "candidates")
     found = by_id(find_leaks(docs, table(spark, items, ITEMS)))
     both = [(1, 0), (2, 0)]
-    wanted = [both, both, [(None, 0)], [], [], [], both]
+    wanted = [both, both, [(None, 0)], [], [], [], [*both, (5, 0)]]
     assert [list(map(tuple, row.leaks)) for row in found] == wanted
     assert_clashes_survive(found)
 
 
-def test_a_short_item_leaks_only_as_a_whole_text(spark, either_limits):
+def test_a_short_item_leaks_wherever_it_stands_as_whole_words(spark, either_limits):
     benchmark = table(spark, [(1, "Who won?"), (2, "?"), (3, "fifteen bytes x")], ITEMS)
     texts = ["WHO  won", "he who won", "who", "!", None, "Fifteen bytes, x."]
+    texts += ["So: who won, Zoë?", "who wonders", "anywho won", "who win", "who w", "on"]
     rows = by_id(find_leaks(documents(spark, texts), benchmark))
-    assert [list(map(tuple, row.leaks)) for row in rows] == [[(1, 0)], [], [], [], [], [(3, 0)]]
+    wanted = [[(1, 0)], [(1, 0)], [], [], [], [(3, 0)], [(1, 0)], [], [], [], [], []]
+    assert [list(map(tuple, row.leaks)) for row in rows] == wanted
 
 
 def test_copies_with_a_word_replaced_added_or_left_out_are_found(spark):
