@@ -27,6 +27,9 @@ BROADCAST_BYTES = Limit("spark.corpuslens.broadcastBytes", 64 * 2**20)
 # About how many non-zero matrix cells a NumPy task holds in memory at once.
 TASK_CELLS = Limit("spark.corpuslens.taskCells", 4_000_000)
 
+# About how many of a task's cells it unpacks at once. The others stay packed, at a few bytes each.
+PART_CELLS = Limit("spark.corpuslens.partCells", 250_000)
+
 # The side of the largest dense column-by-column square that a task builds.
 TILE_COLUMNS = Limit("spark.corpuslens.tileColumns", 1024)
 

@@ -18,18 +18,22 @@ def parallelism(spark: SparkSession) -> int:
     return max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def block_count(spark: SparkSession, cells: int) -> int:
-    """How many blocks should share ``cells`` matrix cells: enough to fit, as many for each core."""
+def block_count(spark: SparkSession, cells: int, stretch: int = 1) -> int:
+    """How many blocks should share ``cells`` matrix cells: enough to fit, as many for each core.
+
+    Args:
+        stretch: A block may hold this many times ``TASK_CELLS``.
+    """
     full_blocks = cells / TASK_CELLS.of(spark)
     cores = spark.sparkContext.defaultParallelism
     worthwhile = ceil(full_blocks / _SMALLEST_BLOCK_SHARE)
-    return max(1, min(cores * ceil(full_blocks / cores), worthwhile))
+    return max(1, min(cores * ceil(full_blocks / stretch / cores), worthwhile))
 
 
-def group_by_number(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group rows by an integer column with ``count`` consecutive values.
+def group_by_number(rows: DataFrame, number: str, count: int, *within: str) -> GroupedData:
+    """Group rows by an integer column with ``count`` consecutive values, and then by ``within``.
 
-    The groups go to the tasks in turn. Hashing would give some tasks several and others none.
+    The numbers go to the tasks in turn. Hashing would give some tasks several and others none.
     """
     tasks = max(1, min(count, parallelism(rows.sparkSession)))
-    return rows.repartitionById(tasks, number).groupBy(number)
+    return rows.repartitionById(tasks, number).groupBy(number, *within)

@@ -2,30 +2,41 @@
 
 A block holds articles of one model. Each model gets its share of enough blocks to fill the cores,
 and at least as many as its counts need, so a source with a third of all articles is spread as
-evenly as the rest.
+evenly as the rest. A block is cut further into *parts*, and a task unpacks one part at a time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpuslens.limits import TASK_CELLS
+from corpuslens.limits import PART_CELLS, TASK_CELLS
+from corpuslens.operators.arrays import factorize
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.partitioning import block_count, group_by_number
 from corpuslens.operators.ranking import dense_ids
+from corpuslens.operators.topics.em import PartCounts
 from corpuslens.workspace import checkpoint, measure
 
+# Every block adds to the exchange of every iteration, so a long fit takes fewer and larger ones:
+# TASK_CELLS for each so many iterations, up to a bound. A packed cell takes about 7 bytes.
+_ITERATIONS_PER_STRETCH = 16
+_MOST_STRETCH = 6
+
 
 @dataclass(frozen=True)
 class ArticleBlocks:
     """The articles of one or more models, each assigned to a block.
 
     Attributes:
-        articles: The articles with their ``block``. ``model`` is the number of their model's
-            first block, and ``blocks`` tells how many it has.
+        articles: The articles with their ``block`` and ``part``. ``model`` is the number of their
+            model's first block, and ``blocks`` tells how many it has. Their terms are held as
+            ``words``, one space apart, and ``counts``, which takes far less room than structs.
         by: The columns that identify a model.
         count: The number of blocks.
         most: The number of blocks of the largest model.
@@ -37,15 +48,19 @@ class ArticleBlocks:
     most: int
 
     @classmethod
-    def assign(cls, counted: DataFrame, by: Sequence[str]) -> "ArticleBlocks":
+    def assign(cls, counted: DataFrame, by: Sequence[str], iterations: int = 0) -> "ArticleBlocks":
         """Deal out rows of ``article_terms`` by their id. Null keys belong to no model."""
         spark, cells = counted.sparkSession, F.col("cells")
-        articles = checkpoint(counted.dropna(subset=list(by)))
-        sizes = articles.groupBy(*by).agg(F.sum(F.array_size("terms")).alias("cells"))
+        kept = [name for name in counted.columns if name != "terms"]
+        words = F.array_join("terms.word", " ").alias("words")
+        counts = F.col("terms.count").cast("array<int>").alias("counts")
+        articles = checkpoint(counted.dropna(subset=list(by)).select(*kept, words, counts))
+        sizes = articles.groupBy(*by).agg(F.sum(F.array_size("counts")).alias("cells"))
         models = measure(sizes, total=F.sum(cells))
         total = models.figures["total"] or 1
-        share = F.floor(cells / total * block_count(spark, total))
-        blocks = F.greatest(F.ceil(cells / TASK_CELLS.of(spark)), share).cast("int")
+        stretch = min(max(iterations // _ITERATIONS_PER_STRETCH, 1), _MOST_STRETCH)
+        share = F.floor(cells / total * block_count(spark, total, stretch))
+        blocks = F.greatest(F.ceil(cells / (stretch * TASK_CELLS.of(spark))), share).cast("int")
         piece = F.explode(F.sequence(F.lit(1), "blocks"))
         pieces = models.rows.withColumn("blocks", blocks).withColumn("piece", piece)
         pieces = measure(pieces, most=F.max("blocks"))
@@ -55,22 +70,38 @@ class ArticleBlocks:
             firsts = numbered.view(numbered.rows.where("piece = 1"))
             articles = lookup(articles, firsts, by, load="cells")
         else:
-            articles = articles.withColumns({"model": F.lit(0), "blocks": F.lit(pieces.count)})
+            only = {"model": F.lit(0), "blocks": F.lit(pieces.count), "cells": F.lit(total)}
+            articles = articles.withColumns(only)
         model = F.col("model").cast("long")
-        block = (model + F.pmod(F.xxhash64("article_id"), "blocks")).cast("int")
-        assigned = articles.select(*counted.columns, model, "blocks", block.alias("block"))
+        block = (model + F.pmod(F.xxhash64("article_id"), "blocks")).cast("int").alias("block")
+        parts = F.ceil(F.try_divide(cells, "blocks") / PART_CELLS.of(spark))
+        part = F.pmod(F.hash("article_id"), parts).cast("int").alias("part")
+        assigned = articles.select(*kept, "words", "counts", model, "blocks", block, part)
         return cls(assigned, tuple(by), pieces.count, pieces.figures["most"] or 0)
 
     @property
     def terms(self) -> DataFrame:
         """One row per article and ``word``, with its ``count``."""
-        return self.articles.select("*", F.inline("terms")).drop("terms")
+        terms = F.arrays_zip(F.split("words", " "), "counts")
+        return self.articles.select("*", F.inline(terms).alias("word", "count")).drop(
+            "words", "counts"
+        )
 
-    def group(self, rows: DataFrame, number: str = "block") -> GroupedData:
-        """Group rows by a column of block numbers."""
-        return group_by_number(rows, number, self.count)
+    def group(self, rows: DataFrame, number: str = "block", *within: str) -> GroupedData:
+        """Group rows by a column of block numbers, and then by ``within``."""
+        return group_by_number(rows, number, self.count, *within)
 
     def keyed_schema(self, fields: str) -> T.StructType:
         """The model's keys followed by the given fields."""
         keys = [T.StructField(name, self.articles.schema[name].dataType) for name in self.by]
         return T.StructType([*keys, *T.StructType.fromDDL(fields)])
+
+
+def count_part(articles: pa.Table) -> tuple[pa.Table, pa.Array, PartCounts]:
+    """A part's articles with distinct ids, its distinct words, and the counts in their orders."""
+    articles = articles.sort_by("article_id")
+    _, firsts, rows = np.unique(articles["article_id"].to_numpy(), True, return_inverse=True)
+    columns, words = factorize(pc.list_flatten(pc.split_pattern(articles["words"], " ")))
+    rows = np.repeat(rows, pc.list_value_length(articles["counts"]).to_numpy())
+    counts = PartCounts.of(rows, columns, pc.list_flatten(articles["counts"]).to_numpy())
+    return articles.drop_columns(["words", "counts"]).take(firsts), words, counts

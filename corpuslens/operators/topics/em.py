@@ -4,6 +4,7 @@ Every count of a word in an article is divided among the topics. The parts are n
 their totals by article and by word: the *amounts*, two matrices with a column per topic.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,63 +18,74 @@ _TINY = 1e-200
 
 
 class Amounts(NamedTuple):
-    """How much of each article and of each word the topics account for."""
+    """How much the topics account for: of all words together, of each word and of each article."""
 
-    by_article: np.ndarray
+    by_topic: np.ndarray
     by_word: np.ndarray
+    by_article: np.ndarray
 
 
-class BlockCounts(NamedTuple):
-    """A block's word counts, once with a row per article and once with a row per word."""
+class PartCounts(NamedTuple):
+    """Some articles' word counts, once with a row per article and once with a row per word."""
 
     by_article: SparseRows
     by_word: SparseRows
 
     @classmethod
-    def of(cls, articles: np.ndarray, words: np.ndarray, counts: np.ndarray) -> "BlockCounts":
-        """Lay out counts, each given with the numbers of its article and its word in the block."""
+    def of(cls, articles: np.ndarray, words: np.ndarray, counts: np.ndarray) -> "PartCounts":
+        """Lay out counts, each given with the numbers of its article and its word in the part."""
         by_article = SparseRows.from_cells(articles, words, counts)
         return cls(by_article, SparseRows.from_cells(words, articles, counts))
 
 
-def start(counts: BlockCounts, seeds: np.ndarray, topics: int, settings: TopicSettings) -> Amounts:
-    """The amounts when all counts of an article are divided alike, as its seed decides."""
-    if settings.seed is None:
-        shares = np.eye(topics)[seeds % topics]
-    else:
-        uniform = ((random_bits(seeds, topics) >> np.uint64(12)) + 0.5) / 2**52
-        shares = np.log(uniform) / np.log(uniform).sum(axis=1, keepdims=True)
-    return Amounts(shares * counts.by_article.row_sums()[:, None], counts.by_word.times(shares))
+class Part(NamedTuple):
+    """Some of a block's articles, with the rows of their ``words`` and their own in its amounts."""
+
+    counts: PartCounts
+    words: np.ndarray
+    articles: slice
+    seeds: np.ndarray
+
+
+def start(parts: Sequence[Part], amounts: Amounts, settings: TopicSettings) -> None:
+    """Fill amounts of 0 by dividing all counts of an article alike, as its seed decides."""
+    topics = amounts.by_word.shape[1]
+    for counts, words, articles, seeds in parts:
+        if settings.seed is None:
+            shares = np.eye(topics)[seeds % topics]
+        else:
+            uniform = ((random_bits(seeds, topics) >> np.uint64(12)) + 0.5) / 2**52
+            shares = np.log(uniform) / np.log(uniform).sum(axis=1, keepdims=True)
+        amounts.by_article[articles] = shares * counts.by_article.row_sums()[:, None]
+        amounts.by_word[words] += counts.by_word.times(shares)
+    amounts.by_topic[:] = amounts.by_article.sum(axis=0)
 
 
 def iterate(
-    counts: BlockCounts,
-    amounts: Amounts,
-    by_topic: np.ndarray,
-    vocabulary: int,
-    settings: TopicSettings,
-) -> Amounts:
-    """The block's own amounts after one more iteration.
+    parts: Sequence[Part], amounts: Amounts, vocabulary: int, settings: TopicSettings
+) -> None:
+    """Replace the amounts by the block's own after one more iteration.
 
     Args:
-        amounts: Those of the block's articles, and those of its words over the whole model.
-        by_topic: The amounts of all words of the model together.
+        amounts: Those of the block's articles, and the others over the whole model.
         vocabulary: The number of words in the model.
     """
     article_extra, word_extra = settings.article_prior - 1, settings.word_prior - 1
-    probabilities = (amounts.by_word + word_extra) / (by_topic + word_extra * vocabulary)
-    by_article = amounts.by_article
-    if settings.sweeps > 1:
-        by_article = fit_articles(counts, probabilities, article_extra, settings.sweeps - 1)
-    weights = by_article + article_extra
-    return Amounts(
-        divide(counts.by_article, weights, probabilities),
-        divide(counts.by_word, probabilities, weights),
-    )
+    probabilities = amounts.by_word + word_extra
+    probabilities /= amounts.by_topic + word_extra * vocabulary
+    amounts.by_word[:] = 0
+    for counts, words, articles, _ in parts:
+        by_article, of_words = amounts.by_article[articles], probabilities.take(words, axis=0)
+        if settings.sweeps > 1:
+            by_article = fit_articles(counts, of_words, article_extra, settings.sweeps - 1)
+        weights = by_article + article_extra
+        amounts.by_article[articles] = divide(counts.by_article, weights, of_words)
+        amounts.by_word[words] += divide(counts.by_word, of_words, weights)
+    amounts.by_topic[:] = amounts.by_article.sum(axis=0)
 
 
 def fit_articles(
-    counts: BlockCounts, probabilities: np.ndarray, extra: float, sweeps: int
+    counts: PartCounts, probabilities: np.ndarray, extra: float, sweeps: int
 ) -> np.ndarray:
     """The amounts by article under fixed topics, after some passes from even shares."""
     by_article = np.ones((counts.by_article.height, probabilities.shape[1]))

@@ -6,7 +6,6 @@ of blocks are combined first, level by level. So even a row that every block has
 the commonest word, is no hot spot, and no task or broadcast ever holds a whole model.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from math import ceil
 
@@ -22,6 +21,7 @@ from corpuslens.operators.partitioning import parallelism
 
 MESSAGE_FIELDS = "shard int, ids binary, amounts binary"
 _TOTALS_SCHEMA = "block int, shard int, amounts binary"
+_DOUBLE = np.dtype([("lower", "V2"), ("upper", "V6")])
 
 
 @dataclass(frozen=True)
@@ -70,38 +70,48 @@ def messages(ids: np.ndarray, rows: np.ndarray, shard_size: int) -> list[dict]:
     ]
 
 
-def from_wire(parts: Iterable[bytes]) -> np.ndarray:
-    """The numbers in the ``amounts`` of some messages or answers, one after the other."""
-    short = np.frombuffer(b"".join(parts), "<u2").reshape(-1, 3)
-    return np.pad(short, ((0, 0), (1, 0))).view("<f8").ravel()
+def from_wire(amounts: pa.BinaryScalar) -> np.ndarray:
+    """The numbers in the ``amounts`` of a message or an answer."""
+    short = np.frombuffer(amounts.as_buffer(), "V6")
+    numbers = np.zeros(len(short), _DOUBLE)
+    numbers["upper"] = short
+    return numbers.view("<f8")
 
 
 def _to_wire(rows: np.ndarray) -> np.ndarray:
     """Each number rounded to its upper six bytes, which keep eleven digits."""
     rounded = np.ascontiguousarray(rows, "<f8").view("<u8") + 2**15
-    return rounded.view("<u2").reshape(len(rows), -1, 4)[:, :, 1:].reshape(len(rows), -1)
+    return np.ascontiguousarray(rounded.view(_DOUBLE)["upper"]).view(np.uint8)
 
 
 def _sums(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids, their sums, and the place among them of each row that was sent."""
     places, ids = _places(sent)
-    columns = from_wire(sent["amounts"].to_pylist()).reshape(len(places), -1).T
-    return ids.to_numpy(), np.stack([np.bincount(places, one) for one in columns], axis=1), places
+    ends, sums = np.cumsum(_lengths(sent)), None
+    for own, amounts in zip(np.split(places, ends[:-1]), sent["amounts"]):
+        rows = from_wire(amounts).reshape(len(own), -1)
+        if sums is None:
+            sums = np.zeros((len(ids), rows.shape[1]))
+        sums[own] += rows
+    return ids.to_numpy(), sums, places
 
 
 def _places(sent: pa.Table) -> tuple[np.ndarray, pa.Array]:
     return factorize(pa.array(from_binaries(sent["ids"], np.uint32)))
 
 
-def _answers(sent: pa.Table, rows: np.ndarray) -> pa.Table:
-    lengths = pc.binary_length(sent["ids"]).to_numpy() // np.uint32().nbytes
-    amounts = to_binaries(_to_wire(rows), lengths)
+def _lengths(sent: pa.Table) -> np.ndarray:
+    return pc.binary_length(sent["ids"]).to_numpy() // np.uint32().nbytes
+
+
+def _answers(sent: pa.Table, sums: np.ndarray, places: np.ndarray) -> pa.Table:
+    amounts = to_binaries(_to_wire(sums).take(places, axis=0), _lengths(sent))
     return sent.select(["block", "shard"]).append_column("amounts", amounts)
 
 
 def _answer_with_sums(sent: pa.Table) -> pa.Table:
     _, sums, places = _sums(sent := sent.sort_by("block"))
-    return _answers(sent, sums.take(places, axis=0))
+    return _answers(sent, sums, places)
 
 
 def _combine(sent: pa.Table) -> pa.Table:
@@ -112,5 +122,4 @@ def _combine(sent: pa.Table) -> pa.Table:
 
 def _pass_on(sent: pa.Table, of_team: pa.Table) -> pa.Table:
     places, ids = _places(sent := sent.sort_by("block"))
-    sums = from_wire(of_team["amounts"].to_pylist()).reshape(len(ids), -1)
-    return _answers(sent, sums.take(places, axis=0))
+    return _answers(sent, from_wire(of_team["amounts"][0]).reshape(len(ids), -1), places)

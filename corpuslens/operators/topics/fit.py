@@ -1,6 +1,7 @@
 """Fitting topic models by expectation maximization.
 
-Spark counts each article's terms, builds the vocabularies and replaces words by their ids. The
+Spark counts each article's terms, builds the vocabularies and replaces words by their ids. A word
+is looked up once for each part of a block that uses it, not once for each article. The
 iterations see only integers, and the words are attached again at the end.
 """
 
@@ -18,7 +19,13 @@ from corpuslens.operators.counts import article_terms
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.topics.blocks import ArticleBlocks
 from corpuslens.operators.topics.exchange import Exchange, messages
-from corpuslens.operators.topics.iteration import Iteration, pack_blocks, run_iterations
+from corpuslens.operators.topics.iteration import (
+    Iteration,
+    block_heads,
+    pack_parts,
+    part_words,
+    run_iterations,
+)
 from corpuslens.operators.topics.model import TopicModel, mixtures_of
 from corpuslens.operators.topics.settings import STUDY, TopicSettings
 from corpuslens.operators.vocabulary import decode_terms, encode_terms, number_words
@@ -85,18 +92,21 @@ def _fit(
     is_fixed = settings.seed is None
     seed = F.col("article_id") if is_fixed else F.xxhash64("text", F.lit(settings.seed))
     seeded = articles.withColumn("seed", seed.cast("long"))
-    blocks = ArticleBlocks.assign(article_terms(seeded, [*by, "article_id", "seed"]), by)
-    vocabulary, width = _vocabulary(blocks, prior), sum(topic_counts)
+    counted = article_terms(seeded, [*by, "article_id", "seed"])
+    blocks = ArticleBlocks.assign(counted, by, settings.iterations)
+    parts = checkpoint(pack_parts(blocks))
+    terms = part_words(blocks, parts)
+    vocabulary, width = _vocabulary(blocks, terms, prior), sum(topic_counts)
 
-    encoded = encode_terms(blocks.terms, vocabulary, by)
+    encoded = encode_terms(terms, vocabulary, by)
     shares_totals = (F.col("blocks") > 1) | F.lit(prior is not None)
-    packed = pack_blocks(blocks, encoded.withColumn("shares_totals", shares_totals))
+    heads = block_heads(blocks, encoded.withColumn("shares_totals", shares_totals))
     senders, ids = blocks.count + (prior is not None), blocks.count + vocabulary.count
     exchange = Exchange.sized(articles.sparkSession, senders, ids, width)
     fixed = _prior_messages(prior, vocabulary, exchange, width) if prior and blocks.count else None
     iteration = Iteration(settings, tuple(topic_counts), exchange.shard_size)
-    sized = _sized(packed, vocabulary, by, prior)
-    tallies = checkpoint(run_iterations(blocks, sized, iteration, exchange, fixed))
+    sized = _sized(heads, vocabulary, by, prior)
+    tallies = checkpoint(run_iterations(blocks, parts, sized, iteration, exchange, fixed))
 
     of_words = tallies.where(F.isnotnull("word_id")).groupBy("word_id")
     sums = of_words.agg(sum_vectors("amounts", width).alias("topic_counts"))
@@ -104,9 +114,9 @@ def _fit(
     return checkpoint(words), tallies.where(F.isnull("word_id"))
 
 
-def _vocabulary(blocks: ArticleBlocks, prior: DataFrame | None) -> Measured:
+def _vocabulary(blocks: ArticleBlocks, terms: DataFrame, prior: DataFrame | None) -> Measured:
     """All models' words, numbered on from the blocks. ``is_shared`` marks those with two homes."""
-    words = blocks.terms.groupBy(*blocks.by, "word").agg(
+    words = terms.groupBy(*blocks.by, "word").agg(
         F.sum("count").alias("count_all"), (F.min("block") < F.max("block")).alias("is_shared")
     )
     if prior is not None:
@@ -117,14 +127,14 @@ def _vocabulary(blocks: ArticleBlocks, prior: DataFrame | None) -> Measured:
 
 
 def _sized(
-    packed: DataFrame, vocabulary: Measured, by: Sequence[str], prior: DataFrame | None
+    heads: DataFrame, vocabulary: Measured, by: Sequence[str], prior: DataFrame | None
 ) -> DataFrame:
     """The blocks with the size of their model's ``vocabulary``."""
     if by:
         sizes = vocabulary.rows.groupBy(*by).agg(F.count("*").alias("vocabulary"))
-        return lookup(packed, sizes, by, load="vocabulary")
+        return lookup(heads, sizes, by, load="vocabulary")
     unused = prior.join(vocabulary.rows, "word", "left_anti").count() if prior else 0
-    return packed.withColumn("vocabulary", F.lit(vocabulary.count + unused))
+    return heads.withColumn("vocabulary", F.lit(vocabulary.count + unused))
 
 
 def _prior_messages(

@@ -38,7 +38,7 @@ def mixtures_of_terms(model: TopicModel, counted: DataFrame) -> DataFrame:
     def apply_topics(cells: pa.Table, found: pa.Table) -> pa.Table:
         rows, examples = group_numbers(cells["article_id"])
         numbers, words = factorize(cells["word"])
-        counts = em.BlockCounts.of(rows, numbers, cells["count"].to_numpy())
+        counts = em.PartCounts.of(rows, numbers, cells["count"].to_numpy())
 
         topics = len(found["probabilities"][0]) if found.num_rows else settings.topics
         probabilities = np.zeros((len(words), topics))

@@ -3,6 +3,8 @@
 A block's amounts are one matrix, with a row for all words together, a row for each word and a row
 for each article. Only its leading rows are *shared* with other blocks and go through the exchange.
 The counts and the other rows stay in the block's partition from one iteration to the next.
+
+A block has a table row for each part, and one more for what belongs to all of them: its *head*.
 """
 
 import logging
@@ -12,58 +14,130 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.operators.arrays import each_row, to_vectors
+from corpuslens.operators.arrays import to_vectors
 from corpuslens.operators.partitioning import parallelism
 from corpuslens.operators.sparse import SparseRows
 from corpuslens.operators.topics import em
-from corpuslens.operators.topics.blocks import ArticleBlocks
+from corpuslens.operators.topics.blocks import ArticleBlocks, count_part
 from corpuslens.operators.topics.exchange import MESSAGE_FIELDS, Exchange, from_wire, messages
 from corpuslens.operators.topics.settings import TopicSettings
 from corpuslens.workspace import PartitionedLoop
 
-_PACKED_FIELDS = """
-    block int, model long, shared int, ids binary, article_ids binary, seeds binary,
-    by_article binary, by_word binary
+_PART_FIELDS = """
+    block int, part int, model long, blocks int, words array<string>, counts array<long>,
+    article_ids binary, seeds binary, by_article binary, by_word binary
 """
+_HEAD_PART = -1
+_HEAD_FIELDS = "block int, shared int, ids binary, word_rows array<binary>"
 _PLACE = ["home", "block"]
+_PART_PLACE = [*_PLACE, "part"]
 _TALLY_FIELDS = "word_id long, article_id long, tokens long, amounts array<double>"
 _MESSAGES = pa.list_(pa.struct({"shard": pa.int32(), "ids": pa.binary(), "amounts": pa.binary()}))
+_STATE = pa.struct({"own": pa.binary(), "sent": _MESSAGES})
+_TALLIES_AT_ONCE = 2**14
 
 _log = logging.getLogger(__name__)
 
 
-def pack_blocks(blocks: ArticleBlocks, encoded: DataFrame) -> DataFrame:
-    """One row per block, from its terms with their ``word_id`` and whether it ``is_shared``.
+def pack_parts(blocks: ArticleBlocks) -> DataFrame:
+    """One row per part, with its packed cells, its distinct ``words`` and their ``counts``."""
+    keys = [*blocks.by, "block", "part", "model", "blocks"]
+
+    def pack(rows: pa.Table) -> pa.Table:
+        articles, words, counts = count_part(rows)
+        packed = {
+            "words": pa.ListArray.from_arrays([0, len(words)], words),
+            "counts": to_vectors(counts.by_word.row_sums().astype(np.int64)[None]),
+            "article_ids": [articles["article_id"].to_numpy().astype(np.int64).tobytes()],
+            "seeds": [articles["seed"].to_numpy().tobytes()],
+            "by_article": [counts.by_article.to_bytes()],
+            "by_word": [counts.by_word.to_bytes()],
+        }
+        return pa.table({name: articles[name][:1] for name in keys} | packed)
+
+    rows = blocks.articles.select(*keys, "article_id", "seed", "words", "counts")
+    return blocks.group(rows, "block", "part").applyInArrow(pack, blocks.keyed_schema(_PART_FIELDS))
+
 
-    Word ids must lie above all block numbers, as a model's number is the id of its topic totals.
-    These are shared if ``shares_totals`` says so.
+def part_words(blocks: ArticleBlocks, parts: DataFrame) -> DataFrame:
+    """One row per part and ``word``, with its ``place`` and its ``count`` in the part."""
+    terms = F.posexplode(F.arrays_zip("words", "counts")).alias("place", "term")
+    keys = [*blocks.by, "block", "part", "model", "blocks"]
+    fields = F.col("term.words").alias("word"), F.col("term.counts").alias("count")
+    return parts.select(*keys, terms).select(*keys, "place", *fields)
+
+
+def block_heads(blocks: ArticleBlocks, encoded: DataFrame) -> DataFrame:
+    """One row per block: its ``ids``, how many are ``shared``, and each part's ``word_rows``.
+
+    Args:
+        encoded: The ``part_words`` with their ``word_id`` and whether it ``is_shared``. Word ids
+            must lie above all block numbers, as a model's number is the id of its topic totals.
+            These are shared if ``shares_totals`` says so.
     """
-    keys = [*blocks.by, "block", "model"]
-
-    def pack(cells: pa.Table) -> pa.Table:
-        ids, article_ids = cells["word_id"].to_numpy(), cells["article_id"].to_numpy()
-        ids, of_word, words = np.unique(ids, return_index=True, return_inverse=True)
-        article_ids, of_article, rows = np.unique(article_ids, True, return_inverse=True)
-        is_shared = cells["is_shared"].to_numpy()[of_word]
-        shared_first = np.argsort(~is_shared, kind="stable")
-        counts = em.BlockCounts.of(rows, np.argsort(shared_first)[words], cells["count"].to_numpy())
-        binaries = {
-            "ids": np.append(cells["model"][0].as_py(), ids[shared_first]).tobytes(),
-            "article_ids": article_ids.astype(np.int64).tobytes(),
-            "seeds": cells["seed"].to_numpy()[of_article].tobytes(),
-            "by_article": counts.by_article.to_bytes(),
-            "by_word": counts.by_word.to_bytes(),
+    keys = [*blocks.by, "block"]
+
+    def lay_out(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("part")
+        beyond = pc.max(pc.list_flatten(parts["word_id"])).as_py() + 1
+        shared_first = [
+            ids.values.to_numpy() + beyond * ~flags.values.to_numpy(zero_copy_only=False)
+            for ids, flags in zip(parts["word_id"], parts["is_shared"])
+        ]
+        ids = np.sort(pc.unique(pa.chunked_array(shared_first)).to_numpy())
+        rows = [np.searchsorted(ids, own).astype(np.uint32).tobytes() for own in shared_first]
+        head = {
+            "shared": np.int32([parts["shares_totals"][0].as_py() + np.searchsorted(ids, beyond)]),
+            "ids": [np.append(parts["model"][0].as_py(), ids % beyond).tobytes()],
+            "word_rows": [rows],
         }
-        shared = np.int32([cells["shares_totals"][0].as_py() + is_shared.sum()])
-        columns = [*cells.select(keys)[:1].columns, shared, *[[data] for data in binaries.values()]]
-        return pa.table(columns, [*keys, "shared", *binaries])
+        return pa.table({name: parts[name][:1] for name in keys} | head)
+
+    words = F.sort_array(F.collect_list(F.struct("place", "word_id", "is_shared"))).alias("words")
+    of_part = [*blocks.by, "part", "model", "shares_totals"]
+    parts = blocks.group(encoded, "block", *of_part).agg(words)
+    grouped = parts.select("block", *of_part, "words.word_id", "words.is_shared").groupBy("block")
+    return grouped.applyInArrow(lay_out, blocks.keyed_schema(_HEAD_FIELDS))
+
+
+@dataclass(frozen=True)
+class _Block:
+    """A view of a block's table rows, which copies none of its cells."""
+
+    head: dict[str, pa.Scalar]
+    parts: list[em.Part]
+    ids: np.ndarray
+    article_ids: np.ndarray
 
-    cells = ["article_id", "seed", "word_id", "count", "is_shared", "shares_totals"]
-    grouped = blocks.group(encoded.select(*keys, *cells))
-    return grouped.applyInArrow(pack, blocks.keyed_schema(_PACKED_FIELDS))
+    @classmethod
+    def of(cls, table: pa.Table) -> "_Block":
+        # A worker outlives its task, and Arrow would keep all that it ever allocated.
+        pa.default_memory_pool().release_unused()
+        order = np.argsort(table["part"].to_numpy()).tolist()
+        head, *rows = [{name: table[name][row] for name in table.column_names} for row in order]
+        parts, end = [], 0
+        for row, words in zip(rows, head["word_rows"].values, strict=True):
+            stored = row["by_article"].as_buffer(), row["by_word"].as_buffer()
+            counts = em.PartCounts(*map(SparseRows.from_bytes, stored))
+            own = slice(end, end := end + counts.by_article.height)
+            parts.append(em.Part(counts, _numbers(words, np.uint32), own, _numbers(row["seeds"])))
+        article_ids = np.concatenate([_numbers(row["article_ids"]) for row in rows])
+        return cls(head, parts, _numbers(head["ids"]), article_ids)
+
+    def matrix(self, width: int) -> np.ndarray:
+        """The shared ``totals`` above the block's ``own`` rows, or zeros before the start."""
+        matrix = np.zeros((len(self.ids) + len(self.article_ids), width))
+        if self.head["own"].is_valid:
+            rest = matrix.reshape(-1)
+            for totals in map(from_wire, self.head["totals"].values or ()):
+                rest[: len(totals)] = totals
+                rest = rest[len(totals) :]
+            rest[:] = _numbers(self.head["own"], float)
+        return matrix
 
 
 @dataclass(frozen=True)
@@ -74,35 +148,30 @@ class Iteration:
     topic_counts: tuple[int, ...]
     shard_size: int
 
-    def step(self, block: dict) -> dict:
+    def step(self, rows: pa.Table) -> dict:
         """The ``own`` rows and the messages ``sent`` after one iteration, or at the start."""
-        _, matrix = self.advance(block, iterations=1 if block["own"] else 0)
-        ids = np.frombuffer(block["ids"], np.int64)[: block["shared"]]
+        block = _Block.of(rows)
+        matrix = self.advance(block, iterations=int(block.head["own"].is_valid))
+        ids = block.ids[: block.head["shared"].as_py()]
         sent = messages(ids, matrix[: len(ids)], self.shard_size)
         return {"own": matrix[len(ids) :].tobytes(), "sent": sent}
 
-    def advance(self, block: dict, iterations: int) -> tuple[em.BlockCounts, np.ndarray]:
-        """The block's counts, and its matrix that many iterations on from its state or start."""
-        stored = block["by_article"], block["by_word"]
-        counts, results = em.BlockCounts(*map(SparseRows.from_bytes, stored)), []
-        matrix = np.append(from_wire(block["totals"] or ()), np.frombuffer(block["own"]))
+    def advance(self, block: _Block, iterations: int) -> np.ndarray:
+        """The block's matrix that many iterations on from its state or start."""
+        matrix, vocabulary = block.matrix(sum(self.topic_counts)), block.head["vocabulary"].as_py()
         for first, end in pairwise(accumulate(self.topic_counts, initial=0)):
-            if block["own"]:
-                own = matrix.reshape(-1, sum(self.topic_counts))[:, first:end]
-            else:
-                seeds = np.frombuffer(block["seeds"], np.int64)
-                own = _stacked(em.start(counts, seeds, end - first, self.settings))
+            amounts = em.Amounts(*np.split(matrix[:, first:end], [1, len(block.ids)]))
+            if not block.head["own"].is_valid:
+                em.start(block.parts, amounts, self.settings)
             for _ in range(iterations):
-                by_topic, by_word, by_article = np.split(own, [1, 1 + counts.by_word.height])
-                amounts, vocabulary = em.Amounts(by_article, by_word), block["vocabulary"]
-                own = _stacked(em.iterate(counts, amounts, by_topic, vocabulary, self.settings))
-            results.append(own)
-        return counts, np.hstack(results)
+                em.iterate(block.parts, amounts, vocabulary, self.settings)
+        return matrix
 
 
 def run_iterations(
     blocks: ArticleBlocks,
-    packed: DataFrame,
+    parts: DataFrame,
+    heads: DataFrame,
     iteration: Iteration,
     exchange: Exchange,
     fixed: DataFrame | None = None,
@@ -110,23 +179,28 @@ def run_iterations(
     """Each block's final ``amounts``: a row per ``word_id``, and one per ``article_id``.
 
     Args:
-        packed: The rows of ``pack_blocks``, with the size of their model's ``vocabulary``.
+        parts: The rows of ``pack_parts``.
+        heads: The rows of ``block_heads``, with the size of their model's ``vocabulary``.
         fixed: Messages that count toward the totals in every iteration.
     """
-    state, by = packed.withColumns({"own": F.lit(b""), "totals": F.lit([b""])}), list(blocks.by)
-    # Blocks that share no row have nothing to wait for between their iterations.
-    remaining = iteration.settings.iterations
+    spark, by = parts.sparkSession, list(blocks.by)
+    cells = parts.select("block", "part", "article_ids", "seeds", "by_article", "by_word")
+    unset = {"own": F.lit(None).cast("binary"), "totals": F.lit(None).cast("array<binary>")}
+    heads = heads.withColumn("part", F.lit(_HEAD_PART))
+    state = cells.unionByName(heads, allowMissingColumns=True).withColumns(unset)
     if blocks.most > 1 or fixed is not None:
-        spark = packed.sparkSession
         loop = PartitionedLoop(spark, tasks=min(blocks.count, parallelism(spark)))
-        state, remaining = _alternate(loop, state, iteration, exchange, fixed), 1
+        state = _alternate(loop, state, iteration, exchange, fixed)
+        grouped, remaining = state.groupBy(_PLACE), 1
+    else:
+        # Blocks that share no row have nothing to wait for between their iterations.
+        grouped, remaining = blocks.group(state), iteration.settings.iterations
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            (block,) = row.to_pylist()
-            yield from _tallies(row.select(by), block, *iteration.advance(block, remaining))
+        block = _Block.of(pa.Table.from_batches(batches))
+        yield from _tallies(block, by, iteration.advance(block, remaining))
 
-    return state.mapInArrow(finish, blocks.keyed_schema(_TALLY_FIELDS))
+    return grouped.applyInArrow(finish, blocks.keyed_schema(_TALLY_FIELDS))
 
 
 def _alternate(
@@ -138,15 +212,14 @@ def _alternate(
 ) -> DataFrame:
     """The blocks with their ``own`` rows and their shared ``totals`` before the last iteration."""
 
-    # An aggregate over the block's one row: unlike a scalar function, it keeps the partitioning.
+    # An aggregate over the block's rows: unlike a grouped map, it keeps the partitioning.
     @F.arrow_udf(f"own binary, sent array<struct<{MESSAGE_FIELDS}>>")
     def step(rows: pa.Array) -> pa.Scalar:
-        state = iteration.step(rows[0].as_py())
-        return pa.scalar(state, pa.struct({"own": pa.binary(), "sent": _MESSAGES}))
+        return pa.scalar(iteration.step(pa.Table.from_struct_array(rows)), _STATE)
 
     stepped = step(F.struct(*initial.columns)).alias("state")
     totals = F.sort_array(F.collect_list(F.struct("shard", "amounts")))["amounts"].alias("totals")
-    current = loop.enter(loop.deal(initial, "block"))
+    current = loop.enter(loop.deal(initial, "block").sortWithinPartitions(_PART_PLACE))
     packed, fixed = current.drop("own", "totals"), fixed and loop.enter(fixed)
     for done in range(iteration.settings.iterations):
         state = current.groupBy(_PLACE).agg(stepped).select(*_PLACE, F.inline(F.array("state")))
@@ -157,25 +230,28 @@ def _alternate(
         answers = exchange.totals(sent.unionByName(fixed) if fixed else sent)
         received = loop.deal(answers, "block").groupBy(_PLACE).agg(totals)
         amounts = state.drop("sent").join(received, _PLACE, "left")
-        current = packed.join(amounts, _PLACE)
+        current = packed.join(amounts.withColumn("part", F.lit(_HEAD_PART)), _PART_PLACE, "left")
         _log.debug("Topic iteration %d of %d is done", done, iteration.settings.iterations)
     return loop.leave(loop.advance(current))
 
 
-def _stacked(amounts: em.Amounts) -> np.ndarray:
-    return np.vstack([amounts.by_article.sum(axis=0), amounts.by_word, amounts.by_article])
+def _numbers(binary: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(binary.as_buffer(), kind)
 
 
-def _tallies(
-    keys: pa.Table, block: dict, counts: em.BlockCounts, matrix: np.ndarray
-) -> list[pa.RecordBatch]:
-    ids = np.frombuffer(block["ids"] + block["article_ids"], np.int64)[1:]
-    is_word = np.arange(len(ids)) < counts.by_word.height
-    columns = {
-        "word_id": pa.array(ids, mask=~is_word),
-        "article_id": pa.array(ids, mask=is_word),
-        "tokens": np.append(counts.by_word.row_sums(), counts.by_article.row_sums()).astype(int),
-        "amounts": to_vectors(matrix[1:]),
-    }
-    repeated = {name: pa.repeat(keys[name][0], len(ids)) for name in keys.column_names}
-    return pa.table(repeated | columns).to_batches()
+def _tallies(block: _Block, by: list[str], matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+    ids, words = np.append(block.ids[1:], block.article_ids), len(block.ids) - 1
+    is_word, tokens = np.arange(len(ids)) < words, np.zeros(len(ids))
+    for part in block.parts:
+        tokens[part.words] += part.counts.by_word.row_sums()
+        tokens[words:][part.articles] = part.counts.by_article.row_sums()
+    for first in range(0, len(ids), _TALLIES_AT_ONCE):
+        rows = slice(first, first + _TALLIES_AT_ONCE)
+        columns = {
+            "word_id": pa.array(ids[rows], mask=~is_word[rows]),
+            "article_id": pa.array(ids[rows], mask=is_word[rows]),
+            "tokens": tokens[rows].astype(int),
+            "amounts": to_vectors(matrix[1:][rows]),
+        }
+        keys = {name: pa.repeat(block.head[name], len(ids[rows])) for name in by}
+        yield pa.record_batch(keys | columns)
