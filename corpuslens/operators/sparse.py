@@ -9,6 +9,7 @@ from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # Small enough for a slab's dense operands to stay in the processor's cache.
 _SLAB_CELLS = 2048
@@ -32,7 +33,13 @@ class SparseRows:
         """Take each row's padded length, and the cells of all rows, the shortest row's first."""
         self._arrays = lengths, columns, values
         self.height = len(lengths)
-        self.slabs = list(_cut_slabs(lengths, columns.astype(np.intp), values.astype(float)))
+        self._slabs = list(_cut_slabs(lengths, columns, values))
+
+    @property
+    def slabs(self) -> Iterator[Slab]:
+        """The slabs, each widened for arithmetic only when its turn comes."""
+        for rows, columns, values in self._slabs:
+            yield Slab(rows, columns.astype(np.intp), values.astype(float))
 
     @classmethod
     def from_cells(
@@ -57,10 +64,10 @@ class SparseRows:
         return cls(narrowed(lengths), padded(narrowed(columns)), padded(narrowed(values)))
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> "SparseRows":
-        """The matrix that ``to_bytes`` packed."""
-        buffer = BytesIO(data)
-        return cls(np.load(buffer), np.load(buffer), np.load(buffer))
+    def from_bytes(cls, data: bytes | pa.Buffer) -> "SparseRows":
+        """The matrix that ``to_bytes`` packed, as a view of these bytes."""
+        reader = pa.BufferReader(data)
+        return cls(_next_array(reader), _next_array(reader), _next_array(reader))
 
     def to_bytes(self) -> bytes:
         """The matrix as a binary value, which Spark moves as a plain copy of memory."""
@@ -97,6 +104,12 @@ def narrowed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _next_array(reader: pa.BufferReader) -> np.ndarray:
+    np.lib.format.read_magic(reader)
+    (size,), _, kind = np.lib.format.read_array_header_1_0(reader)
+    return np.frombuffer(reader.read_buffer(size * kind.itemsize), kind)
+
+
 def _starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 

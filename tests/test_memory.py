@@ -1,10 +1,14 @@
 """What a task holds at once is bounded, and the bounds do not change any result."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpuslens.limits import PART_CELLS, TASK_CELLS
 from corpuslens.operators.counts import article_terms
+from corpuslens.operators.sparse import SparseRows
 from corpuslens.operators.topics import fit
 from corpuslens.operators.topics.blocks import ArticleBlocks
 from corpuslens.operators.topics.settings import TopicSettings
@@ -55,3 +59,13 @@ def test_cutting_blocks_into_parts_does_not_change_a_fit(articles, configure, ta
     assert_same_rows(cut.mixtures.toArrow(), whole.mixtures.toArrow())
     terms = ArticleBlocks.assign(article_terms(articles, ["article_id"]), []).terms
     assert max(row["count"] for row in terms.groupBy("block", "part").count().collect()) < 400
+
+
+def test_packed_counts_are_multiplied_without_being_unpacked_whole():
+    rows, columns = np.divmod(np.arange(10**6), 1000)
+    packed = SparseRows.from_cells(rows, columns, np.ones_like(rows)).to_bytes()
+    tracemalloc.start()
+    product = SparseRows.from_bytes(packed).times(np.ones((1000, 2), np.uint8))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (product == 1000).all() and peak < len(packed) / 2
