@@ -69,3 +69,10 @@ def test_packed_counts_are_multiplied_without_being_unpacked_whole():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert (product == 1000).all() and peak < len(packed) / 2
+
+
+def test_parts_do_not_change_a_fit_on_top_of_a_model(articles, configure):
+    prior = fit.fit_topics(articles.where("article_id < 4"), settings=_BRIEF).model
+    whole = fit.fit_with_prior(articles, prior).words.toArrow()
+    configure({PART_CELLS.key: 200})
+    assert_same_rows(fit.fit_with_prior(articles, prior).words.toArrow(), whole)
