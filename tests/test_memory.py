@@ -76,3 +76,10 @@ def test_parts_do_not_change_a_fit_on_top_of_a_model(articles, configure):
     whole = fit.fit_with_prior(articles, prior).words.toArrow()
     configure({PART_CELLS.key: 200})
     assert_same_rows(fit.fit_with_prior(articles, prior).words.toArrow(), whole)
+
+
+def test_parts_do_not_change_models_that_are_fitted_side_by_side(articles, configure):
+    alone = fit.fit_topics(articles, settings=_BRIEF).model.words
+    configure({TASK_CELLS.key: 1000, PART_CELLS.key: 200})
+    together = fit.fit_topic_counts(articles, [4, 8], _BRIEF).words
+    assert_same_rows(together.where("k = 8").drop("k").toArrow(), alone.toArrow())
