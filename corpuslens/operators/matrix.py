@@ -8,7 +8,8 @@ words instead, and only the blocks' sums are shuffled.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import product
+from itertools import chain, product
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.functions.vectors import densify
-from corpuslens.limits import BROADCAST_BYTES, TILE_COLUMNS
-from corpuslens.operators.arrays import each_row, factorize
+from corpuslens.limits import BROADCAST_BYTES, PART_CELLS, TILE_COLUMNS
+from corpuslens.operators.arrays import factorize
 from corpuslens.operators.events import NAME_SEPARATOR
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.partitioning import block_count, group_by_number
@@ -81,11 +82,15 @@ class WordMatrix:
         """The matrix as a table with one row per block of whole words.
 
         ``by_word`` is the block as ``SparseRows``, and ``by_column`` its transpose, with a row
-        for each of the ``columns`` that the block uses.
+        for each of the ``columns`` that the block uses. A task gets its share of the words as
+        several blocks, so that it never holds more than one of them unpacked.
         """
-        count = block_count(self.cells.sparkSession, self.cell_count)
-        block = F.pmod(F.xxhash64("word"), F.lit(count)).cast("int")
-        grouped = group_by_number(self.cells.withColumn("block", block), "block", count)
+        spark = self.cells.sparkSession
+        shares = block_count(spark, self.cell_count)
+        parts = max(ceil(self.cell_count / shares / PART_CELLS.of(spark)), 1)
+        block = F.pmod(F.xxhash64("word"), F.lit(shares * parts))
+        cells = self.cells.withColumns({"block": block, "share": (block % shares).cast("int")})
+        grouped = group_by_number(cells, "share", shares, "block")
         return measure(grouped.applyInArrow(_pack_words, _BLOCK_SCHEMA), height=F.sum("height"))
 
     def shares(self) -> "WordMatrix":
@@ -140,9 +145,9 @@ class WordMatrix:
         width, side = self.width, TILE_COLUMNS.of(self.cells.sparkSession)
         tiles = [range(first, min(first + side, width)) for first in range(0, width, side)]
 
-        def tile_sums(words: SparseRows, left: range, right: range) -> pa.RecordBatch:
+        def tile_sums(blocks: list[SparseRows], left: range, right: range) -> pa.RecordBatch:
             sums = np.zeros((len(names), len(left), len(right)))
-            for slab in words.slabs:
+            for slab in chain.from_iterable(block.slabs for block in blocks):
                 of_left, of_right = _dense_sides(slab, left, right)
                 if len(of_left):
                     sums += kernel(of_left, of_right)
@@ -151,11 +156,11 @@ class WordMatrix:
             return pa.record_batch([i[wanted], j[wanted], *sums[:, wanted]], ["i", "j", *names])
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in each_row(batches):
-                words = SparseRows.from_bytes(block["by_word"][0].as_py())
+            for batch in batches:
+                blocks = [SparseRows.from_bytes(block.as_buffer()) for block in batch["by_word"]]
                 for left, right in product(tiles, repeat=2):
                     if not upper or left.start <= right.start:
-                        yield tile_sums(words, left, right)
+                        yield tile_sums(blocks, left, right)
 
         schema = "i long, j long, " + ", ".join(f"{name} double" for name in names)
         partial = self.blocks.rows.select("by_word").mapInArrow(multiply, schema)

@@ -100,10 +100,13 @@ def _gram_times(matrix: WordMatrix, vectors: np.ndarray) -> np.ndarray:
     shared = matrix.cells.sparkSession.sparkContext.broadcast(np.ascontiguousarray(vectors))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, size))
         for block in each_row(batches):
-            scores = SparseRows.from_bytes(block["by_word"][0].as_py()).times(shared.value)
-            sums = SparseRows.from_bytes(block["by_column"][0].as_py()).times(scores)
-            yield pa.record_batch({"column": block["columns"][0].values, "sums": to_vectors(sums)})
+            scores = SparseRows.from_bytes(block["by_word"][0].as_buffer()).times(shared.value)
+            by_column = SparseRows.from_bytes(block["by_column"][0].as_buffer())
+            sums[block["columns"][0].values.to_numpy()] += by_column.times(scores)
+        used = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"column": used, "sums": to_vectors(sums[used])})
 
     partial = matrix.blocks.rows.mapInArrow(multiply, "column long, sums array<double>")
     summed = partial.groupBy("column").agg(sum_vectors("sums", size).alias("sums")).toArrow()

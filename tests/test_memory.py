@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpuslens.limits import PART_CELLS, TASK_CELLS
-from corpuslens.operators.counts import article_terms
+from corpuslens.limits import PART_CELLS, TASK_CELLS, TILE_COLUMNS
+from corpuslens.operators.counts import article_terms, word_counts
+from corpuslens.operators.pca.words import WordPca
 from corpuslens.operators.sparse import SparseRows
 from corpuslens.operators.topics import fit
 from corpuslens.operators.topics.blocks import ArticleBlocks
@@ -83,3 +84,15 @@ def test_parts_do_not_change_models_that_are_fitted_side_by_side(articles, confi
     configure({TASK_CELLS.key: 1000, PART_CELLS.key: 200})
     together = fit.fit_topic_counts(articles, [4, 8], _BRIEF).words
     assert_same_rows(together.where("k = 8").drop("k").toArrow(), alone.toArrow())
+
+
+def test_a_word_matrix_is_packed_in_small_blocks_with_the_same_results(articles, configure):
+    counts = word_counts(articles.where("article_id < 97"), ["pub_date"])
+    whole = WordPca.of_counts(counts, ["pub_date"])
+    covariance, loadings = whole.covariance().toArrow(), whole.loadings().toArrow()
+    configure({PART_CELLS.key: 40, TILE_COLUMNS.key: 20})
+    cut = WordPca.of_counts(counts, ["pub_date"])
+    assert cut.matrix.blocks.count > 4 and cut.height == 26
+    assert_same_rows(cut.covariance().toArrow(), covariance)
+    found, wanted = (rows.sort_by("pub_date") for rows in (cut.loadings().toArrow(), loadings))
+    np.testing.assert_allclose([found["x"], found["y"]], [wanted["x"], wanted["y"]], atol=1e-8)
