@@ -6,10 +6,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.operators.arrays import factorize, from_vectors, group_numbers, to_vectors
+from corpuslens.operators.arrays import from_vectors, to_vectors
 from corpuslens.operators.counts import article_terms
 from corpuslens.operators.topics import em
-from corpuslens.operators.topics.blocks import ArticleBlocks
+from corpuslens.operators.topics.blocks import ArticleBlocks, count_part
 from corpuslens.operators.topics.model import TopicModel, mixtures_of
 
 # Passes from even shares to an article's mixture; later ones move a share by little.
@@ -27,30 +27,28 @@ def infer_mixtures(model: TopicModel, articles: DataFrame) -> DataFrame:
 def mixtures_of_terms(model: TopicModel, counted: DataFrame) -> DataFrame:
     """``infer_mixtures`` for rows of ``article_terms``.
 
-    Each block asks once for each of its words, so a frequent word causes no skew.
+    Each part of a block asks once for each of its words, so a frequent word causes no skew.
     """
     by, settings = list(model.by), model.settings
     blocks = ArticleBlocks.assign(counted, by)
-    wanted = blocks.terms.select(*by, F.col("block").alias("wanted_by"), "word").distinct()
+    asker = [F.col("block").alias("for_block"), F.col("part").alias("for_part")]
+    wanted = blocks.terms.select(*by, *asker, "word").distinct()
     known = wanted.join(model.probabilities(smoothed=True), [*by, "word"])
-    known = known.select("wanted_by", "word", "probabilities")
-
-    def apply_topics(cells: pa.Table, found: pa.Table) -> pa.Table:
-        rows, examples = group_numbers(cells["article_id"])
-        numbers, words = factorize(cells["word"])
-        counts = em.PartCounts.of(rows, numbers, cells["count"].to_numpy())
+    known = known.select("for_block", "for_part", "word", "probabilities")
 
+    def apply_topics(rows: pa.Table, found: pa.Table) -> pa.Table:
+        articles, words, counts = count_part(rows)
         topics = len(found["probabilities"][0]) if found.num_rows else settings.topics
         probabilities = np.zeros((len(words), topics))
         places = pc.index_in(found["word"], words).to_numpy()
         probabilities[places] = from_vectors(found["probabilities"], topics)
 
         amounts = em.fit_articles(counts, probabilities, settings.article_prior - 1, _SWEEPS)
-        articles = cells.select([*by, "article_id", "tokens"]).take(examples)
-        return articles.append_column("amounts", to_vectors(amounts))
+        described = articles.select([*by, "article_id", "tokens"])
+        return described.append_column("amounts", to_vectors(amounts))
 
-    article = [*by, F.col("article_id").cast("long"), "tokens"]
-    cells = blocks.group(blocks.terms.select(*article, "block", "word", "count"))
-    both = cells.cogroup(blocks.group(known, "wanted_by"))
+    article = [*by, F.col("article_id").cast("long"), "tokens", "words", "counts"]
+    parts = blocks.group(blocks.articles.select(*article, "block", "part"), "block", "part")
+    both = parts.cogroup(blocks.group(known, "for_block", "for_part"))
     schema = blocks.keyed_schema("article_id long, tokens long, amounts array<double>")
     return mixtures_of(both.applyInArrow(apply_topics, schema), by, settings)

@@ -12,6 +12,7 @@ from corpuslens.operators.pca.words import WordPca
 from corpuslens.operators.sparse import SparseRows
 from corpuslens.operators.topics import fit
 from corpuslens.operators.topics.blocks import ArticleBlocks
+from corpuslens.operators.topics.inference import infer_mixtures
 from corpuslens.operators.topics.settings import TopicSettings
 from tests.comparing import assert_same_rows
 
@@ -96,3 +97,10 @@ def test_a_word_matrix_is_packed_in_small_blocks_with_the_same_results(articles,
     assert_same_rows(cut.covariance().toArrow(), covariance)
     found, wanted = (rows.sort_by("pub_date") for rows in (cut.loadings().toArrow(), loadings))
     np.testing.assert_allclose([found["x"], found["y"]], [wanted["x"], wanted["y"]], atol=1e-8)
+
+
+def test_mixtures_are_inferred_part_by_part_from_whole_articles(articles, configure):
+    model = fit.fit_topics(articles.where("article_id < 2"), settings=_BRIEF).model
+    whole = infer_mixtures(model, articles).toArrow()
+    configure({TASK_CELLS.key: 1000, PART_CELLS.key: 20})
+    assert_same_rows(infer_mixtures(model, articles).toArrow(), whole)
