@@ -11,8 +11,9 @@ from corpuslens.functions.entropy import kl_from_counts, kl_term
 from corpuslens.operators.counts import dated, of_sources, tokens, word_counts
 from corpuslens.operators.events import WINDOW_DAYS, day_offsets, tag_articles, tagged_word_counts
 from corpuslens.operators.joins import with_totals
+from corpuslens.operators.partitioning import block_count
 from corpuslens.operators.ranking import top_k
-from corpuslens.workspace import checkpoint
+from corpuslens.workspace import checkpoint, measure
 
 _GROUP = ["source", "event_id"]
 
@@ -32,10 +33,12 @@ def phase_divergence(articles: DataFrame, calendar: DataFrame) -> DataFrame:
 def change_by_day(articles: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The change in the whole corpus's wording around every day on which an article appeared."""
     articles = dated(articles)
-    # Shuffling by word first keeps the fan-out to the surrounding days inside each task.
+    daily = measure(word_counts(articles, ["pub_date"]))
+    # Shuffling by word first keeps the fan-out to the surrounding days inside each task. Spark
+    # would size these tasks by the few bytes that they read, so they are sized by what they hold.
+    tasks = block_count(articles.sparkSession, daily.count * 2 * days)
     around = (
-        word_counts(articles, ["pub_date"])
-        .repartition("word")
+        daily.rows.repartition(tasks, "word")
         .withColumn("offset", F.explode(day_offsets(days)))
         .groupBy("word", F.date_sub("pub_date", "offset").alias("pub_date"))
         .agg(*_counts_by_side(F.col("offset") > 0))

@@ -1,5 +1,6 @@
 """What a task holds at once is bounded, and the bounds do not change any result."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuslens.limits import PART_CELLS, TASK_CELLS, TILE_COLUMNS
+from corpuslens.operators.change import change_by_day
 from corpuslens.operators.counts import article_terms, word_counts
 from corpuslens.operators.pca.words import WordPca
 from corpuslens.operators.sparse import SparseRows
@@ -104,3 +106,13 @@ def test_mixtures_are_inferred_part_by_part_from_whole_articles(articles, config
     whole = infer_mixtures(model, articles).toArrow()
     configure({TASK_CELLS.key: 1000, PART_CELLS.key: 20})
     assert_same_rows(infer_mixtures(model, articles).toArrow(), whole)
+
+
+def test_the_days_around_each_count_are_spread_over_enough_tasks(articles, configure):
+    whole = change_by_day(articles).toArrow()
+    configure({TASK_CELLS.key: 500})
+    spread = change_by_day(articles)
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    (tasks,) = re.findall(r"hashpartitioning\(word#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) * 500 >= 14 * word_counts(articles, ["pub_date"]).count()
+    assert_same_rows(spread.toArrow(), whole)
