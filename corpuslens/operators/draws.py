@@ -7,6 +7,7 @@ multiplies neither the rows nor, for most words, their size.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslens.functions.text import has_words
-from corpuslens.limits import TASK_CELLS
+from corpuslens.limits import PART_CELLS, TASK_CELLS
 from corpuslens.operators.arrays import (
     count_pairs,
     factorize,
@@ -36,6 +37,12 @@ _Vectors = tuple[pa.RecordBatch, np.ndarray]
 # The number of an extra draw, ahead of all others, that takes every article once.
 UNWEIGHTED = 0
 
+# About how much text gives one cell: a distinct word of an article.
+_TEXT_BYTES_PER_CELL = 10
+
+# Merging the frequent words' counts takes this many copies of them.
+_MERGE_COPIES = 4
+
 _COUNTS_SCHEMA = "scope long, source string, word string, lots binary, counts binary"
 _SUMS_SCHEMA = "scope long, source string, tokens array<double>, terms array<double>"
 
@@ -51,14 +58,21 @@ def sums_per_draw(
         lot_bytes: The size of every lot, which is a long or a binary value.
         resample_pool: Weigh the pool like the source in each draw, or else leave it as it is.
     """
-    room = TASK_CELLS.of(articles.sparkSession)
+    spark = articles.sparkSession
+    room, at_once = TASK_CELLS.of(spark) // _MERGE_COPIES, PART_CELLS.of(spark)
 
     def with_unweighted(lots: pa.Array) -> np.ndarray:
         return np.insert(weigh(lots), UNWEIGHTED, 1, axis=1)
 
+    def cells_of_texts(rows: pa.RecordBatch) -> np.ndarray:
+        return _sizes(rows["text"]) // _TEXT_BYTES_PER_CELL
+
+    def cells_of_lots(rows: pa.RecordBatch) -> np.ndarray:
+        return np.maximum(_sizes(rows["lots"]) // lot_bytes, 1) * (draws + 1)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
+        for batch in _slices(batches, cells_of_texts, at_once):
             rare, *frequent = _count_batch(batch, with_unweighted, draws + 1)
             yield rare
             held = [_merged([*held, frequent])] if len(frequent[0]) else held
@@ -67,7 +81,8 @@ def sums_per_draw(
         yield from (_as_rows(*vectors) for vectors in held)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (_received(batch, with_unweighted, draws + 1, lot_bytes) for batch in batches)
+        slices = _slices(batches, cells_of_lots, max(room, at_once))
+        parts = (_received(rows, with_unweighted, draws + 1, lot_bytes) for rows in slices)
         for keys, counts in _totals_by_word(parts):
             yield _score_words(keys, counts, counts if resample_pool else counts[:, [UNWEIGHTED]])
 
@@ -85,6 +100,19 @@ def sums_per_draw(
     )
 
 
+def _slices(
+    batches: Iterator[pa.RecordBatch], cells: Callable[[pa.RecordBatch], np.ndarray], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in runs whose ``cells`` exceed the limit by at most one row's."""
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(np.cumsum(cells(batch)) // limit)) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *cuts.tolist(), len(batch)]))
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+
+
 def _count_batch(
     articles: pa.RecordBatch, weigh: Weigher, size: int
 ) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from corpuslens.limits import PART_CELLS, TASK_CELLS, TILE_COLUMNS
 from corpuslens.operators.change import change_by_day
 from corpuslens.operators.counts import article_terms, word_counts
+from corpuslens.operators.draws import sums_per_draw
 from corpuslens.operators.pca.words import WordPca
 from corpuslens.operators.sparse import SparseRows
 from corpuslens.operators.topics import fit
@@ -116,3 +117,15 @@ def test_the_days_around_each_count_are_spread_over_enough_tasks(articles, confi
     (tasks,) = re.findall(r"hashpartitioning\(word#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert int(tasks) * 500 >= 14 * word_counts(articles, ["pub_date"]).count()
     assert_same_rows(spread.toArrow(), whole)
+
+
+def test_draws_weigh_a_bounded_number_of_articles_at_once(articles, configure):
+    def weigh(lots):
+        if len(lots) > 150:
+            raise MemoryError(f"{len(lots)} articles at once")
+        return np.ones((len(lots), 99), np.uint8)
+
+    configure({TASK_CELLS.key: 4000, PART_CELLS.key: 100})
+    lots = articles.withColumns({"scope": F.lit(0), "lot": F.col("article_id")})
+    sums = sums_per_draw(lots, weigh, 99, lot_bytes=8, resample_pool=True).collect()
+    assert len(sums) == 400 and {row.tokens for row in sums} == {600}
