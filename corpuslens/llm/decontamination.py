@@ -26,7 +26,7 @@ from corpuslens.limits import BROADCAST_BYTES
 from corpuslens.llm.batches import map_texts, normalise, text_bytes, text_function
 from corpuslens.llm.cgk import WindowHasher, substring_distance, unmatched_bytes
 from corpuslens.llm.rows import pack, text_digest, unpack
-from corpuslens.operators.joins import lookup
+from corpuslens.operators.joins import lookup, salted_join
 from corpuslens.workspace import Measured, measure
 
 # The window of each class of items, by the size of its shortest, in bytes. Windows are short, as
@@ -91,7 +91,7 @@ def find_leaks(
     candidates = lookup(places, items, ["item"]).groupBy("digest").agg(
         F.collect_list(candidate).alias("candidates")
     )
-    joined = lookup(pack(docs, digest=text_digest("text")), candidates, ["digest"], "left")
+    joined = salted_join(pack(docs, digest=text_digest("text")), candidates, ["digest"], "left")
     suspect = F.when(F.isnotnull("candidates"), F.col("row.text"))
     return unpack(joined, leaks=_verified(suspect, F.col("candidates"), settings.accepted_share))
 

@@ -36,7 +36,7 @@ def lookup(
     measured = table if isinstance(table, Measured) else measure(table)
     if measured.fits_broadcast:
         return facts.join(F.broadcast(measured.rows), list(on), how)
-    return _salted_join(facts, measured.rows, on, how, load)
+    return salted_join(facts, measured.rows, on, how, load)
 
 
 def with_totals(rows: DataFrame, by: Sequence[str], /, **totals: Column) -> DataFrame:
@@ -57,9 +57,10 @@ def one_row_each(rows: DataFrame, key: str, values: Sequence[str | int]) -> Data
     return rows.sparkSession.range(1).select(listed).join(rows, key, "left")
 
 
-def _salted_join(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, load: str | None
+def salted_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, load: str | None = None
 ) -> DataFrame:
+    """``lookup`` for a table that grows with the facts: it is neither stored nor broadcast."""
     # The salt comes from the row's content, so a retried task sends it to the same place.
     row_hash = F.xxhash64(*[F.to_json(n) if "map<" in kind else n for n, kind in facts.dtypes])
     if facts.isStreaming:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from corpuslens.llm import jobs
 from corpuslens.llm.cgk import WindowHasher, draw_walk, substring_distance, unmatched_bytes
 from corpuslens.llm.decontamination import Decontamination, drop_contaminated, find_leaks
+from corpuslens.operators import joins
 from tests.llm.samples import (
     assert_clashes_survive,
     by_id,
@@ -170,3 +171,12 @@ def test_clean_rows_stay_unchanged(spark):
     benchmark = table(spark, [(1, prose(1, 20))], ITEMS)
     assert by_id(drop_contaminated(docs, benchmark)) == by_id(docs)[1:]
     assert by_id(drop_contaminated(docs, table(spark, [], ITEMS))) == by_id(docs)
+
+
+def test_the_candidates_of_a_corpus_are_neither_stored_nor_broadcast(spark, monkeypatch):
+    kept, measure = [], joins.measure
+    monkeypatch.setattr(joins, "measure", lambda rows: kept.extend(rows.columns) or measure(rows))
+    benchmark = spark.createDataFrame([(7, "short item")], ITEMS)
+    docs = spark.createDataFrame([(1, "a short item here"), (2, None)], "doc_id long, text string")
+    found = {row.doc_id: row.leaks for row in find_leaks(docs, benchmark).collect()}
+    assert found == {1: [(7, 0)], 2: []} and "candidates" not in kept
