@@ -1,10 +1,9 @@
-"""The arithmetic of expectation maximization, on the one block of articles that a task holds.
+"""The arithmetic of expectation maximization, on the few articles that a task holds at once.
 
 Every count of a word in an article is divided among the topics. The parts are never stored, only
 their totals by article and by word: the *amounts*, two matrices with a column per topic.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +17,10 @@ _TINY = 1e-200
 
 
 class Amounts(NamedTuple):
-    """How much the topics account for: of all words together, of each word and of each article."""
+    """How much of some articles' counts the topics account for, by article and by word."""
 
-    by_topic: np.ndarray
-    by_word: np.ndarray
     by_article: np.ndarray
+    by_word: np.ndarray
 
 
 class PartCounts(NamedTuple):
@@ -38,50 +36,37 @@ class PartCounts(NamedTuple):
         return cls(by_article, SparseRows.from_cells(words, articles, counts))
 
 
-class Part(NamedTuple):
-    """Some of a block's articles, with the rows of their ``words`` and their own in its amounts."""
-
-    counts: PartCounts
-    words: np.ndarray
-    articles: slice
-    seeds: np.ndarray
-
-
-def start(parts: Sequence[Part], amounts: Amounts, settings: TopicSettings) -> None:
-    """Fill amounts of 0 by dividing all counts of an article alike, as its seed decides."""
-    topics = amounts.by_word.shape[1]
-    for counts, words, articles, seeds in parts:
-        if settings.seed is None:
-            shares = np.eye(topics)[seeds % topics]
-        else:
-            uniform = ((random_bits(seeds, topics) >> np.uint64(12)) + 0.5) / 2**52
-            shares = np.log(uniform) / np.log(uniform).sum(axis=1, keepdims=True)
-        amounts.by_article[articles] = shares * counts.by_article.row_sums()[:, None]
-        amounts.by_word[words] += counts.by_word.times(shares)
-    amounts.by_topic[:] = amounts.by_article.sum(axis=0)
+def start(counts: PartCounts, seeds: np.ndarray, topics: int, settings: TopicSettings) -> Amounts:
+    """The amounts if all counts of an article are divided alike, as its seed decides."""
+    if settings.seed is None:
+        shares = np.eye(topics)[seeds % topics]
+    else:
+        uniform = ((random_bits(seeds, topics) >> np.uint64(12)) + 0.5) / 2**52
+        shares = np.log(uniform) / np.log(uniform).sum(axis=1, keepdims=True)
+    return Amounts(shares * counts.by_article.row_sums()[:, None], counts.by_word.times(shares))
 
 
 def iterate(
-    parts: Sequence[Part], amounts: Amounts, vocabulary: int, settings: TopicSettings
-) -> None:
-    """Replace the amounts by the block's own after one more iteration.
-
-    Args:
-        amounts: Those of the block's articles, and the others over the whole model.
-        vocabulary: The number of words in the model.
-    """
-    article_extra, word_extra = settings.article_prior - 1, settings.word_prior - 1
-    probabilities = amounts.by_word + word_extra
-    probabilities /= amounts.by_topic + word_extra * vocabulary
-    amounts.by_word[:] = 0
-    for counts, words, articles, _ in parts:
-        by_article, of_words = amounts.by_article[articles], probabilities.take(words, axis=0)
-        if settings.sweeps > 1:
-            by_article = fit_articles(counts, of_words, article_extra, settings.sweeps - 1)
-        weights = by_article + article_extra
-        amounts.by_article[articles] = divide(counts.by_article, weights, of_words)
-        amounts.by_word[words] += divide(counts.by_word, of_words, weights)
-    amounts.by_topic[:] = amounts.by_article.sum(axis=0)
+    counts: PartCounts, by_article: np.ndarray, probabilities: np.ndarray, settings: TopicSettings
+) -> Amounts:
+    """The amounts after one more iteration, from the articles' and their words' probabilities."""
+    extra, of_words = settings.article_prior - 1, np.ascontiguousarray(probabilities)
+    if settings.sweeps > 1:
+        by_article = fit_articles(counts, of_words, extra, settings.sweeps - 1)
+    weights = by_article + extra
+    return Amounts(
+        divide(counts.by_article, weights, of_words), divide(counts.by_word, of_words, weights)
+    )
+
+
+def to_probabilities(
+    by_word: np.ndarray, by_topic: np.ndarray, vocabulary: int, settings: TopicSettings
+) -> np.ndarray:
+    """Turn some words' amounts over a model of ``vocabulary`` words into probabilities in place."""
+    extra = settings.word_prior - 1
+    by_word += extra
+    by_word /= by_topic + extra * vocabulary
+    return by_word
 
 
 def fit_articles(

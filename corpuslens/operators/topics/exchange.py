@@ -22,6 +22,7 @@ from corpuslens.operators.partitioning import parallelism
 MESSAGE_FIELDS = "shard int, ids binary, amounts binary"
 _TOTALS_SCHEMA = "block int, shard int, amounts binary"
 _DOUBLE = np.dtype([("lower", "V2"), ("upper", "V6")])
+_ROWS_AT_ONCE = 2**12
 
 
 @dataclass(frozen=True)
@@ -60,14 +61,12 @@ class Exchange:
         return rows.repartition(self.tasks, "team", "shard").groupBy("team", "shard")
 
 
-def messages(ids: np.ndarray, rows: np.ndarray, shard_size: int) -> list[dict]:
+def messages(ids: np.ndarray, rows: np.ndarray, shard_size: int) -> pa.RecordBatch:
     """What a block sends for the rows with these ascending ids."""
-    shards, starts = np.unique(ids // shard_size, return_index=True)
-    within = np.split((ids % shard_size).astype(np.uint32), starts[1:])
-    return [
-        {"shard": shard, "ids": places.tobytes(), "amounts": _to_wire(amounts).tobytes()}
-        for shard, places, amounts in zip(shards.tolist(), within, np.split(rows, starts[1:]))
-    ]
+    shards, lengths = np.unique(ids // shard_size, return_counts=True)
+    places = to_binaries((ids % shard_size).astype(np.uint32)[:, None], lengths)
+    amounts = to_binaries(_to_wire(rows), lengths)
+    return pa.record_batch({"shard": shards.astype(np.int32), "ids": places, "amounts": amounts})
 
 
 def from_wire(amounts: pa.BinaryScalar) -> np.ndarray:
@@ -80,8 +79,12 @@ def from_wire(amounts: pa.BinaryScalar) -> np.ndarray:
 
 def _to_wire(rows: np.ndarray) -> np.ndarray:
     """Each number rounded to its upper six bytes, which keep eleven digits."""
-    rounded = np.ascontiguousarray(rows, "<f8").view("<u8") + 2**15
-    return np.ascontiguousarray(rounded.view(_DOUBLE)["upper"]).view(np.uint8)
+    short = np.empty(rows.shape, "V6")
+    for first in range(0, len(rows), _ROWS_AT_ONCE):
+        some = slice(first, first + _ROWS_AT_ONCE)
+        rounded = np.ascontiguousarray(rows[some], "<f8").view("<u8") + 2**15
+        short[some] = rounded.view(_DOUBLE)["upper"]
+    return short.view(np.uint8)
 
 
 def _sums(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from corpuslens.operators.arrays import from_vectors
 from corpuslens.operators.counts import article_terms
 from corpuslens.operators.joins import lookup
 from corpuslens.operators.topics.blocks import ArticleBlocks
-from corpuslens.operators.topics.exchange import Exchange, messages
+from corpuslens.operators.topics.exchange import MESSAGE_FIELDS, Exchange, messages
 from corpuslens.operators.topics.iteration import (
     Iteration,
     block_heads,
@@ -106,7 +106,7 @@ def _fit(
     fixed = _prior_messages(prior, vocabulary, exchange, width) if prior and blocks.count else None
     iteration = Iteration(settings, tuple(topic_counts), exchange.shard_size)
     sized = _sized(heads, vocabulary, by, prior)
-    tallies = checkpoint(run_iterations(blocks, parts, sized, iteration, exchange, fixed))
+    tallies = run_iterations(blocks, parts, sized, iteration, exchange, fixed)
 
     of_words = tallies.where(F.isnotnull("word_id")).groupBy("word_id")
     sums = of_words.agg(sum_vectors("amounts", width).alias("topic_counts"))
@@ -145,11 +145,10 @@ def _prior_messages(
     def send(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("word_id")
         ids, amounts = rows["word_id"].to_numpy(), from_vectors(rows["topic_counts"], width)
-        return pa.Table.from_pylist(messages(ids, amounts, exchange.shard_size))
+        return pa.table(messages(ids, amounts, exchange.shard_size))
 
     totals = prior.agg(F.lit(0).alias("word_id"), sum_vectors("topic_counts", width)).dropna()
     known = prior.join(vocabulary.rows, "word").select("word_id", "topic_counts").union(totals)
     by_shard = known.groupBy(F.floor(F.col("word_id") / exchange.shard_size))
-    sent = by_shard.applyInArrow(send, "shard long, ids binary, amounts binary")
-    sender = F.lit(exchange.senders - 1)
-    return sent.withColumns({"shard": F.col("shard").cast("int"), "block": sender})
+    sent = by_shard.applyInArrow(send, MESSAGE_FIELDS)
+    return sent.withColumn("block", F.lit(exchange.senders - 1))

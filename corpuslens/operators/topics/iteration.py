@@ -1,16 +1,20 @@
 """The loop of a fit: every block divides its counts among the topics, and the blocks add up.
 
-A block's amounts are one matrix, with a row for all words together, a row for each word and a row
-for each article. Only its leading rows are *shared* with other blocks and go through the exchange.
-The counts and the other rows stay in the block's partition from one iteration to the next.
+A block's amounts are one matrix, with a row for all words together and a row for each word. Only
+its leading rows are *shared* with other blocks and go through the exchange. The other rows, the
+counts and the articles' amounts stay in the block's partition from one iteration to the next.
 
 A block has a table row for each part, and one more for what belongs to all of them: its *head*.
+A worker reads the head and then lets the parts pass by, so it holds the block's words but neither
+its cells nor its articles.
 """
 
 import logging
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslens.operators.arrays import to_vectors
+from corpuslens.operators.arrays import to_binaries, to_vectors
 from corpuslens.operators.partitioning import parallelism
 from corpuslens.operators.sparse import SparseRows
 from corpuslens.operators.topics import em
 from corpuslens.operators.topics.blocks import ArticleBlocks, count_part
 from corpuslens.operators.topics.exchange import MESSAGE_FIELDS, Exchange, from_wire, messages
 from corpuslens.operators.topics.settings import TopicSettings
-from corpuslens.workspace import PartitionedLoop
+from corpuslens.workspace import PartitionedLoop, checkpoint
 
 _PART_FIELDS = """
     block int, part int, model long, blocks int, words array<string>, counts array<long>,
@@ -36,8 +40,9 @@ _HEAD_FIELDS = "block int, shared int, ids binary, word_rows array<binary>"
 _PLACE = ["home", "block"]
 _PART_PLACE = [*_PLACE, "part"]
 _TALLY_FIELDS = "word_id long, article_id long, tokens long, amounts array<double>"
+_STATE_FIELDS = f"part int, own binary, sent array<struct<{MESSAGE_FIELDS}>>"
 _MESSAGES = pa.list_(pa.struct({"shard": pa.int32(), "ids": pa.binary(), "amounts": pa.binary()}))
-_STATE = pa.struct({"own": pa.binary(), "sent": _MESSAGES})
+_STATE = pa.struct({"part": pa.int32(), "own": pa.binary(), "sent": _MESSAGES})
 _TALLIES_AT_ONCE = 2**14
 
 _log = logging.getLogger(__name__)
@@ -104,42 +109,6 @@ def block_heads(blocks: ArticleBlocks, encoded: DataFrame) -> DataFrame:
     return grouped.applyInArrow(lay_out, blocks.keyed_schema(_HEAD_FIELDS))
 
 
-@dataclass(frozen=True)
-class _Block:
-    """A view of a block's table rows, which copies none of its cells."""
-
-    head: dict[str, pa.Scalar]
-    parts: list[em.Part]
-    ids: np.ndarray
-    article_ids: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table) -> "_Block":
-        # A worker outlives its task, and Arrow would keep all that it ever allocated.
-        pa.default_memory_pool().release_unused()
-        order = np.argsort(table["part"].to_numpy()).tolist()
-        head, *rows = [{name: table[name][row] for name in table.column_names} for row in order]
-        parts, end = [], 0
-        for row, words in zip(rows, head["word_rows"].values, strict=True):
-            stored = row["by_article"].as_buffer(), row["by_word"].as_buffer()
-            counts = em.PartCounts(*map(SparseRows.from_bytes, stored))
-            own = slice(end, end := end + counts.by_article.height)
-            parts.append(em.Part(counts, _numbers(words, np.uint32), own, _numbers(row["seeds"])))
-        article_ids = np.concatenate([_numbers(row["article_ids"]) for row in rows])
-        return cls(head, parts, _numbers(head["ids"]), article_ids)
-
-    def matrix(self, width: int) -> np.ndarray:
-        """The shared ``totals`` above the block's ``own`` rows, or zeros before the start."""
-        matrix = np.zeros((len(self.ids) + len(self.article_ids), width))
-        if self.head["own"].is_valid:
-            rest = matrix.reshape(-1)
-            for totals in map(from_wire, self.head["totals"].values or ()):
-                rest[: len(totals)] = totals
-                rest = rest[len(totals) :]
-            rest[:] = _numbers(self.head["own"], float)
-        return matrix
-
-
 @dataclass(frozen=True)
 class Iteration:
     """What the blocks compute. Models with these ``topic_counts`` lie side by side in a matrix."""
@@ -148,24 +117,94 @@ class Iteration:
     topic_counts: tuple[int, ...]
     shard_size: int
 
-    def step(self, rows: pa.Table) -> dict:
-        """The ``own`` rows and the messages ``sent`` after one iteration, or at the start."""
-        block = _Block.of(rows)
-        matrix = self.advance(block, iterations=int(block.head["own"].is_valid))
-        ids = block.ids[: block.head["shared"].as_py()]
-        sent = messages(ids, matrix[: len(ids)], self.shard_size)
-        return {"own": matrix[len(ids) :].tobytes(), "sent": sent}
-
-    def advance(self, block: _Block, iterations: int) -> np.ndarray:
-        """The block's matrix that many iterations on from its state or start."""
-        matrix, vocabulary = block.matrix(sum(self.topic_counts)), block.head["vocabulary"].as_py()
-        for first, end in pairwise(accumulate(self.topic_counts, initial=0)):
-            amounts = em.Amounts(*np.split(matrix[:, first:end], [1, len(block.ids)]))
-            if not block.head["own"].is_valid:
-                em.start(block.parts, amounts, self.settings)
-            for _ in range(iterations):
-                em.iterate(block.parts, amounts, vocabulary, self.settings)
-        return matrix
+
+class _Part(NamedTuple):
+    """Some articles, with their ``amounts`` and the rows of their ``words`` among the block's."""
+
+    article_ids: np.ndarray
+    seeds: np.ndarray
+    counts: em.PartCounts
+    words: np.ndarray
+    amounts: np.ndarray | None
+
+
+class _Block:
+    """What a worker holds of a block while its parts pass by: two matrices with a row per word."""
+
+    def __init__(self, head: pa.StructScalar, iteration: Iteration, by: Sequence[str] = ()) -> None:
+        self._iteration, self._keys = iteration, {name: head[name] for name in by}
+        self._ids, self._shared = _numbers(head["ids"]), head["shared"].as_py()
+        self._vocabulary = head["vocabulary"].as_py()
+        self._word_rows = deque(_numbers(rows, np.uint32) for rows in head["word_rows"].values)
+        self._shape = len(self._ids), sum(iteration.topic_counts)
+        self._amounts = _stored_amounts(head, self._shape) if head["own"].is_valid else None
+        self._probabilities = None
+
+    @property
+    def is_read(self) -> bool:
+        """Whether all parts have been read."""
+        return not self._word_rows
+
+    def read(self, row: pa.StructScalar) -> _Part:
+        """The part in the block's next table row."""
+        # A worker outlives its task, and Arrow would keep all that it ever allocated.
+        pa.default_memory_pool().release_unused()
+        stored = row["by_article"].as_buffer(), row["by_word"].as_buffer()
+        ids, counts = _numbers(row["article_ids"]), map(SparseRows.from_bytes, stored)
+        own = _numbers(row["own"], float).reshape(len(ids), -1) if row["own"].is_valid else None
+        words = self._word_rows.popleft()
+        return _Part(ids, _numbers(row["seeds"]), em.PartCounts(*counts), words, own)
+
+    def begin_step(self) -> None:
+        """Get ready to add up the amounts of the next iteration, or those of the start."""
+        if (last := self._amounts) is not None:
+            settings = self._iteration.settings
+            self._probabilities = em.to_probabilities(last[1:], last[0], self._vocabulary, settings)
+        self._amounts = np.zeros(self._shape)
+
+    def advance(self, part: _Part) -> _Part:
+        """The part with its next amounts, which are added to the block's."""
+        by_article, by_word = map(np.hstack, zip(*self._divide(part)))
+        self._amounts[0] += by_article.sum(axis=0)
+        self._amounts[1:][part.words] += by_word
+        return part._replace(amounts=by_article)
+
+    def state(self) -> pa.StructArray:
+        """The ``own`` rows and the messages ``sent``, once all parts have advanced."""
+        self._probabilities = None
+        shared, own = np.split(self._amounts, [self._shared])
+        sent = messages(self._ids[: self._shared], shared, self._iteration.shard_size)
+        return _state(_HEAD_PART, own.copy(), sent)
+
+    def finish(self, rows: Iterable[pa.StructScalar], steps: int = 1) -> Iterator[pa.RecordBatch]:
+        """The tallies that many steps on. For more than one, the packed parts have to be kept."""
+        parts = map(self.read, rows)
+        for _ in range(steps - 1):
+            self.begin_step()
+            parts = list(map(self.advance, parts))
+        self.begin_step()
+        for part in map(self.advance, parts):
+            tokens = part.counts.by_article.row_sums().astype(np.int64)
+            yield self._tallies(part.amounts, article_id=part.article_ids, tokens=tokens)
+        for first in range(1, len(self._ids), _TALLIES_AT_ONCE):
+            words = slice(first, first + _TALLIES_AT_ONCE)
+            yield self._tallies(self._amounts[words].copy(), word_id=self._ids[words])
+
+    def _divide(self, part: _Part) -> Iterator[em.Amounts]:
+        """The part's next amounts under each model."""
+        settings, bounds = self._iteration.settings, [0, *accumulate(self._iteration.topic_counts)]
+        for first, end in pairwise(bounds):
+            if part.amounts is None:
+                yield em.start(part.counts, part.seeds, end - first, settings)
+            else:
+                of_words = self._probabilities[part.words, first:end]
+                yield em.iterate(part.counts, part.amounts[:, first:end], of_words, settings)
+
+    def _tallies(self, amounts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+        keys = {name: pa.repeat(key, len(amounts)) for name, key in self._keys.items()}
+        nulls = pa.nulls(len(amounts), pa.int64())
+        unset = dict.fromkeys(["word_id", "article_id", "tokens"], nulls)
+        return pa.record_batch(keys | unset | columns | {"amounts": to_vectors(amounts)})
 
 
 def run_iterations(
@@ -176,7 +215,7 @@ def run_iterations(
     exchange: Exchange,
     fixed: DataFrame | None = None,
 ) -> DataFrame:
-    """Each block's final ``amounts``: a row per ``word_id``, and one per ``article_id``.
+    """Each block's final ``amounts``, stored: a row per ``word_id``, and one per ``article_id``.
 
     Args:
         parts: The rows of ``pack_parts``.
@@ -188,19 +227,22 @@ def run_iterations(
     unset = {"own": F.lit(None).cast("binary"), "totals": F.lit(None).cast("array<binary>")}
     heads = heads.withColumn("part", F.lit(_HEAD_PART))
     state = cells.unionByName(heads, allowMissingColumns=True).withColumns(unset)
-    if blocks.most > 1 or fixed is not None:
-        loop = PartitionedLoop(spark, tasks=min(blocks.count, parallelism(spark)))
-        state = _alternate(loop, state, iteration, exchange, fixed)
-        grouped, remaining = state.groupBy(_PLACE), 1
-    else:
-        # Blocks that share no row have nothing to wait for between their iterations.
-        grouped, remaining = blocks.group(state), iteration.settings.iterations
+    schema = blocks.keyed_schema(_TALLY_FIELDS)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _Block.of(pa.Table.from_batches(batches))
-        yield from _tallies(block, by, iteration.advance(block, remaining))
+        for _, rows in groupby(_rows(batches), lambda row: row["block"].as_py()):
+            yield from _Block(next(rows), iteration, by).finish(rows)
 
-    return grouped.applyInArrow(finish, blocks.keyed_schema(_TALLY_FIELDS))
+    def fit_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, *rows = sorted(_rows(batches), key=lambda row: row["part"].as_py())
+        yield from _Block(head, iteration, by).finish(rows, 1 + iteration.settings.iterations)
+
+    if blocks.most > 1 or fixed is not None:
+        loop = PartitionedLoop(spark, tasks=min(blocks.count, parallelism(spark)))
+        state = _alternate(loop, state, iteration, exchange, fixed)
+        return loop.leave(loop.advance(state.mapInArrow(finish, schema)))
+    # Blocks that share no row have nothing to wait for between their iterations.
+    return checkpoint(blocks.group(state).applyInArrow(fit_alone, schema))
 
 
 def _alternate(
@@ -210,48 +252,65 @@ def _alternate(
     exchange: Exchange,
     fixed: DataFrame | None,
 ) -> DataFrame:
-    """The blocks with their ``own`` rows and their shared ``totals`` before the last iteration."""
+    """The rows in order, with their ``own`` amounts and ``totals`` before the last iteration."""
+    begun: dict[int, _Block] = {}
 
-    # An aggregate over the block's rows: unlike a grouped map, it keeps the partitioning.
-    @F.arrow_udf(f"own binary, sent array<struct<{MESSAGE_FIELDS}>>")
+    # Unlike a map, an aggregate keeps the partitioning. It gets its whole group at once, so each
+    # row is a group. A task meets them in order, and carries the block from one to the next.
+    @F.arrow_udf(f"array<struct<{_STATE_FIELDS}>>")
     def step(rows: pa.Array) -> pa.Scalar:
-        return pa.scalar(iteration.step(pa.Table.from_struct_array(rows)), _STATE)
-
-    stepped = step(F.struct(*initial.columns)).alias("state")
+        (row,) = rows
+        number, part = row["block"].as_py(), row["part"].as_py()
+        if part == _HEAD_PART:
+            begun[number] = _Block(row, iteration)
+            begun[number].begin_step()
+            return pa.scalar([], pa.list_(_STATE))
+        states = [_state(part, begun[number].advance(begun[number].read(row)).amounts)]
+        if begun[number].is_read:
+            states.append(begun.pop(number).state())
+        return pa.ListArray.from_arrays([0, len(states)], pa.concat_arrays(states))[0]
+
+    stepped = step(F.struct(*initial.columns)).alias("states")
     totals = F.sort_array(F.collect_list(F.struct("shard", "amounts")))["amounts"].alias("totals")
     current = loop.enter(loop.deal(initial, "block").sortWithinPartitions(_PART_PLACE))
     packed, fixed = current.drop("own", "totals"), fixed and loop.enter(fixed)
     for done in range(iteration.settings.iterations):
-        state = current.groupBy(_PLACE).agg(stepped).select(*_PLACE, F.inline(F.array("state")))
+        state = current.groupBy(_PART_PLACE).agg(stepped).select(*_PLACE, F.inline("states"))
         # Stored under other names, or Spark would see a self-join below and shuffle the state.
         stored = loop.advance(state.toDF(*[f"last_{name}" for name in state.columns]))
         state = stored.toDF(*state.columns)
         sent = state.selectExpr("block", "inline(sent)")
         answers = exchange.totals(sent.unionByName(fixed) if fixed else sent)
         received = loop.deal(answers, "block").groupBy(_PLACE).agg(totals)
-        amounts = state.drop("sent").join(received, _PLACE, "left")
-        current = packed.join(amounts.withColumn("part", F.lit(_HEAD_PART)), _PART_PLACE, "left")
+        of_heads = received.withColumn("part", F.lit(_HEAD_PART))
+        amounts = state.drop("sent").join(of_heads, _PART_PLACE, "left")
+        current = packed.join(amounts, _PART_PLACE, "left")
         _log.debug("Topic iteration %d of %d is done", done, iteration.settings.iterations)
-    return loop.leave(loop.advance(current))
+    return current.sortWithinPartitions(_PART_PLACE)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
 
 
 def _numbers(binary: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(binary.as_buffer(), kind)
 
 
-def _tallies(block: _Block, by: list[str], matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-    ids, words = np.append(block.ids[1:], block.article_ids), len(block.ids) - 1
-    is_word, tokens = np.arange(len(ids)) < words, np.zeros(len(ids))
-    for part in block.parts:
-        tokens[part.words] += part.counts.by_word.row_sums()
-        tokens[words:][part.articles] = part.counts.by_article.row_sums()
-    for first in range(0, len(ids), _TALLIES_AT_ONCE):
-        rows = slice(first, first + _TALLIES_AT_ONCE)
-        columns = {
-            "word_id": pa.array(ids[rows], mask=~is_word[rows]),
-            "article_id": pa.array(ids[rows], mask=is_word[rows]),
-            "tokens": tokens[rows].astype(int),
-            "amounts": to_vectors(matrix[1:][rows]),
-        }
-        keys = {name: pa.repeat(block.head[name], len(ids[rows])) for name in by}
-        yield pa.record_batch(keys | columns)
+def _stored_amounts(head: pa.StructScalar, shape: tuple[int, int]) -> np.ndarray:
+    """The shared ``totals`` above the block's ``own`` rows."""
+    amounts = np.empty(shape)
+    rest = amounts.reshape(-1)
+    for totals in map(from_wire, head["totals"].values or ()):
+        rest[: len(totals)] = totals
+        rest = rest[len(totals) :]
+    rest[:] = _numbers(head["own"], float)
+    return amounts
+
+
+def _state(part: int, own: np.ndarray, sent: pa.RecordBatch | None = None) -> pa.StructArray:
+    listed = pa.nulls(1, _MESSAGES)
+    if sent is not None:
+        listed = pa.ListArray.from_arrays([0, len(sent)], sent.to_struct_array())
+    values = [pa.array([part], pa.int32()), to_binaries(own.reshape(1, -1)), listed]
+    return pa.StructArray.from_arrays(values, fields=list(_STATE))

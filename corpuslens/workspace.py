@@ -23,11 +23,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Makes Spark free a query's shuffle files when it ends, not at some later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The rows of a partitioned loop are few and large, so compiling its plans would not pay either.
+# The rows of a partitioned loop are few and large, so compiling its plans would not pay either,
+# and Python workers get only a few of them at a time.
 _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.ui.explainMode": "simple",
     _SHUFFLE_CLEANUP: "true",

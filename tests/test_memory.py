@@ -1,5 +1,6 @@
 """What a task holds at once is bounded, and the bounds do not change any result."""
 
+import gc
 import re
 import tracemalloc
 
@@ -15,6 +16,7 @@ from corpuslens.operators.pca.words import WordPca
 from corpuslens.operators.sparse import SparseRows
 from corpuslens.operators.topics import fit
 from corpuslens.operators.topics.blocks import ArticleBlocks
+from corpuslens.operators.topics.em import PartCounts
 from corpuslens.operators.topics.inference import infer_mixtures
 from corpuslens.operators.topics.settings import TopicSettings
 from tests.comparing import assert_same_rows
@@ -66,6 +68,29 @@ def test_cutting_blocks_into_parts_does_not_change_a_fit(articles, configure, ta
     assert max(row["count"] for row in terms.groupBy("block", "part").count().collect()) < 400
 
 
+def holding_at_most(parts):
+    """Brief settings that fail any worker that reads them while it holds more parts than that."""
+
+    class Watchful(TopicSettings):
+        def __getattribute__(self, name):
+            if name == "sweeps":
+                held = sum(type(value) is PartCounts for value in gc.get_objects())
+                if held > parts:
+                    raise MemoryError(f"{held} parts at once")
+            return super().__getattribute__(name)
+
+    return Watchful(iterations=_BRIEF.iterations)
+
+
+def test_a_worker_holds_only_a_few_parts_of_a_block_at_once(articles, configure):
+    whole = fit.fit_topics(articles, ["source"], _BRIEF)
+    configure({TASK_CELLS.key: 300, PART_CELLS.key: 60})
+    halves = articles.where("source < '2'")
+    cut = fit.fit_topics(halves, ["source"], holding_at_most(2))
+    assert_same_rows(cut.model.words.toArrow(), whole.model.words.where("source < '2'").toArrow())
+    assert_same_rows(cut.mixtures.toArrow(), whole.mixtures.where("source < '2'").toArrow())
+
+
 def test_packed_counts_are_multiplied_without_being_unpacked_whole():
     rows, columns = np.divmod(np.arange(10**6), 1000)
     packed = SparseRows.from_cells(rows, columns, np.ones_like(rows)).to_bytes()
