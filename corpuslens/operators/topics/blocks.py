@@ -23,11 +23,14 @@ from corpuslens.operators.ranking import dense_ids
 from corpuslens.operators.topics.em import PartCounts
 from corpuslens.workspace import checkpoint, measure
 
-# Every block adds to the exchange of every iteration, so a long fit takes fewer and larger ones:
-# TASK_CELLS for each so many iterations, up to a bound. A packed cell takes about 7 bytes.
-_ITERATIONS_PER_STRETCH = 16
+# A block exchanges a number per word, topic and iteration, and a larger one has fewer words for
+# its cells. So it may hold TASK_CELLS for each so many numbers of a word, up to a bound.
+_NUMBERS_PER_STRETCH = 16
 _MOST_STRETCH = 6
 
+# A worker holds a block's words once for each topic, so fits of many topics stretch less.
+_MOST_STRETCH_TIMES_TOPICS = 192
+
 
 @dataclass(frozen=True)
 class ArticleBlocks:
@@ -48,7 +51,9 @@ class ArticleBlocks:
     most: int
 
     @classmethod
-    def assign(cls, counted: DataFrame, by: Sequence[str], iterations: int = 0) -> "ArticleBlocks":
+    def assign(
+        cls, counted: DataFrame, by: Sequence[str], iterations: int = 0, topics: int = 1
+    ) -> "ArticleBlocks":
         """Deal out rows of ``article_terms`` by their id. Null keys belong to no model."""
         spark, cells = counted.sparkSession, F.col("cells")
         kept = [name for name in counted.columns if name != "terms"]
@@ -58,7 +63,8 @@ class ArticleBlocks:
         sizes = articles.groupBy(*by).agg(F.sum(F.array_size("counts")).alias("cells"))
         models = measure(sizes, total=F.sum(cells))
         total = models.figures["total"] or 1
-        stretch = min(max(iterations // _ITERATIONS_PER_STRETCH, 1), _MOST_STRETCH)
+        most = min(_MOST_STRETCH, _MOST_STRETCH_TIMES_TOPICS // topics)
+        stretch = max(min(iterations * topics // _NUMBERS_PER_STRETCH, most), 1)
         share = F.floor(cells / total * block_count(spark, total, stretch))
         blocks = F.greatest(F.ceil(cells / (stretch * TASK_CELLS.of(spark))), share).cast("int")
         piece = F.explode(F.sequence(F.lit(1), "blocks"))

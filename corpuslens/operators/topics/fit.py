@@ -93,10 +93,11 @@ def _fit(
     seed = F.col("article_id") if is_fixed else F.xxhash64("text", F.lit(settings.seed))
     seeded = articles.withColumn("seed", seed.cast("long"))
     counted = article_terms(seeded, [*by, "article_id", "seed"])
-    blocks = ArticleBlocks.assign(counted, by, settings.iterations)
+    width = sum(topic_counts)
+    blocks = ArticleBlocks.assign(counted, by, settings.iterations, width)
     parts = checkpoint(pack_parts(blocks))
     terms = part_words(blocks, parts)
-    vocabulary, width = _vocabulary(blocks, terms, prior), sum(topic_counts)
+    vocabulary = _vocabulary(blocks, terms, prior)
 
     encoded = encode_terms(terms, vocabulary, by)
     shares_totals = (F.col("blocks") > 1) | F.lit(prior is not None)

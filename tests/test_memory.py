@@ -18,7 +18,7 @@ from corpuslens.operators.topics import fit
 from corpuslens.operators.topics.blocks import ArticleBlocks
 from corpuslens.operators.topics.em import PartCounts
 from corpuslens.operators.topics.inference import infer_mixtures
-from corpuslens.operators.topics.settings import TopicSettings
+from corpuslens.operators.topics.settings import MIXTURES, REPEATABLE, TopicSettings
 from tests.comparing import assert_same_rows
 
 _BRIEF = TopicSettings(iterations=2)
@@ -57,6 +57,21 @@ def test_a_long_fit_takes_fewer_blocks_of_a_size_that_is_still_bounded(articles,
     assert counts == [48, 8, 8]
 
 
+@pytest.mark.parametrize(
+    "settings, wanted", [(MIXTURES, 12), (REPEATABLE, 12), (TopicSettings(topics=200), 48)]
+)
+def test_blocks_are_sized_by_iterations_and_topics(
+    articles, configure, monkeypatch, settings, wanted
+):
+    def stop(blocks):
+        raise InterruptedError(f"{blocks.count} blocks")
+
+    configure({TASK_CELLS.key: 50})
+    monkeypatch.setattr(fit, "pack_parts", stop)
+    with pytest.raises(InterruptedError, match=f"^{wanted} blocks$"):
+        fit.fit_topics(articles, settings=settings)
+
+
 @pytest.mark.parametrize("task_cells", [1000, TASK_CELLS.default])
 def test_cutting_blocks_into_parts_does_not_change_a_fit(articles, configure, task_cells):
     whole = fit.fit_topics(articles, settings=_BRIEF)
