@@ -8,8 +8,8 @@ from math import ceil, sqrt
 import numpy as np
 
 # A byte's symbol is its low four bits, so that two neighbours make one index into a table.
-_SYMBOLS = 16
-_PAIRS = _SYMBOLS**2
+SYMBOLS = 16
+_PAIRS = SYMBOLS**2
 
 # Sampled places per key, and no more than the window has bytes. Each tells two or three bits.
 _SAMPLES = 16
@@ -21,6 +21,7 @@ _STATE_BITS = 20
 _SHIFTS = (-1, 0, 1)
 
 _MAX_WALKS = 256
+_PIECE_BYTES = 4
 _TRIALS = 2000
 _WINDOWS_AT_ONCE = 2**14
 
@@ -46,7 +47,7 @@ class WindowHasher:
         one kind are spaced evenly, which leaves no window untouched.
         """
         random, length = np.random.default_rng([seed % 2**64, window]), length or window
-        originals = random.integers(_SYMBOLS, size=(_TRIALS, length + edits), dtype=np.uint8)
+        originals = random.integers(SYMBOLS, size=(_TRIALS, length + edits), dtype=np.uint8)
         scattered = _edited(random, originals, random.random((edits, _TRIALS)), length=1)
         together = _edited(random, originals, random.random((1, _TRIALS)), length=edits)
         steps = (np.arange(edits)[::-1, None] + random.random(_TRIALS)) / max(edits, 1)
@@ -69,6 +70,12 @@ class WindowHasher:
             pairs = _symbol_pairs(data, starts[part], self.window).astype(np.int64)
             yield part, np.stack([_walk(table, pairs) for table in self._tables])
 
+    def keys_of_walk(self, walk: int, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The keys of these windows under one of the walks."""
+        parts = np.split(starts, range(_WINDOWS_AT_ONCE, len(starts), _WINDOWS_AT_ONCE))
+        pairs = (_symbol_pairs(data, part, self.window) for part in parts)
+        return np.concatenate([_walk(self._tables[walk], some) for some in pairs])
+
     @cached_property
     def _tables(self) -> list[np.ndarray]:
         return [_transitions(self.window, self.seed, walk) for walk in range(self.walks)]
@@ -81,15 +88,26 @@ def draw_walk(window: int, seed: int, walk: int) -> tuple[np.ndarray, np.ndarray
     on average, so the walk is cut off after twice the window.
     """
     random, steps = np.random.default_rng([seed % 2**64, window, walk]), 2 * window
-    moves = random.integers(2, size=(steps, _SYMBOLS)).astype(bool)
+    moves = random.integers(2, size=(steps, SYMBOLS)).astype(bool)
     samples = min(window, _SAMPLES)
     bounds = np.linspace(0, steps, samples + 1).astype(int)
-    addends = np.zeros((steps, _SYMBOLS), np.int64)
+    addends = np.zeros((steps, SYMBOLS), np.int64)
     sampled, largest = random.integers(bounds[:-1], bounds[1:]), 2 ** (63 - _STATE_BITS) // samples
-    addends[sampled] = random.integers(largest, size=(samples, _SYMBOLS))
+    addends[sampled] = random.integers(largest, size=(samples, SYMBOLS))
     return moves, addends
 
 
+def symbol_effects(window: int, seed: int, walk: int) -> tuple[np.ndarray, np.ndarray]:
+    """By the step at which a symbol is reached: the steps that it takes, and what it adds."""
+    moves, addends = draw_walk(window, seed, walk)
+    steps = len(moves)
+    taken, added = np.zeros((2, steps + 1, SYMBOLS), np.int64)
+    for step in reversed(range(steps)):
+        taken[step] = 1 + np.where(moves[step], 0, taken[step + 1])
+        added[step] = addends[step] + np.where(moves[step], 0, added[step + 1])
+    return taken, added
+
+
 def substring_distance(pattern: bytes, text: bytes) -> int:
     """The fewest edits that turn the pattern into a part of the text (Myers, 1999)."""
     if pattern in text:
@@ -119,6 +137,21 @@ def unmatched_bytes(pattern: bytes, text: bytes) -> int:
     return unmatched.bit_count()
 
 
+def missing_pieces(pattern: bytes, text: bytes) -> int:
+    """How many of the short pieces that the pattern is cut into stand nowhere in the text.
+
+    An edit spoils one piece at most, so this is a still quicker lower bound.
+    """
+    pieces = _pieces(pattern)
+    return len(pieces) - sum(map(text.decode("latin-1").__contains__, pieces))
+
+
+@lru_cache(maxsize=256)
+def _pieces(pattern: bytes) -> list[str]:
+    signs = pattern.decode("latin-1")
+    return [signs[first : first + _PIECE_BYTES] for first in range(0, len(signs), _PIECE_BYTES)]
+
+
 @lru_cache(maxsize=256)
 def _places(pattern: bytes) -> list[int]:
     """For each byte value, the places in the pattern that hold it, as bits."""
@@ -130,20 +163,15 @@ def _places(pattern: bytes) -> list[int]:
 
 def _transitions(window: int, seed: int, walk: int) -> np.ndarray:
     """What reading two symbols adds to a state, by its step and the pair."""
-    moves, addends = draw_walk(window, seed, walk)
-    steps = len(moves)
-    taken, added = np.zeros((2, steps + 1, _SYMBOLS), np.int64)
-    for step in reversed(range(steps)):
-        taken[step] = 1 + np.where(moves[step], 0, taken[step + 1])
-        added[step] = addends[step] + np.where(moves[step], 0, added[step + 1])
+    taken, added = symbol_effects(window, seed, walk)
     single = (added << _STATE_BITS) + taken * _PAIRS
-    return (single[:, :, None] + single[np.arange(steps + 1)[:, None] + taken]).ravel()
+    return (single[:, :, None] + single[np.arange(len(taken))[:, None] + taken]).ravel()
 
 
 def _symbol_pairs(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     """Row i has the i-th pair of symbols of every window."""
     windows = np.lib.stride_tricks.sliding_window_view(data, window)[starts]
-    return np.ascontiguousarray((windows[:, ::2] * _SYMBOLS | windows[:, 1::2] & (_SYMBOLS - 1)).T)
+    return np.ascontiguousarray((windows[:, ::2] * SYMBOLS | windows[:, 1::2] & (SYMBOLS - 1)).T)
 
 
 def _walk(transitions: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -188,7 +216,7 @@ def _edited(
         past = columns - (place[:, None] * (rows.shape[1] - len(places) * length)).astype(int)
         shift = random.choice(shifts, size=(len(rows), 1)) * length
         source = np.clip(columns + shift * (past >= 0), 0, columns[-1])
-        fresh = random.integers(_SYMBOLS, size=rows.shape, dtype=np.uint8)
+        fresh = random.integers(SYMBOLS, size=rows.shape, dtype=np.uint8)
         shifted = np.take_along_axis(rows, source, axis=1)
         rows = np.where((past >= 0) & (past < length) & (shift < 1), fresh, shifted)
     return rows

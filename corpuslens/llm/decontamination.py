@@ -12,9 +12,11 @@ so it does not matter where a copy starts. Equal keys name candidates, and the e
 whole item to the text around the window decides.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -24,8 +26,9 @@ from pyspark.sql import functions as F
 
 from corpuslens.limits import BROADCAST_BYTES
 from corpuslens.llm.batches import map_texts, normalise, text_bytes, text_function
-from corpuslens.llm.cgk import WindowHasher, substring_distance, unmatched_bytes
+from corpuslens.llm.cgk import WindowHasher, missing_pieces, substring_distance, unmatched_bytes
 from corpuslens.llm.rows import pack, text_digest, unpack
+from corpuslens.llm.sieve import LARGEST_FILTER_BYTES, Sieve, sum_filter
 from corpuslens.operators.joins import lookup, salted_join
 from corpuslens.workspace import Measured, measure
 
@@ -36,6 +39,9 @@ WINDOWS = {16: 8, 28: 12, 40: 12, 60: 16, 80: 24, 120: 24, 160: 24, 240: 24}
 _SHORTEST_WINDOWED = min(WINDOWS)
 
 _OFFSETS_AT_ONCE = 2**18
+_OFFSETS_SIFTED_AT_ONCE = 3 * 2**20
+# The bytes of a walk's filter for each byte of items: as wanted, and the fewest that are of use.
+_SIEVE_BYTES, _FEWEST_SIEVE_BYTES = 32, 4
 _MIXER = 0x2545F4914F6CDD1D
 _FILTER_BITS_PER_KEY = 256
 # A filter this small is sent whatever the broadcast limit, or every window would be shuffled.
@@ -73,20 +79,24 @@ def find_leaks(
     unedited as whole words, so one that is a common word marks every text with that word.
     Items with equal texts are each reported, an id only once, and a null id as null.
 
-    Neither side has to be small. Only a bit filter of the items' keys goes to every executor,
-    and the windows that pass it are joined to the items.
+    Neither side has to be small. Only bit filters of the items' keys go to every executor,
+    and the windows that pass them are joined to the items.
     """
     short_size = F.when(F.isnull("size_class"), F.octet_length("content"))
     figures = {"classes": F.collect_set("size_class"), "short_sizes": F.collect_set(short_size)}
+    for size in WINDOWS:
+        of_class = F.when(F.col("size_class") == size, F.octet_length("content"))
+        figures[f"bytes_{size}"] = F.sum(of_class)
     items = measure(_sized_items(benchmark).where(F.col("content") != ""), **figures)
     hashers = {size: _hasher(size, settings) for size in sorted(items.figures["classes"])}
     index = measure(_item_keys(items.rows, hashers))
-    probes = _window_keys(docs, hashers.values(), list(items.figures["short_sizes"]), index)
+    probes = _window_keys(docs, hashers, items, index)
     hits = lookup(probes, index, ["key"])
 
-    starts = F.collect_set(F.col("position") - F.col("offset")).alias("starts")
     ends = hits.withColumn("offset", F.explode(F.array("first", "last")))
-    places = ends.groupBy("digest", "item").agg(starts)
+    # A copy names the same start thousands of times, and plain rows merge far faster than sets.
+    starts = ends.selectExpr("digest", "item", "position - offset AS start").distinct()
+    places = starts.groupBy("digest", "item").agg(F.collect_list("start").alias("starts"))
     candidate = F.struct("item_id", "content", "starts")
     candidates = lookup(places, items, ["item"]).groupBy("digest").agg(
         F.collect_list(candidate).alias("candidates")
@@ -133,6 +143,21 @@ def _keys(
             yield keys, owners[part], starts[part] - offsets[owners[part]]
 
 
+def _sifted_keys(
+    texts: pa.Array, hasher: WindowHasher, filters: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``_keys``, one walk at a time and without the windows that its filter rules out."""
+    data, offsets = text_bytes(texts)
+    for first in range(0, len(data) - hasher.window + 1, _OFFSETS_SIFTED_AT_ONCE):
+        sieve = Sieve(hasher, data[first : first + _OFFSETS_SIFTED_AT_ONCE + hasher.window - 1])
+        for walk, known in enumerate(filters):
+            starts = first + sieve.hopeful(walk, known)
+            owners = np.searchsorted(offsets, starts, side="right") - 1
+            fits = starts + hasher.window <= offsets[owners + 1]
+            starts, owners = starts[fits], owners[fits]
+            yield hasher.keys_of_walk(walk, data, starts)[None], owners, starts - offsets[owners]
+
+
 def _phrase_keys(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each start."""
     keys = np.full(len(starts), size, np.int64)
@@ -182,15 +207,20 @@ def _item_keys(items: DataFrame, hashers: Mapping[int, WindowHasher]) -> DataFra
 
 
 def _window_keys(
-    docs: DataFrame, hashers: Iterable[WindowHasher], short_sizes: list[int], index: Measured
+    docs: DataFrame, hashers: Mapping[int, WindowHasher], items: Measured, index: Measured
 ) -> DataFrame:
     """The ``key``, text ``digest`` and ``position`` of the windows that may match an item's."""
     known = docs.sparkSession.sparkContext.broadcast(_key_filter(index))
-    keenest = {hasher.window: hasher for hasher in sorted(hashers, key=lambda one: one.walks)}
+    sums = docs.sparkSession.sparkContext.broadcast(_sum_filters(items, hashers))
+    keenest = {one.window: one for one in sorted(hashers.values(), key=lambda one: one.walks)}
+    short_sizes = list(items.figures["short_sizes"])
 
     def probe(texts: pa.Array, digests: pa.Array) -> Iterator[dict]:
-        plain = normalise(texts)
-        searches = [_keys(plain, hasher) for hasher in keenest.values()]
+        plain, filters = normalise(texts), sums.value
+        searches = [
+            _sifted_keys(plain, one, filters[window]) if window in filters else _keys(plain, one)
+            for window, one in keenest.items()
+        ]
         if short_sizes:
             searches.append(_phrases(plain, short_sizes))
         for search in searches:
@@ -204,9 +234,60 @@ def _window_keys(
     return map_texts(texts, probe, "key long, digest binary, position long")
 
 
+def _sum_filter_sizes(
+    items: Measured, hashers: Mapping[int, WindowHasher]
+) -> dict[tuple[int, int], int]:
+    """The bytes for each window and walk. There are none if too few could be broadcast to help."""
+    walked = Counter()
+    for size, hasher in hashers.items():
+        for walk in range(hasher.walks):
+            walked[hasher.window, walk] += items.figures[f"bytes_{size}"]
+    each = min(_SIEVE_BYTES, _filter_limit(items) // max(walked.total(), 1))
+    if each < _FEWEST_SIEVE_BYTES:
+        return {}
+    wanted = {key: min(each * count, LARGEST_FILTER_BYTES) for key, count in walked.items()}
+    return {key: 2 ** (size.bit_length() - 1) for key, size in wanted.items()}
+
+
+def _sum_filters(
+    items: Measured, hashers: Mapping[int, WindowHasher]
+) -> dict[int, list[np.ndarray]]:
+    """By window, each walk's filter of the partial sums of the items' keys."""
+    sizes, filters = _sum_filter_sizes(items, hashers), {}
+
+    def mark(contents: pa.Array, classes: pa.Array) -> Iterator[dict]:
+        for size, hasher in hashers.items():
+            data, bounds = text_bytes(contents.filter(classes.to_numpy() == size))
+            ends = np.repeat(bounds[1:], np.diff(bounds))
+            starts = np.flatnonzero(np.arange(len(data)) + hasher.window <= ends)
+            for walk in range(hasher.walks if len(starts) else 0):
+                bits = sum_filter(hasher, walk, data, starts, sizes[hasher.window, walk])
+                yield {"window": [hasher.window], "walk": [walk], "bits": [bits.tobytes()]}
+
+    def unite(rows: pa.Table) -> pa.Table:
+        bits = reduce(np.bitwise_or, map(_bits, rows["bits"]))
+        return rows.drop_columns("bits")[:1].append_column("bits", [[bits.tobytes()]])
+
+    if sizes:
+        schema = "window long, walk long, bits binary"
+        marked = map_texts(items.rows.select("content", "size_class").dropna(), mark, schema)
+        united = marked.groupBy("window", "walk").applyInArrow(unite, schema).toArrow()
+        for window, _, bits in zip(*united.sort_by("walk").columns):
+            filters.setdefault(window.as_py(), []).append(_bits(bits))
+    return filters
+
+
+def _bits(binary: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(binary.as_py(), np.uint8)
+
+
+def _filter_limit(table: Measured) -> int:
+    return max(BROADCAST_BYTES.of(table.rows.sparkSession), _SMALL_FILTER_BYTES)
+
+
 def _key_filter(index: Measured) -> np.ndarray:
     """A Bloom filter in which each key sets two bits of one word, small enough to broadcast."""
-    limit = max(BROADCAST_BYTES.of(index.rows.sparkSession), _SMALL_FILTER_BYTES) * 8
+    limit = _filter_limit(index) * 8
     words = 2 ** (max(min(index.count * _FILTER_BITS_PER_KEY, limit) // 64, 1).bit_length() - 1)
     word = F.shiftright("key", 12).bitwiseAND(words - 1).alias("word")
     bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(key >> 6 & 63))")
@@ -241,12 +322,22 @@ def _leaks(text: bytes, candidates: list[dict], accepted_share: float) -> list[t
                 fewest[name] = 0
             continue
         allowed = int(accepted_share * len(item))
-        starts = np.sort(candidate["starts"])
-        for run in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):
+        for first, last in _runs(sorted(candidate["starts"]), len(item)):
             # The window itself may sit as many bytes off as there are edits.
-            region = text[max(run[0] - 2 * allowed, 0) : run[-1] + len(item) + 2 * allowed]
-            if item not in region and unmatched_bytes(item, region) > allowed:
+            region = text[max(first - 2 * allowed, 0) : last + len(item) + 2 * allowed]
+            bounds = (bound(item, region) for bound in (missing_pieces, unmatched_bytes))
+            if item not in region and any(bound > allowed for bound in bounds):
                 continue
             if (edits := substring_distance(item, region)) <= allowed:
                 fewest[name] = min(edits, fewest.get(name, edits))
     return sorted(fewest.items(), key=lambda leak: (leak[0] is None, leak[0]))
+
+
+def _runs(starts: list[int], reach: int) -> Iterator[tuple[int, int]]:
+    """The first and last of each run of ascending starts that lie within reach of one another."""
+    first = starts[0]
+    for before, start in pairwise(starts):
+        if start - before > reach:
+            yield first, before
+            first = start
+    yield first, starts[-1]

@@ -8,9 +8,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from corpuslens.llm import jobs
-from corpuslens.llm.cgk import WindowHasher, draw_walk, substring_distance, unmatched_bytes
+from corpuslens.llm import decontamination, jobs
+from corpuslens.llm.cgk import (
+    WindowHasher,
+    draw_walk,
+    missing_pieces,
+    substring_distance,
+    unmatched_bytes,
+)
 from corpuslens.llm.decontamination import Decontamination, drop_contaminated, find_leaks
+from corpuslens.llm.sieve import Sieve, sum_filter
 from corpuslens.operators import joins
 from tests.llm.samples import (
     assert_clashes_survive,
@@ -180,3 +187,41 @@ def test_the_candidates_of_a_corpus_are_neither_stored_nor_broadcast(spark, monk
     docs = spark.createDataFrame([(1, "a short item here"), (2, None)], "doc_id long, text string")
     found = {row.doc_id: row.leaks for row in find_leaks(docs, benchmark).collect()}
     assert found == {1: [(7, 0)], 2: []} and "candidates" not in kept
+
+
+@given(st.text("abé", min_size=1, max_size=80), st.text("abé", max_size=120))
+def test_missing_pieces_never_exceed_the_distance(pattern, text):
+    pair = pattern.encode(), text.encode()
+    assert missing_pieces(*pair) <= plain_distance(*pair)
+
+
+@pytest.mark.parametrize("window", sorted(set(decontamination.WINDOWS.values())))
+def test_the_sieve_keeps_every_window_that_has_a_known_key(window):
+    chance, item, hasher = random.Random(11), prose(1, 40), WindowHasher(window, walks=6)
+    text = " ".join(f"{prose(10 + n, 30)} {with_typos(item, n % 30, chance)}" for n in range(400))
+    known, data = (np.frombuffer(side.encode(), np.uint8) for side in (item, text))
+    of_item, of_text = (np.arange(len(side) - window + 1) for side in (known, data))
+    for walk in range(hasher.walks):
+        keys = hasher.keys_of_walk(walk, data, of_text)
+        hits = np.flatnonzero(np.isin(keys, hasher.keys_of_walk(walk, known, of_item)))
+        kept = Sieve(hasher, data).hopeful(walk, sum_filter(hasher, walk, known, of_item, 2**13))
+        assert len(hits) and np.isin(hits, kept).all() and len(kept) < len(of_text)
+
+
+def test_few_windows_of_a_text_are_walked_to_their_end(spark, monkeypatch):
+    class Frugal(WindowHasher):
+        def keys(self, data, starts):
+            return super().keys(data, self._few(starts))
+
+        def keys_of_walk(self, walk, data, starts):
+            return super().keys_of_walk(walk, data, self._few(starts))
+
+        def _few(self, starts):
+            if len(starts) > 2000:
+                raise TimeoutError(f"{len(starts)} whole walks")
+            return starts
+
+    monkeypatch.setattr(decontamination, "_hasher", lambda *_: Frugal(24, walks=8))
+    docs = documents(spark, [f"{prose(2, 10_000)} {prose(1, 30)}"])
+    (row,) = find_leaks(docs, table(spark, [(1, prose(1, 30))], ITEMS)).collect()
+    assert list(map(tuple, row.leaks)) == [(1, 0)]
