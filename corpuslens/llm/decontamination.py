@@ -28,6 +28,7 @@ from corpuslens.limits import BROADCAST_BYTES
 from corpuslens.llm.batches import map_texts, normalise, text_bytes, text_function
 from corpuslens.llm.cgk import WindowHasher, missing_pieces, substring_distance, unmatched_bytes
 from corpuslens.llm.rows import pack, text_digest, unpack
+from corpuslens.llm.screen import MOST_ITEMS, Screen, gram_bits
 from corpuslens.llm.sieve import LARGEST_FILTER_BYTES, Sieve, sum_filter
 from corpuslens.operators.joins import lookup, salted_join
 from corpuslens.workspace import Measured, measure
@@ -79,18 +80,19 @@ def find_leaks(
     unedited as whole words, so one that is a common word marks every text with that word.
     Items with equal texts are each reported, an id only once, and a null id as null.
 
-    Neither side has to be small. Only bit filters of the items' keys go to every executor,
-    and the windows that pass them are joined to the items.
+    Neither side has to be small. Only bit filters of the items' keys and grams go to every
+    executor, and the windows that pass them are joined to the items.
     """
     short_size = F.when(F.isnull("size_class"), F.octet_length("content"))
     figures = {"classes": F.collect_set("size_class"), "short_sizes": F.collect_set(short_size)}
     for size in WINDOWS:
         of_class = F.when(F.col("size_class") == size, F.octet_length("content"))
-        figures[f"bytes_{size}"] = F.sum(of_class)
+        figures |= {f"bytes_{size}": F.sum(of_class), f"items_{size}": F.count(of_class)}
     items = measure(_sized_items(benchmark).where(F.col("content") != ""), **figures)
     hashers = {size: _hasher(size, settings) for size in sorted(items.figures["classes"])}
     index = measure(_item_keys(items.rows, hashers))
-    probes = _window_keys(docs, hashers, items, index)
+    screens = _screens(items, hashers, settings.accepted_share)
+    probes = _window_keys(docs, hashers, items, index, screens)
     hits = lookup(probes, index, ["key"])
 
     ends = hits.withColumn("offset", F.explode(F.array("first", "last")))
@@ -144,18 +146,31 @@ def _keys(
 
 
 def _sifted_keys(
-    texts: pa.Array, hasher: WindowHasher, filters: list[np.ndarray]
+    texts: pa.Array, hasher: WindowHasher, filters: list[np.ndarray], screen: Screen | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Like ``_keys``, one walk at a time and without the windows that its filter rules out."""
+    """Like ``_keys``, one walk at a time and without what its filter or the screen rules out."""
     data, offsets = text_bytes(texts)
-    for first in range(0, len(data) - hasher.window + 1, _OFFSETS_SIFTED_AT_ONCE):
-        sieve = Sieve(hasher, data[first : first + _OFFSETS_SIFTED_AT_ONCE + hasher.window - 1])
-        for walk, known in enumerate(filters):
-            starts = first + sieve.hopeful(walk, known)
-            owners = np.searchsorted(offsets, starts, side="right") - 1
-            fits = starts + hasher.window <= offsets[owners + 1]
-            starts, owners = starts[fits], owners[fits]
-            yield hasher.keys_of_walk(walk, data, starts)[None], owners, starts - offsets[owners]
+    for walk, starts in _hopeful(data, hasher, filters, screen):
+        owners = np.searchsorted(offsets, starts, side="right") - 1
+        fits = starts + hasher.window <= offsets[owners + 1]
+        starts, owners = starts[fits], owners[fits]
+        yield hasher.keys_of_walk(walk, data, starts)[None], owners, starts - offsets[owners]
+
+
+def _hopeful(
+    data: np.ndarray, hasher: WindowHasher, filters: list[np.ndarray], screen: Screen | None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each walk with some starts of the windows that are worth walking to their end."""
+    needed = screen.walks_needed(data) if screen else np.full(len(data), len(filters), np.uint16)
+    levels = np.unique(screen.walks).tolist() if screen else [len(filters)]
+    for first in range(0, len(data), _OFFSETS_SIFTED_AT_ONCE):
+        some = slice(first, first + _OFFSETS_SIFTED_AT_ONCE + hasher.window - 1)
+        for done, level in pairwise([0, *levels]):
+            places = np.flatnonzero(needed[some] >= level)
+            if len(places) >= hasher.window:
+                sieve = Sieve(hasher, data[some][places])
+                for walk in range(done, level):
+                    yield walk, first + places[sieve.hopeful(walk, filters[walk])]
 
 
 def _phrase_keys(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -207,18 +222,25 @@ def _item_keys(items: DataFrame, hashers: Mapping[int, WindowHasher]) -> DataFra
 
 
 def _window_keys(
-    docs: DataFrame, hashers: Mapping[int, WindowHasher], items: Measured, index: Measured
+    docs: DataFrame,
+    hashers: Mapping[int, WindowHasher],
+    items: Measured,
+    index: Measured,
+    screens: Mapping[int, Screen],
 ) -> DataFrame:
     """The ``key``, text ``digest`` and ``position`` of the windows that may match an item's."""
     known = docs.sparkSession.sparkContext.broadcast(_key_filter(index))
     sums = docs.sparkSession.sparkContext.broadcast(_sum_filters(items, hashers))
+    grams = docs.sparkSession.sparkContext.broadcast(screens)
     keenest = {one.window: one for one in sorted(hashers.values(), key=lambda one: one.walks)}
     short_sizes = list(items.figures["short_sizes"])
 
     def probe(texts: pa.Array, digests: pa.Array) -> Iterator[dict]:
         plain, filters = normalise(texts), sums.value
         searches = [
-            _sifted_keys(plain, one, filters[window]) if window in filters else _keys(plain, one)
+            _sifted_keys(plain, one, filters[window], grams.value.get(window))
+            if window in filters
+            else _keys(plain, one)
             for window, one in keenest.items()
         ]
         if short_sizes:
@@ -234,6 +256,30 @@ def _window_keys(
     return map_texts(texts, probe, "key long, digest binary, position long")
 
 
+def _screens(
+    items: Measured, hashers: Mapping[int, WindowHasher], accepted_share: float
+) -> dict[int, Screen]:
+    """The screen of each window that has few enough items for one to save time."""
+    counts, screens = Counter(), {}
+    for size, hasher in hashers.items():
+        counts[hasher.window] += items.figures[f"items_{size}"]
+
+    def mark(contents: pa.Array, classes: pa.Array) -> Iterator[dict]:
+        for item, size in zip(contents.cast(pa.binary()).to_pylist(), classes.to_pylist()):
+            walked = {"window": [hashers[size].window], "walks": [hashers[size].walks]}
+            yield {**walked, "size": [len(item)], "bits": [gram_bits(item)]}
+
+    if screened := [size for size, one in hashers.items() if counts[one.window] <= MOST_ITEMS]:
+        rows = items.rows.where(F.col("size_class").isin(screened)).select("content", "size_class")
+        marked = map_texts(rows, mark, "window long, walks long, size long, bits binary").toArrow()
+        for window in set(marked["window"].to_pylist()):
+            own = marked.filter(marked["window"].to_numpy() == window)
+            grams, sizes = np.stack(list(map(_bits, own["bits"]))), own["size"].to_numpy()
+            edits = (accepted_share * sizes).astype(np.int64)
+            screens[window] = Screen(grams, sizes, edits, own["walks"].to_numpy())
+    return screens
+
+
 def _sum_filter_sizes(
     items: Measured, hashers: Mapping[int, WindowHasher]
 ) -> dict[tuple[int, int], int]:

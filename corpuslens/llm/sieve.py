@@ -5,6 +5,8 @@ sums as the known window did. A bit filter of all those sums thus stops most oth
 and never one that would have matched. Only the sums' low bits are followed, three symbols at once.
 """
 
+from functools import lru_cache
+
 import numpy as np
 
 from corpuslens.llm.cgk import SYMBOLS, WindowHasher, draw_walk, symbol_effects
@@ -67,6 +69,7 @@ class Sieve:
         return starts
 
 
+@lru_cache(maxsize=32)
 def _transitions(hasher: WindowHasher, walk: int) -> tuple[np.ndarray, np.ndarray]:
     """The state after the first symbols, and what the next ones add, by its step and by them."""
     taken, added = symbol_effects(hasher.window, hasher.seed, walk)

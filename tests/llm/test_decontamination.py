@@ -1,5 +1,6 @@
 """Benchmark leaks against dynamic programming, and the walks against their definition."""
 
+import gc
 import random
 import re
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from corpuslens.llm import decontamination, jobs
 from corpuslens.llm.cgk import (
@@ -17,6 +19,7 @@ from corpuslens.llm.cgk import (
     unmatched_bytes,
 )
 from corpuslens.llm.decontamination import Decontamination, drop_contaminated, find_leaks
+from corpuslens.llm.screen import Screen, gram_bits
 from corpuslens.llm.sieve import Sieve, sum_filter
 from corpuslens.operators import joins
 from tests.llm.samples import (
@@ -225,3 +228,48 @@ def test_few_windows_of_a_text_are_walked_to_their_end(spark, monkeypatch):
     docs = documents(spark, [f"{prose(2, 10_000)} {prose(1, 30)}"])
     (row,) = find_leaks(docs, table(spark, [(1, prose(1, 30))], ITEMS)).collect()
     assert list(map(tuple, row.leaks)) == [(1, 0)]
+
+
+def test_text_far_from_any_copy_is_not_sifted(spark, monkeypatch):
+    class Frugal(WindowHasher):
+        def keys_of_walk(self, walk, data, starts):
+            sifted = sum(value._count for value in gc.get_objects() if type(value) is Sieve)
+            if sifted > 10_000:
+                raise TimeoutError(f"{sifted} windows sifted")
+            return super().keys_of_walk(walk, data, starts)
+
+    monkeypatch.setattr(decontamination, "_hasher", lambda *_: Frugal(24, walks=8))
+    docs = documents(spark, [" ".join([*map(str, range(20_000)), prose(1, 30)])])
+    (row,) = find_leaks(docs, table(spark, [(1, prose(1, 30))], ITEMS)).collect()
+    assert list(map(tuple, row.leaks)) == [(1, 0)]
+
+
+@pytest.mark.parametrize("removed, added", [(1, b""), (1, b"#"), (0, b"#")])
+def test_the_screen_keeps_the_most_edited_copies_and_the_text_around_them(removed, added):
+    chance, sizes = random.Random(13), np.array([16, 20, 41, 80, 333, 2000, 40_000])
+    items = [bytes(chance.choices(range(97, 123), k=size)) for size in sizes]
+    edits, walks = (0.15 * sizes).astype(int), np.arange(len(sizes), 0, -1)
+    grams = np.stack([np.frombuffer(gram_bits(item), np.uint8) for item in items])
+    text, wanted = bytearray(), []
+    for item, allowed, level in [*zip(items, edits, walks)] * 15:
+        # Deliberately corrupted for the test, so that every edit spoils as many grams as it can.
+        copy, reach = bytearray(item), len(item) + 2 * allowed
+        for place in range(5 * allowed - 1, 0, -5):
+            copy[place : place + removed] = added
+        wanted.append((slice(max(len(text) - reach, 0), len(text) + len(copy) + reach), level))
+        text += copy + b"." * (3 * len(item) + chance.randrange(15))
+    for count in (len(items), len(items) - 1):
+        screen = Screen(grams[:count], sizes[:count], edits[:count], walks[:count])
+        needed = screen.walks_needed(np.frombuffer(text, np.uint8))
+        assert all(needed[near].min() >= level for near, level in wanted if level in screen.walks)
+    assert (needed > 0).mean() < 0.5
+
+
+def test_the_screen_changes_no_result(spark, monkeypatch):
+    chance, items = random.Random(17), [prose(number, 4 + 2 * number) for number in range(31)]
+    copies = [with_typos(item, chance.randrange(len(item) // 4), chance) for item in items * 10]
+    texts = [f"{prose(900 + n, n % 200)} {copy} {prose(n, 3)}" for n, copy in enumerate(copies)]
+    docs, benchmark = documents(spark, texts), table(spark, enumerate(items), ITEMS)
+    screened = by_id(find_leaks(docs, benchmark))
+    monkeypatch.setattr(decontamination, "MOST_ITEMS", 0)
+    assert screened == by_id(find_leaks(docs, benchmark)) and any(row.leaks for row in screened)
