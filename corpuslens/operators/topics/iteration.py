@@ -7,13 +7,18 @@ counts and the articles' amounts stay in the block's partition from one iteratio
 A block has a table row for each part, and one more for what belongs to all of them: its *head*.
 A worker reads the head and then lets the parts pass by, so it holds the block's words but neither
 its cells nor its articles.
+
+The matrix never travels whole, since Spark and Arrow copy a value several times on its way. It is
+cut into *strips*, each with a table row that brings it in before the parts, and one that takes it
+out after them.
 """
 
 import logging
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import accumulate, groupby, pairwise
+from dataclasses import dataclass, replace
+from itertools import accumulate, groupby, islice, pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpuslens.limits import PART_CELLS
 from corpuslens.operators.arrays import to_binaries, to_vectors
 from corpuslens.operators.partitioning import parallelism
 from corpuslens.operators.sparse import SparseRows
@@ -35,7 +41,6 @@ _PART_FIELDS = """
     block int, part int, model long, blocks int, words array<string>, counts array<long>,
     article_ids binary, seeds binary, by_article binary, by_word binary
 """
-_HEAD_PART = -1
 _HEAD_FIELDS = "block int, shared int, ids binary, word_rows array<binary>"
 _PLACE = ["home", "block"]
 _PART_PLACE = [*_PLACE, "part"]
@@ -45,6 +50,10 @@ _MESSAGES = pa.list_(pa.struct({"shard": pa.int32(), "ids": pa.binary(), "amount
 _STATE = pa.struct({"part": pa.int32(), "own": pa.binary(), "sent": _MESSAGES})
 _TALLIES_AT_ONCE = 2**14
 
+# Sorted by ``part``, a block's rows are the head, the strips that come in, the parts themselves,
+# and the strips that go out. A strip's number is added to its offset.
+_HEAD_PART, _STRIPS_IN, _STRIPS_OUT = -(2**30) - 1, -(2**30), 2**30
+
 _log = logging.getLogger(__name__)
 
 
@@ -116,6 +125,7 @@ class Iteration:
     settings: TopicSettings
     topic_counts: tuple[int, ...]
     shard_size: int
+    strips: int = 1
 
 
 class _Part(NamedTuple):
@@ -137,13 +147,19 @@ class _Block:
         self._vocabulary = head["vocabulary"].as_py()
         self._word_rows = deque(_numbers(rows, np.uint32) for rows in head["word_rows"].values)
         self._shape = len(self._ids), sum(iteration.topic_counts)
-        self._amounts = _stored_amounts(head, self._shape) if head["own"].is_valid else None
-        self._probabilities = None
-
-    @property
-    def is_read(self) -> bool:
-        """Whether all parts have been read."""
-        return not self._word_rows
+        self._strips = self._ids[: self._shared] // iteration.shard_size % iteration.strips
+        self._amounts = self._probabilities = None
+
+    def load(self, row: pa.StructScalar) -> None:
+        """Take in a strip's shared ``totals`` and ``own`` rows. At the start there are none."""
+        if not row["own"].is_valid:
+            return
+        if self._amounts is None:
+            self._amounts = np.empty(self._shape)
+        shared, own = self._rows_of(row["part"].as_py() - _STRIPS_IN)
+        totals = np.concatenate([[], *map(from_wire, row["totals"].values or ())])
+        self._amounts[shared] = totals.reshape(-1, self._shape[1])
+        self._amounts[own] = _numbers(row["own"], float).reshape(-1, self._shape[1])
 
     def read(self, row: pa.StructScalar) -> _Part:
         """The part in the block's next table row."""
@@ -169,12 +185,12 @@ class _Block:
         self._amounts[1:][part.words] += by_word
         return part._replace(amounts=by_article)
 
-    def state(self) -> pa.StructArray:
-        """The ``own`` rows and the messages ``sent``, once all parts have advanced."""
+    def state(self, strip: int) -> pa.StructArray:
+        """A strip's ``own`` rows and the messages ``sent``, once all parts have advanced."""
         self._probabilities = None
-        shared, own = np.split(self._amounts, [self._shared])
-        sent = messages(self._ids[: self._shared], shared, self._iteration.shard_size)
-        return _state(_HEAD_PART, own.copy(), sent)
+        shared, own = self._rows_of(strip)
+        sent = messages(self._ids[shared], self._amounts[shared], self._iteration.shard_size)
+        return _state(_STRIPS_IN + strip, self._amounts[own].copy(), sent)
 
     def finish(self, rows: Iterable[pa.StructScalar], steps: int = 1) -> Iterator[pa.RecordBatch]:
         """The tallies that many steps on. For more than one, the packed parts have to be kept."""
@@ -190,6 +206,11 @@ class _Block:
             words = slice(first, first + _TALLIES_AT_ONCE)
             yield self._tallies(self._amounts[words].copy(), word_id=self._ids[words])
 
+    def _rows_of(self, strip: int) -> tuple[np.ndarray, slice]:
+        """A strip's shared rows, which are whole shards of the exchange, and its other rows."""
+        others = slice(self._shared + strip, None, self._iteration.strips)
+        return np.flatnonzero(self._strips == strip), others
+
     def _divide(self, part: _Part) -> Iterator[em.Amounts]:
         """The part's next amounts under each model."""
         settings, bounds = self._iteration.settings, [0, *accumulate(self._iteration.topic_counts)]
@@ -226,23 +247,43 @@ def run_iterations(
     cells = parts.select("block", "part", "article_ids", "seeds", "by_article", "by_word")
     unset = {"own": F.lit(None).cast("binary"), "totals": F.lit(None).cast("array<binary>")}
     heads = heads.withColumn("part", F.lit(_HEAD_PART))
-    state = cells.unionByName(heads, allowMissingColumns=True).withColumns(unset)
     schema = blocks.keyed_schema(_TALLY_FIELDS)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(_rows(batches), lambda row: row["block"].as_py()):
-            yield from _Block(next(rows), iteration, by).finish(rows)
+            block = _Block(next(rows), iteration, by)
+            for strip in islice(rows, iteration.strips):
+                block.load(strip)
+            yield from block.finish(rows)
 
     def fit_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, *rows = sorted(_rows(batches), key=lambda row: row["part"].as_py())
         yield from _Block(head, iteration, by).finish(rows, 1 + iteration.settings.iterations)
 
-    if blocks.most > 1 or fixed is not None:
-        loop = PartitionedLoop(spark, tasks=min(blocks.count, parallelism(spark)))
-        state = _alternate(loop, state, iteration, exchange, fixed)
-        return loop.leave(loop.advance(state.mapInArrow(finish, schema)))
-    # Blocks that share no row have nothing to wait for between their iterations.
-    return checkpoint(blocks.group(state).applyInArrow(fit_alone, schema))
+    if blocks.most <= 1 and fixed is None:
+        # Blocks that share no row have nothing to wait for between their iterations.
+        state = cells.unionByName(heads, allowMissingColumns=True).withColumns(unset)
+        return checkpoint(blocks.group(state).applyInArrow(fit_alone, schema))
+
+    heads = checkpoint(heads)
+    iteration = replace(iteration, strips=_strip_count(heads, sum(iteration.topic_counts)))
+    framing = heads.unionByName(_strip_rows(heads, iteration.strips), allowMissingColumns=True)
+    state = cells.unionByName(framing, allowMissingColumns=True).withColumns(unset)
+    loop = PartitionedLoop(spark, tasks=min(blocks.count, parallelism(spark)))
+    state = _alternate(loop, state, iteration, exchange, fixed)
+    return loop.leave(loop.advance(state.mapInArrow(finish, schema)))
+
+
+def _strip_count(heads: DataFrame, width: int) -> int:
+    """Enough strips for those of the largest matrix to hold about ``PART_CELLS`` numbers."""
+    rows = heads.agg(F.max(F.octet_length("ids"))).first()[0] // np.int64().nbytes
+    return min(ceil(rows * width / PART_CELLS.of(heads.sparkSession)), rows)
+
+
+def _strip_rows(heads: DataFrame, strips: int) -> DataFrame:
+    """The ``block`` and ``part`` of the rows that carry each strip in and out."""
+    ways = [F.sequence(F.lit(way), F.lit(way + strips - 1)) for way in (_STRIPS_IN, _STRIPS_OUT)]
+    return heads.select("block", F.explode(F.concat(*ways)).alias("part"))
 
 
 def _alternate(
@@ -254,6 +295,7 @@ def _alternate(
 ) -> DataFrame:
     """The rows in order, with their ``own`` amounts and ``totals`` before the last iteration."""
     begun: dict[int, _Block] = {}
+    last_strip = iteration.strips - 1
 
     # Unlike a map, an aggregate keeps the partitioning. It gets its whole group at once, so each
     # row is a group. A task meets them in order, and carries the block from one to the next.
@@ -263,15 +305,20 @@ def _alternate(
         number, part = row["block"].as_py(), row["part"].as_py()
         if part == _HEAD_PART:
             begun[number] = _Block(row, iteration)
-            begun[number].begin_step()
-            return pa.scalar([], pa.list_(_STATE))
-        states = [_state(part, begun[number].advance(begun[number].read(row)).amounts)]
-        if begun[number].is_read:
-            states.append(begun.pop(number).state())
-        return pa.ListArray.from_arrays([0, len(states)], pa.concat_arrays(states))[0]
+        elif part < 0:
+            begun[number].load(row)
+            if part == _STRIPS_IN + last_strip:
+                begun[number].begin_step()
+        elif part < _STRIPS_OUT:
+            return _listed(_state(part, begun[number].advance(begun[number].read(row)).amounts))[0]
+        else:
+            block = begun.pop(number) if part == _STRIPS_OUT + last_strip else begun[number]
+            return _listed(block.state(part - _STRIPS_OUT))[0]
+        return pa.scalar([], pa.list_(_STATE))
 
     stepped = step(F.struct(*initial.columns)).alias("states")
     totals = F.sort_array(F.collect_list(F.struct("shard", "amounts")))["amounts"].alias("totals")
+    strip = (F.col("shard") % iteration.strips + _STRIPS_IN).alias("part")
     current = loop.enter(loop.deal(initial, "block").sortWithinPartitions(_PART_PLACE))
     packed, fixed = current.drop("own", "totals"), fixed and loop.enter(fixed)
     for done in range(iteration.settings.iterations):
@@ -281,12 +328,11 @@ def _alternate(
         state = stored.toDF(*state.columns)
         sent = state.selectExpr("block", "inline(sent)")
         answers = exchange.totals(sent.unionByName(fixed) if fixed else sent)
-        received = loop.deal(answers, "block").groupBy(_PLACE).agg(totals)
-        of_heads = received.withColumn("part", F.lit(_HEAD_PART))
-        amounts = state.drop("sent").join(of_heads, _PART_PLACE, "left")
+        received = loop.deal(answers, "block").groupBy(*_PLACE, strip).agg(totals)
+        amounts = state.drop("sent").join(received, _PART_PLACE, "left")
         current = packed.join(amounts, _PART_PLACE, "left")
         _log.debug("Topic iteration %d of %d is done", done, iteration.settings.iterations)
-    return current.sortWithinPartitions(_PART_PLACE)
+    return current.where(F.col("part") < _STRIPS_OUT).sortWithinPartitions(_PART_PLACE)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
@@ -297,20 +343,11 @@ def _numbers(binary: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(binary.as_buffer(), kind)
 
 
-def _stored_amounts(head: pa.StructScalar, shape: tuple[int, int]) -> np.ndarray:
-    """The shared ``totals`` above the block's ``own`` rows."""
-    amounts = np.empty(shape)
-    rest = amounts.reshape(-1)
-    for totals in map(from_wire, head["totals"].values or ()):
-        rest[: len(totals)] = totals
-        rest = rest[len(totals) :]
-    rest[:] = _numbers(head["own"], float)
-    return amounts
+def _listed(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 def _state(part: int, own: np.ndarray, sent: pa.RecordBatch | None = None) -> pa.StructArray:
-    listed = pa.nulls(1, _MESSAGES)
-    if sent is not None:
-        listed = pa.ListArray.from_arrays([0, len(sent)], sent.to_struct_array())
+    listed = pa.nulls(1, _MESSAGES) if sent is None else _listed(sent.to_struct_array())
     values = [pa.array([part], pa.int32()), to_binaries(own.reshape(1, -1)), listed]
     return pa.StructArray.from_arrays(values, fields=list(_STATE))

@@ -19,6 +19,7 @@ from corpuslens.operators.topics.blocks import ArticleBlocks
 from corpuslens.operators.topics.em import PartCounts
 from corpuslens.operators.topics.inference import infer_mixtures
 from corpuslens.operators.topics.settings import MIXTURES, REPEATABLE, TopicSettings
+from corpuslens.workspace import PartitionedLoop
 from tests.comparing import assert_same_rows
 
 _BRIEF = TopicSettings(iterations=2)
@@ -130,6 +131,30 @@ def test_parts_do_not_change_models_that_are_fitted_side_by_side(articles, confi
     assert_same_rows(together.where("k = 8").drop("k").toArrow(), alone.toArrow())
 
 
+@pytest.mark.parametrize("has_prior", [False, True])
+def test_the_amounts_of_a_block_travel_in_small_strips(articles, configure, monkeypatch, has_prior):
+    def fitted():
+        if has_prior:
+            return fit.fit_with_prior(wordy, prior).words.toArrow()
+        return fit.fit_topic_counts(wordy, [4, 8], _BRIEF).words.toArrow()
+
+    def watched(loop, state):
+        stored = advance(loop, state)
+        if "last_sent" in stored.columns:
+            for own, sent in stored.select("last_own", "last_sent").collect():
+                sizes.append(len(own) + sum(len(message.amounts) for message in sent or ()))
+        return stored
+
+    rare = F.format_string("once%d twice%d", "article_id", F.col("article_id") % 300)
+    wordy = articles.withColumn("text", F.concat_ws(" ", "text", rare))
+    prior = has_prior and fit.fit_topics(wordy.where("article_id < 99"), settings=_BRIEF).model
+    whole, sizes, advance = fitted(), [], PartitionedLoop.advance
+    configure({TASK_CELLS.key: 1000, PART_CELLS.key: 200})
+    monkeypatch.setattr(PartitionedLoop, "advance", watched)
+    assert_same_rows(fitted(), whole)
+    assert max(sizes) < 8000
+
+
 def test_a_word_matrix_is_packed_in_small_blocks_with_the_same_results(articles, configure):
     counts = word_counts(articles.where("article_id < 97"), ["pub_date"])
     whole = WordPca.of_counts(counts, ["pub_date"])
